@@ -1,0 +1 @@
+"""Fitted models, and how they are fitted and selected."""

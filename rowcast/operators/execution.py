@@ -1,0 +1,54 @@
+"""Small controls over how a plan runs. None of them changes a result."""
+
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def evaluate_once(rows: DataFrame) -> DataFrame:
+    """Compute every column here, once per row, without a shuffle. Works on streams too.
+
+    Catalyst pushes a filter below the projection that it tests and copies the projected expression
+    into each condition, so cells would be parsed three times over. Nothing is pushed through a
+    generator, and its generated code starts a new method, which keeps wide rows within the size
+    that the JVM compiles. Nothing is pruned through it either: select and filter first.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a plain file scan has too few splits to occupy even half of the cores."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly per-row work. Large scans stay as is."""
+    if leaves_cores_idle(scan):
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    return scan
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the duration of a block. Lost blocks are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def run_together[T](
+    spark: SparkSession, actions: Sequence[Callable[[], T]], parallelism: int | None = None
+) -> list[T]:
+    """Submit independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(parallelism or max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -1,0 +1,60 @@
+"""Joining a per-group summary back onto the rows of its groups, however uneven they are."""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from rowcast.sources.workspace import pin
+
+BROADCAST_BYTES_SETTING = "spark.rowcast.join.broadcastBytes"
+ROWS_PER_TASK_SETTING = "spark.rowcast.join.rowsPerTask"
+
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_ROWS_PER_TASK = 2_000_000
+_MAX_HOT_GROUPS = 100_000
+
+
+def attach(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], *, size: str, spread_by: str
+) -> DataFrame:
+    """Inner join of `rows` with `summary`, which has one row per group. Null keys match.
+
+    The summary is computed once and measured. It is broadcast if it is small. Otherwise the join
+    shuffles, and every group too large for one task is cut into pieces, each with its own copy of
+    the summary row. `size` is the summary's column that counts the group's rows, and `spread_by`
+    is a column of `rows` whose values differ within a group.
+    """
+    conf = rows.sparkSession.conf
+    measured = Observation()
+    summary = pin(
+        summary.observe(
+            measured,
+            F.sum(F.octet_length(F.to_json(F.struct(*summary.columns)))).alias("n_bytes"),
+            F.sum(size).alias("n_rows"),
+        )
+    )
+    n_bytes, n_rows = (measured.get[name] or 0 for name in ("n_bytes", "n_rows"))
+    if n_bytes <= int(conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+        return _join(rows, F.broadcast(summary), keys, "inner")
+
+    # At most _MAX_HOT_GROUPS groups can exceed this piece size, which bounds the broadcast below.
+    rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    pieces = F.ceil(F.col(size) / max(rows_per_task, n_rows / _MAX_HOT_GROUPS))
+    hot_groups = summary.where(pieces > 1).select(*keys, pieces.alias("_pieces"))
+    salted = _join(rows, F.broadcast(hot_groups), keys, "left").withColumn(
+        "_piece", F.pmod(F.xxhash64(spread_by), F.coalesce("_pieces", F.lit(1)))
+    )
+    copies = summary.withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), F.greatest(pieces - 1, F.lit(0))))
+    )
+    return _join(salted, copies.hint("merge"), [*keys, "_piece"], "inner").drop("_piece", "_pieces")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), reduce(operator.and_, matches), how)
+    return joined.drop(*twins.values())

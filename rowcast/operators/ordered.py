@@ -1,0 +1,87 @@
+"""Running aggregates and ranks over groups that are too large to sort in one task."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowcast.sources.workspace import pin
+
+_SINGLE_TASK_LIMIT = 100_000
+
+
+def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `block`, which rises along `order` and cuts the rows into parts of about equal size.
+
+    The cuts come from a sample, so the result is pinned: every reader sees the same blocks.
+    """
+    return pin(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
+def with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregate: Callable[[str], Column],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Aggregate each of `values` over the earlier rows of the group; null in a group's first row.
+
+    For every name in `values`, the result gains that column and `<name>_total`, the aggregate over
+    the whole group. `aggregate` is `sum`, `min` or `max`. The rows need a `block` column that never
+    falls along `order`. A task sorts one block only: what lies before the block arrives as one
+    extra leading row, computed from a table with one row per block.
+    """
+    rows = rows.withColumns(dict(values))
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    leading_rows = (
+        rows.groupBy(*keys, "block")
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .select(
+            *keys,
+            "block",
+            F.lit(True).alias("_leading"),
+            *(aggregate(name).over(earlier_blocks).alias(name) for name in values),
+            *(aggregate(name).over(group).alias(f"{name}_total") for name in values),
+        )
+    )
+    earlier_rows = (
+        Window.partitionBy(*keys, "block")
+        .orderBy(F.col("_leading").asc_nulls_last(), *order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    outputs = [*values, *(f"{name}_total" for name in values)]
+    return (
+        rows.unionByName(leading_rows, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(earlier_rows) for name in outputs})
+        .where(F.col("_leading").isNull())
+        .drop("_leading")
+    )
+
+
+def first_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    limit: int,
+    single_task_limit: int = _SINGLE_TASK_LIMIT,
+) -> DataFrame:
+    """The first `limit` rows along `order`. `limit()` ends in one task, so large limits rank."""
+    if limit < 0:
+        raise ValueError(f"a limit cannot be negative, got {limit}")
+    if limit <= single_task_limit:
+        return rows.orderBy(*order).limit(limit)
+    ranked = with_preceding(with_range_blocks(rows, order), [], order, F.sum, {"_ahead": F.lit(1)})
+    return ranked.where(F.zeroifnull("_ahead") < limit).drop("block", "_ahead", "_ahead_total")
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of every group, numbered from 1 in `place`.
+
+    Spark applies the bound before the shuffle (for counts up to its `windowGroupLimitThreshold`),
+    so even the largest group sends only `count` rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -1,0 +1,41 @@
+"""The shared folder for intermediate results, which the cluster names in `spark.checkpoint.dir`."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session falls back to a private one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(_SETTING, None)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured or _private_folder(context.master))
+    return configured or context.getCheckpointDir()
+
+
+def _private_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="rowcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, for the files of one run."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
