@@ -58,6 +58,6 @@ def all_finite(columns: Sequence[str]) -> Column:
 
 
 def _all_below(columns: Sequence[str], bound: str) -> Column:
-    """Compare the largest magnitude with `bound`; Spark orders NaN above infinity."""
-    magnitudes = [f"coalesce(abs(`{column}`), double('NaN'))" for column in columns]
-    return F.expr(f"greatest({', '.join(['0D', '0D', *magnitudes])}) < double('{bound}')")
+    """Compare each magnitude with `bound`; Spark orders NaN above infinity."""
+    checks = (f"(`{name}` IS NOT NULL AND abs(`{name}`) < double('{bound}'))" for name in columns)
+    return F.expr(" AND ".join(checks) or "true")

@@ -1,0 +1,95 @@
+"""Fitting one model with Spark ML."""
+
+import json
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.ml.classification import (
+    Classifier,
+    DecisionTreeClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.functions.measures import TIE_TOLERANCE
+from rowcast.models.model import FAMILIES, FOREST, LOGISTIC, TREE, Model, Scaling
+from rowcast.models.spark_ml import export_classifier
+from rowcast.operators.execution import cached
+from rowcast.operators.scaling import feature_vector, fit_scaling
+from rowcast.operators.splits import DEFAULT_SEED
+from rowcast.spec import FeatureSpec
+
+type Params = Mapping[str, float]
+
+# Every iteration of a fit pays per partition, so small inputs are not cut finer than this.
+_MIN_ROWS_PER_PARTITION = 25_000
+
+
+class NoTrainableRowsError(ValueError):
+    """Cleaning left nothing to fit a model on."""
+
+
+@contextmanager
+def held_for_fitting(rows: DataFrame, spec: FeatureSpec) -> Iterator[DataFrame]:
+    """Cache trainable rows, evenly spread and in a fixed order, for the many passes of a fit.
+
+    Spark ML draws bootstrap samples and candidate thresholds by position in a partition. With the
+    rows placed and sorted by key, a partition that is lost comes back with the same draws.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(rows.repartition(width, spec.key).sortWithinPartitions(spec.key)) as held:
+        n_rows = held.count()
+        if n_rows == 0:
+            raise NoTrainableRowsError("no row has finite features and a class as its label")
+        yield held.coalesce(min(width, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)))
+
+
+def make_classifier(family: str, params: Params, seed: int = DEFAULT_SEED) -> Classifier:
+    """The Spark ML estimator of a family. `params` are its own settings, such as `maxDepth`."""
+    if family == LOGISTIC:
+        return LogisticRegression(**{"family": "multinomial", "maxIter": 50, **params})
+    # The least gain keeps rounding noise from passing for a useful split.
+    growth = {"seed": seed, "minInfoGain": TIE_TOLERANCE}
+    if family == FOREST:
+        return RandomForestClassifier(**{**growth, "cacheNodeIds": True, **params})
+    if family == TREE:
+        return DecisionTreeClassifier(**{**growth, **params})
+    raise ValueError(f"unknown model family {family!r}; choose from {', '.join(FAMILIES)}")
+
+
+def labelled_vectors(rows: DataFrame, spec: FeatureSpec, scaling: Scaling) -> DataFrame:
+    """Trainable rows as Spark ML's `label` and `features`.
+
+    The label declares its classes, so a model has all of them even if a rare one is not sampled.
+    """
+    classes = {"ml_attr": {"type": "nominal", "num_vals": spec.n_classes}}
+    return rows.select(
+        F.col("label").cast("double").alias("label", metadata=classes),
+        array_to_vector(feature_vector(spec, scaling)).alias("features"),
+    )
+
+
+def fit_model(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    family: str,
+    params: Params,
+    seed: int = DEFAULT_SEED,
+    scaling: Scaling | None = None,
+) -> Model:
+    """Fit a classifier on trainable rows, which should come from `held_for_fitting`.
+
+    The scaling is fitted on the same rows unless one is given; `{}` leaves the features unscaled.
+    """
+    classifier = make_classifier(family, params, seed)
+    if rows.isEmpty():
+        raise ValueError("the holdout or the folds leave no rows to fit the model on")
+    if scaling is None:
+        scaling = fit_scaling(rows, spec)
+    fitted = classifier.fit(labelled_vectors(rows, spec, scaling))
+    exported = export_classifier(rows.sparkSession, fitted)
+    return Model(spec, family, json.dumps(dict(params)), scaling, exported)

@@ -1,0 +1,186 @@
+"""One small Gini tree per group, such as per site, for any number and any size of groups.
+
+Spark ML fits one model at a time, which does not stretch to thousands of groups. Here a group that
+is known to fit in a task is shuffled there once and grown in memory. All larger groups are grown
+together, level by level, from distributed counts. Both ways try every value as a threshold and
+break ties alike, so they give the same tree.
+
+The trees form a table, since their number grows with the data. Nodes are numbered like a heap: the
+root is 1, and node n has the children 2n (at most the threshold) and 2n + 1.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowcast.functions.measures import TIE_TOLERANCE, class_counts, first_maximum
+from rowcast.models.fitting import fit_model, held_for_fitting
+from rowcast.models.model import TREE
+from rowcast.operators.execution import evaluate_once, run_together
+from rowcast.operators.joins import attach
+from rowcast.operators.scoring import score_with_leaf
+from rowcast.operators.thresholds import best_thresholds
+from rowcast.sources.workspace import pin
+from rowcast.spec import FeatureSpec
+
+MAX_ROWS_PER_TASK = 500_000
+
+_NODE_FIELDS = "node int, slot int, threshold double, prediction int"
+
+
+def score_by_group(
+    rows: DataFrame, spec: FeatureSpec, by: str, *, min_rows: int, max_depth: int
+) -> DataFrame:
+    """Fit the trees, and add each trainable row's `leaf` and `prediction`.
+
+    Rows of groups without a tree of their own (`own_tree`) share one that is fitted on all rows.
+    """
+    with held_for_fitting(rows, spec) as held:
+        shared, trees = run_together(
+            rows.sparkSession,
+            [
+                lambda: fit_model(held, spec, TREE, {"maxDepth": max_depth}, scaling={}),
+                lambda: fit_group_trees(held, spec, by, min_rows=min_rows, max_depth=max_depth),
+            ],
+        )
+    fallbacks = {"leaf": "_shared_leaf", "prediction": "_shared_prediction"}
+    with_shared = score_with_leaf(held, shared).drop("probability").withColumnsRenamed(fallbacks)
+    return (
+        route(with_shared, trees, spec, by, max_depth)
+        .withColumn("own_tree", F.col("leaf").isNotNull())
+        .withColumns({name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()})
+        .drop(*fallbacks.values())
+    )
+
+
+def fit_group_trees(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    by: str,
+    *,
+    min_rows: int,
+    max_depth: int,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """A tree for every non-null value of `by` that has at least `min_rows` trainable rows.
+
+    Returns one row for every group: `by`, `n_rows` and `tree`, which is null for the other groups.
+    A tree maps node numbers to their `slot` (-1 in a leaf), `threshold` and `prediction`.
+    """
+    rows = rows.select(by, spec.key, "label", *spec.feature_columns)
+    majority = first_maximum(class_counts("label", spec.classes))
+    groups = pin(rows.groupBy(by).agg(F.count("*").alias("n_rows"), majority.alias("prediction")))
+    chosen = groups.where(F.col(by).isNotNull() & (F.col("n_rows") >= min_rows))
+    fits_task = F.col("n_rows") <= max_rows_per_task
+
+    nodes = _grow_in_tasks(rows, chosen.where(fits_task), spec, by, max_depth)
+    if not chosen.where(~fits_task).isEmpty():
+        nodes = nodes.unionByName(_grow_by_level(rows, chosen.where(~fits_task), spec, by, max_depth))
+    return pin(groups.select(by, "n_rows").join(_as_trees(nodes, by), by, "left"))
+
+
+def route(rows: DataFrame, trees: DataFrame, spec: FeatureSpec, by: str, max_depth: int) -> DataFrame:
+    """Add the `leaf` and `prediction` of each row under its group's tree; null without a tree."""
+    values = F.array(*spec.feature_columns)
+
+    def step_down(node: Column, _: Column) -> Column:
+        test = F.col("tree")[node]
+        goes_right = F.get("_values", test["slot"]) > test["threshold"]
+        return F.coalesce(2 * node + goes_right.cast("int"), node)
+
+    root = F.when(F.col("tree").isNotNull(), 1)
+    return (
+        attach(rows, trees, [by], size="n_rows", spread_by=spec.key)
+        .withColumn("_values", F.explode(F.array(values)))
+        .withColumn("leaf", F.aggregate(F.array_repeat(F.lit(0), max_depth), root, step_down))
+        .withColumn("prediction", F.col("tree")[F.col("leaf")]["prediction"])
+        .drop("_values", "tree", "n_rows")
+    )
+
+
+def _as_trees(nodes: DataFrame, by: str) -> DataFrame:
+    """Gather each group's nodes, fewer than 2 ** (max_depth + 1), into a map."""
+    entry = F.struct("node", F.struct("slot", "threshold", "prediction"))
+    return nodes.groupBy(by).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("tree"))
+
+
+def _grow_in_tasks(
+    rows: DataFrame, groups: DataFrame, spec: FeatureSpec, by: str, max_depth: int
+) -> DataFrame:
+    # The functions below hold plain values only, so executors need not have this package installed.
+    features, n_classes, tolerance = spec.feature_columns, spec.n_classes, TIE_TOLERANCE
+
+    def purity(counts: np.ndarray) -> np.ndarray:
+        return (counts * counts).sum(axis=-1) / counts.sum(axis=-1)
+
+    def best_threshold(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+        distinct, codes = np.unique(values, return_inverse=True)
+        if len(distinct) < 2:
+            return 0.0, 0.0
+        cells = np.bincount(codes * n_classes + labels, minlength=len(distinct) * n_classes)
+        running = cells.reshape(-1, n_classes).cumsum(axis=0)
+        left, total = running[:-1], running[-1]
+        gains = (purity(left) + purity(total - left) - purity(total)) / len(values)
+        first = np.argmax(gains >= gains.max() - tolerance)
+        return gains[first], distinct[first]
+
+    def grow(group: pd.DataFrame) -> pd.DataFrame:
+        nodes, pending = [], [(1, group[features].to_numpy().T, group["label"].to_numpy())]
+        while pending:
+            node, values, labels = pending.pop()
+            counts = np.bincount(labels)
+            slot, threshold = -1, 0.0
+            if node < 2**max_depth and counts.max() < len(labels):
+                gains, thresholds = np.array([best_threshold(row, labels) for row in values]).T
+                if gains.max() > tolerance:
+                    slot = np.argmax(gains >= gains.max() - tolerance)
+                    threshold = thresholds[slot]
+                    goes_left = values[slot] <= threshold
+                    pending.append((2 * node, values[:, goes_left], labels[goes_left]))
+                    pending.append((2 * node + 1, values[:, ~goes_left], labels[~goes_left]))
+            nodes.append((group[by].iloc[0], node, slot, threshold, counts.argmax()))
+        return pd.DataFrame(nodes)
+
+    members = attach(rows, groups.select(by, "n_rows"), [by], size="n_rows", spread_by=spec.key)
+    schema = f"`{by}` {rows.schema[by].dataType.simpleString()}, {_NODE_FIELDS}"
+    return members.select(by, "label", *features).groupBy(by).applyInPandas(grow, schema)
+
+
+def _grow_by_level(
+    rows: DataFrame, groups: DataFrame, spec: FeatureSpec, by: str, max_depth: int
+) -> DataFrame:
+    def leaf(node: Column, prediction: Column) -> list[Column]:
+        untested = [F.lit(-1).alias("slot"), F.lit(0.0).alias("threshold")]
+        return [node.alias("node"), *untested, prediction.alias("prediction")]
+
+    def child(node: Column, counts: str) -> Column:
+        majority = first_maximum([F.get(counts, number) for number in spec.classes])
+        return F.struct(*leaf(node, majority))
+
+    nodes = groups.select(by, *leaf(F.lit(1), F.col("prediction")))
+    for depth in range(max_depth):
+        trees = groups.select(by, "n_rows").join(_as_trees(nodes, by), by)
+        reached = evaluate_once(route(rows, trees, spec, by, depth).withColumnRenamed("leaf", "node"))
+        splits = _best_split_per_node(reached.where(F.col("node") >= 2**depth), spec, by)
+        children = F.array(
+            child(2 * F.col("node"), "left_counts"), child(2 * F.col("node") + 1, "right_counts")
+        )
+        tests = splits.select(by, "node", F.struct("slot", "threshold").alias("test"))
+        parents = nodes.join(tests, [by, "node"], "left").withColumns(
+            {name: F.coalesce(f"test.{name}", name) for name in ("slot", "threshold")}
+        )
+        nodes = pin(parents.drop("test").unionByName(splits.select(by, F.inline(children))))
+    return nodes
+
+
+def _best_split_per_node(rows: DataFrame, spec: FeatureSpec, by: str) -> DataFrame:
+    """The lowest slot among each node's best features. The windows see one row per feature."""
+    node = Window.partitionBy(by, "node")
+    return (
+        best_thresholds(rows, spec, [by, "node"])
+        .withColumn("peak", F.max("gain").over(node))
+        .where((F.col("peak") > TIE_TOLERANCE) & (F.col("gain") >= F.col("peak") - TIE_TOLERANCE))
+        .withColumn("first_slot", F.min("slot").over(node))
+        .where(F.col("slot") == F.col("first_slot"))
+    )

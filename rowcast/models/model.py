@@ -1,0 +1,158 @@
+"""A fitted model as plain values: the scaling of its inputs and its weights or trees.
+
+A model's size follows from its settings and not from the data, so it lives on the Spark driver and
+travels to the executors inside the plans that use it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+
+import numpy as np
+
+from rowcast.spec import FeatureSpec
+
+LOGISTIC = "LogisticRegression"
+FOREST = "RandomForest"
+TREE = "DecisionTree"
+
+# Equal scores go to the family that comes first here.
+FAMILIES = (LOGISTIC, FOREST, TREE)
+
+# The mean and the standard deviation of each standardised column.
+type Scaling = Mapping[str, tuple[float, float]]
+
+
+@dataclass(frozen=True, eq=False)
+class Weights:
+    """A multinomial logistic classifier: per class, an intercept and one coefficient per slot."""
+
+    intercepts: np.ndarray
+    coefficients: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class Trees:
+    """The nodes of one or more trees, one array element per node, ordered by tree and node number.
+
+    A vector goes to `left` if its value at `slot` is at most `threshold`, else to `right`. The
+    children are array positions. A leaf has slot -1 and is its own child, so walking on from it
+    changes nothing. `counts` has one column of training rows per class.
+    """
+
+    tree_no: np.ndarray
+    node_no: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def from_nodes(
+        cls,
+        tree_no: np.ndarray,
+        node_no: np.ndarray,
+        slot: np.ndarray,
+        threshold: np.ndarray,
+        left_node: np.ndarray,
+        right_node: np.ndarray,
+        counts: np.ndarray,
+    ) -> Trees:
+        """Link nodes, given in any order, whose children are node numbers. Node 0 is a root."""
+        first_id = tree_no.astype(np.int64) << 32
+        order = np.argsort(first_id + node_no)
+        ids = (first_id + node_no)[order]
+
+        def positions(child_node: np.ndarray) -> np.ndarray:
+            wanted = (first_id + np.where(slot < 0, node_no, child_node))[order]
+            if not np.isin(wanted, ids).all():
+                raise ValueError("a tree refers to a node that is missing")
+            return np.searchsorted(ids, wanted)
+
+        return cls(
+            tree_no[order],
+            node_no[order],
+            slot[order],
+            threshold[order],
+            positions(left_node),
+            positions(right_node),
+            counts[order],
+        )
+
+    def __len__(self) -> int:
+        return len(self.slot)
+
+    @cached_property
+    def roots(self) -> np.ndarray:
+        return np.flatnonzero(self.node_no == 0)
+
+    @cached_property
+    def is_leaf(self) -> np.ndarray:
+        return self.slot < 0
+
+    @cached_property
+    def shares(self) -> np.ndarray:
+        return self.counts / self.counts.sum(axis=1, keepdims=True)
+
+    @cached_property
+    def depth(self) -> np.ndarray:
+        """Each node's distance from its root."""
+        depth = np.full(len(self), -1)
+        level, distance = self.roots, 0
+        while level.size:
+            if (depth[level] >= 0).any():
+                raise ValueError("a tree leads back to one of its own nodes")
+            depth[level] = distance
+            inner = level[~self.is_leaf[level]]
+            level, distance = np.concatenate([self.left[inner], self.right[inner]]), distance + 1
+        return depth
+
+    def ancestry(self) -> list[list[int]]:
+        """For each node, the positions on the way down from its root, itself included."""
+        ways = [[position] for position in range(len(self))]
+        for position in np.argsort(self.depth, kind="stable"):
+            if not self.is_leaf[position]:
+                for child in (self.left[position], self.right[position]):
+                    ways[child] = ways[position] + ways[child]
+        return ways
+
+    def cut(self, max_depth: int, n_trees: int) -> Trees:
+        """The first `n_trees` trees, as a fit that stopped at `max_depth` would have left them.
+
+        Growth is greedy, so the upper levels do not depend on the depth limit. Spark ML also folds
+        two leaves that predict the same class into their parent, which is repeated here.
+        """
+        is_leaf = self.is_leaf | (self.depth >= max_depth)
+        kept = (self.depth <= max_depth) & (self.tree_no < n_trees)
+        majority = self.counts.argmax(axis=1)
+        children_agree = majority[self.left] == majority[self.right]
+        for level in reversed(range(max_depth)):
+            folded = (self.depth == level) & ~is_leaf & children_agree
+            folded &= is_leaf[self.left] & is_leaf[self.right]
+            is_leaf |= folded
+            kept[self.left[folded]] = kept[self.right[folded]] = False
+        return Trees.from_nodes(
+            self.tree_no[kept],
+            self.node_no[kept],
+            np.where(is_leaf, -1, self.slot)[kept],
+            np.where(is_leaf, 0.0, self.threshold)[kept],
+            self.node_no[self.left][kept],
+            self.node_no[self.right][kept],
+            self.counts[kept],
+        )
+
+
+@dataclass(frozen=True, eq=False)
+class Model:
+    """Everything needed to score unscaled rows. The id and the time are set once it is saved."""
+
+    spec: FeatureSpec = field(repr=False)
+    family: str
+    params: str
+    scaling: Scaling
+    classifier: Weights | Trees = field(repr=False)
+    model_id: int | None = None
+    saved_at_micros: int | None = None

@@ -1,0 +1,47 @@
+"""A model's weights and nodes as tables, for people to read."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from rowcast.models.model import Model
+
+INTERCEPT_SLOT = -1
+
+
+def weight_table(spark: SparkSession, model: Model) -> DataFrame:
+    """One row per `class_no` and `slot` of a logistic model, with its `weight`."""
+    weights = model.classifier
+    rows = [
+        {"class_no": number, "slot": slot, "weight": float(weight)}
+        for number in model.spec.classes
+        for slot, weight in enumerate(
+            [weights.intercepts[number], *weights.coefficients[number]], start=INTERCEPT_SLOT
+        )
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), "class_no int, slot int, weight double")
+
+
+def node_table(spark: SparkSession, model: Model) -> DataFrame:
+    """One row per node of a single tree, with thresholds in the features' own units.
+
+    `node_path` is 'T' for the root, followed by 'L' or 'R' for every step down. `n0`, `n1`, ...
+    count the training rows by class, and `prediction` is their commonest class.
+    """
+    tree, spec = model.classifier, model.spec
+    rows = []
+    for node, way in enumerate(tree.ancestry()):
+        steps = ("L" if tree.left[above] == below else "R" for above, below in zip(way, way[1:]))
+        feature = None if tree.is_leaf[node] else spec.feature_columns[tree.slot[node]]
+        mean, std = model.scaling.get(feature, (0.0, 1.0))
+        rows.append(
+            {
+                "node_path": "T" + "".join(steps),
+                "feature": feature,
+                "threshold": feature and float(tree.threshold[node] * std + mean),
+                **{f"n{number}": int(tree.counts[node, number]) for number in spec.classes},
+                "prediction": int(tree.counts[node].argmax()),
+            }
+        )
+    counts = ", ".join(f"n{number} bigint" for number in spec.classes)
+    schema = f"node_path string, feature string, threshold double, {counts}, prediction int"
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)

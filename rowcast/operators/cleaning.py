@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions import cells
 from rowcast.functions.literals import array_literal
-from rowcast.operators.execution import evaluate_once
+from rowcast.operators.execution import evaluate_once, where_wide
 from rowcast.spec import FeatureSpec
 
 # Parsing this many text columns still fits in one generated method that the JVM will compile.
@@ -131,7 +131,7 @@ def incomplete_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     first = F.get("_failing", 0)
     return (
         coerce(rows, spec, keep_text=True)
-        .where(~is_complete(spec))
+        .transform(where_wide, ~is_complete(spec))
         .withColumn("_failing", F.filter(all_cells, lambda cell: cells.is_missing(cell["number"])))
         .withColumns(
             {

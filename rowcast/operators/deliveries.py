@@ -20,15 +20,21 @@ from rowcast.operators.joins import attach
 from rowcast.spec import FeatureSpec
 
 
+def file_identity(lines: DataFrame) -> list[str]:
+    """The columns that name a file in reports: its id, and its path if the lines carry one."""
+    return [column for column in ("file_id", "file_path") if column in lines.columns]
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: `header_line_no`, the `header` cells and `n_data_lines`."""
     filled = F.col("line_text") != ""
-    files = lines.groupBy("file_id").agg(
+    identity = file_identity(lines)
+    files = lines.groupBy(*identity).agg(
         F.min(F.when(filled, F.struct("line_no", "line_text"))).alias("first"),
         F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("n_data_lines"),
     )
     return files.select(
-        "file_id",
+        *identity,
         F.col("first.line_no").alias("header_line_no"),
         F.coalesce(split_cells(F.col("first.line_text")), F.array()).alias("header"),
         "n_data_lines",

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,15 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def where_wide(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter by a condition that ties many columns together, such as "any of them is null".
+
+    Catalyst remembers a filter's condition and derives a variant of it for every combination of
+    later renames, which is exponential in the number of columns. Here it sees only a flag.
+    """
+    return evaluate_once(rows.withColumn("_wanted", condition)).where("_wanted").drop("_wanted")
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a plain file scan has too few splits to occupy even half of the cores."""
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism

@@ -50,7 +50,7 @@ def class_distribution(
     rows: DataFrame, spec: FeatureSpec, fraction: float = DEFAULT_FRACTION
 ) -> DataFrame:
     """Rows and shares of each label, overall and on both sides of `stratified_split`."""
-    strata = _with_stratum(rows, spec).groupBy("stratum").agg(F.count("*").alias("n_all"))
+    strata = with_stratum(rows, spec).groupBy("stratum").agg(F.count("*").alias("n_all"))
     everything = Window.partitionBy()
     counts = _with_quotas(strata, [], fraction).select(
         F.row_number().over(everything.orderBy(F.asc_nulls_last("stratum"))).alias("class_order"),
@@ -86,7 +86,7 @@ def stratified_split(
     """
     keys = [*within, "stratum"]
     draw = uniform_draw(spec.key, "stratified", seed)
-    drawn = _with_stratum(rows, spec).withColumn("_ticket", F.struct(draw.alias("draw"), spec.key))
+    drawn = with_stratum(rows, spec).withColumn("_ticket", F.struct(draw.alias("draw"), spec.key))
     tickets = drawn.select(*keys, "_ticket", F.floor(draw * buckets).alias("bucket"))
 
     last_buckets = _last_buckets(tickets, within, fraction)
@@ -142,7 +142,7 @@ def _require_fraction(fraction: float) -> None:
         raise ValueError(f"a fraction must lie between 0 and 1, got {fraction}")
 
 
-def _with_stratum(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def with_stratum(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the label's number; empty, bad and NaN labels form one null stratum."""
     [(_, data_type)] = rows.select(spec.label_column).dtypes
     read = cells.parse_number if data_type == "string" else cells.widen_number

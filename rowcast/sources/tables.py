@@ -1,7 +1,10 @@
 """Reading the input of a job and writing result tables."""
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rowcast.operators.execution import spread
 from rowcast.sources.csv_files import read_csv
@@ -37,13 +40,13 @@ def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     return rows.toDF(*(names.get(column, column) for column in rows.columns))
 
 
-def has_key(rows: DataFrame, spec: FeatureSpec) -> bool:
-    return spec.key.lower() in map(str.lower, rows.columns)
+def key_type(rows: DataFrame, spec: FeatureSpec) -> DataType:
+    return rows.select(spec.key).schema[0].dataType
 
 
 def with_key(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Number rows that have no key in the order they are read, and pin them to those numbers."""
-    if has_key(rows, spec):
+    if spec.key.lower() in map(str.lower, rows.columns):
         return rows
     return pin(rows.withColumn(spec.key, F.monotonically_increasing_id()))
 
@@ -64,3 +67,9 @@ def write_table(rows: DataFrame, path: str) -> int:
     rows, written = counted(rows)
     rows.write.parquet(path, mode="overwrite")
     return written.get["n_rows"]
+
+
+def write_report(spark: SparkSession, report: dict, path: str) -> None:
+    """Write a small report as a folder with one JSON document, in place of an earlier one."""
+    document = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(report, indent=2)))
+    document.write.mode("overwrite").text(path)

@@ -32,6 +32,10 @@ class Topic(Protocol):
 
     can_seek_to_end: ClassVar[bool]
 
+    @property
+    def folders(self) -> list[str]:
+        """The paths that hold the topic, which no job's output may replace."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
@@ -60,6 +64,10 @@ class FolderTopic:
 
     can_seek_to_end: ClassVar[bool] = False
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.path]
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ENVELOPE).parquet(self.path)
 
@@ -110,6 +118,10 @@ class KafkaTopic:
 
     can_seek_to_end: ClassVar[bool] = True
 
+    @property
+    def folders(self) -> list[str]:
+        return []
+
     def read_options(self, *, from_end: bool = False) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
