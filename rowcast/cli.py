@@ -20,15 +20,22 @@ from rowcast.jobs.train import train
 from rowcast.models.selection import DEFAULT_GRIDS, DEFAULT_PARALLELISM
 from rowcast.models.spark_ml import import_pipeline_model
 from rowcast.operators.splits import DEFAULT_FOLDS, DEFAULT_FRACTION, DEFAULT_SEED
-from rowcast.sources.model_store import ModelNotFoundError, save_model
+from rowcast.plans.catalogue import QUERIES, describe_queries
+from rowcast.sources.model_store import ModelNotFoundError, load_newest_model, save_model
+from rowcast.sources.storage import require_separate
+from rowcast.sources.tables import write_table
 from rowcast.sources.topics import Topic, open_topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
+from rowcast.streaming import landing, monitors, records
 from rowcast.streaming.lifecycle import finish
 
 type Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
 
+_TRAFFIC_MONITORS = {"intake": monitors.intake_counts, "profiles": monitors.distinct_profiles}
+_MODEL_MONITORS = {"classes": monitors.class_windows, "drift": monitors.feature_drift}
+
 
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -57,7 +64,14 @@ _ARGUMENTS = {
     "output": {"help": "folder for the result; replaced"},
     "quarantine": {"help": "folder for what is set aside; replaced"},
     "folder": {"help": "new folder for everything that the four jobs write"},
-    "--fraction": {"type": float, "default": DEFAULT_FRACTION, "help": "share of rows to go online"},
+    "table": {"help": "folder of the Parquet table that the stream keeps up to date"},
+    "summary": {"choices": [*_TRAFFIC_MONITORS, *_MODEL_MONITORS], "help": "what to watch"},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of the queries listed below"},
+    "data": {"help": "folder that holds the tables as <name>.parquet"},
+    "--output": {"help": "write the whole result to this folder as Parquet; replaced"},
+    "--model": {"help": "folder of the saved model; needed for classes and drift"},
+    "--dead-letters": {"help": "divert the messages that cannot be scored to this folder"},
+    "--fraction": {"type": float, "default": DEFAULT_FRACTION, "help": "share to send online"},
     "--holdout": {"type": float, "default": DEFAULT_FRACTION, "help": "share of rows to hold out"},
     "--folds": {"type": int, "default": DEFAULT_FOLDS, "help": "cross-validation folds"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
@@ -176,7 +190,8 @@ def _prepare(spark: SparkSession, args: Arguments) -> dict:
 @_command("list-dropped", "rows quarantine")
 def _list_dropped(spark: SparkSession, args: Arguments) -> dict:
     """Write the rows that cleaning drops, with the cells to blame."""
-    return {"n_dropped": prepare.quarantine_incomplete(spark, args.rows, args.quarantine, args.spec)}
+    n_dropped = prepare.quarantine_incomplete(spark, args.rows, args.quarantine, args.spec)
+    return {"n_dropped": n_dropped}
 
 
 @_command("clean-files", "files output")
@@ -213,6 +228,50 @@ def _import_model(spark: SparkSession, args: Arguments) -> dict:
     return {"model_id": save_model(spark, model, args.model).model_id, "model_family": model.family}
 
 
+@_command("land", "input_topic table checkpoint --dead-letters --bounded --topic-option")
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Append the messages of a topic to a typed table."""
+    wiring = spark, _topic(args, "input_topic"), args.spec, args.table
+    if args.dead_letters is None:
+        finish(landing.start_decoder(*wiring, args.checkpoint, bounded=args.bounded))
+    else:
+        folders = args.dead_letters, args.checkpoint
+        finish(landing.start_dead_letter_router(*wiring, *folders, bounded=args.bounded))
+
+
+@_command("track-predictions", "input_topic model table checkpoint --bounded --topic-option")
+def _track_predictions(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table with one prediction per record, however often the record is delivered."""
+    source, model = _topic(args, "input_topic"), load_newest_model(spark, args.model, args.spec)
+    folders = args.table, args.checkpoint
+    finish(records.start_prediction_table(spark, source, model, *folders, bounded=args.bounded))
+
+
+@_command("monitor", "summary input_topic table checkpoint --model --bounded --topic-option")
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of hourly intake, distinct profiles, predicted classes or feature drift."""
+    source = _topic(args, "input_topic")
+    messages = source.read_stream(spark)
+    if args.summary in _TRAFFIC_MONITORS:
+        summary = _TRAFFIC_MONITORS[args.summary](messages, args.spec)
+    elif args.model is None:
+        raise ValueError(f"the {args.summary} monitor needs --model")
+    else:
+        model = load_newest_model(spark, args.model, args.spec)
+        summary = _MODEL_MONITORS[args.summary](messages, model)
+    require_separate(spark, *source.folders, args.table)
+    finish(monitors.start_monitor(summary, args.table, args.checkpoint, bounded=args.bounded))
+
+
+@_command("query", "name data --output")
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | dict:
+    """Run a ready-made query over a data folder of the health survey."""
+    if args.output is None:
+        return QUERIES[args.name](spark, args.data)
+    require_separate(spark, args.data, args.output)
+    return {"n_rows": write_table(QUERIES[args.name](spark, args.data), args.output)}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowcast")
     commands = parser.add_subparsers(metavar="JOB", required=True)
@@ -221,6 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, job_name=name)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = f"queries:\n{describe_queries()}"
     return parser
 
 

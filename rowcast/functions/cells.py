@@ -13,16 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters other than white space. Spark's cast would strip them like blanks.
-_CONTROL_CHARACTER = r"[\x00-\x08\x0e-\x1f]"
+_NUMBER = r"(?i)\A\s*+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)|nan)\s*+\z"
 
 
 def parse_number(column: str) -> Column:
-    """The number in a text column. Indicator cells, the bulk of a table, skip the parser."""
+    """The number in a text column.
+
+    The pattern keeps junk away from the cast, which accepts too much and pays for an exception on
+    everything else. Cells like `27.0`, the bulk of a table, need no pattern, and indicators no cast.
+    """
     cell = f"`{column}`"
+    is_plain = f"endswith({cell}, '.0') AND {cell} >= '0'"
     return F.expr(
         f"CASE WHEN {cell} = '0.0' THEN 0D WHEN {cell} = '1.0' THEN 1D "
-        f"WHEN {cell} NOT RLIKE r'{_CONTROL_CHARACTER}' THEN try_cast({cell} AS DOUBLE) + 0D END"
+        f"WHEN {is_plain} OR {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS DOUBLE) + 0D END"
     )
 
 

@@ -26,10 +26,10 @@ def round_down(number: Column) -> Column:
     return F.when(F.abs(number) < float(2**52), F.floor(number).cast("double")).otherwise(number)
 
 
-def first_maximum(values: Sequence[Column], tolerance: float = 0) -> Column:
-    """The position of the first value that is within `tolerance` of the largest."""
-    bar = F.greatest(*values) - tolerance
-    return F.coalesce(*(F.when(value >= bar, index) for index, value in enumerate(values)))
+def first_maximum(values: Sequence[Column]) -> Column:
+    """The position of the largest value, the lowest on ties."""
+    largest = F.greatest(*values)
+    return F.coalesce(*(F.when(value == largest, index) for index, value in enumerate(values)))
 
 
 def gini(class_counts: Sequence[Column]) -> Column:

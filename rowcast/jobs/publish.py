@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.operators import cleaning, deliveries
-from rowcast.operators.execution import cached, evaluate_once, run_together
+from rowcast.operators.execution import cached, run_together
 from rowcast.operators.joins import attach
 from rowcast.operators.messages import input_body
 from rowcast.operators.ordered import first_rows
@@ -54,7 +54,8 @@ def publish_table(
     """
     tables.protect_input(spark, source, quarantine)
     rows = tables.with_key(tables.read_rows(spark, source, spec), spec)
-    rejected = _checked(rows, spec).where(F.col("bad_feature").isNotNull())
+    checked = cleaning.with_bad_feature(rows, spec, keep_text=True)
+    rejected = checked.where(F.col("bad_feature").isNotNull())
     n_sent, n_rejected = run_together(
         spark,
         [
@@ -62,7 +63,7 @@ def publish_table(
             lambda: tables.write_table(cleaning.restore_text(rejected, spec), quarantine),
         ],
     )
-    log.info("sent %d messages; %d rows with non-numeric text are in %s", n_sent, n_rejected, quarantine)
+    log.info("sent %d messages; %d rejected rows are in %s", n_sent, n_rejected, quarantine)
     return TableReport(n_sent, n_rejected)
 
 
@@ -71,7 +72,7 @@ def send_rows(
 ) -> int:
     """Send the publishable rows, or the `limit` with the lowest keys, and return their number."""
     cleaning.require_columns(rows, spec)
-    checked = _checked(rows.select(spec.key, *spec.feature_columns), spec)
+    checked = cleaning.with_bad_feature(rows.select(spec.key, *spec.feature_columns), spec)
     sendable = checked.where(F.col("bad_feature").isNull()).select(spec.key, *spec.feature_columns)
     if limit is not None:
         sendable = first_rows(sendable, key_order(spec), limit)
@@ -101,7 +102,7 @@ def publish_files(
     headers = pin(deliveries.check_headers(deliveries.file_headers(lines), spec))
     bound = deliveries.bind_columns(lines, headers.where("accepted"), spec)
     position = ["file_id", "line_no"]
-    checked = _checked(bound.select(*position, *spec.feature_columns), spec)
+    checked = cleaning.with_bad_feature(bound.select(*position, *spec.feature_columns), spec)
 
     with cached(checked.select(*position, "bad_feature", *spec.feature_columns)) as rows:
         bad_line = F.when(F.col("bad_feature").isNotNull(), F.col("line_no"))
@@ -128,12 +129,6 @@ def publish_files(
     return FilesReport(n_sent, files)
 
 
-def _checked(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    cleaning.require_columns(rows, spec)
-    typed = cleaning.coerce(rows, spec, keep_text=True)
-    return evaluate_once(typed.withColumn("bad_feature", cleaning.first_bad_feature(spec)))
-
-
 def _send(rows: DataFrame, topic: Topic, spec: FeatureSpec) -> int:
     messages = rows.withColumn("msg_value", input_body(spec)).drop(*spec.feature_columns)
     messages, sent = tables.counted(messages)

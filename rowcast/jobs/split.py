@@ -7,13 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.operators import splits
 from rowcast.operators.execution import run_together
-from rowcast.operators.splits import (
-    DEFAULT_FRACTION,
-    DEFAULT_SEED,
-    class_distribution,
-    stratified_split,
-)
 from rowcast.sources import tables
 from rowcast.sources.csv_files import write_csv
 from rowcast.sources.workspace import pin
@@ -39,8 +34,8 @@ def split_dataset(
     source: tables.Rows,
     offline_path: str,
     online_path: str,
-    fraction: float = DEFAULT_FRACTION,
-    seed: int = DEFAULT_SEED,
+    fraction: float = splits.DEFAULT_FRACTION,
+    seed: int = splits.DEFAULT_SEED,
     spec: FeatureSpec = HEALTH_SURVEY,
 ) -> SplitReport:
     """Send exactly `fraction` of the rows online and the rest offline, keeping the class shares.
@@ -53,7 +48,8 @@ def split_dataset(
     if taken := {"split", "stratum"}.intersection(map(str.lower, raw.columns)):
         raise ValueError(f"rename these input columns first: {', '.join(sorted(taken))}")
     rows = tables.with_key(raw, spec)
-    sides = stratified_split(rows, spec, fraction, seed)
+    quotas = pin(splits.stratum_quotas(rows, spec, fraction))
+    sides = splits.fill_quotas(rows, spec, quotas, seed)
 
     def write_side(side: str, path: str) -> int:
         chosen, written = tables.counted(sides.where(F.col("split") == side))
@@ -61,14 +57,11 @@ def split_dataset(
         write_csv(tables.with_header_names(chosen.drop(*added), spec), path)
         return written.get["n_rows"]
 
-    n_offline, n_online, classes = run_together(
+    n_offline, n_online = run_together(
         spark,
-        [
-            partial(write_side, "offline", offline_path),
-            partial(write_side, "online", online_path),
-            lambda: pin(class_distribution(rows, spec, fraction)),
-        ],
+        [partial(write_side, "offline", offline_path), partial(write_side, "online", online_path)],
     )
+    classes = splits.class_distribution(quotas)
     log.info("split %d rows: %d offline, %d online", n_offline + n_online, n_offline, n_online)
     for row in classes.select("label", "n_all", "n_offline", "n_online").take(_LOGGED_LABELS):
         log.info("label %s: %d rows, %d offline, %d online", *row)

@@ -16,21 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.measures import TIE_TOLERANCE
+from rowcast.functions.vectors import feature_vector
 from rowcast.models.model import FAMILIES, FOREST, LOGISTIC, TREE, Model, Scaling
 from rowcast.models.spark_ml import export_classifier
 from rowcast.operators.execution import cached
-from rowcast.operators.scaling import feature_vector, fit_scaling
+from rowcast.operators.scaling import fit_scaling
 from rowcast.operators.splits import DEFAULT_SEED
 from rowcast.spec import FeatureSpec
 
 type Params = Mapping[str, float]
 
 # Every iteration of a fit pays per partition, so small inputs are not cut finer than this.
-_MIN_ROWS_PER_PARTITION = 25_000
+_MIN_ROWS_PER_PARTITION = 75_000
 
 
 class NoTrainableRowsError(ValueError):
-    """Cleaning left nothing to fit a model on."""
+    """Cleaning, the holdout or the folds left nothing to fit a model on."""
 
 
 @contextmanager
@@ -38,10 +39,12 @@ def held_for_fitting(rows: DataFrame, spec: FeatureSpec) -> Iterator[DataFrame]:
     """Cache trainable rows, evenly spread and in a fixed order, for the many passes of a fit.
 
     Spark ML draws bootstrap samples and candidate thresholds by position in a partition. With the
-    rows placed and sorted by key, a partition that is lost comes back with the same draws.
+    rows placed by key and sorted, a partition that is lost comes back with the same draws. Sorting
+    by the features first makes neighbours take the same way through a tree, which is faster.
     """
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(rows.repartition(width, spec.key).sortWithinPartitions(spec.key)) as held:
+    placed = rows.repartition(width, spec.key)
+    with cached(placed.sortWithinPartitions(*spec.feature_columns, spec.key)) as held:
         n_rows = held.count()
         if n_rows == 0:
             raise NoTrainableRowsError("no row has finite features and a class as its label")
@@ -86,8 +89,6 @@ def fit_model(
     The scaling is fitted on the same rows unless one is given; `{}` leaves the features unscaled.
     """
     classifier = make_classifier(family, params, seed)
-    if rows.isEmpty():
-        raise ValueError("the holdout or the folds leave no rows to fit the model on")
     if scaling is None:
         scaling = fit_scaling(rows, spec)
     fitted = classifier.fit(labelled_vectors(rows, spec, scaling))

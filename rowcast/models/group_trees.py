@@ -45,7 +45,7 @@ def score_by_group(
             ],
         )
     fallbacks = {"leaf": "_shared_leaf", "prediction": "_shared_prediction"}
-    with_shared = score_with_leaf(held, shared).drop("probability").withColumnsRenamed(fallbacks)
+    with_shared = score_with_leaf(rows, shared).drop("probability").withColumnsRenamed(fallbacks)
     return (
         route(with_shared, trees, spec, by, max_depth)
         .withColumn("own_tree", F.col("leaf").isNotNull())

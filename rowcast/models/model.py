@@ -1,6 +1,6 @@
 """A fitted model as plain values: the scaling of its inputs and its weights or trees.
 
-A model's size follows from its settings and not from the data, so it lives on the Spark driver and
+A model's size follows from its settings and not from the data, so it is held in memory and
 travels to the executors inside the plans that use it.
 """
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.times import utc_date
 from rowcast.models.model import Model
-from rowcast.operators.execution import evaluate_once
 from rowcast.operators.messages import decode_outputs, is_readable_output
 from rowcast.operators.scoring import score
 from rowcast.sources.topics import RECORD_KEY
@@ -24,8 +23,7 @@ def distinct_outputs(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
         F.min("msg_ts").alias("first_written"),
         F.count_distinct(F.struct(*RECORD_KEY)).alias("n_records"),
     )
-    decoded = decode_outputs(bodies, spec)
-    return evaluate_once(decoded.withColumn("readable", is_readable_output(spec)))
+    return decode_outputs(bodies, spec).withColumn("readable", is_readable_output(spec))
 
 
 def predictions(outputs: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -65,13 +65,17 @@ def restore_text(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return restored.drop(*map(text_column, known))
 
 
-def first_bad_feature(spec: FeatureSpec) -> Column:
-    """After `coerce(keep_text=True)`: the first feature with non-numeric text, or null."""
+def with_bad_feature(rows: DataFrame, spec: FeatureSpec, *, keep_text: bool = False) -> DataFrame:
+    """Coerce, and add `bad_feature`: the first with non-numeric text; null in a publishable row."""
+    require_columns(rows, spec)
     branches = (
         f"WHEN `{column}` IS NULL AND `{text_column(column)}` != '' THEN '{column}'"
         for column in spec.feature_columns
     )
-    return F.expr(f"CASE {' '.join(branches)} END")
+    first_bad = F.expr(f"CASE {' '.join(branches)} END")
+    checked = coerce(rows, spec, keep_text=True).withColumn("bad_feature", first_bad)
+    texts = [] if keep_text else map(text_column, spec.known_columns)
+    return evaluate_once(checked.drop(*texts))
 
 
 def is_scorable(spec: FeatureSpec) -> Column:

@@ -34,10 +34,13 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work. Large scans stay as is."""
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly per-row work. Large scans stay as is.
+
+    `by` is a column with many different values.
+    """
     if leaves_cores_idle(scan):
-        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, by)
     return scan
 
 

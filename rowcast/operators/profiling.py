@@ -49,13 +49,13 @@ def cleaning_funnel(rows: DataFrame, spec: FeatureSpec, by: str) -> DataFrame:
     """Rows at each level of cleaning for every value of `by`, plus a row marked `is_total`."""
     levels = {
         "n_raw": F.lit(True),
-        "n_publishable": cleaning.first_bad_feature(spec).isNull(),
+        "n_publishable": F.col("bad_feature").isNull(),
         "n_scorable": cleaning.is_scorable(spec),
         "n_complete": cleaning.is_complete(spec),
         "n_trainable": cleaning.is_trainable(spec),
     }
     groups = (
-        cleaning.coerce(rows.select(by, *spec.known_columns), spec, keep_text=True)
+        cleaning.with_bad_feature(rows.select(by, *spec.known_columns), spec)
         .groupBy(by)
         .agg(*(F.count_if(reached).alias(name) for name, reached in levels.items()))
     )

@@ -1,52 +1,53 @@
-"""Applying a model to typed rows, in a batch or a stream, without a shuffle or a join.
-
-A logistic model and a single tree become SQL expressions and run in the JVM. A forest is too large
-for that; it is walked with NumPy on Arrow batches, one level of one tree at a time.
-"""
+"""Applying models to typed rows, in a batch or a stream, without a shuffle or a join."""
 
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.functions import classifiers
 from rowcast.functions.literals import array_literal, double_sql
-from rowcast.functions.measures import TIE_TOLERANCE, first_maximum
+from rowcast.functions.measures import TIE_TOLERANCE
 from rowcast.models.model import Model, Trees, Weights
-from rowcast.operators.scaling import feature_vector, slot_sql
 
-# Larger trees take Catalyst longer to plan as an expression than NumPy takes to walk them.
+# More tree nodes than this take Catalyst longer to plan as expressions than NumPy takes to walk.
 MAX_EXPRESSION_NODES = 2047
 
-# Margins are added up at this scale, so that they cannot overflow. A power of two loses no bits.
-_MARGIN_SCALE = 2.0**-64
-
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
     """Add `probability` (an array by class) and `prediction` to scorable rows."""
-    scored = with_probabilities(rows, model, "probability")
+    scored = _with_probabilities(rows, {"probability": model})
     return scored.withColumn("prediction", predicted_class("probability", model.spec.classes))
 
 
+def score_with_leaf(rows: DataFrame, model: Model) -> DataFrame:
+    """`score` for a single tree, which also adds `leaf`, the number of the node reached."""
+    position = leaf_position(model)
+    shares = array_literal(model.classifier.shares.tolist(), "array<double>")
+    numbers = array_literal(model.classifier.node_no.tolist(), "int")
+    return (
+        rows.withColumn("leaf", position)
+        .withColumns({"probability": F.get(shares, "leaf"), "leaf": F.get(numbers, "leaf")})
+        .withColumn("prediction", predicted_class("probability", model.spec.classes))
+    )
+
+
 def with_predictions(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, list[str]]:
     """Add one prediction column per model, for a single pass; also returns the columns' names."""
-    names = [f"prediction_{index}" for index in range(len(models))]
-    for name, model in zip(names, models, strict=True):
-        rows = with_probabilities(rows, model, name)
-    classes = models[0].spec.classes
-    return rows.withColumns({name: predicted_class(name, classes) for name in names}), names
+    named = {f"prediction_{index}": model for index, model in enumerate(models)}
+    predictions = {name: predicted_class(name, model.spec.classes) for name, model in named.items()}
+    return _with_probabilities(rows, named).withColumns(predictions), list(named)
 
 
 def score_each_with(rows: DataFrame, models: Sequence[Model], choice: Column) -> DataFrame:
     """Like `score`, but each row uses the model at position `choice`; null where there is none."""
-    names = [f"_probability_{index}" for index in range(len(models))]
-    for index, (name, model) in enumerate(zip(names, models, strict=True)):
-        rows = with_probabilities(rows, model, name, only=choice == index)
+    named = {f"_probability_{index}": model for index, model in enumerate(models)}
     return (
-        rows.withColumn("probability", F.coalesce(*names))
+        _with_probabilities(rows, named, choice)
+        .withColumn("probability", F.coalesce(*named))
         .withColumn("prediction", predicted_class("probability", models[0].spec.classes))
-        .drop(*names)
+        .drop(*named)
     )
 
 
@@ -62,7 +63,9 @@ def score_as_of(rows: DataFrame, models: Sequence[Model], time: str) -> DataFram
 
 def predicted_class(probability: str, classes: range) -> Column:
     """The most probable class, the lowest on ties."""
-    return first_maximum([F.get(probability, number) for number in classes], TIE_TOLERANCE)
+    bar = f"array_max({probability}) - {double_sql(TIE_TOLERANCE)}"
+    branches = (f"WHEN get({probability}, {number}) >= {bar} THEN {number}" for number in classes)
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def probability_columns(classes: range) -> list[Column]:
@@ -75,119 +78,36 @@ def confidence() -> Column:
     return F.get("probability", "prediction")
 
 
-def with_probabilities(
-    rows: DataFrame, model: Model, name: str, only: Column | None = None
-) -> DataFrame:
-    """Add the class probabilities as array column `name`. Rows that fail `only` are not scored."""
-    wanted = F.lit(True) if only is None else only
-    classifier = model.classifier
-    if isinstance(classifier, Weights):
-        margins = rows.withColumn(name, F.when(wanted, _margins(model)))
-        return margins.withColumn(name, F.when(wanted, _softmax(name, model.spec.classes)))
-    if _fits_expression(classifier):
-        shares = array_literal(classifier.shares.tolist(), "array<double>")
-        return rows.withColumn(name, F.when(wanted, F.get(shares, leaf_position(model))))
-    vector = F.when(wanted, feature_vector(model.spec, model.scaling))
-    return rows.withColumn(name, _mean_over_trees(vector, classifier, classifier.shares))
-
-
-def score_with_leaf(rows: DataFrame, model: Model) -> DataFrame:
-    """`score` for a single tree, which also adds `leaf`, the number of the node reached."""
-    tree = model.classifier
-    return (
-        rows.withColumn("leaf", leaf_position(model))
-        .withColumns(
-            {
-                "probability": F.get(array_literal(tree.shares.tolist(), "array<double>"), "leaf"),
-                "leaf": F.get(array_literal(tree.node_no.tolist(), "int"), "leaf"),
-            }
-        )
-        .withColumn("prediction", predicted_class("probability", model.spec.classes))
-    )
-
-
 def leaf_position(model: Model) -> Column:
     """The array position of the leaf that a row reaches in a single tree."""
     tree = model.classifier
     if not isinstance(tree, Trees) or len(tree.roots) != 1:
         raise ValueError("only a single tree sends a row to one leaf")
-    if not _fits_expression(tree):
-        positions = np.arange(len(tree), dtype=float)[:, np.newaxis]
-        vector = feature_vector(model.spec, model.scaling)
-        return F.get(_mean_over_trees(vector, tree, positions), 0).cast("int")
-
-    columns = model.spec.feature_columns
-    scaled = [column for column in columns if column in model.scaling]
-    inputs = [
-        f"_scaled[{scaled.index(column)}]" if column in scaled else f"`{column}`"
-        for column in columns
-    ]
-
-    def branch(node: int) -> str:
-        if tree.is_leaf[node]:
-            return str(node)
-        test = f"{inputs[tree.slot[node]]} <= {double_sql(tree.threshold[node])}"
-        return f"IF({test}, {branch(tree.left[node])}, {branch(tree.right[node])})"
-
-    # The lambda scales each feature once. It also keeps the tree out of the generated code, where
-    # hundreds of branches would make one method too large for the JVM to compile.
-    values = ", ".join(slot_sql(column, model.scaling) for column in scaled)
-    return F.expr(f"transform(array(array({values})), _scaled -> {branch(tree.roots[0])})[0]")
-
-
-def _fits_expression(trees: Trees) -> bool:
-    return len(trees.roots) == 1 and len(trees) <= MAX_EXPRESSION_NODES
-
-
-def _margins(model: Model) -> Column:
-    slots = [slot_sql(column, model.scaling) for column in model.spec.feature_columns]
-    weights = model.classifier
-    margins = []
-    for intercept, coefficients in zip(weights.intercepts, weights.coefficients, strict=True):
-        terms = (
-            f"{double_sql(coefficient * _MARGIN_SCALE)} * {slot}"
-            for coefficient, slot in zip(coefficients, slots, strict=True)
-        )
-        margins.append(_balanced_sum([double_sql(intercept * _MARGIN_SCALE), *terms]))
-    return F.expr(f"array({', '.join(margins)})")
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Add in halves, so that the expression stays shallow however many features there are."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
-
-
-def _softmax(margins: str, classes: range) -> Column:
-    unscale = double_sql(1 / _MARGIN_SCALE)
-    odds = f"transform({margins}, _margin -> exp((_margin - array_max({margins})) * {unscale}))"
-    total = " + ".join(f"_odds[{number}]" for number in classes)
-    return F.expr(f"transform(array({odds}), _odds -> transform(_odds, _odd -> _odd / ({total})))[0]")
-
-
-def _mean_over_trees(vector: Column, trees: Trees, node_values: np.ndarray) -> Column:
-    """The mean of `node_values` at the leaves that a vector reaches; null for a null vector."""
-    # The function below holds arrays only, so executors need not have this package installed.
-    roots, levels, thresholds = trees.roots, int(trees.depth.max()), trees.threshold
-    slots = np.maximum(trees.slot, 0).astype(np.int64)
-    children = np.column_stack([trees.left, trees.right]).ravel()
-    width = node_values.shape[1]
-
-    @F.arrow_udf("array<double>")
-    def walk_trees(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        values = vectors.values.to_numpy(zero_copy_only=False)
-        starts = vectors.offsets.to_numpy()[:-1][present]
-        total = np.zeros((len(starts), width))
-        for root in roots:
-            node = np.full(len(starts), root)
-            for _ in range(levels):
-                goes_right = values.take(starts + slots.take(node)) > thresholds.take(node)
-                node = children.take(2 * node + goes_right)
-            total += node_values.take(node, axis=0)
-        offsets = np.concatenate([[0], np.cumsum(present) * width]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, total.ravel() / len(roots), mask=vectors.is_null())
-
-    return walk_trees(vector)
+    if _fit_in_expressions([tree]):
+        return classifiers.leaf_by_branches(model)
+    positions = np.arange(len(tree), dtype=float)[:, np.newaxis]
+    return F.get(classifiers.mean_over_trees(model, positions, F.lit(True)), 0).cast("int")
+
+
+def _with_probabilities(
+    rows: DataFrame, models: dict[str, Model], choice: Column | None = None
+) -> DataFrame:
+    """Add each model's class probabilities under its name; with a `choice`, only that model's."""
+    trees = [model.classifier for model in models.values() if isinstance(model.classifier, Trees)]
+    outputs, normalised = {}, {}
+    for index, (name, model) in enumerate(models.items()):
+        wanted = F.lit(True) if choice is None else choice == index
+        if isinstance(model.classifier, Weights):
+            outputs[name] = F.when(wanted, classifiers.margins(model))
+            normalised[name] = F.when(wanted, classifiers.softmax(name, model.spec.classes))
+        elif _fit_in_expressions(trees):
+            shares = array_literal(model.classifier.shares.tolist(), "array<double>")
+            outputs[name] = F.when(wanted, F.get(shares, classifiers.leaf_by_branches(model)))
+        else:
+            outputs[name] = classifiers.mean_over_trees(model, model.classifier.shares, wanted)
+    return rows.withColumns(outputs).withColumns(normalised)
+
+
+def _fit_in_expressions(all_trees: Sequence[Trees]) -> bool:
+    no_forest = all(len(trees.roots) == 1 for trees in all_trees)
+    return no_forest and sum(map(len, all_trees)) <= MAX_EXPRESSION_NODES

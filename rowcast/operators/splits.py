@@ -7,7 +7,7 @@ order or partitioning and any retried task.
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions import cells
@@ -20,7 +20,9 @@ DEFAULT_SEED = 42
 DEFAULT_FRACTION = 0.2
 DEFAULT_FOLDS = 3
 
-_DRAW_BUCKETS = 1 << 14
+# The last online draw of a stratum with n rows misses its expected value by more than this over
+# sqrt(n) with a probability below 1e-13 (the Dvoretzky-Kiefer-Wolfowitz inequality).
+_MARGIN = 4.0
 
 
 def in_holdout(key: str, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED) -> Column:
@@ -46,13 +48,49 @@ def remainder_fold(key: str, folds: int = DEFAULT_FOLDS) -> Column:
     return F.pmod(key, F.lit(folds)).cast("int")
 
 
-def class_distribution(
-    rows: DataFrame, spec: FeatureSpec, fraction: float = DEFAULT_FRACTION
+def with_stratum(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add the label's number; empty, bad and NaN labels form one null stratum."""
+    [(_, data_type)] = rows.select(spec.label_column).dtypes
+    read = cells.parse_number if data_type == "string" else cells.widen_number
+    return rows.withColumn("stratum", F.nanvl(read(spec.label_column), F.lit(None)))
+
+
+def stratum_quotas(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    fraction: float = DEFAULT_FRACTION,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows and shares of each label, overall and on both sides of `stratified_split`."""
-    strata = with_stratum(rows, spec).groupBy("stratum").agg(F.count("*").alias("n_all"))
+    """For each `within` group and `stratum`, its `n_all` rows and the `quota` that goes online.
+
+    Of the N rows of a group, exactly ceil(fraction * N) go online. The strata share those places
+    by largest remainder, the lower label first on ties. The windows see one row per label, and the
+    arithmetic is in decimals because products of counts outgrow a bigint.
+    """
+    _require_fraction(fraction)
+    share = Fraction(fraction).limit_denominator(10**9)
+    group = Window.partitionBy(*within)
+    by_claim = group.orderBy(F.desc("remainder"), F.asc_nulls_last("stratum"))
+    leftover = F.col("places") - F.sum("certain").over(group)
+    extra = (F.row_number().over(by_claim) <= leftover).cast("bigint")
+    places = f"(n_group * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    return (
+        with_stratum(rows, spec)
+        .groupBy(*within, "stratum")
+        .agg(F.count("*").alias("n_all"))
+        .withColumn("n_group", F.sum("n_all").over(group).cast("decimal(18, 0)"))
+        .withColumn("places", F.expr(places).cast("decimal(18, 0)"))
+        .selectExpr(
+            "*", "places * n_all div n_group AS certain", "places * n_all % n_group AS remainder"
+        )
+        .select(*within, "stratum", "n_all", (F.col("certain") + extra).alias("quota"))
+    )
+
+
+def class_distribution(quotas: DataFrame) -> DataFrame:
+    """From ungrouped `stratum_quotas`: rows and shares of each label, overall and on both sides."""
     everything = Window.partitionBy()
-    counts = _with_quotas(strata, [], fraction).select(
+    counts = quotas.select(
         F.row_number().over(everything.orderBy(F.asc_nulls_last("stratum"))).alias("class_order"),
         F.col("stratum").alias("label"),
         "n_all",
@@ -72,41 +110,42 @@ def stratified_split(
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     within: Sequence[str] = (),
-    buckets: int = _DRAW_BUCKETS,
 ) -> DataFrame:
-    """Add `stratum` (the label's number, or null) and `split` ('offline' or 'online').
+    """Add `stratum` and `split` ('offline' or 'online'), with the sizes of `stratum_quotas`."""
+    return fill_quotas(rows, spec, stratum_quotas(rows, spec, fraction, within), seed, within)
 
-    Of the N rows of each `within` group, exactly ceil(fraction * N) go online. The strata share
-    those places by largest remainder, and each sends its rows with the lowest draws.
 
-    No stratum is ever sorted. A histogram of the draws shows in which of `buckets` equal ranges a
-    stratum's quota runs out. Only that range is ranked, to find the last row that goes online, and
-    every row is then compared with it. The full rows are never shuffled while the table of those
-    last rows is small enough to broadcast.
+def fill_quotas(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    quotas: DataFrame,
+    seed: int = DEFAULT_SEED,
+    within: Sequence[str] = (),
+    margin: float = _MARGIN,
+) -> DataFrame:
+    """Add `stratum` and `split`: the rows with the lowest draws fill each stratum's quota.
+
+    No stratum is sorted. Draws are uniform, so the last one to go online lies close to the quota's
+    share of the stratum. Only the rows that close, a few times the square root of their number,
+    are ranked; the others are just counted. Should the last draw lie farther out, the margin is
+    widened, so the sizes are always exact. Every row is then compared with that draw in place.
     """
     keys = [*within, "stratum"]
-    draw = uniform_draw(spec.key, "stratified", seed)
-    drawn = with_stratum(rows, spec).withColumn("_ticket", F.struct(draw.alias("draw"), spec.key))
-    tickets = drawn.select(*keys, "_ticket", F.floor(draw * buckets).alias("bucket"))
+    ticket = F.struct(uniform_draw(spec.key, "stratified", seed).alias("draw"), spec.key)
+    drawn = with_stratum(rows, spec).withColumn("_ticket", ticket)
+    tickets = attach(drawn.select(*keys, "_ticket"), quotas, keys, size="n_all", spread_by="_ticket")
 
-    last_buckets = _last_buckets(tickets, within, fraction)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_ticket"))
+    search = Observation()
     last_tickets = (
-        attach(tickets, last_buckets, [*keys, "bucket"], size="n_bucket", spread_by="_ticket")
-        .withColumn("place", place)
-        .where(F.col("place") == F.greatest("places_left", F.lit(1)))
-        .select(
-            *keys,
-            F.col("n_all").alias("_n_stratum"),
-            F.when(F.col("places_left") > 0, F.col("_ticket")).alias("_last_ticket"),
-        )
+        _last_tickets(tickets, keys, margin)
+        .observe(search, F.count_if("missed").alias("n_missed"))
+        .select(*keys, F.col("n_all").alias("_n_stratum"), F.col("ticket").alias("_last_ticket"))
     )
+    compared = attach(drawn, last_tickets, keys, size="_n_stratum", spread_by=spec.key)
+    if search.get["n_missed"]:
+        return fill_quotas(rows, spec, quotas, seed, within, margin * 4)
     side = F.when(F.col("_ticket") <= F.col("_last_ticket"), "online").otherwise("offline")
-    return (
-        attach(drawn, last_tickets, keys, size="_n_stratum", spread_by=spec.key)
-        .withColumn("split", side)
-        .drop("_ticket", "_last_ticket", "_n_stratum")
-    )
+    return compared.withColumn("split", side).drop("_ticket", "_last_ticket", "_n_stratum")
 
 
 def nested_roles(
@@ -142,54 +181,18 @@ def _require_fraction(fraction: float) -> None:
         raise ValueError(f"a fraction must lie between 0 and 1, got {fraction}")
 
 
-def with_stratum(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the label's number; empty, bad and NaN labels form one null stratum."""
-    [(_, data_type)] = rows.select(spec.label_column).dtypes
-    read = cells.parse_number if data_type == "string" else cells.widen_number
-    return rows.withColumn("stratum", F.nanvl(read(spec.label_column), F.lit(None)))
-
-
-def _with_quotas(strata: DataFrame, within: Sequence[str], fraction: float) -> DataFrame:
-    """Add each stratum's online places, given its size `n_all`. The windows see one row per label.
-
-    The arithmetic is in whole numbers, as decimals because products of counts outgrow a bigint.
-    """
-    _require_fraction(fraction)
-    share = Fraction(fraction).limit_denominator(10**9)
-    group = Window.partitionBy(*within)
-    by_claim = group.orderBy(F.desc("remainder"), F.asc_nulls_last("stratum"))
-    leftover = F.col("places") - F.sum("certain").over(group)
-    extra = (F.row_number().over(by_claim) <= leftover).cast("bigint")
-    places = f"(n_group * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-    return (
-        strata.withColumn("n_group", F.sum("n_all").over(group).cast("decimal(18, 0)"))
-        .withColumn("places", F.expr(places).cast("decimal(18, 0)"))
-        .selectExpr(
-            "*", "places * n_all div n_group AS certain", "places * n_all % n_group AS remainder"
-        )
-        .select(*strata.columns, (F.col("certain") + extra).alias("quota"))
-    )
-
-
-def _last_buckets(tickets: DataFrame, within: Sequence[str], fraction: float) -> DataFrame:
-    """For each stratum, the bucket in which its quota runs out and the places left for it."""
-    keys = [*within, "stratum"]
-    stratum = Window.partitionBy(*keys)
-    histogram = (
-        tickets.groupBy(*keys, "bucket")
-        .agg(F.count("*").alias("n_bucket"))
-        .withColumn("_stratum_key", F.struct(*keys))
-    )
-    strata = histogram.groupBy(*keys).agg(F.sum("n_bucket").alias("n_all"))
-    quotas = _with_quotas(strata, within, fraction).select(
-        F.struct(*keys).alias("_stratum_key"), "n_all", "quota"
-    )
-    n_before = F.sum("n_bucket").over(stratum.orderBy("bucket")) - F.col("n_bucket")
-    last_place = F.greatest("quota", F.lit(1)) - F.col("n_before")
-    places_left = F.col("quota") - F.col("n_before")
+def _last_tickets(tickets: DataFrame, keys: Sequence[str], margin: float) -> DataFrame:
+    """Each stratum's last online `ticket`; null if its quota is 0 or the search has `missed`."""
+    quota = F.col("quota")
+    distance = (F.col("_ticket.draw") - quota / F.col("n_all")) * F.sqrt("n_all")
+    zone = F.when(F.abs(distance) > margin, F.signum(distance)).otherwise(0)
+    through = F.sum("count").over(Window.partitionBy(*keys).orderBy("zone", "close_ticket"))
     return (
-        histogram.withColumn("n_before", n_before)
-        .join(quotas, "_stratum_key")
-        .where(last_place.between(1, F.col("n_bucket")))
-        .select(*keys, "bucket", "n_bucket", "n_all", places_left.alias("places_left"))
+        tickets.withColumns({"zone": zone, "close_ticket": F.when(zone == 0, F.col("_ticket"))})
+        .groupBy(*keys, "n_all", "quota", "zone", "close_ticket")
+        .count()
+        .withColumn("beyond", through - F.greatest(quota, F.lit(1)))
+        .where((F.col("beyond") >= 0) & (F.col("beyond") < F.col("count")))
+        .withColumn("ticket", F.when(quota > 0, F.col("close_ticket")))
+        .withColumn("missed", (quota > 0) & F.col("ticket").isNull())
     )

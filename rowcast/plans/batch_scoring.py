@@ -50,7 +50,7 @@ LOGISTIC_BATCH_SCORE_SQL = f"""
 def forest_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey as scored by the newest random forest."""
     model = inputs.newest_model(spark, data_dir, FOREST)
-    return scored_rows(spread(inputs.survey_cells(spark, data_dir, "row_id")), model)
+    return scored_rows(spread(inputs.survey_cells(spark, data_dir, "row_id"), "row_id"), model)
 
 
 FOREST_BATCH_SCORE_SQL = f"""

@@ -132,7 +132,7 @@ CALIBRATION_BINS_SQL = f"""{_CLASS_PROBABILITIES_SQL}
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models ranked by mean fold F1 on the survey; also writes the selection report."""
-    rows = spread(inputs.survey_cells(spark, data_dir, "row_id"))
+    rows = spread(inputs.survey_cells(spark, data_dir, "row_id"), "row_id")
     return rank_saved_models(spark, rows, data_dir, work_folder(spark, "ranking")).drop("params")
 
 
@@ -177,8 +177,8 @@ MODEL_AGREEMENT_SQL = f"""
 def f1_gap_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's lead over each other saved model, next to its sampling noise."""
     current, *rivals = load_models(spark, data_dir, SPEC)
-    rows = cleaning.trainable_rows(spread(inputs.survey_cells(spark, data_dir)), SPEC)
-    return comparison.f1_gaps(rows, current, rivals)
+    raw = spread(inputs.survey_cells(spark, data_dir, "row_id"), "row_id")
+    return comparison.f1_gaps(cleaning.trainable_rows(raw, SPEC), current, rivals)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.literals import array_literal
 from rowcast.functions.measures import add_up
+from rowcast.functions.vectors import feature_vector, vector_slots
 from rowcast.operators import cleaning, scaling
 from rowcast.operators.distributions import bin_edges
 from rowcast.operators.splits import DEFAULT_FOLDS, remainder_fold
@@ -64,9 +65,9 @@ CLASS_FEATURE_MOMENTS_SQL = f"""
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaling alone, and turn every trainable row into its model input."""
     rows = inputs.trainable_survey(spark, data_dir, "row_id")
-    vector = scaling.feature_vector(SPEC, scaling.fit_scaling(rows, SPEC))
+    vector = feature_vector(SPEC, scaling.fit_scaling(rows, SPEC))
     return rows.withColumn("features", vector).select(
-        "row_id", "label", *scaling.vector_slots("features", SPEC)
+        "row_id", "label", *vector_slots("features", SPEC)
     )
 
 
@@ -87,8 +88,8 @@ def vectors_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.survey_cells(spark, data_dir, "row_id").drop(SPEC.label_column)
     slots = (
         cleaning.coerce(raw, SPEC)
-        .withColumn("features", scaling.feature_vector(SPEC, model.scaling))
-        .select("row_id", *scaling.vector_slots("features", SPEC))
+        .withColumn("features", feature_vector(SPEC, model.scaling))
+        .select("row_id", *vector_slots("features", SPEC))
     )
     n_gaps = add_up(F.isnan(column).cast("int") for column in SPEC.feature_columns)
     return slots.select("row_id", n_gaps.alias("n_gaps"), *SPEC.feature_columns)
@@ -105,7 +106,7 @@ def embedding_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scaling under a second specification: one row per finite embedding and slot."""
     spec = EMBEDDING_SPEC
     rows = inputs.embedding_rows(spark, data_dir).where(cleaning.is_finite(spec))
-    vector = scaling.feature_vector(spec, scaling.fit_scaling(rows, spec))
+    vector = feature_vector(spec, scaling.fit_scaling(rows, spec))
     return rows.select(spec.key, F.posexplode(vector).alias("slot", "scaled"))
 
 

@@ -56,7 +56,7 @@ def captured_topic(data_dir: str, name: str) -> FolderTopic:
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured input as a batch, ready for parsing on all cores."""
-    return spread(captured_topic(data_dir, "feed_messages").read(spark))
+    return spread(captured_topic(data_dir, "feed_messages").read(spark), "msg_offset")
 
 
 def feed_topic(spark: SparkSession, data_dir: str) -> FolderTopic:

@@ -22,7 +22,7 @@ OUTPUT_TOPIC_SETTING = "spark.rowcast.outputTopic"
 def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the delivered files, and return each sent message with the features in it."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    publish.publish_files(spark, spread(inputs.csv_lines(spark, data_dir)), topic)
+    publish.publish_files(spark, spread(inputs.csv_lines(spark, data_dir), "line_no"), topic)
     return decode_inputs(topic.read(spark), SPEC).select(
         F.col("partition_id").alias("file_id"),
         F.col("msg_offset").alias("line_no"),

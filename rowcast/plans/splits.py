@@ -30,7 +30,8 @@ def split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label, overall and on each side of the stratified split."""
-    return splits.class_distribution(inputs.table(spark, data_dir, "survey_rows"), SPEC)
+    quotas = splits.stratum_quotas(inputs.table(spark, data_dir, "survey_rows"), SPEC)
+    return splits.class_distribution(quotas)
 
 
 CLASS_DISTRIBUTION_SQL = f"""

@@ -1,11 +1,17 @@
 """CSV datasets with a header, and delivered CSV files as a table of lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowcast.operators.joins import attach
-from rowcast.sources.workspace import work_folder
+from rowcast.sources.numbering import with_positions
+
+log = logging.getLogger(__name__)
+
+# A file up to this size is read by one task without further ado.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the cell.
 _DIALECT = {
@@ -29,45 +35,41 @@ def read_csv(
     *,
     schema: StructType | None = None,
     infer_types: bool = False,
-    multiline: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header.
 
     Cells stay text unless a `schema` is given or `infer_types` pays for a second pass. A file whose
     header differs fails the read instead of being bound by position; use `read_lines` for those.
-    Cells may hold line breaks, which limits Spark to one task per file. Pass `multiline=False` to
-    split very large files that have one record per line.
+
+    Spark can either split a file between tasks or allow line breaks in its cells. Large files are
+    therefore searched for such cells first, and split if they have none.
     """
+    files = spark.read.format("binaryFile").load(path)
+    whole_files = files.where(F.col("length") > whole_file_bytes).isEmpty()
+    if not whole_files and _has_cell_with_line_break(spark, path):
+        log.warning("cells in %s hold line breaks, so each file is read by a single task", path)
+        whole_files = True
     return spark.read.options(**_DIALECT).csv(
-        path, schema=schema, inferSchema=infer_types, multiLine=multiline, enforceSchema=False
+        path, schema=schema, inferSchema=infer_types, multiLine=whole_files, enforceSchema=False
     )
 
 
+def _has_cell_with_line_break(spark: SparkSession, path: str) -> bool:
+    """A line that ends inside a quoted cell has an odd number of quotes."""
+    line = F.col("value")
+    ends_in_cell = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return not spark.read.text(path).where(ends_in_cell).isEmpty()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as `file_id`, `file_path`, `line_no` (from 1) and `line_text`.
 
-    Large files are read in splits. Each split counts its own lines, and the counts of a file's
-    earlier splits turn that into line numbers, so the lines are neither sorted nor shuffled. They
-    are written down once because their sequence numbers must not change between the two steps.
+    A file that is delivered again under the same name gets a new id.
     """
-    landed = work_folder(spark, "lines")
-    sequenced = spark.read.text(path).select(
+    lines = spark.read.text(path).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("sequence"),
         F.col("value").alias("line_text"),
     )
-    sequenced.write.parquet(landed)
-    lines = spark.read.schema(sequenced.schema.toDDL()).parquet(landed)
-
-    keys = ["file_id", "split_start"]
-    through_split = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    splits = (
-        lines.groupBy(*keys)
-        .agg(F.count("*").alias("n_lines"), F.max("sequence").alias("last_sequence"))
-        .select(*keys, "n_lines", (through_split - F.col("last_sequence")).alias("shift"))
-    )
-    return attach(lines, splits, keys, size="n_lines", spread_by="sequence").select(
-        "file_id", "file_path", (F.col("sequence") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    return with_positions(lines, "line_no", per_file=True)

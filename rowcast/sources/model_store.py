@@ -24,7 +24,7 @@ from rowcast.models.tables import INTERCEPT_SLOT
 from rowcast.sources import storage
 from rowcast.spec import FeatureSpec
 
-# Models are loaded onto the Spark driver, so the rows read from a table are checked against this.
+# Models are loaded into memory, so the rows read from a table are checked against this.
 MAX_ROWS = 5_000_000
 
 _CATALOGUE = "saved_models.parquet"

@@ -2,12 +2,14 @@
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rowcast.operators.execution import spread
 from rowcast.sources.csv_files import read_csv
+from rowcast.sources.numbering import with_positions
 from rowcast.sources.storage import require_separate
 from rowcast.sources.workspace import pin
 from rowcast.spec import FeatureSpec
@@ -15,22 +17,39 @@ from rowcast.spec import FeatureSpec
 type Rows = str | DataFrame
 
 
-def read_rows(
-    spark: SparkSession, source: Rows, spec: FeatureSpec, *, multiline: bool = True
-) -> DataFrame:
+def read_rows(spark: SparkSession, source: Rows, spec: FeatureSpec) -> DataFrame:
     """The rows of a job's input, with the label and features under their column names.
 
     `source` is a DataFrame, a path that ends in `.parquet`, or the path of CSV with a header.
     """
     if isinstance(source, DataFrame):
         rows = source
-    elif source.rstrip("/").endswith(".parquet"):
-        rows = spread(spark.read.parquet(source))
     else:
-        rows = spread(read_csv(spark, source, multiline=multiline))
+        is_parquet = source.rstrip("/").endswith(".parquet")
+        rows = spark.read.parquet(source) if is_parquet else read_csv(spark, source)
+        rows = spread(rows, spec.key) if _has_key(rows, spec) else rows
     return _renamed(rows, dict(zip(spec.known_names, spec.known_columns, strict=True)))
 
 
+def with_key(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Give rows that have no key their position as one.
+
+    Rows straight from files get the same numbers in every run. Any others are numbered as they
+    come, and pinned to those numbers so that a repeated task cannot change them.
+    """
+    if _has_key(rows, spec):
+        return rows
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return pin(rows.withColumn(spec.key, F.monotonically_increasing_id()))
+    return with_positions(rows, spec.key)
+
+
+def _has_key(rows: DataFrame, spec: FeatureSpec) -> bool:
+    return spec.key.lower() in map(str.lower, rows.columns)
+
+
 def with_header_names(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Spell the label and features as CSV headers do."""
     return _renamed(rows, dict(zip(spec.known_columns, spec.known_names, strict=True)))
@@ -44,13 +63,6 @@ def key_type(rows: DataFrame, spec: FeatureSpec) -> DataType:
     return rows.select(spec.key).schema[0].dataType
 
 
-def with_key(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Number rows that have no key in the order they are read, and pin them to those numbers."""
-    if spec.key.lower() in map(str.lower, rows.columns):
-        return rows
-    return pin(rows.withColumn(spec.key, F.monotonically_increasing_id()))
-
-
 def protect_input(spark: SparkSession, source: Rows, *outputs: str) -> None:
     """Refuse outputs whose replacement would wipe out the input path or each other."""
     require_separate(spark, *([source] if isinstance(source, str) else []), *outputs)

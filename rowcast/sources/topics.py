@@ -82,7 +82,9 @@ class FolderTopic:
         elif not storage.exists(spark, path):
             storage.make_folder(spark, path)
         messages = spark.readStream.schema(ENVELOPE).options(**self.options).parquet(path)
-        return messages.repartition(self.min_partitions) if self.min_partitions else messages
+        if self.min_partitions:
+            return messages.repartition(self.min_partitions, *RECORD_KEY)
+        return messages
 
     def publish(self, messages: DataFrame) -> None:
         """Messages keep their position and time if they have them.

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowcast.functions.measures import class_counts, sample_std
 from rowcast.functions.times import utc_date
+from rowcast.functions.vectors import scaled_columns
 from rowcast.models.model import Model
 from rowcast.operators.cleaning import is_finite, is_scorable
 from rowcast.operators.messages import body_size, decode_inputs, scorable_messages, score_messages
-from rowcast.operators.scaling import scaled_columns
+from rowcast.sources.storage import require_separate
 from rowcast.spec import FeatureSpec
 from rowcast.streaming.lifecycle import start
 
@@ -93,6 +94,7 @@ def start_monitor(
     Spark commits one state file per shuffle partition and batch, which on a wide cluster would be
     thousands of files for a few rows. The query takes its own, smaller number as it starts.
     """
+    require_separate(summary.sparkSession, table, checkpoint)
 
     def rewrite(batch: DataFrame, _: int) -> None:
         batch.write.parquet(table, mode="overwrite")

@@ -2,8 +2,8 @@
 
 A copy of a record may arrive at any time, so streaming state could never be let go. The table
 itself is the state instead. It is partitioned by `bucket`, a hash of the topic partition and a
-range of its offsets. A micro-batch covers few such ranges and rewrites only their buckets, and a
-busy topic partition moves on from bucket to bucket.
+range of its offsets. A micro-batch covers few such ranges and rewrites only their buckets, so its
+cost does not grow with the table, and a busy topic partition moves on from bucket to bucket.
 """
 
 from collections.abc import Callable
@@ -19,9 +19,10 @@ from rowcast.streaming.lifecycle import start
 
 type Merge = Callable[[DataFrame], DataFrame]
 
-# These two fix the layout of a table; changing them requires a new one.
+# A bucket holds about one range until the table nears a trillion records. These two fix the
+# layout of a table; changing them requires a new one.
 _RANGE_BITS = 20
-_BUCKETS = 1 << 14
+_BUCKETS = 1 << 20
 
 
 def offset_bucket() -> Column:
@@ -61,11 +62,12 @@ def upsert(batch: DataFrame, batch_id: int, *, merge: Merge, table: str, staging
 
 def _with_stored_rows(fresh: DataFrame, table: str) -> DataFrame:
     spark = fresh.sparkSession
-    stored = set(storage.numbered_folders(spark, table, "bucket"))
-    if stored:
-        stored &= {row.bucket for row in fresh.select("bucket").distinct().collect()}
+    if not storage.exists(spark, table):
+        return fresh
+    touched = fresh.select("bucket").distinct().collect()
+    folders = (f"{table}/bucket={row.bucket}" for row in touched)
+    stored = [folder for folder in folders if storage.exists(spark, folder)]
     if not stored:
         return fresh
-    folders = (f"{table}/bucket={bucket}" for bucket in stored)
     reader = spark.read.schema(fresh.schema).option("basePath", table)
-    return fresh.unionByName(reader.parquet(*folders))
+    return fresh.unionByName(reader.parquet(*stored))

@@ -1,0 +1,85 @@
+"""Plain ways to compute and compare what Spark returns."""
+
+import math
+from collections.abc import Sequence
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
+
+from rowcast.plans import sql_terms
+
+
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run DuckDB SQL with the tables of a data folder as views."""
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
+        return database.sql(sql).to_arrow_table()
+
+
+def trainable_survey(data_dir: str) -> pd.DataFrame:
+    """The trainable rows by `row_id`, as DuckDB sees them."""
+    rows = run_sql(data_dir, f"WITH {sql_terms.SURVEY} SELECT * FROM trainable ORDER BY row_id")
+    return rows.to_pandas().set_index("row_id")
+
+
+def as_frame(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def as_tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in sorted order, with NaN as the text 'NaN' so that it equals itself."""
+    columns = (rows if isinstance(rows, pa.Table) else rows.toArrow()).columns
+    values = ([_comparable(value) for value in column.to_pylist()] for column in columns)
+    return sorted(zip(*values, strict=True), key=lambda row: list(map(_sort_key, row)))
+
+
+def _comparable(value: object) -> object:
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
+
+
+def _sort_key(value: object) -> tuple:
+    return type(value).__name__, round(value, 6) if isinstance(value, float) else value
+
+
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+    """Equal names, types and rows, in any order; doubles may differ by rounding."""
+    found = actual.toArrow()
+    assert found.column_names == expected.column_names
+    assert list(map(_plain_type, found.schema)) == list(map(_plain_type, expected.schema))
+    assert len(found) == len(expected)
+    for got, wanted in zip(as_tuples(found), as_tuples(expected), strict=True):
+        assert got == wanted or list(got) == list(map(_roughly, wanted))
+
+
+def _plain_type(field: pa.Field) -> str:
+    return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)
+
+
+def _roughly(value: object) -> object:
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
+def weighted_f1(labels: Sequence[int], predictions: Sequence[int]) -> float:
+    labels, predictions = np.asarray(labels), np.asarray(predictions)
+    total = 0.0
+    for number in np.unique(labels):
+        is_true, is_predicted = labels == number, predictions == number
+        f1 = 2 * (is_true & is_predicted).sum() / (is_true.sum() + is_predicted.sum())
+        total += is_true.mean() * f1
+    return total
+
+
+def baseline_f1(labels: Sequence[int]) -> float:
+    """The weighted F1 of always predicting the commonest class."""
+    return weighted_f1(labels, np.full(len(labels), np.bincount(labels).argmax()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
