@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,7 @@ _ARGUMENTS = {
     "folder": {"help": "new folder for everything that the four jobs write"},
     "table": {"help": "folder of the Parquet table that the stream keeps up to date"},
     "summary": {"choices": [*_TRAFFIC_MONITORS, *_MODEL_MONITORS], "help": "what to watch"},
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of the queries listed below"},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "data": {"help": "folder that holds the tables as <name>.parquet"},
     "--output": {"help": "write the whole result to this folder as Parquet; replaced"},
     "--model": {"help": "folder of the saved model; needed for classes and drift"},
@@ -295,7 +296,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     try:
         report = args.job(spark, args)
-    except (ModelNotFoundError, ValueError) as error:
+    except (AnalysisException, ModelNotFoundError, ValueError) as error:
         print(f"rowcast {args.job_name}: {error}", file=sys.stderr)
         return 1
     if isinstance(report, DataFrame):

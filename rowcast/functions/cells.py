@@ -20,7 +20,7 @@ def parse_number(column: str) -> Column:
     """The number in a text column.
 
     The pattern keeps junk away from the cast, which accepts too much and pays for an exception on
-    everything else. Cells like `27.0`, the bulk of a table, need no pattern, and indicators no cast.
+    everything else. The bulk of a table, cells like `27.0`, can do without the pattern.
     """
     cell = f"`{column}`"
     is_plain = f"endswith({cell}, '.0') AND {cell} >= '0'"

@@ -26,7 +26,11 @@ class ArchiveReport:
 
 
 def load_archive(
-    spark: SparkSession, topic: Topic, table: str, quarantine: str, spec: FeatureSpec = HEALTH_SURVEY
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    quarantine: str,
+    spec: FeatureSpec = HEALTH_SURVEY,
 ) -> ArchiveReport:
     """Rebuild the predictions table from an output topic, so loading it again changes nothing.
 
@@ -38,14 +42,19 @@ def load_archive(
     with cached(outputs.withColumn("msg_value", F.when(unreadable, F.col("msg_value")))) as bodies:
         set_aside = bodies.where(unreadable).select("msg_value", "first_written", "n_records")
         report = ArchiveReport(
-            write_table(archive.predictions(bodies, spec), table), write_table(set_aside, quarantine)
+            n_predictions=write_table(archive.predictions(bodies, spec), table),
+            n_unreadable=write_table(set_aside, quarantine),
         )
     log.info("loaded %d predictions; %d unreadable", report.n_predictions, report.n_unreadable)
     return report
 
 
 def backfill(
-    spark: SparkSession, topic: Topic, model_dir: str, output: str, spec: FeatureSpec = HEALTH_SURVEY
+    spark: SparkSession,
+    topic: Topic,
+    model_dir: str,
+    output: str,
+    spec: FeatureSpec = HEALTH_SURVEY,
 ) -> int:
     """Write every past prediction next to the current model's, in place of an earlier backfill."""
     require_separate(spark, *topic.folders, output)

@@ -28,7 +28,7 @@ def run_all(
     """Split, train, publish and score. Each job reads what the one before wrote under `folder`.
 
     Returns the key, `label`, `outcome` and `prediction` of every input row. The outcome is
-    'offline', or for an online row 'rejected' by the publisher, 'dropped' by the scorer or 'scored'.
+    'offline', or else 'rejected' by the publisher, 'dropped' by the scorer or 'scored'.
     """
     offline, online = f"{folder}/offline", f"{folder}/online"
     model_dir, quarantine = f"{folder}/model", f"{folder}/quarantine"
@@ -36,7 +36,7 @@ def run_all(
     if exists(spark, requests.path):
         raise ValueError(f"{folder} holds the topics of an earlier run; give a new folder")
 
-    rows = tables.with_key(tables.read_rows(spark, source, spec), spec)
+    rows = tables.read_keyed_rows(spark, source, spec)
     tables.protect_input(spark, source, offline, online, quarantine)
     split_dataset(spark, rows, offline, online, seed=seed, spec=spec)
     train(spark, offline, model_dir, seed=seed, spec=spec, grids=grids)

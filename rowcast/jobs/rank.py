@@ -1,4 +1,4 @@
-"""The ranking job: judge all saved models on fresh labelled rows."""
+"""The ranking job: compare all saved models on fresh labelled rows."""
 
 import json
 
@@ -28,10 +28,11 @@ def rank_saved_models(
     models = load_models(spark, model_dir, spec)
     if not models:
         raise ModelNotFoundError(f"there are no saved models to rank in {model_dir}")
-    raw = tables.with_key(tables.read_rows(spark, source, spec), spec)
+    raw = tables.read_keyed_rows(spark, source, spec)
     cleaning.require_columns(raw, spec, label=True)
     rows = cleaning.trainable_rows(raw.select(spec.key, *spec.known_columns), spec)
-    board = pin(leaderboard(rows.withColumn("fold", splits.remainder_fold(spec.key, folds)), models))
+    folded = rows.withColumn("fold", splits.remainder_fold(spec.key, folds))
+    board = pin(leaderboard(folded, models))
 
     leaders = board.where("best_in_family").drop("best_in_family", "is_best").collect()
     families = [

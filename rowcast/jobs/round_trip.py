@@ -31,7 +31,7 @@ def round_trip(
     Returns the key of every row that reached the input topic, whether it was `scored`, and its
     `prediction`. The message keys carry a tag of this run, so the topics may hold other traffic.
     """
-    rows = tables.with_key(tables.read_rows(spark, source, spec), spec)
+    rows = tables.read_keyed_rows(spark, source, spec)
     require_columns(rows, spec)
     tag = f"{uuid.uuid4().hex}:"
     scorer = start_scorer(spark, input_topic, output_topic, model_dir, checkpoint, spec, trace=True)
@@ -63,6 +63,7 @@ def smoke_test(
     spec: FeatureSpec = HEALTH_SURVEY,
 ) -> DataFrame:
     """A `round_trip` of the first few publishable rows, numbered from 1 in `send_no`."""
-    outcome = round_trip(spark, source, input_topic, output_topic, model_dir, checkpoint, limit, spec)
+    topics = input_topic, output_topic
+    outcome = round_trip(spark, source, *topics, model_dir, checkpoint, limit, spec)
     send_no = F.row_number().over(Window.orderBy(*key_order(spec)))
     return outcome.select(spec.key, send_no.alias("send_no"), "scored", "prediction")

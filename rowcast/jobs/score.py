@@ -112,7 +112,7 @@ def score_table(
     """Write `scored_rows` under the newest saved model, in place of an earlier table."""
     tables.protect_input(spark, source, output)
     model = load_newest_model(spark, model_dir, spec, family)
-    rows = tables.with_key(tables.read_rows(spark, source, spec), spec)
+    rows = tables.read_keyed_rows(spark, source, spec)
     n_scored = tables.write_table(scored_rows(rows, model), output)
     log.info("scored %d rows with model %d", n_scored, model.model_id)
     return n_scored

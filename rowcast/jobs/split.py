@@ -47,7 +47,7 @@ def split_dataset(
     raw = tables.read_rows(spark, source, spec)
     if taken := {"split", "stratum"}.intersection(map(str.lower, raw.columns)):
         raise ValueError(f"rename these input columns first: {', '.join(sorted(taken))}")
-    rows = tables.with_key(raw, spec)
+    rows = tables.with_key(raw, spec, from_files=isinstance(source, str))
     quotas = pin(splits.stratum_quotas(rows, spec, fraction))
     sides = splits.fill_quotas(rows, spec, quotas, seed)
 

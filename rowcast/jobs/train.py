@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FamilyResult:
-    """A family's best grid point. `test_f1` is its refit's holdout score; None without a holdout."""
+    """A family's best grid point. `test_f1` is its refit's score on the holdout, if any."""
 
     model_family: str
     grid_point: int
@@ -59,9 +59,9 @@ def train(
     Each family's best grid point is refitted on all training rows and scored on the holdout. That
     score is only reported; it never decides. The report also goes to `model_dir/report`.
     """
-    raw = tables.read_rows(spark, source, spec)
+    raw = tables.read_keyed_rows(spark, source, spec)
     cleaning.require_columns(raw, spec, label=True)
-    raw, received = tables.counted(tables.with_key(raw, spec).select(spec.key, *spec.known_columns))
+    raw, received = tables.counted(raw.select(spec.key, *spec.known_columns))
     assigned = cleaning.trainable_rows(raw, spec).withColumns(
         {
             "split": splits.holdout_side(spec.key, holdout_fraction, seed),
@@ -78,7 +78,8 @@ def train(
         scores = selection.cross_validate(training, spec, grids, folds, seed, parallelism)
         finalists = selection.best_per_family(scores)
         refit = partial(fit_model, training, spec, seed=seed, scaling=fit_scaling(training, spec))
-        refits = [partial(refit, best.candidate.family, best.candidate.params) for best in finalists]
+        chosen = [best.candidate for best in finalists]
+        refits = [partial(refit, candidate.family, candidate.params) for candidate in chosen]
         models = run_together(spark, refits, parallelism)
         test_scores = selection.f1_scores(holdout, models)
 

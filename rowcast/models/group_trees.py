@@ -76,11 +76,14 @@ def fit_group_trees(
 
     nodes = _grow_in_tasks(rows, chosen.where(fits_task), spec, by, max_depth)
     if not chosen.where(~fits_task).isEmpty():
-        nodes = nodes.unionByName(_grow_by_level(rows, chosen.where(~fits_task), spec, by, max_depth))
+        large = _grow_by_level(rows, chosen.where(~fits_task), spec, by, max_depth)
+        nodes = nodes.unionByName(large)
     return pin(groups.select(by, "n_rows").join(_as_trees(nodes, by), by, "left"))
 
 
-def route(rows: DataFrame, trees: DataFrame, spec: FeatureSpec, by: str, max_depth: int) -> DataFrame:
+def route(
+    rows: DataFrame, trees: DataFrame, spec: FeatureSpec, by: str, max_depth: int
+) -> DataFrame:
     """Add the `leaf` and `prediction` of each row under its group's tree; null without a tree."""
     values = F.array(*spec.feature_columns)
 
@@ -102,7 +105,8 @@ def route(rows: DataFrame, trees: DataFrame, spec: FeatureSpec, by: str, max_dep
 def _as_trees(nodes: DataFrame, by: str) -> DataFrame:
     """Gather each group's nodes, fewer than 2 ** (max_depth + 1), into a map."""
     entry = F.struct("node", F.struct("slot", "threshold", "prediction"))
-    return nodes.groupBy(by).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("tree"))
+    tree = F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    return nodes.groupBy(by).agg(tree.alias("tree"))
 
 
 def _grow_in_tasks(
@@ -161,7 +165,8 @@ def _grow_by_level(
     nodes = groups.select(by, *leaf(F.lit(1), F.col("prediction")))
     for depth in range(max_depth):
         trees = groups.select(by, "n_rows").join(_as_trees(nodes, by), by)
-        reached = evaluate_once(route(rows, trees, spec, by, depth).withColumnRenamed("leaf", "node"))
+        routed = route(rows, trees, spec, by, depth)
+        reached = evaluate_once(routed.withColumnRenamed("leaf", "node"))
         splits = _best_split_per_node(reached.where(F.col("node") >= 2**depth), spec, by)
         children = F.array(
             child(2 * F.col("node"), "left_counts"), child(2 * F.col("node") + 1, "right_counts")

@@ -18,7 +18,8 @@ def weight_table(spark: SparkSession, model: Model) -> DataFrame:
             [weights.intercepts[number], *weights.coefficients[number]], start=INTERCEPT_SLOT
         )
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows), "class_no int, slot int, weight double")
+    schema = "class_no int, slot int, weight double"
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
 
 
 def node_table(spark: SparkSession, model: Model) -> DataFrame:

@@ -75,7 +75,7 @@ def agreement(rows: DataFrame, models: Sequence[Model], distinct_by: Sequence[st
 
     n_records, n_agree = F.sum("count"), rows_where(F.col("a") == F.col("b"))
     by_chance = add_up(
-        (rows_where(F.col("a") == number) / n_records) * (rows_where(F.col("b") == number) / n_records)
+        rows_where(F.col("a") == number) / n_records * rows_where(F.col("b") == number) / n_records
         for number in models[0].spec.classes
     )
     return (

@@ -103,7 +103,10 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
     levels = (
         _per_class(scored)
         .groupBy("class_no", "p")
-        .agg(F.count_if("is_label").alias("positives"), F.count_if(~F.col("is_label")).alias("ties"))
+        .agg(
+            F.count_if("is_label").alias("positives"),
+            F.count_if(~F.col("is_label")).alias("ties"),
+        )
     )
     ranked = with_preceding(
         with_range_blocks(levels, ["class_no", "p"]),

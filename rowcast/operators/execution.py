@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def evaluate_once(rows: DataFrame) -> DataFrame:

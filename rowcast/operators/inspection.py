@@ -51,7 +51,8 @@ def node_traffic(rows: DataFrame, model: Model) -> DataFrame:
     return (
         nodes.join(visits, "position", "left")
         .fillna(0, counts)
-        .select("node_no", "depth", "is_leaf", *counts, share.alias("traffic_share"), "training_share")
+        .withColumn("traffic_share", share)
+        .select("node_no", "depth", "is_leaf", *counts, "traffic_share", "training_share")
     )
 
 
@@ -87,7 +88,8 @@ def permutation_importance(rows: DataFrame, model: Model, seed: int = DEFAULT_SE
         .groupBy("variant")
         .agg(weighted_f1(spec.classes, weight="count").alias("shuffled_f1"))
     )
-    unshuffled = F.max(F.when(F.col("variant") < 0, F.col("shuffled_f1"))).over(Window.partitionBy())
+    as_it_is = F.when(F.col("variant") < 0, F.col("shuffled_f1"))
+    unshuffled = F.max(as_it_is).over(Window.partitionBy())
     return (
         scores.withColumn("base_f1", unshuffled)
         .where(F.col("variant") >= 0)

@@ -105,4 +105,4 @@ def _decode(messages: DataFrame, spec: FeatureSpec, extra: Sequence[StructField]
     # `inline` parses each body once. Selecting fields from the struct would parse it per field.
     fields = F.inline(F.array(parse_body(F.col("msg_value"), schema)))
     decoded = messages.select("*", fields.alias(*spec.feature_columns, *extra_names))
-    return decoded.withColumns({column: cells.widen_number(column) for column in spec.feature_columns})
+    return decoded.withColumns({name: cells.widen_number(name) for name in spec.feature_columns})

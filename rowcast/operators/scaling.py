@@ -40,7 +40,9 @@ def class_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The moments of every feature within each `label`, and the class mean in standard units."""
     values = rows.unpivot("label", list(columns), "feature", "value")
     by_class = values.groupBy("label", "feature").agg(
-        *_moments(F.col("value"), "n_rows"), F.min("value").alias("low"), F.max("value").alias("high")
+        *_moments(F.col("value"), "n_rows"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
     # The overall moments follow from those of the classes, which saves a second pass.
     feature = Window.partitionBy("feature")

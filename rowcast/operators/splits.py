@@ -133,7 +133,8 @@ def fill_quotas(
     keys = [*within, "stratum"]
     ticket = F.struct(uniform_draw(spec.key, "stratified", seed).alias("draw"), spec.key)
     drawn = with_stratum(rows, spec).withColumn("_ticket", ticket)
-    tickets = attach(drawn.select(*keys, "_ticket"), quotas, keys, size="n_all", spread_by="_ticket")
+    narrow = drawn.select(*keys, "_ticket")
+    tickets = attach(narrow, quotas, keys, size="n_all", spread_by="_ticket")
 
     search = Observation()
     last_tickets = (
@@ -161,7 +162,8 @@ def nested_roles(
     Returns the key, `complete`, `row_role` ('online', 'dropped', 'holdout' or 'train') and, for
     training rows, `fold`.
     """
-    sides = stratified_split(rows.select(spec.key, *spec.known_columns), spec, online_fraction, seed)
+    needed = rows.select(spec.key, *spec.known_columns)
+    sides = stratified_split(needed, spec, online_fraction, seed)
     role = (
         F.when(F.col("split") == "online", "online")
         .when(~F.col("complete"), "dropped")

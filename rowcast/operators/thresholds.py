@@ -46,7 +46,9 @@ def best_thresholds(rows: DataFrame, spec: FeatureSpec, within: Sequence[str] =
             F.array(*right).alias("right_counts"),
         )
     )
-    peaks = candidates.groupBy(*keys).agg(F.max("gain").alias("peak"), F.count("*").alias("n_values"))
+    peaks = candidates.groupBy(*keys).agg(
+        F.max("gain").alias("peak"), F.count("*").alias("n_values")
+    )
     return (
         attach(candidates, peaks, keys, size="n_values", spread_by="threshold")
         .where(F.col("gain") >= F.col("peak") - TIE_TOLERANCE)

@@ -92,11 +92,11 @@ def key_usage(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
         .groupBy("extra", "absent")
         .count()
     )
-    key = F.col("json_key")
+    key, folded_features = F.col("json_key"), F.transform(expected, _ascii_lower)
     kind = (
         F.when(F.array_contains(expected, key), "feature")
         .when(_ascii_lower(key) == _ascii_lower(F.lit(spec.label)), "label")
-        .when(F.array_contains(F.transform(expected, _ascii_lower), _ascii_lower(key)), "wrong_case")
+        .when(F.array_contains(folded_features, _ascii_lower(key)), "wrong_case")
         .otherwise("unknown")
     )
     keys = F.concat(F.array_except(expected, "absent"), "extra")

@@ -63,4 +63,13 @@ RESCORE_ARCHIVE_SQL = f"""
 def scoring_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily median and tail of the delay between a message and its published prediction."""
     messages = inputs.captured_topic(data_dir, "scored_archive").read(spark)
-    return archive.daily_latency(archive.predictions(archive.distinct_outputs(messages, SPEC), SPEC))
+    outputs = archive.distinct_outputs(messages, SPEC)
+    return archive.daily_latency(archive.predictions(outputs, SPEC))
+
+
+# Every single latency, from which the percentiles are estimated.
+LATENCIES_SQL = f"""
+    WITH {_OUTPUTS_SQL}
+    SELECT {sql.utc_date("ingest_timestamp")} AS ingest_date,
+        epoch_us(first_written) - epoch_us(ingest_timestamp) AS micros
+    FROM outputs"""

@@ -5,9 +5,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.functions.times import utc_date
-from rowcast.operators import cleaning, topic_audit
+from rowcast.operators import topic_audit
 from rowcast.operators.distributions import distribution_shift
-from rowcast.operators.messages import decode_inputs
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
@@ -22,7 +21,8 @@ def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOST_OFFSETS_SQL = f"""
-    SELECT partition_id, lag(msg_offset) OVER arrival + 1 AS first_lost, msg_offset - 1 AS last_lost,
+    SELECT partition_id,
+        lag(msg_offset) OVER arrival + 1 AS first_lost, msg_offset - 1 AS last_lost,
         last_lost - first_lost + 1 AS n_lost, lag(msg_ts) OVER arrival AS ts_before,
         msg_ts AS ts_after
     FROM {_RECORDS_SQL}
@@ -67,7 +67,8 @@ MESSAGE_KEY_AUDIT_SQL = f"""
 
 def frequent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bodies that dominate the topic, which point to stuck publishers and replayed tests."""
-    frequent = topic_audit.frequent_bodies(inputs.captured_topic(data_dir, "feed_messages").read(spark))
+    messages = inputs.captured_topic(data_dir, "feed_messages").read(spark)
+    frequent = topic_audit.frequent_bodies(messages)
     return frequent.withColumnRenamed("n_rows", "n_estimated")
 
 
@@ -81,8 +82,7 @@ FREQUENT_PAYLOADS_SQL = """
 def feature_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's incoming answers against the labelled survey, feature by feature."""
     traffic = (
-        decode_inputs(inputs.feed_messages(spark, data_dir), SPEC)
-        .where(cleaning.is_finite(SPEC))
+        inputs.finite_messages(spark, data_dir)
         .select(*RECORD_KEY, utc_date("msg_ts").alias("msg_date"), *SPEC.feature_columns)
         .distinct()
     )

@@ -7,7 +7,6 @@ from rowcast.jobs.score import score_table, scored_rows
 from rowcast.models.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import cleaning, scoring
 from rowcast.operators.execution import spread
-from rowcast.operators.messages import decode_inputs
 from rowcast.operators.ordered import top_per_group
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
@@ -63,7 +62,8 @@ def top_risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten respondents of each site whom the newest tree finds most likely to have diabetes."""
     model = inputs.newest_model(spark, data_dir, TREE)
     rows = cleaning.scorable_rows(inputs.survey_cells(spark, data_dir, "row_id", "site_id"), SPEC)
-    risks = scoring.score(rows, model).select("row_id", "site_id", F.get("probability", 2).alias("p2"))
+    risk = F.get("probability", 2).alias("p2")
+    risks = scoring.score(rows, model).select("row_id", "site_id", risk)
     ranked = top_per_group(risks, ["site_id"], [F.desc("p2"), "row_id"], 10)
     return ranked.select("row_id", "site_id", "place", "p2")
 
@@ -78,7 +78,7 @@ TOP_RISK_BY_SITE_SQL = f"""
 def replay_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite record of the input topic, scored by the model that was current at its time."""
     models = load_models(spark, data_dir, SPEC)
-    finite = decode_inputs(inputs.feed_messages(spark, data_dir), SPEC).where(cleaning.is_finite(SPEC))
+    finite = inputs.finite_messages(spark, data_dir)
     return (
         scoring.score_as_of(finite, models, "msg_ts")
         .select(*RECORD_KEY, "model_id", "prediction", scoring.confidence().alias("confidence"))

@@ -6,7 +6,6 @@ from rowcast.jobs.rank import rank_saved_models
 from rowcast.models.model import FAMILIES, LOGISTIC, TREE
 from rowcast.operators import cleaning, comparison, evaluation, inspection
 from rowcast.operators.execution import spread
-from rowcast.operators.messages import decode_inputs
 from rowcast.operators.scoring import score
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
@@ -155,7 +154,7 @@ SAVED_MODEL_LEADERBOARD_SQL = f"""
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two saved models predict the same class on the input topic."""
-    finite = decode_inputs(inputs.feed_messages(spark, data_dir), SPEC).where(cleaning.is_finite(SPEC))
+    finite = inputs.finite_messages(spark, data_dir)
     return comparison.agreement(finite, load_models(spark, data_dir, SPEC), distinct_by=RECORD_KEY)
 
 

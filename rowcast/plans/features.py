@@ -79,7 +79,8 @@ _STANDARDISED_SQL = sql.each(
 
 FEATURE_VECTORS_SQL = f"""
     WITH {sql.SURVEY}
-    SELECT row_id, label, {sql.FEATURES} FROM (SELECT * REPLACE ({_STANDARDISED_SQL}) FROM trainable)"""
+    SELECT row_id, label, {sql.FEATURES}
+    FROM (SELECT * REPLACE ({_STANDARDISED_SQL}) FROM trainable)"""
 
 
 def vectors_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowcast.models.model import Model
 from rowcast.operators import cleaning
 from rowcast.operators.execution import leaves_cores_idle, spread
+from rowcast.operators.messages import decode_inputs
 from rowcast.sources.model_store import load_newest_model
 from rowcast.sources.topics import FolderTopic
 from rowcast.spec import HEALTH_SURVEY, vector_spec
@@ -43,7 +44,8 @@ def trainable_survey(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 
 def embedding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.unpack_vectors(table(spark, data_dir, "embeddings"), "embedding", EMBEDDING_SPEC)
+    rows = table(spark, data_dir, "embeddings")
+    return cleaning.unpack_vectors(rows, "embedding", EMBEDDING_SPEC)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,11 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(captured_topic(data_dir, "feed_messages").read(spark), "msg_offset")
 
 
+def finite_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded input messages whose features are all finite, redeliveries included."""
+    return decode_inputs(feed_messages(spark, data_dir), SPEC).where(cleaning.is_finite(SPEC))
+
+
 def feed_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The captured input as a topic to stream from, ready for parsing on all cores."""
     topic = captured_topic(data_dir, "feed_messages")

@@ -120,7 +120,7 @@ SCORE_STREAM_MODEL_SWAP_SQL = f"""
             last(model_id ORDER BY saved_at, model_id) AS new_id
         FROM {sql.newest(count=2)})
     SELECT partition_id, msg_offset, model_id, prediction
-    FROM scored JOIN rollout ON model_id = CASE WHEN msg_ts < rolled_out THEN old_id ELSE new_id END"""
+    FROM scored JOIN rollout ON model_id = if(msg_ts < rolled_out, old_id, new_id)"""
 
 
 def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +137,6 @@ def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SCORE_ONCE_SQL = f"""{_SCORED_FEED_SQL}
-    SELECT partition_id, msg_offset, prediction, msg_ts AS ingest_timestamp, count(*) AS n_deliveries
+    SELECT partition_id, msg_offset, prediction, msg_ts AS ingest_timestamp,
+        count(*) AS n_deliveries
     FROM scored GROUP BY ALL"""

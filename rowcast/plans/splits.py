@@ -22,7 +22,9 @@ def split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def read_side(side: str) -> DataFrame:
         written = read_rows(spark, read_csv(spark, f"{folder}/{side}"), SPEC)
         return splits.with_stratum(written, SPEC).select(
-            F.col("row_id").cast("bigint"), F.col("stratum").alias("label"), F.lit(side).alias("split")
+            F.col("row_id").cast("bigint"),
+            F.col("stratum").alias("label"),
+            F.lit(side).alias("split"),
         )
 
     return read_side("offline").union(read_side("online"))

@@ -19,7 +19,8 @@ def each(template: str, names: Iterable[str] = SPEC.feature_names, joiner: str =
 def number(cell: str) -> str:
     """The number in a text cell, or null."""
     numeral = r"([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan)"
-    return rf"(nullif(regexp_extract({cell}, '(?i)^[ \t-\r]*{numeral}[ \t-\r]*$', 1), '')::DOUBLE + 0)"
+    padded = rf"(?i)^[ \t-\r]*{numeral}[ \t-\r]*$"
+    return f"(nullif(regexp_extract({cell}, '{padded}', 1), '')::DOUBLE + 0)"
 
 
 def utc_date(timestamp: str) -> str:
@@ -72,7 +73,8 @@ FILES = rf"""
         SELECT file_id, line_no, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
             [CASE WHEN regexp_full_match(cell, '"([^"]|"")*"') THEN replace(cell[2:-2], '""', '"')
                   ELSE cell END
-             FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
+             FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
+                AS cells
         FROM csv_lines WHERE line_text <> ''),
     headers AS (
         SELECT file_id, coalesce(any_value(cells) FILTER (is_header), []) AS header,

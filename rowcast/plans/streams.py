@@ -18,10 +18,8 @@ def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the input topic from its beginning, and return each output message with its fields."""
     folder = work_folder(spark, "scorer")
     source, sink = inputs.feed_topic(spark, data_dir), FolderTopic(f"{folder}/predictions")
-    checkpoint = f"{folder}/checkpoint"
-    finish(
-        start_scorer(spark, source, sink, data_dir, checkpoint, first_start="earliest", bounded=True)
-    )
+    wiring = spark, source, sink, data_dir, f"{folder}/checkpoint"
+    finish(start_scorer(*wiring, first_start="earliest", bounded=True))
     return decode_outputs(sink.read(spark), SPEC).select(
         F.col("msg_value").cast("string").alias("message"),
         *SPEC.feature_columns,
@@ -128,6 +126,13 @@ def stream_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(monitors.distinct_profiles(messages, SPEC))
 
 
+EXACT_PROFILE_COUNTS_SQL = f"""
+    WITH {sql.FEED}
+    SELECT {sql.utc_date("msg_ts")} AS msg_date, count(*) AS n_messages,
+        count(DISTINCT [{sql.FEATURES}]) AS n_profiles
+    FROM scorable GROUP BY 1"""
+
+
 def stream_publish_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publishing runs in the input topic, with the size and the rate of each."""
     folder = work_folder(spark, "runs")

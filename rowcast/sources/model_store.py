@@ -87,7 +87,7 @@ def load_newest_model(
     """The current model, or the newest one of `family`."""
     models = load_models(spark, folder, spec, family=family, newest=1)
     if not models:
-        raise ModelNotFoundError(f"there is no saved {family or 'model'} in {folder}; train one first")
+        raise ModelNotFoundError(f"no saved {family or 'model'} in {folder}; train one first")
     return models[0]
 
 

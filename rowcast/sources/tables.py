@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -31,19 +30,22 @@ def read_rows(spark: SparkSession, source: Rows, spec: FeatureSpec) -> DataFrame
     return _renamed(rows, dict(zip(spec.known_names, spec.known_columns, strict=True)))
 
 
-def with_key(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def read_keyed_rows(spark: SparkSession, source: Rows, spec: FeatureSpec) -> DataFrame:
+    """`read_rows`, for jobs that need to tell the rows apart."""
+    return with_key(read_rows(spark, source, spec), spec, from_files=isinstance(source, str))
+
+
+def with_key(rows: DataFrame, spec: FeatureSpec, *, from_files: bool) -> DataFrame:
     """Give rows that have no key their position as one.
 
-    Rows straight from files get the same numbers in every run. Any others are numbered as they
+    Rows straight `from_files` get the same numbers in every run. Any others are numbered as they
     come, and pinned to those numbers so that a repeated task cannot change them.
     """
     if _has_key(rows, spec):
         return rows
-    try:
-        rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return pin(rows.withColumn(spec.key, F.monotonically_increasing_id()))
-    return with_positions(rows, spec.key)
+    if from_files:
+        return with_positions(rows, spec.key)
+    return pin(rows.withColumn(spec.key, F.monotonically_increasing_id()))
 
 
 def _has_key(rows: DataFrame, spec: FeatureSpec) -> bool:

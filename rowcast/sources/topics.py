@@ -69,7 +69,7 @@ class FolderTopic:
         return [self.path]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ENVELOPE).parquet(self.path)
+        return _positioned(spark.read.schema(ENVELOPE).parquet(self.path))
 
     def read_stream(self, spark: SparkSession, *, from_end: bool = False) -> DataFrame:
         if from_end:
@@ -81,7 +81,8 @@ class FolderTopic:
             path = f"{folder}{slash}{{{name}}}"
         elif not storage.exists(spark, path):
             storage.make_folder(spark, path)
-        messages = spark.readStream.schema(ENVELOPE).options(**self.options).parquet(path)
+        reader = spark.readStream.schema(ENVELOPE).options(**self.options)
+        messages = _positioned(reader.parquet(path))
         if self.min_partitions:
             return messages.repartition(self.min_partitions, *RECORD_KEY)
         return messages
@@ -97,15 +98,24 @@ class FolderTopic:
             "msg_ts": F.current_timestamp(),
         }
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
-        records = messages.withColumns(missing).select(*RECORD_KEY, "msg_key", "msg_value", "msg_ts")
-        records.write.parquet(self.path, mode="append")
+        envelope = *RECORD_KEY, "msg_key", "msg_value", "msg_ts"
+        messages.withColumns(missing).select(*envelope).write.parquet(self.path, mode="append")
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """Streamed messages get no position: without a broker there is nobody to number them."""
         stamped = messages.select("msg_key", "msg_value", F.current_timestamp().alias("msg_ts"))
         return stamped.writeStream.format("parquet").option("path", self.path)
 
 
+def _positioned(files: DataFrame) -> DataFrame:
+    """A stream cannot number what it writes, so each of its files counts as a partition."""
+    return files.withColumns(
+        {
+            "partition_id": F.coalesce("partition_id", F.xxhash64("_metadata.file_name")),
+            "msg_offset": F.coalesce("msg_offset", "_metadata.row_index"),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, through the `spark-sql-kafka-0-10` connector. Delivery is at least once.

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,19 @@ def trees(*nodes: tuple) -> Trees:
     return Trees.from_nodes(*map(np.array, zip(*nodes, strict=True)))
 
 
-def stump(threshold: float = 10.0) -> Model:
+def stump(threshold: float = 10.0, **identity: int) -> Model:
     """Predicts class 0 if `c` is at most the threshold, and class 2 if not."""
     nodes = trees(
         (0, 0, 2, threshold, 1, 2, (3, 2, 3)),
         (0, 1, -1, 0.0, -1, -1, (3, 1, 0)),
         (0, 2, -1, 0.0, -1, -1, (0, 1, 3)),
     )
-    return Model(SMALL, TREE, "{}", {"c": (0.0, 1.0)}, nodes)
+    return Model(SMALL, TREE, "{}", {"c": (0.0, 1.0)}, nodes, **identity)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash would between writing a batch and recording that it is done."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink()

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All answers, notes and junk are made up for the tests."""
+"""A small data folder of awkward rows. All answers, notes and junk are made up for the tests."""
 
 import json
 import random
@@ -12,13 +12,15 @@ import pyarrow.parquet as pq
 from rowcast import HEALTH_SURVEY as SPEC
 
 ODD_CELLS = [
-    *[None, "", " ", "abc", "27,5", "1.0.0", "1e", ".", "+", "--1", "\u0663", "\xa01", "1\x01", "\x001.0"],
+    *[None, "", " ", "abc", "27,5", "1.0.0", "1e", ".", "+", "--1"],
+    *["٣", "\xa01", "1\x01", "\x001.0"],
     *[" 1.0 ", "\t2\n", "+1", "2.50e+01", ".5", "3.", "-0", "-0.0", "007", "99", "-1", "1E3"],
     *["NaN", "nan", " NAN ", "inf", "-Infinity", "+INF", "1e999"],
 ]
 ODD_NOTES = [
     *[None, "", " padded ", "null", "NaN", '"', '""', 'say "hi", twice', "back\\", '\\"', "#hash"],
-    *["two\nlines", "\n", "dos\r\nline", "lone\rreturn", "end\r", "ünï 😀", "\ufeffmark", "x" * 30_000],
+    *["two\nlines", "\n", "dos\r\nline", "lone\rreturn", "end\r"],
+    *["ünï 😀", "﻿mark", 'nul\x00"', "x" * 30_000],
 ]
 
 _START = datetime(2025, 3, 3, 23, 50, tzinfo=UTC)
@@ -42,7 +44,7 @@ def write_folder(folder: Path) -> str:
 def write_empty_folder(folder: Path) -> str:
     """No rows at all, apart from a single saved forest."""
     tables = {
-        name: rows.filter(pc.field("model_id") == 9) if "model_id" in rows.schema.names else rows[:0]
+        name: rows.filter(pc.field("model_id") == 9) if "model" in name else rows[:0]
         for name, rows in _tables().items()
     }
     return _write(folder, tables)
