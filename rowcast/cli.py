@@ -18,8 +18,6 @@ from rowcast.jobs.rank import rank_saved_models
 from rowcast.jobs.round_trip import SMOKE_TEST_ROWS, smoke_test
 from rowcast.jobs.split import split_dataset
 from rowcast.jobs.train import train
-from rowcast.models.selection import DEFAULT_GRIDS, DEFAULT_PARALLELISM
-from rowcast.models.spark_ml import import_pipeline_model
 from rowcast.operators.splits import DEFAULT_FOLDS, DEFAULT_FRACTION, DEFAULT_SEED
 from rowcast.plans.catalogue import QUERIES, describe_queries
 from rowcast.sources.model_store import ModelNotFoundError, load_newest_model, save_model
@@ -29,6 +27,8 @@ from rowcast.sources.topics import Topic, open_topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 from rowcast.streaming import landing, monitors, records
 from rowcast.streaming.lifecycle import finish
+from rowcast.training.selection import DEFAULT_GRIDS, DEFAULT_PARALLELISM
+from rowcast.training.spark_ml import import_pipeline_model
 
 type Arguments = argparse.Namespace
 
@@ -53,7 +53,7 @@ def _key_value(text: str) -> tuple[str, str]:
 
 _TOPIC = "kafka://host:port/name, or a folder"
 _ARGUMENTS = {
-    "rows": {"help": "CSV with a header (a file or a folder), or a path ending in .parquet"},
+    "rows": {"help": "a file or folder of Parquet, or of CSV with a header"},
     "files": {"help": "CSV files, each with its own header (a file, a folder or a pattern)"},
     "offline": {"help": "folder for the rows to train on; replaced"},
     "online": {"help": "folder for the rows held back; replaced"},

@@ -28,9 +28,13 @@ def where_wide(rows: DataFrame, condition: Column) -> DataFrame:
     return evaluate_once(rows.withColumn("_wanted", condition)).where("_wanted").drop("_wanted")
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a plain file scan has too few splits to occupy even half of the cores."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    return 2 * scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:
@@ -39,7 +43,7 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     `by` is a column with many different values.
     """
     if leaves_cores_idle(scan):
-        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, by)
+        return scan.repartition(cores(scan.sparkSession), by)
     return scan
 
 

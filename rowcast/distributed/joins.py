@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowcast.sources.workspace import pin
+from rowcast.distributed.workspace import pin
 
 BROADCAST_BYTES_SETTING = "spark.rowcast.join.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.rowcast.join.rowsPerTask"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcast.sources.workspace import pin
+from rowcast.distributed.workspace import pin
 
 _SINGLE_TASK_LIMIT = 100_000
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.literals import double_sql
 from rowcast.functions.vectors import slot_sql
-from rowcast.models.model import Model
+from rowcast.model import Model
 
 # Margins are added up at this scale, so that they cannot overflow. A power of two loses no bits.
 _MARGIN_SCALE = 2.0**-64

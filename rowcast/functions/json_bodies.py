@@ -5,9 +5,11 @@ keys wins. A value of the wrong type, such as a quoted numeral, makes that field
 infinities are numbers, quoted or bare. A body that is not a JSON object makes every field null.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -25,10 +27,14 @@ def parse_body(body: Column, schema: StructType) -> Column:
 
     `from_json` skips a value that does not fit its field, so `{"a": 1, "a": "x"}` would keep the
     1. The few bodies with a non-numeric value therefore get `"a": null` written in front of it.
+    Text fields take any value and need no such help.
     """
     text = body.cast("string")
+    text_fields = [field.name for field in schema if field.dataType == StringType()]
+    outside_text_fields = "".join(f'(?<!"{re.escape(name)}":)' for name in text_fields)
+    needs_resets = text.rlike(f":(?={_OTHER_VALUE}){outside_text_fields}")
     with_resets = F.regexp_replace(text, _KEY_OF_OTHER_VALUE, "$1$2null,$2")
-    return F.from_json(F.when(text.rlike(f":{_OTHER_VALUE}"), with_resets).otherwise(text), schema)
+    return F.from_json(F.when(needs_resets, with_resets).otherwise(text), schema)
 
 
 def top_level_keys(body: Column) -> Column:

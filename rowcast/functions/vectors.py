@@ -1,12 +1,12 @@
 """A model's input: the features in slot order, the continuous ones standardised."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowcast.functions.literals import double_sql
-from rowcast.models.model import Scaling
+from rowcast.functions.literals import array_literal, double_sql
+from rowcast.model import Scaling
 from rowcast.spec import FeatureSpec
 
 
@@ -38,3 +38,13 @@ def vector_slots(vector: str, spec: FeatureSpec) -> list[Column]:
     """The slots of a vector column, each named after its feature."""
     named = enumerate(spec.feature_columns)
     return [F.expr(f"{vector}[{slot}] AS `{column}`") for slot, column in named]
+
+
+def slot_values(columns: Sequence[str]) -> Column:
+    """One row per column, with its `slot` and `value`. Numbers group faster than names do."""
+    return F.posexplode(F.array(*columns)).alias("slot", "value")
+
+
+def slot_name(columns: Sequence[str]) -> Column:
+    """The `feature` that the number in `slot` stands for."""
+    return F.get(array_literal(columns, "string"), "slot").alias("feature")

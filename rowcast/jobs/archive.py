@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import cached
 from rowcast.operators import archive
-from rowcast.operators.execution import cached
 from rowcast.sources.model_store import load_newest_model
 from rowcast.sources.storage import require_separate
 from rowcast.sources.tables import write_table

@@ -7,7 +7,6 @@ from rowcast.jobs.publish import publish_table
 from rowcast.jobs.score import read_traces, start_scorer
 from rowcast.jobs.split import split_dataset
 from rowcast.jobs.train import train
-from rowcast.models.selection import DEFAULT_GRIDS, Grids
 from rowcast.operators.splits import DEFAULT_SEED, with_stratum
 from rowcast.sources import tables
 from rowcast.sources.csv_files import read_csv
@@ -15,6 +14,7 @@ from rowcast.sources.storage import exists
 from rowcast.sources.topics import FolderTopic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 from rowcast.streaming.lifecycle import finish
+from rowcast.training.selection import DEFAULT_GRIDS, Grids
 
 
 def run_all(

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.workspace import pin
 from rowcast.operators import cleaning, deliveries
 from rowcast.sources import tables
 from rowcast.sources.csv_files import read_lines
-from rowcast.sources.workspace import pin
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 log = logging.getLogger(__name__)

@@ -10,15 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import cached, run_together
+from rowcast.distributed.joins import attach
+from rowcast.distributed.ordered import first_rows
+from rowcast.distributed.workspace import pin
 from rowcast.operators import cleaning, deliveries
-from rowcast.operators.execution import cached, run_together
-from rowcast.operators.joins import attach
 from rowcast.operators.messages import input_body
-from rowcast.operators.ordered import first_rows
 from rowcast.sources import tables
 from rowcast.sources.csv_files import read_lines
 from rowcast.sources.topics import Topic
-from rowcast.sources.workspace import pin
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 log = logging.getLogger(__name__)

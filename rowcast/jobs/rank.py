@@ -4,11 +4,11 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.distributed.workspace import pin
 from rowcast.operators import cleaning, splits
 from rowcast.operators.comparison import leaderboard
 from rowcast.sources import tables
 from rowcast.sources.model_store import ModelNotFoundError, load_models
-from rowcast.sources.workspace import pin
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 

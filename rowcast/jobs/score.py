@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowcast.functions.json_bodies import write_body
-from rowcast.models.model import LOGISTIC, TREE, Model
+from rowcast.model import LOGISTIC, TREE, Model
 from rowcast.operators import cleaning, scoring
 from rowcast.operators.messages import output_body, score_messages
 from rowcast.sources import storage, tables
@@ -39,7 +39,8 @@ def start_scorer(
     The model is loaded once, now; restart the job to pick up a newer one. `first_start` decides
     whether a new checkpoint skips the messages that are already waiting. After that the checkpoint
     alone decides. Output has no key unless `trace` is set; then the key says which input and model
-    the prediction came from (see `read_traces`).
+    the prediction came from (see `read_traces`). The query's progress reports `n_scored` next to
+    its input rows, so dropped messages do not go unnoticed.
     """
     if first_start not in ("latest", "earliest"):
         raise ValueError(f"first_start must be 'latest' or 'earliest', got {first_start!r}")
@@ -68,7 +69,7 @@ def _output_messages(messages: DataFrame, model: Model, trace: bool) -> DataFram
     if trace:
         input_key = F.col("msg_key").cast("string").alias("input_key")
         key = write_body(*RECORD_KEY, input_key, F.lit(model.model_id).alias("model_id"))
-    scored = score_messages(messages, model)
+    scored = score_messages(messages, model).observe("scorer", F.count("*").alias("n_scored"))
     return scored.select(key.alias("msg_key"), output_body(model.spec).alias("msg_value"))
 
 

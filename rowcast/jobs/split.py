@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import run_together
+from rowcast.distributed.workspace import pin
 from rowcast.operators import splits
-from rowcast.operators.execution import run_together
 from rowcast.sources import tables
 from rowcast.sources.csv_files import write_csv
-from rowcast.sources.workspace import pin
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 log = logging.getLogger(__name__)

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.models import selection
-from rowcast.models.fitting import Params, fit_model, held_for_fitting
+from rowcast.distributed.execution import run_together
 from rowcast.operators import cleaning, splits
-from rowcast.operators.execution import run_together
 from rowcast.operators.scaling import fit_scaling
 from rowcast.sources import tables
 from rowcast.sources.model_store import save_model
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
+from rowcast.training import selection
+from rowcast.training.fitting import Params, fit_model, held_for_fitting
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +61,7 @@ def train(
     """
     raw = tables.read_keyed_rows(spark, source, spec)
     cleaning.require_columns(raw, spec, label=True)
-    raw, received = tables.counted(raw.select(spec.key, *spec.known_columns))
-    assigned = cleaning.trainable_rows(raw, spec).withColumns(
+    assigned = cleaning.trainable_rows(raw.select(spec.key, *spec.known_columns), spec).withColumns(
         {
             "split": splits.holdout_side(spec.key, holdout_fraction, seed),
             "fold": splits.random_fold(spec.key, folds, seed),
@@ -72,7 +71,7 @@ def train(
         is_training = F.col("split") == "train"
         training, holdout = rows.where(is_training), rows.where(~is_training)
         n_rows, n_train = rows.agg(F.count("*"), F.count_if(is_training)).first()
-        counts = (n_rows, received.get["n_rows"] - n_rows, n_train, n_rows - n_train)
+        counts = (n_rows, raw.count() - n_rows, n_train, n_rows - n_train)
         log.info("%d clean rows, %d set aside; %d for training, %d held out", *counts)
 
         scores = selection.cross_validate(training, spec, grids, folds, seed, parallelism)

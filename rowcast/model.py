@@ -21,6 +21,9 @@ TREE = "DecisionTree"
 # Equal scores go to the family that comes first here.
 FAMILIES = (LOGISTIC, FOREST, TREE)
 
+# Where tables of weights keep the intercept, next to the slots of the features.
+INTERCEPT_SLOT = -1
+
 # The mean and the standard deviation of each standardised column.
 type Scaling = Mapping[str, tuple[float, float]]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions.times import utc_date
-from rowcast.models.model import Model
+from rowcast.model import Model
 from rowcast.operators.messages import decode_outputs, is_readable_output
 from rowcast.operators.scoring import score
 from rowcast.sources.topics import RECORD_KEY

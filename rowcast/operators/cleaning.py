@@ -15,9 +15,9 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import evaluate_once, where_wide
 from rowcast.functions import cells
 from rowcast.functions.literals import array_literal
-from rowcast.operators.execution import evaluate_once, where_wide
 from rowcast.spec import FeatureSpec
 
 # Parsing this many text columns still fits in one generated method that the JVM will compile.
@@ -154,4 +154,5 @@ def unpack_vectors(rows: DataFrame, column: str, spec: FeatureSpec) -> DataFrame
     """Replace an array column by one column per feature, dropping arrays of another length."""
     features = spec.feature_columns
     slots = (f"double(get(`{column}`, {slot})) AS `{name}`" for slot, name in enumerate(features))
-    return rows.where(F.size(column) == len(features)).selectExpr("*", *slots).drop(column)
+    whole = rows.where(F.size(column) == len(features))
+    return evaluate_once(whole.selectExpr("*", *slots).drop(column))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.literals import array_literal
 from rowcast.functions.measures import add_up, weighted_f1
-from rowcast.models.model import FAMILIES, Model
+from rowcast.model import FAMILIES, Model
 from rowcast.operators.scoring import with_predictions
 from rowcast.operators.splits import DEFAULT_SEED
 

@@ -11,12 +11,12 @@ Lines stay where they were read. Only the headers move, so a huge file is worked
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import evaluate_once
+from rowcast.distributed.joins import attach
 from rowcast.functions import cells
 from rowcast.functions.csv_text import last_position, split_cells
 from rowcast.functions.literals import array_literal
 from rowcast.operators import cleaning
-from rowcast.operators.execution import evaluate_once
-from rowcast.operators.joins import attach
 from rowcast.spec import FeatureSpec
 
 

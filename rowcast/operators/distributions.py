@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import run_together
+from rowcast.distributed.joins import attach
+from rowcast.distributed.workspace import pin
 from rowcast.functions.literals import array_literal
 from rowcast.functions.measures import round_down
-from rowcast.operators.execution import run_together
-from rowcast.operators.joins import attach
-from rowcast.sources.workspace import pin
+from rowcast.functions.vectors import slot_name, slot_values
 
 
 def bin_edges(
@@ -41,14 +42,12 @@ def distribution_shift(
     baseline never has. Shares add up to 1 on both sides, so the distance equals the traffic's
     excess alone, and values that only the baseline has need not be paired with every group.
     """
-    seen = Observation()
     baseline_counts = _histogram(baseline, columns, [], "n_baseline")
-    baseline_counts = baseline_counts.observe(seen, F.sum("n_baseline").alias("n_values"))
     traffic_counts = _histogram(traffic, columns, [by], "n_traffic")
     expected, observed = run_together(
         baseline.sparkSession, [lambda: pin(baseline_counts), lambda: pin(traffic_counts)]
     )
-    baseline_rows = (seen.get["n_values"] or 0) // len(columns)
+    baseline_rows = expected.where("slot = 0").agg(F.sum("n_baseline")).collect()[0][0] or 0
 
     totals = observed.groupBy(by, "slot").agg(
         F.sum("n_traffic").alias("n_records"), F.count("*").alias("n_values")
@@ -56,17 +55,16 @@ def distribution_shift(
     baseline_share = F.zeroifnull("n_baseline") / max(baseline_rows, 1)
     excess = F.greatest(F.col("n_traffic") / F.col("n_records") - baseline_share, F.lit(0.0))
     unseen = F.when(F.col("n_baseline").isNull(), F.col("n_traffic")).otherwise(0)
-    feature = F.get(array_literal(columns, "string"), "slot")
     return (
         attach(observed, totals, [by, "slot"], size="n_values", spread_by="value")
         .where(F.lit(baseline_rows > 0))
         .join(expected, ["slot", "value"], "left")
-        .groupBy(by, feature.alias("feature"), "n_records")
+        .groupBy(by, slot_name(columns), "n_records")
         .agg(F.least(F.sum(excess), F.lit(1.0)).alias("distance"), F.sum(unseen).alias("n_unseen"))
     )
 
 
 def _histogram(rows: DataFrame, columns: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
-    values = rows.select(*by, F.posexplode(F.array(*columns)).alias("slot", "value"))
+    values = rows.select(*by, slot_values(columns))
     rounded = round_down(F.col("value")).alias("value")
     return values.groupBy(*by, "slot", rounded).agg(F.count("*").alias(name))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.ordered import with_preceding, with_range_blocks
 from rowcast.functions.measures import class_counts, first_maximum, ratio_or_zero, weighted_f1
-from rowcast.operators.ordered import with_preceding, with_range_blocks
 
 
 def confusion_matrix(scored: DataFrame, classes: range) -> DataFrame:

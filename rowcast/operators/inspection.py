@@ -6,11 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import evaluate_once
 from rowcast.functions.draws import integer_draw, uniform_draw
 from rowcast.functions.literals import array_literal
 from rowcast.functions.measures import add_up, class_counts, weighted_f1
-from rowcast.models.model import Model
-from rowcast.operators.execution import evaluate_once
+from rowcast.model import Model
 from rowcast.operators.scoring import leaf_position, score
 from rowcast.operators.splits import DEFAULT_SEED
 

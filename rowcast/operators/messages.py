@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from rowcast.distributed.execution import where_wide
 from rowcast.functions import cells
 from rowcast.functions.json_bodies import parse_body, top_level_keys, write_body
 from rowcast.functions.literals import array_literal
 from rowcast.functions.times import parse_zoned_time
-from rowcast.models.model import Model
+from rowcast.model import Model
 from rowcast.operators.cleaning import is_scorable
-from rowcast.operators.execution import where_wide
 from rowcast.operators.scoring import score
 from rowcast.spec import FeatureSpec
 

@@ -3,9 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcast.models.model import Model
-
-INTERCEPT_SLOT = -1
+from rowcast.model import INTERCEPT_SLOT, Model
 
 
 def weight_table(spark: SparkSession, model: Model) -> DataFrame:

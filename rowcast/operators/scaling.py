@@ -7,45 +7,46 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions.measures import ratio_or_zero, sample_std
-from rowcast.models.model import Scaling
+from rowcast.functions.vectors import slot_name, slot_values
+from rowcast.model import Scaling
 from rowcast.spec import FeatureSpec
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per `feature` with `n_rows`, `mean` and the sample `std`, even without input rows."""
-    per_feature = (
-        F.struct(F.lit(column).alias("feature"), *_moments(F.col(column), "n_rows"))
-        for column in columns
+    return (
+        _values(rows, columns)
+        .groupBy("slot")
+        .agg(*_moments(F.col("value"), "n_rows"))
+        .select(slot_name(columns), "n_rows", "mean", "std")
     )
-    return rows.agg(F.array(*per_feature).alias("features")).select(F.inline("features"))
 
 
 def fold_moments(rows: DataFrame, columns: Sequence[str], folds: int) -> DataFrame:
     """For each `fold` and `feature`, the moments of the rows outside that fold, in one pass."""
-    per_fold = (
-        F.struct(
-            F.lit(fold).alias("fold"),
-            F.lit(column).alias("feature"),
-            F.count_if(F.col("fold") == fold).alias("n_validation"),
-            *_moments(F.when(F.col("fold") != fold, F.col(column)), "n_fit"),
+    inside = F.col("own_fold") == F.col("fold")
+    return (
+        _values(rows, columns, F.col("fold").alias("own_fold"))
+        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        .groupBy("fold", "slot")
+        .agg(
+            F.count_if(inside).alias("n_validation"),
+            *_moments(F.when(~inside, F.col("value")), "n_fit"),
         )
-        for fold in range(folds)
-        for column in columns
+        .select("fold", slot_name(columns), "n_fit", "n_validation", "mean", "std")
     )
-    table = rows.agg(F.array(*per_fold).alias("folds")).select(F.inline("folds"))
-    return table.select("fold", "feature", "n_fit", "n_validation", "mean", "std")
 
 
 def class_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The moments of every feature within each `label`, and the class mean in standard units."""
-    values = rows.unpivot("label", list(columns), "feature", "value")
-    by_class = values.groupBy("label", "feature").agg(
+    values = rows.select("label", slot_values(columns))
+    by_class = values.groupBy("label", "slot").agg(
         *_moments(F.col("value"), "n_rows"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
     # The overall moments follow from those of the classes, which saves a second pass.
-    feature = Window.partitionBy("feature")
+    feature = Window.partitionBy("slot")
     n_rows, n_all = F.col("n_rows"), F.sum("n_rows").over(feature)
     overall_mean = F.sum(n_rows * F.col("mean")).over(feature) / n_all
     squares = (n_rows - 1) * F.zeroifnull("std") ** 2 + n_rows * F.col("offset") ** 2
@@ -53,7 +54,7 @@ def class_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     overall_std = F.when(varies, F.sqrt(F.try_divide(F.sum(squares).over(feature), n_all - 1)))
     return by_class.withColumn("offset", F.col("mean") - overall_mean).select(
         "label",
-        "feature",
+        slot_name(columns),
         "n_rows",
         "mean",
         "std",
@@ -61,6 +62,12 @@ def class_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _values(rows: DataFrame, columns: Sequence[str], *others: Column) -> DataFrame:
+    """Every `slot` and `value`, plus one null value per slot so that no slot is ever absent."""
+    slots = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS slot")
+    return rows.select(*others, slot_values(columns)).unionByName(slots, allowMissingColumns=True)
+
+
 def _moments(value: Column, count_name: str) -> list[Column]:
     return [
         F.count(value).alias(count_name),

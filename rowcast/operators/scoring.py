@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowcast.functions import classifiers
 from rowcast.functions.literals import array_literal, double_sql
 from rowcast.functions.measures import TIE_TOLERANCE
-from rowcast.models.model import Model, Trees, Weights
+from rowcast.model import Model, Trees, Weights
 
 # More tree nodes than this take Catalyst longer to plan as expressions than NumPy takes to walk.
 MAX_EXPRESSION_NODES = 2047

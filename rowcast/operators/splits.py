@@ -10,10 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from rowcast.distributed.joins import attach
 from rowcast.functions import cells
 from rowcast.functions.draws import integer_draw, uniform_draw
 from rowcast.operators import cleaning
-from rowcast.operators.joins import attach
 from rowcast.spec import FeatureSpec
 
 DEFAULT_SEED = 42

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.joins import attach
+from rowcast.distributed.ordered import with_preceding, with_range_blocks
+from rowcast.distributed.workspace import pin
 from rowcast.functions.measures import TIE_TOLERANCE, add_up, class_counts, gini
-from rowcast.operators.joins import attach
-from rowcast.operators.ordered import with_preceding, with_range_blocks
-from rowcast.sources.workspace import pin
+from rowcast.functions.vectors import slot_values
 from rowcast.spec import FeatureSpec
 
 
@@ -20,10 +21,9 @@ def best_thresholds(rows: DataFrame, spec: FeatureSpec, within: Sequence[str] =
     A feature may have as many values as there are rows, so they are summed up in blocks.
     """
     keys = [*within, "slot"]
-    values = F.posexplode(F.array(*spec.feature_columns)).alias("slot", "threshold")
     histogram = (
-        rows.select(*within, "label", values)
-        .groupBy(*keys, "threshold")
+        rows.select(*within, "label", slot_values(spec.feature_columns))
+        .groupBy(*keys, F.col("value").alias("threshold"))
         .agg(*class_counts("label", spec.classes))
     )
     running = with_preceding(

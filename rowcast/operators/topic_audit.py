@@ -5,12 +5,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import evaluate_once
+from rowcast.distributed.joins import attach
+from rowcast.distributed.ordered import with_preceding
 from rowcast.functions.json_bodies import top_level_keys
 from rowcast.functions.literals import array_literal
 from rowcast.functions.times import HOUR_MICROS, MINUTE_MICROS
-from rowcast.operators.execution import evaluate_once
-from rowcast.operators.joins import attach
-from rowcast.operators.ordered import with_preceding
 from rowcast.sources.topics import RECORD_KEY
 from rowcast.spec import FeatureSpec
 

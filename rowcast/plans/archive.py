@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.archive import backfill, load_archive
 from rowcast.operators import archive
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
-from rowcast.sources.workspace import work_folder
 
 _ZONED_TIME = r'"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}(Z|[+-]\d\d:\d\d)"'
 

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import spread
+from rowcast.distributed.ordered import top_per_group
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.score import score_table, scored_rows
-from rowcast.models.model import FOREST, LOGISTIC, TREE
+from rowcast.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import cleaning, scoring
-from rowcast.operators.execution import spread
-from rowcast.operators.ordered import top_per_group
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC, empty_on
 from rowcast.sources.model_store import ModelNotFoundError, load_models
 from rowcast.sources.topics import RECORD_KEY
-from rowcast.sources.workspace import work_folder
 
 _OUTCOME = "p0 double, p1 double, p2 double, prediction int"
 _SCORABLE_SQL = f"(SELECT * FROM typed WHERE {sql.IS_SCORABLE})"

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.prepare import clean_files
 from rowcast.operators import deliveries
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
-from rowcast.sources.workspace import work_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ CSV_SCAN_SQL = f"WITH {sql.FILES} SELECT file_id, line_no, {sql.AS_NUMBERS} FROM
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's header has all features, naming every one that it lacks."""
-    headers = deliveries.file_headers(inputs.csv_lines(spark, data_dir))
+    headers = deliveries.file_headers(inputs.table(spark, data_dir, "csv_lines"))
     return deliveries.check_headers(headers, SPEC).select(
         "file_id",
         "n_columns",

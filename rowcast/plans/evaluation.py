@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.distributed.execution import spread
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.rank import rank_saved_models
-from rowcast.models.model import FAMILIES, LOGISTIC, TREE
+from rowcast.model import FAMILIES, LOGISTIC, TREE
 from rowcast.operators import cleaning, comparison, evaluation, inspection
-from rowcast.operators.execution import spread
 from rowcast.operators.scoring import score
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC, empty_on
 from rowcast.sources.model_store import ModelNotFoundError, load_models
 from rowcast.sources.topics import RECORD_KEY
-from rowcast.sources.workspace import work_folder
 
 _DIABETES = 2
 _SUBGROUPS = ("sex", "age", "education", "income")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.functions.literals import array_literal
+from rowcast.distributed.execution import evaluate_once
 from rowcast.functions.measures import add_up
-from rowcast.functions.vectors import feature_vector, vector_slots
+from rowcast.functions.vectors import feature_vector, slot_name, vector_slots
 from rowcast.operators import cleaning, scaling
 from rowcast.operators.distributions import bin_edges
 from rowcast.operators.splits import DEFAULT_FOLDS, remainder_fold
@@ -108,7 +108,7 @@ def embedding_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = EMBEDDING_SPEC
     rows = inputs.embedding_rows(spark, data_dir).where(cleaning.is_finite(spec))
     vector = feature_vector(spec, scaling.fit_scaling(rows, spec))
-    return rows.select(spec.key, F.posexplode(vector).alias("slot", "scaled"))
+    return evaluate_once(rows).select(spec.key, F.posexplode(vector).alias("slot", "scaled"))
 
 
 EMBEDDING_FEATURE_VECTORS_SQL = f"""
@@ -134,7 +134,7 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
         return add_up(F.get(counts, number) for number in SPEC.classes)
 
     return best_thresholds(inputs.trainable_survey(spark, data_dir), SPEC).select(
-        F.get(array_literal(SPEC.feature_columns, "string"), "slot").alias("feature"),
+        slot_name(SPEC.feature_columns),
         "threshold",
         "gain",
         n_rows("left_counts").alias("n_left"),

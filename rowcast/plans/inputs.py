@@ -12,9 +12,9 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcast.models.model import Model
+from rowcast.distributed.execution import cores, leaves_cores_idle, spread
+from rowcast.model import Model
 from rowcast.operators import cleaning
-from rowcast.operators.execution import leaves_cores_idle, spread
 from rowcast.operators.messages import decode_inputs
 from rowcast.sources.model_store import load_newest_model
 from rowcast.sources.topics import FolderTopic
@@ -49,7 +49,8 @@ def embedding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "csv_lines")
+    """The delivered lines, ready for parsing on all cores."""
+    return spread(table(spark, data_dir, "csv_lines"), "line_no")
 
 
 def captured_topic(data_dir: str, name: str) -> FolderTopic:
@@ -70,7 +71,7 @@ def feed_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The captured input as a topic to stream from, ready for parsing on all cores."""
     topic = captured_topic(data_dir, "feed_messages")
     if leaves_cores_idle(topic.read(spark)):
-        return FolderTopic(topic.path, min_partitions=spark.sparkContext.defaultParallelism)
+        return FolderTopic(topic.path, min_partitions=cores(spark))
     return topic
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.prepare import prepare_table, quarantine_incomplete
 from rowcast.operators import cleaning, profiling
 from rowcast.plans import inputs
@@ -9,7 +10,6 @@ from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
 from rowcast.sources import tables
 from rowcast.sources.csv_files import read_csv, write_csv
-from rowcast.sources.workspace import work_folder
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.functions.measures import add_up
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs import publish
 from rowcast.jobs.round_trip import SMOKE_TEST_ROWS, round_trip, smoke_test
-from rowcast.operators.execution import spread
 from rowcast.operators.messages import decode_inputs
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
 from rowcast.sources.topics import FolderTopic, open_topic
-from rowcast.sources.workspace import work_folder
 
 # Addresses like `kafka://host:9092/health_data` for the live round trip.
 INPUT_TOPIC_SETTING = "spark.rowcast.inputTopic"
@@ -22,7 +20,7 @@ OUTPUT_TOPIC_SETTING = "spark.rowcast.outputTopic"
 def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the delivered files, and return each sent message with the features in it."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    publish.publish_files(spark, spread(inputs.csv_lines(spark, data_dir), "line_no"), topic)
+    publish.publish_files(spark, inputs.csv_lines(spark, data_dir), topic)
     return decode_inputs(topic.read(spark), SPEC).select(
         F.col("partition_id").alias("file_id"),
         F.col("msg_offset").alias("line_no"),
@@ -46,11 +44,12 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "publish")
     topic, quarantine = FolderTopic(f"{folder}/topic"), f"{folder}/quarantine"
     publish.publish_table(spark, inputs.table_path(data_dir, "survey_rows"), topic, quarantine)
-    sent = decode_inputs(topic.read(spark), SPEC).select(
+    message = F.col("msg_value").cast("string")
+    sent = topic.read(spark).select(
         F.col("msg_key").cast("string").cast("bigint").alias("row_id"),
         F.lit(True).alias("sent"),
-        add_up(F.isnull(column).cast("int") for column in SPEC.feature_columns).alias("n_nulls"),
-        F.col("msg_value").cast("string").alias("message"),
+        F.regexp_count(message, F.lit(":null")).alias("n_nulls"),
+        message.alias("message"),
     )
     rejected = spark.read.parquet(quarantine).select(
         "row_id", F.lit(False).alias("sent"), "bad_feature"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.score import read_traces, start_scorer
 from rowcast.operators.topic_audit import with_quarter
 from rowcast.plans import inputs
@@ -18,7 +19,6 @@ from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
 from rowcast.sources.model_store import load_models, save_model
 from rowcast.sources.topics import RECORD_KEY, FolderTopic
-from rowcast.sources.workspace import work_folder
 from rowcast.streaming import records
 from rowcast.streaming.lifecycle import finish, running
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.split import split_dataset
 from rowcast.operators import cleaning, splits
 from rowcast.plans import inputs
@@ -10,7 +11,6 @@ from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
 from rowcast.sources.csv_files import read_csv
 from rowcast.sources.tables import read_rows
-from rowcast.sources.workspace import work_folder
 
 
 def split_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.score import start_scorer
 from rowcast.operators.messages import decode_outputs
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC
 from rowcast.sources.topics import RECORD_KEY, FolderTopic
-from rowcast.sources.workspace import work_folder
 from rowcast.streaming import landing, monitors, records
 from rowcast.streaming.lifecycle import finish
 

@@ -1 +1 @@
-"""Where data lives: tables, CSV files, topics, saved models and the shared work folder."""
+"""Where data lives: tables, CSV files, topics and saved models."""

@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.models.model import LOGISTIC, Model, Trees, Weights
-from rowcast.models.tables import INTERCEPT_SLOT
+from rowcast.model import INTERCEPT_SLOT, LOGISTIC, Model, Trees, Weights
 from rowcast.sources import storage
 from rowcast.spec import FeatureSpec
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcast.operators.joins import attach
-from rowcast.sources.workspace import work_folder
+from rowcast.distributed.joins import attach
+from rowcast.distributed.workspace import work_folder
 
 _SPLIT = ("_file", "_split_start")
 

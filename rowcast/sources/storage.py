@@ -31,6 +31,20 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the path, or else the first data file below it, ends in `.parquet`."""
+    file_system, location = _locate(spark, path)
+    if location.getName().endswith(".parquet"):
+        return True
+    if file_system.exists(location):
+        files = file_system.listFiles(location, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name.endswith(".parquet")
+    return False
+
+
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers N of the subfolders `name=N`, ascending; none if `path` does not exist."""
     file_system, location = _locate(spark, path)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rowcast.operators.execution import spread
+from rowcast.distributed.execution import spread
+from rowcast.distributed.workspace import pin
 from rowcast.sources.csv_files import read_csv
 from rowcast.sources.numbering import with_positions
-from rowcast.sources.storage import require_separate
-from rowcast.sources.workspace import pin
+from rowcast.sources.storage import holds_parquet, require_separate
 from rowcast.spec import FeatureSpec
 
 type Rows = str | DataFrame
@@ -19,12 +19,12 @@ type Rows = str | DataFrame
 def read_rows(spark: SparkSession, source: Rows, spec: FeatureSpec) -> DataFrame:
     """The rows of a job's input, with the label and features under their column names.
 
-    `source` is a DataFrame, a path that ends in `.parquet`, or the path of CSV with a header.
+    `source` is a DataFrame, or the path of Parquet or of CSV with a header.
     """
     if isinstance(source, DataFrame):
         rows = source
     else:
-        is_parquet = source.rstrip("/").endswith(".parquet")
+        is_parquet = holds_parquet(spark, source)
         rows = spark.read.parquet(source) if is_parquet else read_csv(spark, source)
         rows = spread(rows, spec.key) if _has_key(rows, spec) else rows
     return _renamed(rows, dict(zip(spec.known_names, spec.known_columns, strict=True)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowcast.distributed.execution import cores
 from rowcast.sources import storage
 
 ENVELOPE = (
@@ -23,6 +24,10 @@ ENVELOPE = (
 # Rows that agree in these columns are deliveries of the same record.
 RECORD_KEY = ("partition_id", "msg_offset")
 
+# A backlog is worked off in micro-batches of this size per core, so a failure costs little.
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_BATCH_OFFSETS_PER_CORE = 1_000_000
+
 # `monotonically_increasing_id` keeps the row number within a task in its lower 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
@@ -81,8 +86,10 @@ class FolderTopic:
             path = f"{folder}{slash}{{{name}}}"
         elif not storage.exists(spark, path):
             storage.make_folder(spark, path)
-        reader = spark.readStream.schema(ENVELOPE).options(**self.options)
-        messages = _positioned(reader.parquet(path))
+        reader = spark.readStream.schema(ENVELOPE)
+        if "maxFilesPerTrigger" not in self.options:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores(spark))
+        messages = _positioned(reader.options(**self.options).parquet(path))
         if self.min_partitions:
             return messages.repartition(self.min_partitions, *RECORD_KEY)
         return messages
@@ -156,8 +163,9 @@ class KafkaTopic:
         return from_kafka_columns(spark.read.format("kafka").options(**self.read_options()).load())
 
     def read_stream(self, spark: SparkSession, *, from_end: bool = False) -> DataFrame:
-        options = self.read_options(from_end=from_end)
-        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+        batch_size = _BATCH_OFFSETS_PER_CORE * cores(spark)
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_size)
+        return from_kafka_columns(reader.options(**self.read_options(from_end=from_end)).load())
 
     def publish(self, messages: DataFrame) -> None:
         writer = to_kafka_columns(messages).write.format("kafka").options(**self.write_options())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowcast.distributed.execution import cached
 from rowcast.operators.cleaning import is_scorable
-from rowcast.operators.execution import cached
 from rowcast.operators.messages import decode_inputs, rejected_messages
 from rowcast.sources.storage import require_separate
 from rowcast.sources.topics import RECORD_KEY, Topic

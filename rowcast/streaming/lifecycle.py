@@ -1,10 +1,15 @@
 """Starting streaming queries and seeing them to their end."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 10
+
 
 def start(writer: DataStreamWriter, checkpoint: str, *, bounded: bool) -> StreamingQuery:
     """Start a checkpointed query. A `bounded` one ends once it has handled what is there now."""
@@ -14,13 +19,29 @@ def start(writer: DataStreamWriter, checkpoint: str, *, bounded: bool) -> Stream
 
 
 def finish(query: StreamingQuery) -> None:
-    """Wait for a query to end, and stop it if the wait is interrupted."""
+    """Log a query's micro-batches until it ends, and stop it if the wait is interrupted."""
+    ended, last_logged = False, -1
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            if log.isEnabledFor(logging.INFO):
+                last_logged = _log_batches(query, after=last_logged)
     finally:
         query.stop()
 
 
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the input and the observed counts of each new batch, and return the last one's id."""
+    for batch in query.recentProgress:
+        if batch.batchId > after and batch.numInputRows:
+            counts = {"n_received": batch.numInputRows}
+            for observed in batch.observedMetrics.values():
+                counts |= observed.asDict()
+            log.info("batch %d took %.1f s: %s", batch.batchId, batch.batchDuration / 1000, counts)
+            after = batch.batchId
+    return after
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Run a block while an unbounded query is live, then let the query catch up and stop it.

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowcast.functions.measures import class_counts, sample_std
 from rowcast.functions.times import utc_date
 from rowcast.functions.vectors import scaled_columns
-from rowcast.models.model import Model
+from rowcast.model import Model
 from rowcast.operators.cleaning import is_finite, is_scorable
 from rowcast.operators.messages import body_size, decode_inputs, scorable_messages, score_messages
 from rowcast.sources.storage import require_separate

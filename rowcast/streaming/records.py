@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowcast.functions.times import MINUTE_MICROS, SECOND_MICROS, period_number
-from rowcast.models.model import Model
+from rowcast.model import Model
 from rowcast.operators.messages import score_messages
 from rowcast.sources.topics import RECORD_KEY, Topic
 from rowcast.streaming.upserts import offset_bucket, start_upserts

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowcast.operators.execution import cached
+from rowcast.distributed.execution import cached
 from rowcast.sources import storage
 from rowcast.streaming.lifecycle import start
 

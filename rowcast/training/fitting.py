@@ -15,14 +15,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import cached
 from rowcast.functions.measures import TIE_TOLERANCE
 from rowcast.functions.vectors import feature_vector
-from rowcast.models.model import FAMILIES, FOREST, LOGISTIC, TREE, Model, Scaling
-from rowcast.models.spark_ml import export_classifier
-from rowcast.operators.execution import cached
+from rowcast.model import FAMILIES, FOREST, LOGISTIC, TREE, Model, Scaling
 from rowcast.operators.scaling import fit_scaling
 from rowcast.operators.splits import DEFAULT_SEED
 from rowcast.spec import FeatureSpec
+from rowcast.training.spark_ml import export_classifier
 
 type Params = Mapping[str, float]
 

@@ -14,15 +14,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import evaluate_once, run_together
+from rowcast.distributed.joins import attach
+from rowcast.distributed.workspace import pin
 from rowcast.functions.measures import TIE_TOLERANCE, class_counts, first_maximum
-from rowcast.models.fitting import fit_model, held_for_fitting
-from rowcast.models.model import TREE
-from rowcast.operators.execution import evaluate_once, run_together
-from rowcast.operators.joins import attach
+from rowcast.model import TREE
 from rowcast.operators.scoring import score_with_leaf
 from rowcast.operators.thresholds import best_thresholds
-from rowcast.sources.workspace import pin
 from rowcast.spec import FeatureSpec
+from rowcast.training.fitting import fit_model, held_for_fitting
 
 MAX_ROWS_PER_TASK = 500_000
 

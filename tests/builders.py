@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowcast import FeatureSpec
-from rowcast.models.model import TREE, Model, Trees
+from rowcast.model import TREE, Model, Trees
 from rowcast.sources.topics import ENVELOPE
 
 SMALL = FeatureSpec(label="Y", binary=("A",), ordinal=("B",), continuous=("C",))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowcast.models.group_trees import fit_group_trees, route
+from rowcast.training.group_trees import fit_group_trees, route
 from tests.builders import SMALL, TYPED, learnable_rows, table
 from tests.checks import as_tuples
 

@@ -6,7 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rowcast.operators import joins, ordered, topic_audit
+from rowcast.distributed import joins, ordered
+from rowcast.operators import topic_audit
 from rowcast.plans import audits, inputs
 from tests.builders import table
 from tests.checks import as_tuples, assert_same_table, physical_plan, run_sql

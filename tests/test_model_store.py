@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 
 from rowcast.jobs.score import score_table
-from rowcast.models.model import FOREST
+from rowcast.model import FOREST
 from rowcast.sources import model_store
 from rowcast.sources.model_store import ModelNotFoundError, load_newest_model, save_model
 from tests.builders import RAW, SMALL, stump, table, trees

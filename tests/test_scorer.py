@@ -41,11 +41,13 @@ def test_without_a_model_the_scorer_does_not_start(spark, path):
     assert not spark.streams.active
 
 
-def test_output_has_no_key_and_bad_messages_are_dropped(spark, deployment):
+def test_output_has_no_key_and_bad_messages_are_counted(spark, deployment, caplog):
+    caplog.set_level("INFO", "rowcast")
     bodies = [body(11), body(None), b"junk made up for the test"]
     deployment.source.publish(messages(spark, *(record(*pair) for pair in enumerate(bodies))))
     deployment.catch_up(first_start="earliest", trace=False)
     assert [row.msg_key for row in deployment.sink.read(spark).collect()] == [None]
+    assert "{'n_received': 3, 'n_scored': 1}" in caplog.text
 
 
 def test_restarts_and_crashes_lose_nothing_and_add_nothing(deployment):
@@ -68,6 +70,17 @@ def test_only_the_first_start_skips_waiting_messages(deployment, backlog):
     assert deployment.answered() == [2, 3]
 
 
+@pytest.mark.parametrize(("first_start", "answered"), [("earliest", [0, 1, 2, 3]), ("latest", [3])])
+def test_a_backlog_of_several_batches_is_handled_whole(deployment, first_start, answered):
+    deployment.source.options["maxBytesPerTrigger"] = "1"
+    for offset in range(3):
+        deployment.send(offset)
+    deployment.catch_up(first_start=first_start)
+    deployment.send(3)
+    deployment.catch_up()
+    assert deployment.answered() == answered
+
+
 def test_a_new_model_takes_effect_at_the_next_start(spark, deployment):
     with running(deployment.start()):
         save_model(spark, stump(threshold=20.0), deployment.model_dir)

@@ -12,9 +12,9 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from rowcast.models.model import FOREST, LOGISTIC, Model, Weights
-from rowcast.models.spark_ml import import_pipeline_model
+from rowcast.model import FOREST, LOGISTIC, Model, Weights
 from rowcast.operators import scoring
+from rowcast.training.spark_ml import import_pipeline_model
 from tests.builders import SMALL, TYPED, learnable_rows, stump, table, trees
 from tests.checks import as_tuples
 

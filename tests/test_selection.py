@@ -9,17 +9,17 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from rowcast.jobs.train import train
-from rowcast.models import selection
-from rowcast.models.fitting import (
+from rowcast.model import FOREST, LOGISTIC, TREE
+from rowcast.operators import scoring, splits
+from rowcast.sources.model_store import load_newest_model
+from rowcast.training import selection
+from rowcast.training.fitting import (
     NoTrainableRowsError,
     fit_model,
     held_for_fitting,
     make_classifier,
 )
-from rowcast.models.model import FOREST, LOGISTIC, TREE
-from rowcast.models.selection import Candidate, CandidateScore
-from rowcast.operators import scoring, splits
-from rowcast.sources.model_store import load_newest_model
+from rowcast.training.selection import Candidate, CandidateScore
 from tests.builders import SMALL, TYPED, learnable_rows, table
 from tests.checks import as_frame, weighted_f1
 

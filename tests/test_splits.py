@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcast import HEALTH_SURVEY
+from rowcast.distributed import joins
 from rowcast.functions.draws import uniform_draw
 from rowcast.jobs.split import split_dataset
-from rowcast.operators import joins, splits
+from rowcast.operators import splits
 from rowcast.plans import splits as queries
 from rowcast.plans.preparation import PREPARE_TRAINING_TABLE_SQL
 from tests.builders import SMALL, table
