@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _private_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (configured and urlparse(configured).path not in current):
+            folder = configured or _private_folder(context.master)
+            context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 

@@ -25,16 +25,17 @@ _KEY_OF_OTHER_VALUE = rf'([{{,]\s*+)("(?:[^"\\:,]|\\.)++"\s*+:)(?={_OTHER_VALUE}
 def parse_body(body: Column, schema: StructType) -> Column:
     """The fields of a binary body as a struct.
 
-    `from_json` skips a value that does not fit its field, so `{"a": 1, "a": "x"}` would keep the
-    1. The few bodies with a non-numeric value therefore get `"a": null` written in front of it.
-    Text fields take any value and need no such help.
+    `from_json` skips a value that does not fit its field, even a broken one, and would keep the 1
+    in `{"a": 1, "a": "x"}`. The few bodies with a non-numeric value are therefore validated, and
+    get `"a": null` written in front of that value. Text fields take any value and need no help.
     """
     text = body.cast("string")
     text_fields = [field.name for field in schema if field.dataType == StringType()]
     outside_text_fields = "".join(f'(?<!"{re.escape(name)}":)' for name in text_fields)
-    needs_resets = text.rlike(f":(?={_OTHER_VALUE}){outside_text_fields}")
+    is_unusual = text.rlike(f":(?={_OTHER_VALUE}){outside_text_fields}")
     with_resets = F.regexp_replace(text, _KEY_OF_OTHER_VALUE, "$1$2null,$2")
-    return F.from_json(F.when(needs_resets, with_resets).otherwise(text), schema)
+    repaired = F.when(top_level_keys(body).isNotNull(), with_resets)
+    return F.from_json(F.when(is_unusual, repaired).otherwise(text), schema)
 
 
 def top_level_keys(body: Column) -> Column:

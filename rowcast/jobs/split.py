@@ -61,7 +61,7 @@ def split_dataset(
         spark,
         [partial(write_side, "offline", offline_path), partial(write_side, "online", online_path)],
     )
-    classes = splits.class_distribution(quotas)
+    classes = pin(splits.class_distribution(quotas))
     log.info("split %d rows: %d offline, %d online", n_offline + n_online, n_offline, n_online)
     for row in classes.select("label", "n_all", "n_offline", "n_online").take(_LOGGED_LABELS):
         log.info("label %s: %d rows, %d offline, %d online", *row)

@@ -21,7 +21,9 @@ from rowcast.functions.literals import array_literal
 from rowcast.spec import FeatureSpec
 
 # Parsing this many text columns still fits in one generated method that the JVM will compile.
+# Spark cuts the code of rows that are wider than this setting into small methods by itself.
 _COLUMNS_PER_STEP = 11
+_WIDE_ROW_SETTING = "spark.sql.codegen.maxFields"
 
 
 def require_columns(rows: DataFrame, spec: FeatureSpec, *, label: bool = False) -> None:
@@ -52,7 +54,9 @@ def coerce(rows: DataFrame, spec: FeatureSpec, *, keep_text: bool = False) -> Da
         rows = rows.selectExpr("*", *copies)
     if numeric := [column for column in known if types[column] != "string"]:
         rows = rows.withColumns({column: cells.widen_number(column) for column in numeric})
-    for step in batched((column for column in known if column not in numeric), _COLUMNS_PER_STEP):
+    is_wide = len(rows.columns) > int(rows.sparkSession.conf.get(_WIDE_ROW_SETTING))
+    texts = [column for column in known if column not in numeric]
+    for step in batched(texts, len(rows.columns) if is_wide else _COLUMNS_PER_STEP):
         parsed = {column: cells.parse_number(column) for column in step}
         rows = evaluate_once(rows.withColumns(parsed))
     return rows

@@ -13,6 +13,7 @@ from rowcast.model import Model, Trees, Weights
 
 # More tree nodes than this take Catalyst longer to plan as expressions than NumPy takes to walk.
 MAX_EXPRESSION_NODES = 2047
+_MAX_EXPRESSION_DEPTH = 30
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -109,5 +110,6 @@ def _with_probabilities(
 
 
 def _fit_in_expressions(all_trees: Sequence[Trees]) -> bool:
-    no_forest = all(len(trees.roots) == 1 for trees in all_trees)
-    return no_forest and sum(map(len, all_trees)) <= MAX_EXPRESSION_NODES
+    return sum(map(len, all_trees)) <= MAX_EXPRESSION_NODES and all(
+        len(trees.roots) == 1 and trees.depth.max() <= _MAX_EXPRESSION_DEPTH for trees in all_trees
+    )

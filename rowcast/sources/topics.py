@@ -21,6 +21,8 @@ ENVELOPE = (
     "partition_id bigint, msg_offset bigint, msg_key binary, msg_value binary, msg_ts timestamp"
 )
 
+KAFKA_FORMAT = "kafka"
+
 # Rows that agree in these columns are deliveries of the same record.
 RECORD_KEY = ("partition_id", "msg_offset")
 
@@ -160,20 +162,21 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.read.format("kafka").options(**self.read_options()).load())
+        reader = spark.read.format(KAFKA_FORMAT)
+        return from_kafka_columns(reader.options(**self.read_options()).load())
 
     def read_stream(self, spark: SparkSession, *, from_end: bool = False) -> DataFrame:
         batch_size = _BATCH_OFFSETS_PER_CORE * cores(spark)
-        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_size)
+        reader = spark.readStream.format(KAFKA_FORMAT).option("maxOffsetsPerTrigger", batch_size)
         return from_kafka_columns(reader.options(**self.read_options(from_end=from_end)).load())
 
     def publish(self, messages: DataFrame) -> None:
-        writer = to_kafka_columns(messages).write.format("kafka").options(**self.write_options())
-        writer.save(mode="append")
+        writer = to_kafka_columns(messages).write.format(KAFKA_FORMAT)
+        writer.options(**self.write_options()).save(mode="append")
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         records = to_kafka_columns(messages)
-        return records.writeStream.format("kafka").options(**self.write_options())
+        return records.writeStream.format(KAFKA_FORMAT).options(**self.write_options())
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

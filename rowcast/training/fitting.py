@@ -1,7 +1,6 @@
 """Fitting one model with Spark ML."""
 
 import json
-import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,8 +25,8 @@ from rowcast.training.spark_ml import export_classifier
 
 type Params = Mapping[str, float]
 
-# Every iteration of a fit pays per partition, so small inputs are not cut finer than this.
-_MIN_ROWS_PER_PARTITION = 75_000
+_SMALLEST_PARTITION = 20_000
+_LARGEST_PARTITION = 2_000_000
 
 
 class NoTrainableRowsError(ValueError):
@@ -38,17 +37,25 @@ class NoTrainableRowsError(ValueError):
 def held_for_fitting(rows: DataFrame, spec: FeatureSpec) -> Iterator[DataFrame]:
     """Cache trainable rows, evenly spread and in a fixed order, for the many passes of a fit.
 
-    Spark ML draws bootstrap samples and candidate thresholds by position in a partition. With the
-    rows placed by key and sorted, a partition that is lost comes back with the same draws. Sorting
-    by the features first makes neighbours take the same way through a tree, which is faster.
+    Spark ML draws bootstrap samples and candidate thresholds by position in a partition. Here the
+    positions follow from the rows alone, so the draws are the same on any cluster and after any
+    loss of a partition. Sorting by the features also makes neighbours take the same way through a
+    tree, which is faster.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.repartition(width, spec.key)
+    n_rows = rows.count()
+    if n_rows == 0:
+        raise NoTrainableRowsError("no row has finite features and a class as its label")
+    placed = rows.repartition(partitions_for(n_rows), spec.key)
     with cached(placed.sortWithinPartitions(*spec.feature_columns, spec.key)) as held:
-        n_rows = held.count()
-        if n_rows == 0:
-            raise NoTrainableRowsError("no row has finite features and a class as its label")
-        yield held.coalesce(min(width, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)))
+        yield held
+
+
+def partitions_for(n_rows: int) -> int:
+    """Each iteration of a fit pays per partition, so they grow in size as well as in number."""
+    partitions, size = 1, _SMALLEST_PARTITION
+    while partitions * size < n_rows:
+        partitions, size = 2 * partitions, min(2 * size, _LARGEST_PARTITION)
+    return partitions
 
 
 def make_classifier(family: str, params: Params, seed: int = DEFAULT_SEED) -> Classifier:

@@ -116,35 +116,37 @@ def _grow_in_tasks(
     features, n_classes, tolerance = spec.feature_columns, spec.n_classes, TIE_TOLERANCE
 
     def purity(counts: np.ndarray) -> np.ndarray:
-        return (counts * counts).sum(axis=-1) / counts.sum(axis=-1)
-
-    def best_threshold(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-        distinct, codes = np.unique(values, return_inverse=True)
-        if len(distinct) < 2:
-            return 0.0, 0.0
-        cells = np.bincount(codes * n_classes + labels, minlength=len(distinct) * n_classes)
-        running = cells.reshape(-1, n_classes).cumsum(axis=0)
-        left, total = running[:-1], running[-1]
-        gains = (purity(left) + purity(total - left) - purity(total)) / len(values)
-        first = np.argmax(gains >= gains.max() - tolerance)
-        return gains[first], distinct[first]
+        return (counts * counts).sum(axis=-1) / np.maximum(counts.sum(axis=-1), 1)
+
+    def gains(bins: np.ndarray, labels: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The gain of splitting after each bin. Every slot's bins together hold all the rows."""
+        cells = (bins * n_classes + labels).ravel()
+        counts = np.bincount(cells, minlength=len(slots) * n_classes).reshape(-1, n_classes)
+        total = np.bincount(labels, minlength=n_classes)
+        left = counts.cumsum(axis=0) - np.outer(slots, total)
+        return (purity(left) + purity(total - left) - purity(total)) / len(labels)
 
     def grow(group: pd.DataFrame) -> pd.DataFrame:
-        nodes, pending = [], [(1, group[features].to_numpy().T, group["label"].to_numpy())]
+        # Each distinct value of each feature is a bin, numbered by slot and then by value.
+        columns = group[features].to_numpy().T
+        distinct, codes = zip(*(np.unique(column, return_inverse=True) for column in columns))
+        values = np.concatenate(distinct)
+        slots = np.repeat(range(len(features)), list(map(len, distinct)))
+        first_bins = np.searchsorted(slots, range(len(features)))[:, np.newaxis]
+
+        nodes, pending = [], [(1, np.stack(codes) + first_bins, group["label"].to_numpy())]
         while pending:
-            node, values, labels = pending.pop()
-            counts = np.bincount(labels)
+            node, bins, labels = pending.pop()
             slot, threshold = -1, 0.0
-            if node < 2**max_depth and counts.max() < len(labels):
-                gains, thresholds = np.array([best_threshold(row, labels) for row in values]).T
-                if gains.max() > tolerance:
-                    slot = np.argmax(gains >= gains.max() - tolerance)
-                    threshold = thresholds[slot]
-                    goes_left = values[slot] <= threshold
-                    pending.append((2 * node, values[:, goes_left], labels[goes_left]))
-                    pending.append((2 * node + 1, values[:, ~goes_left], labels[~goes_left]))
-            nodes.append((group[by].iloc[0], node, slot, threshold, counts.argmax()))
-        return pd.DataFrame(nodes)
+            if node < 2**max_depth and (gain := gains(bins, labels, slots)).max() > tolerance:
+                best = np.argmax(gain >= gain.max() - tolerance)
+                slot, threshold = slots[best], values[best]
+                goes_left = bins[slot] <= best
+                pending.append((2 * node, bins[:, goes_left], labels[goes_left]))
+                pending.append((2 * node + 1, bins[:, ~goes_left], labels[~goes_left]))
+            nodes.append((node, slot, threshold, np.bincount(labels).argmax()))
+        name = group[by].iloc[0]
+        return pd.DataFrame([(name, *node) for node in nodes])
 
     members = attach(rows, groups.select(by, "n_rows"), [by], size="n_rows", spread_by=spec.key)
     schema = f"`{by}` {rows.schema[by].dataType.simpleString()}, {_NODE_FIELDS}"

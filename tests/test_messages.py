@@ -3,6 +3,7 @@ from math import inf, nan
 
 from pyspark.sql import functions as F
 
+from rowcast.functions.json_bodies import top_level_keys
 from rowcast.operators.messages import decode_inputs, input_body, output_body, score_messages
 from tests.builders import SMALL, body, messages, record, stump, table
 from tests.checks import as_tuples
@@ -34,6 +35,32 @@ def test_any_body_is_read_without_failing(spark):
     assert as_tuples(decoded) == list(enumerate(READINGS.values()))
 
 
+def read_with_standard_library(text: str) -> tuple | None:
+    """The keys and features of a body; None if text follows the object, which Spark tolerates."""
+    try:
+        fields = json.loads(text, parse_int=float)
+    except ValueError as error:
+        return None if "Extra data" in str(error) else (None, None, None, None)
+    values = [fields.get(name) for name in SMALL.feature_names]
+    return sorted(fields), *(value if isinstance(value, float) else None for value in values)
+
+
+def test_damaged_bodies_are_read_as_the_standard_library_reads_them(spark):
+    # A body made up for the test, cut off or changed at every position.
+    whole = r'{"A": 1.5, "B": "x,\"", "B": 2, "n": {"C": [true]}, "C": 30, "A": [null], "s": "{"}'
+    damaged = [whole[:cut] for cut in range(len(whole))] + [
+        whole[:at] + junk + whole[at + dropped :]
+        for at in range(len(whole))
+        for junk in ["", *'{}[]:,"\\0-e x\n']
+        for dropped in (0, 1)
+    ]
+    expected = {text: read for text in damaged if (read := read_with_standard_library(text))}
+    received = messages(spark, *(record(*pair) for pair in enumerate(map(str.encode, expected))))
+    keys = F.sort_array(F.array_distinct(top_level_keys(F.col("msg_value"))))
+    decoded = decode_inputs(received, SMALL).select("msg_value", keys, "a", "b", "c")
+    assert {value.decode(): tuple(read) for value, *read in decoded.collect()} == expected
+
+
 def test_numbers_survive_a_message_and_the_label_stays_out(spark):
     values = [0.1, 1e7, 5e-324, 1.7976931348623157e308, -inf, nan, None]
     schema = "y double, a double, b double, c double"

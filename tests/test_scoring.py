@@ -43,6 +43,14 @@ def test_a_value_at_the_threshold_goes_left(spark, monkeypatch, expression_nodes
     ]
 
 
+def test_a_very_deep_tree_can_be_scored(spark):
+    tests = [(0, 2 * step, 2, step, 2 * step + 1, 2 * step + 2, (1, 1, 1)) for step in range(900)]
+    leaves = [(0, node, -1, 0.0, -1, -1, (1, 1, 1)) for node in [*range(1, 1800, 2), 1800]]
+    model = replace(stump(), classifier=trees(*tests, *leaves))
+    scored = scoring.score_with_leaf(rows_with(spark, 0.0, 500.0, inf), model)
+    assert as_tuples(scored.select("leaf")) == [(1,), (1001,), (1800,)]
+
+
 def test_a_forest_averages_shares_instead_of_votes(spark):
     leaves = [(51, 0, 49), (51, 0, 49), (0, 0, 1)]
     forest = trees(*((tree, 0, -1, 0.0, -1, -1, counts) for tree, counts in enumerate(leaves)))

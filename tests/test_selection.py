@@ -41,6 +41,11 @@ def test_the_first_setting_of_a_grid_varies_slowest():
     assert (len(candidates), len(selection.group_by_fit(candidates))) == (12, 6)
 
 
+def test_a_forest_of_one_tree_gets_its_own_fit():
+    groups = selection.group_by_fit(selection.expand_grids({FOREST: {"numTrees": (1, 5, 9)}}))
+    assert [[member.grid_point for member in group] for group in groups] == [[0], [1, 2]]
+
+
 def test_ties_go_to_the_earlier_family_and_point():
     outcomes = [(TREE, 0, 0.8), (FOREST, 2, 0.8), (FOREST, 1, 0.8), (LOGISTIC, 0, 0.7)]
     scores = [
@@ -78,12 +83,14 @@ def test_a_cut_tree_equals_one_that_was_grown_shallow(rows):
         np.testing.assert_equal(getattr(cut, field), getattr(shallow.classifier, field))
 
 
-def test_a_forest_does_not_depend_on_row_order(rows):
+def test_a_forest_depends_on_neither_row_order_nor_session(rows, configure):
     def counts(rows):
         with held_for_fitting(rows, SMALL) as held:
             return fit_model(held, SMALL, FOREST, {"numTrees": 3, "maxDepth": 3}).classifier.counts
 
-    np.testing.assert_equal(counts(rows), counts(rows.repartition(5).orderBy(F.desc("c"))))
+    expected = counts(rows)
+    configure("spark.sql.shuffle.partitions", 3)
+    np.testing.assert_equal(expected, counts(rows.repartition(5).orderBy(F.desc("c"))))
 
 
 def test_training_from_csv_saves_the_winner_and_its_report(spark, path):
