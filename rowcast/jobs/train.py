@@ -67,11 +67,12 @@ def train(
             "fold": splits.random_fold(spec.key, folds, seed),
         }
     )
-    with held_for_fitting(assigned, spec) as rows:
+    n_raw = raw.count()
+    with held_for_fitting(assigned, spec, n_raw) as rows:
         is_training = F.col("split") == "train"
         training, holdout = rows.where(is_training), rows.where(~is_training)
         n_rows, n_train = rows.agg(F.count("*"), F.count_if(is_training)).first()
-        counts = (n_rows, raw.count() - n_rows, n_train, n_rows - n_train)
+        counts = (n_rows, n_raw - n_rows, n_train, n_rows - n_train)
         log.info("%d clean rows, %d set aside; %d for training, %d held out", *counts)
 
         scores = selection.cross_validate(training, spec, grids, folds, seed, parallelism)

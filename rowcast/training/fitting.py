@@ -34,19 +34,20 @@ class NoTrainableRowsError(ValueError):
 
 
 @contextmanager
-def held_for_fitting(rows: DataFrame, spec: FeatureSpec) -> Iterator[DataFrame]:
+def held_for_fitting(
+    rows: DataFrame, spec: FeatureSpec, n_raw: int | None = None
+) -> Iterator[DataFrame]:
     """Cache trainable rows, evenly spread and in a fixed order, for the many passes of a fit.
 
     Spark ML draws bootstrap samples and candidate thresholds by position in a partition. Here the
     positions follow from the rows alone, so the draws are the same on any cluster and after any
     loss of a partition. Sorting by the features also makes neighbours take the same way through a
-    tree, which is faster.
+    tree, which is faster. `n_raw`, the count before cleaning, saves a pass to size the partitions.
     """
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise NoTrainableRowsError("no row has finite features and a class as its label")
-    placed = rows.repartition(partitions_for(n_rows), spec.key)
+    placed = rows.repartition(partitions_for(rows.count() if n_raw is None else n_raw), spec.key)
     with cached(placed.sortWithinPartitions(*spec.feature_columns, spec.key)) as held:
+        if held.count() == 0:
+            raise NoTrainableRowsError("no row has finite features and a class as its label")
         yield held
 
 

@@ -30,13 +30,19 @@ _NODE_FIELDS = "node int, slot int, threshold double, prediction int"
 
 
 def score_by_group(
-    rows: DataFrame, spec: FeatureSpec, by: str, *, min_rows: int, max_depth: int
+    rows: DataFrame,
+    spec: FeatureSpec,
+    by: str,
+    *,
+    min_rows: int,
+    max_depth: int,
+    n_raw: int | None = None,
 ) -> DataFrame:
     """Fit the trees, and add each trainable row's `leaf` and `prediction`.
 
     Rows of groups without a tree of their own (`own_tree`) share one that is fitted on all rows.
     """
-    with held_for_fitting(rows, spec) as held:
+    with held_for_fitting(rows, spec, n_raw) as held:
         shared, trees = run_together(
             rows.sparkSession,
             [

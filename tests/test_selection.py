@@ -18,6 +18,7 @@ from rowcast.training.fitting import (
     fit_model,
     held_for_fitting,
     make_classifier,
+    partitions_for,
 )
 from rowcast.training.selection import Candidate, CandidateScore
 from tests.builders import SMALL, TYPED, learnable_rows, table
@@ -46,6 +47,11 @@ def test_a_forest_of_one_tree_gets_its_own_fit():
     assert [[member.grid_point for member in group] for group in groups] == [[0], [1, 2]]
 
 
+def test_partitions_grow_with_the_data():
+    sizes = [0, 300_000, 3_000_000, 10**12]
+    assert list(map(partitions_for, sizes)) == [1, 4, 16, 2**19]
+
+
 def test_ties_go_to_the_earlier_family_and_point():
     outcomes = [(TREE, 0, 0.8), (FOREST, 2, 0.8), (FOREST, 1, 0.8), (LOGISTIC, 0, 0.7)]
     scores = [
