@@ -34,6 +34,10 @@ type Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
 
+# The JVM leaves larger methods uncompiled, and Spark generates such methods for wide tables.
+_METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_JIT_METHOD = "8000"
+
 _TRAFFIC_MONITORS = {"intake": monitors.intake_counts, "profiles": monitors.distinct_profiles}
 _MODEL_MONITORS = {"classes": monitors.class_windows, "drift": monitors.feature_drift}
 
@@ -294,8 +298,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rowcast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"rowcast {args.job_name}")
     spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
+    spark.conf.set(_METHOD_SIZE_SETTING, spark.conf.get(_METHOD_SIZE_SETTING, _LARGEST_JIT_METHOD))
     try:
         report = args.job(spark, args)
+    except KeyboardInterrupt:
+        return 130
     except (AnalysisException, ModelNotFoundError, ValueError) as error:
         print(f"rowcast {args.job_name}: {error}", file=sys.stderr)
         return 1

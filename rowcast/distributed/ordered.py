@@ -1,13 +1,15 @@
-"""Running aggregates and ranks over groups that are too large to sort in one task."""
+"""Running aggregates, quantiles and ranks over groups that are too large to sort in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcast.distributed.execution import cores
 from rowcast.distributed.workspace import pin
 
-_SINGLE_TASK_LIMIT = 100_000
+_SINGLE_TASK_ROWS = 2_000_000
+_TASKS_PER_CORE = 8
 
 
 def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -60,17 +62,38 @@ def with_preceding(
     )
 
 
+def quantiles(rows: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """For each group and `part` k from 1, the lowest `value` that covers k / `parts` of `n_rows`.
+
+    These are exact, from running counts over the distinct values. `percentile_approx` would have a
+    single task merge a group's sketches from all other tasks.
+    """
+    order = [*keys, "value"]
+    blocks = with_range_blocks(rows.groupBy(*order).count(), order)
+    running = with_preceding(blocks, keys, ["value"], F.sum, {"below": F.col("count")})
+    first = F.expr(f"int(zeroifnull(below) * {parts} div below_total) + 1")
+    last = F.expr(f"int((zeroifnull(below) + count) * {parts} div below_total)")
+    part = F.explode(F.sequence(first, last)).alias("part")
+    n_rows = F.col("below_total").alias("n_rows")
+    return running.where(first <= last).select(*keys, part, "value", n_rows)
+
+
 def first_rows(
     rows: DataFrame,
     order: Sequence[Column | str],
     limit: int,
-    single_task_limit: int = _SINGLE_TASK_LIMIT,
+    single_task_rows: int = _SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """The first `limit` rows along `order`. `limit()` ends in one task, so large limits rank."""
+    """The first `limit` rows along `order`.
+
+    With `limit()`, every task sends that many rows to a single last one. Where that would be too
+    many, the rows are ranked in blocks instead.
+    """
     if limit < 0:
         raise ValueError(f"a limit cannot be negative, got {limit}")
-    if limit <= single_task_limit:
-        return rows.orderBy(*order).limit(limit)
+    tasks = _TASKS_PER_CORE * cores(rows.sparkSession)
+    if limit * tasks <= single_task_rows:
+        return rows.coalesce(tasks).orderBy(*order).limit(limit)
     ranked = with_preceding(with_range_blocks(rows, order), [], order, F.sum, {"_ahead": F.lit(1)})
     return ranked.where(F.zeroifnull("_ahead") < limit).drop("block", "_ahead", "_ahead_total")
 

@@ -54,6 +54,11 @@ def class_counts(column: str, classes: range, prefix: str = "n") -> list[Column]
     return [F.count_if(F.col(column) == number).alias(f"{prefix}{number}") for number in classes]
 
 
+def rows_where(condition: Column) -> Column:
+    """Aggregate: like `count_if`, for rows that are already merged and carry their `count`."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def weighted_f1(classes: range, prediction: str = "prediction", weight: str = "1") -> Column:
     """Aggregate: the F1 of each class in `label`, weighted by its share of the rows.
 

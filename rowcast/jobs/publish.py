@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.distributed.execution import cached, run_together
-from rowcast.distributed.joins import attach
+from rowcast.distributed.execution import run_together
 from rowcast.distributed.ordered import first_rows
 from rowcast.distributed.workspace import pin
 from rowcast.operators import cleaning, deliveries
@@ -100,33 +99,21 @@ def publish_files(
     """
     lines = read_lines(spark, source) if isinstance(source, str) else source
     headers = pin(deliveries.check_headers(deliveries.file_headers(lines), spec))
-    bound = deliveries.bind_columns(lines, headers.where("accepted"), spec)
+    files = pin(deliveries.with_stops(lines, headers, spec))
+    bound = deliveries.bind_columns(lines, files.where("accepted"), spec)
     position = ["file_id", "line_no"]
-    checked = cleaning.with_bad_feature(bound.select(*position, *spec.feature_columns), spec)
-
-    with cached(checked.select(*position, "bad_feature", *spec.feature_columns)) as rows:
-        bad_line = F.when(F.col("bad_feature").isNotNull(), F.col("line_no"))
-        stops = pin(
-            rows.groupBy("file_id").agg(
-                F.min(bad_line).alias("stopped_at"), F.count("*").alias("n_lines")
-            )
-        )
-        sendable = attach(rows, stops, ["file_id"], size="n_lines", spread_by="line_no").where(
-            F.col("stopped_at").isNull() | (F.col("line_no") < F.col("stopped_at"))
-        )
-        if limit is not None:
-            sendable = first_rows(sendable, position, limit)
-        envelope = {
-            "partition_id": F.col("file_id").cast("bigint"),
-            "msg_offset": F.col("line_no").cast("bigint"),
-            "msg_key": F.lit(None).cast("binary"),
-        }
-        n_sent = _send(sendable.withColumns(envelope), topic, spec)
-
-    files = headers.join(stops, "file_id", "left").drop("header", "header_line_no", "n_lines")
+    sendable = cleaning.coerce(bound.select(*position, *spec.feature_columns), spec)
+    if limit is not None:
+        sendable = first_rows(sendable, position, limit)
+    envelope = {
+        "partition_id": F.col("file_id").cast("bigint"),
+        "msg_offset": F.col("line_no").cast("bigint"),
+        "msg_key": F.lit(None).cast("binary"),
+    }
+    n_sent = _send(sendable.withColumns(envelope), topic, spec)
     _log_troubled_files(files)
     log.info("sent %d messages", n_sent)
-    return FilesReport(n_sent, files)
+    return FilesReport(n_sent, files.drop("header", "header_line_no"))
 
 
 def _send(rows: DataFrame, topic: Topic, spec: FeatureSpec) -> int:

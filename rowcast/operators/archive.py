@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcast.distributed.ordered import quantiles
 from rowcast.functions.times import utc_date
 from rowcast.model import Model
 from rowcast.operators.messages import decode_outputs, is_readable_output
@@ -10,7 +11,7 @@ from rowcast.operators.scoring import score
 from rowcast.sources.topics import RECORD_KEY
 from rowcast.spec import FeatureSpec
 
-_LATENCY_PERCENTILES = (50, 95, 99)
+_LATENCY_PERCENTILES = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99, "max_micros": 100}
 
 
 def distinct_outputs(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -55,16 +56,14 @@ def class_changes(rescored: DataFrame) -> DataFrame:
     )
 
 
-def daily_latency(past: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per day, the time from ingest to first output: percentiles from a sketch and the maximum."""
+def daily_latency(past: DataFrame) -> DataFrame:
+    """Per day, percentiles and the maximum of the time from ingest to first output."""
     latency = F.unix_micros("first_written") - F.unix_micros("ingest_timestamp")
-    quantiles = [percentile / 100 for percentile in _LATENCY_PERCENTILES]
-    sketch = F.percentile_approx(latency, quantiles, accuracy)
-    return past.groupBy(utc_date("ingest_timestamp").alias("ingest_date")).agg(
-        F.count("*").alias("n_messages"),
-        *(
-            sketch[index].alias(f"p{percentile}_micros")
-            for index, percentile in enumerate(_LATENCY_PERCENTILES)
-        ),
-        F.max(latency).alias("max_micros"),
+    day = utc_date("ingest_timestamp").alias("ingest_date")
+    latencies = past.select(day, latency.alias("value"))
+    reported = (
+        F.max(F.when(F.col("part") == percentile, F.col("value"))).alias(name)
+        for name, percentile in _LATENCY_PERCENTILES.items()
     )
+    percentiles = quantiles(latencies, ["ingest_date"], 100)
+    return percentiles.groupBy("ingest_date").agg(F.max("n_rows").alias("n_messages"), *reported)

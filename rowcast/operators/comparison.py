@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions.literals import array_literal
-from rowcast.functions.measures import add_up, weighted_f1
+from rowcast.functions.measures import add_up, rows_where, weighted_f1
 from rowcast.model import FAMILIES, Model
 from rowcast.operators.scoring import with_predictions
 from rowcast.operators.splits import DEFAULT_SEED
@@ -69,10 +69,6 @@ def agreement(rows: DataFrame, models: Sequence[Model], distinct_by: Sequence[st
         [F.struct(*first, *second) for first, second in combinations(entries, 2)],
         "model_a bigint, a int, model_b bigint, b int",
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     n_records, n_agree = F.sum("count"), rows_where(F.col("a") == F.col("b"))
     by_chance = add_up(
         rows_where(F.col("a") == number) / n_records * rows_where(F.col("b") == number) / n_records

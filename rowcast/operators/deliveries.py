@@ -61,11 +61,14 @@ def bind_columns(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> Dat
     """The data lines of the files in `headers`, with one text column per label and feature.
 
     `positions` tells where the line's file keeps each of those columns; null if it has none.
+    If the headers have a `stopped_at`, that line and the later ones of its file are left out.
     """
     known = array_literal(spec.known_names, "string")
+    end = F.col("stopped_at") if "stopped_at" in headers.columns else F.lit(None)
     layouts = headers.select(
         "file_id",
         "header_line_no",
+        end.cast("bigint").alias("end"),
         "n_data_lines",
         F.transform(known, lambda name: last_position(F.col("header"), name)).alias("positions"),
     )
@@ -73,6 +76,7 @@ def bind_columns(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> Dat
     data_lines = (
         attach(filled, layouts, ["file_id"], size="n_data_lines", spread_by="line_no")
         .where(F.col("line_no") > F.col("header_line_no"))
+        .where(F.col("end").isNull() | (F.col("line_no") < F.col("end")))
         .select("file_id", "line_no", "positions", split_cells(F.col("line_text")).alias("_cells"))
     )
     picks = (
@@ -82,6 +86,14 @@ def bind_columns(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> Dat
     return evaluate_once(data_lines.selectExpr("file_id", "line_no", "positions", *picks))
 
 
+def with_stops(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add `stopped_at` to checked headers: an accepted file's first line with a bad feature."""
+    features = bind_columns(lines, headers.where("accepted"), spec).drop(spec.label_column)
+    bad_lines = cleaning.with_bad_feature(features, spec).where(F.col("bad_feature").isNotNull())
+    stops = bad_lines.groupBy("file_id").agg(F.min("line_no").alias("stopped_at"))
+    return headers.join(stops, "file_id", "left")
+
+
 def typed_lines(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Every data line as numbers. `complete` judges it by the known columns that its file has."""
     typed = cleaning.coerce(bind_columns(lines, headers, spec), spec)

@@ -7,29 +7,19 @@ from pyspark.sql import functions as F
 
 from rowcast.distributed.execution import run_together
 from rowcast.distributed.joins import attach
+from rowcast.distributed.ordered import quantiles
 from rowcast.distributed.workspace import pin
-from rowcast.functions.literals import array_literal
 from rowcast.functions.measures import round_down
 from rowcast.functions.vectors import slot_name, slot_values
 
 
-def bin_edges(
-    rows: DataFrame, columns: Sequence[str], bins: int = 32, accuracy: int = 10_000
-) -> DataFrame:
-    """The values that cut each column into equally filled bins, to a rank error of 1/`accuracy`."""
-    quantiles = array_literal([edge / bins for edge in range(1, bins)], "double")
-    sketches = (
-        F.struct(
-            F.lit(column).alias("feature"),
-            F.percentile_approx(column, quantiles, accuracy).alias("edges"),
-        )
-        for column in columns
-    )
+def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int = 32) -> DataFrame:
+    """The values that cut each `feature` into equally filled bins; ties make edges repeat."""
     return (
-        rows.agg(F.array(*sketches).alias("sketches"), F.count("*").alias("n_rows"))
-        .select(F.inline("sketches"), "n_rows")
-        .select("feature", F.posexplode("edges").alias("position", "edge"), "n_rows")
-        .select("feature", (F.col("position") + 1).alias("edge_no"), "edge", "n_rows")
+        quantiles(rows.select(slot_values(columns)), ["slot"], bins)
+        .where(F.col("part") < bins)
+        .withColumnsRenamed({"part": "edge_no", "value": "edge"})
+        .select(slot_name(columns), "edge_no", "edge", "n_rows")
     )
 
 

@@ -2,17 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.distributed.ordered import with_preceding, with_range_blocks
-from rowcast.functions.measures import class_counts, first_maximum, ratio_or_zero, weighted_f1
+from rowcast.functions.measures import (
+    TIE_TOLERANCE,
+    class_counts,
+    first_maximum,
+    ratio_or_zero,
+    rows_where,
+    weighted_f1,
+)
 
 
 def confusion_matrix(scored: DataFrame, classes: range) -> DataFrame:
     """One row for every pair of `label` and `prediction`, also those that never occur."""
 
-    def cell(label: int, prediction: int):
+    def cell(label: int, prediction: int) -> Column:
         has_label = F.col("label") == label
         n_rows = F.count_if(has_label & (F.col("prediction") == prediction))
         return F.struct(
@@ -29,7 +36,7 @@ def confusion_matrix(scored: DataFrame, classes: range) -> DataFrame:
 def class_scores(scored: DataFrame, classes: range) -> DataFrame:
     """Precision, recall and F1 of every class, next to the `weighted_f1` that they add up to."""
 
-    def scores(label: int):
+    def scores(label: int) -> Column:
         is_true, is_predicted = F.col("label") == label, F.col("prediction") == label
         support, predicted = F.count_if(is_true), F.count_if(is_predicted)
         correct = F.count_if(is_true & is_predicted)
@@ -78,10 +85,6 @@ def subgroup_rates(
         .groupBy("feature", "feature_value", "label", "prediction")
         .count()
     )
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     is_positive, flagged = F.col("label") == positive, F.col("prediction") == positive
     found = F.try_divide(rows_where(is_positive & flagged), rows_where(is_positive))
     wrongly_flagged = F.try_divide(rows_where(~is_positive & flagged), rows_where(~is_positive))
@@ -117,7 +120,7 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
     )
     wins = F.col("positives") * (F.zeroifnull("beaten") + F.col("ties") / 2)
 
-    def summary(number: int):
+    def summary(number: int) -> Column:
         n_positive, n_negative, n_wins = (
             F.zeroifnull(F.sum(F.when(F.col("class_no") == number, value)))
             for value in (F.col("positives"), F.col("ties"), wins)
@@ -146,6 +149,28 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def cutoff_rates(scored: DataFrame, positive: int, steps: int = 20) -> DataFrame:
+    """What flagging every row whose probability of class `positive` reaches a `cutoff` would find.
+
+    The cutoffs run from 0 in equal `steps`. Rows are counted once, at the highest one they reach.
+    """
+    reached = F.floor((F.get("probability", positive) + TIE_TOLERANCE) * steps).alias("reached")
+    is_flagged, is_positive = F.col("reached") >= F.col("step"), F.col("label") == positive
+    n_flagged, n_found = rows_where(is_flagged), rows_where(is_flagged & is_positive)
+    return (
+        scored.groupBy(reached, "label")
+        .count()
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+        .groupBy((F.col("step") / steps).alias("cutoff"))
+        .agg(
+            n_flagged.alias("n_flagged"),
+            n_found.alias("n_found"),
+            F.try_divide(n_found, n_flagged).alias("flag_precision"),
+            F.try_divide(n_found, rows_where(is_positive)).alias("flag_recall"),
+        )
+    )
+
+
 def _per_class(scored: DataFrame) -> DataFrame:
     # The outer form adds no emptiness filter, which would evaluate the model a second time.
     classes = scored.select("label", F.posexplode_outer("probability").alias("class_no", "p"))

@@ -67,9 +67,13 @@ def scoring_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.daily_latency(archive.predictions(outputs, SPEC))
 
 
-# Every single latency, from which the percentiles are estimated.
-LATENCIES_SQL = f"""
-    WITH {_OUTPUTS_SQL}
-    SELECT {sql.utc_date("ingest_timestamp")} AS ingest_date,
-        epoch_us(first_written) - epoch_us(ingest_timestamp) AS micros
-    FROM outputs"""
+SCORING_LATENCY_QUANTILES_SQL = f"""
+    WITH {_OUTPUTS_SQL},
+    days AS (
+        SELECT {sql.utc_date("ingest_timestamp")} AS ingest_date, count(*) AS n_messages,
+            list_sort(list(epoch_us(first_written) - epoch_us(ingest_timestamp))) AS ascending
+        FROM outputs GROUP BY 1)
+    SELECT ingest_date, n_messages, ascending[(50 * n_messages + 99) // 100] AS p50_micros,
+        ascending[(95 * n_messages + 99) // 100] AS p95_micros,
+        ascending[(99 * n_messages + 99) // 100] AS p99_micros, ascending[-1] AS max_micros
+    FROM days"""

@@ -6,7 +6,7 @@ from rowcast.distributed.execution import spread
 from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.rank import rank_saved_models
 from rowcast.model import FAMILIES, LOGISTIC, TREE
-from rowcast.operators import cleaning, comparison, evaluation, inspection
+from rowcast.operators import cleaning, comparison, deliveries, evaluation, inspection
 from rowcast.operators.scoring import score
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
@@ -69,15 +69,35 @@ def f1_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.group_scores(scored, SPEC.classes, "site_id")
 
 
-F1_BY_SITE_SQL = f"""{_CURRENT_SCORES_SQL},
-    sized AS (SELECT *, count(*) OVER (PARTITION BY site_id, label) AS support FROM scored),
+def _group_scores_sql(by: str) -> str:
+    return f"""
+    sized AS (SELECT *, count(*) OVER (PARTITION BY {by}, label) AS support FROM scored),
     guessed AS (
-        SELECT *, first(label) OVER (PARTITION BY site_id ORDER BY support DESC, label) AS guess
+        SELECT *, first(label) OVER (PARTITION BY {by} ORDER BY support DESC, label) AS guess
         FROM sized)
-    SELECT site_id, count(*) AS n_rows, avg((label = prediction)::INT) AS accuracy,
+    SELECT {by}, count(*) AS n_rows, avg((label = prediction)::INT) AS accuracy,
         {sql.weighted_f1()} AS weighted_f1, min(guess) AS majority_label,
         {sql.weighted_f1("guess")} AS baseline_f1
-    FROM guessed GROUP BY site_id"""
+    FROM guessed GROUP BY {by}"""
+
+
+F1_BY_SITE_SQL = f"{_CURRENT_SCORES_SQL}, {_group_scores_sql('site_id')}"
+
+
+def f1_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model's scores on each labelled CSV file, to find deliveries that do not fit."""
+    lines = inputs.csv_lines(spark, data_dir)
+    raw = deliveries.bind_columns(lines, deliveries.file_headers(lines), SPEC)
+    scored = score(cleaning.trainable_rows(raw, SPEC), inputs.newest_model(spark, data_dir))
+    return evaluation.group_scores(scored, SPEC.classes, "file_id")
+
+
+F1_BY_DELIVERY_SQL = f"""
+    WITH RECURSIVE {sql.FILES},
+    trainable AS (
+        SELECT *, diabetes_012::INT AS label
+        FROM (SELECT file_id, {sql.AS_NUMBERS} FROM bound_lines) WHERE {sql.IS_TRAINABLE}),
+    {sql.scored("trainable")}, {_group_scores_sql("file_id")}"""
 
 
 def subgroup_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +149,20 @@ CALIBRATION_BINS_SQL = f"""{_CLASS_PROBABILITIES_SQL}
     FROM chances GROUP BY ALL"""
 
 
+def screening_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of flagging diabetes at each cutoff of the current model's risk."""
+    return evaluation.cutoff_rates(_scored_survey(spark, data_dir), _DIABETES)
+
+
+SCREENING_CUTOFFS_SQL = f"""{_CURRENT_SCORES_SQL},
+    trials AS (SELECT label, p2, unnest(range(20)) / 20 AS cutoff FROM scored)
+    SELECT cutoff, count(*) FILTER (p2 >= cutoff - 1e-12) AS n_flagged,
+        count(*) FILTER (p2 >= cutoff - 1e-12 AND label = 2) AS n_found,
+        n_found / nullif(n_flagged, 0) AS flag_precision,
+        n_found / nullif(count(*) FILTER (label = 2), 0) AS flag_recall
+    FROM trials GROUP BY cutoff"""
+
+
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models ranked by mean fold F1 on the survey; also writes the selection report."""
     rows = spread(inputs.survey_cells(spark, data_dir, "row_id"), "row_id")

@@ -123,10 +123,19 @@ EMBEDDING_FEATURE_VECTORS_SQL = f"""
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate quantiles that cut each continuous feature into 32 bins for tree training."""
+    """The quantiles that cut each continuous feature into 32 bins for tree training."""
     return bin_edges(inputs.trainable_survey(spark, data_dir), SPEC.continuous_columns)
 
 
+FEATURE_BIN_EDGES_SQL = f"""
+    WITH {sql.SURVEY},
+    sorted AS (
+        SELECT feature, list(value ORDER BY value) AS ascending, count(*) AS n_rows
+        FROM {sql.unpivot("trainable", SPEC.continuous)} GROUP BY feature)
+    SELECT feature, edge_no, ascending[(edge_no * n_rows + 31) // 32] AS edge, n_rows
+    FROM (SELECT *, unnest(range(1, 32))::INT AS edge_no FROM sorted)"""
+
+
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single threshold with which each feature separates the classes best."""
 

@@ -29,14 +29,35 @@ def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Everything but the message text, whose spelling is free.
-PUBLISHED_LINES_SQL = f"""
+_SENT_LINES_SQL = f"""
     WITH {sql.FILES},
     checked AS (
         SELECT file_id, line_no, {sql.AS_NUMBERS}, {sql.FIRST_BAD_FEATURE} AS bad_feature
-        FROM bound_lines WHERE list_has_all(header, {sql.FEATURE_NAMES}))
-    SELECT file_id, line_no, {sql.FEATURES} FROM checked
-    QUALIFY count(bad_feature) OVER (PARTITION BY file_id ORDER BY line_no) = 0"""
+        FROM bound_lines WHERE list_has_all(header, {sql.FEATURE_NAMES})),
+    sent AS (
+        SELECT * FROM checked
+        QUALIFY count(bad_feature) OVER (PARTITION BY file_id ORDER BY line_no) = 0)"""
+
+# Everything but the message text, whose spelling is free.
+PUBLISHED_LINES_SQL = f"{_SENT_LINES_SQL} SELECT file_id, line_no, {sql.FEATURES} FROM sent"
+
+
+def publish_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the delivered files, and return how much of each arrived and where it stopped."""
+    topic = FolderTopic(work_folder(spark, "topic"))
+    files = publish.publish_files(spark, inputs.csv_lines(spark, data_dir), topic).files
+    arrived = topic.read(spark).groupBy(F.col("partition_id").alias("file_id")).count()
+    return files.join(arrived, "file_id", "left").select(
+        "file_id", "accepted", "n_data_lines", F.zeroifnull("count").alias("n_sent"), "stopped_at"
+    )
+
+
+PUBLISH_OUTCOMES_SQL = f"""{_SENT_LINES_SQL}
+    SELECT file_id, list_has_all(header, {sql.FEATURE_NAMES}) AS accepted, n_data_lines,
+        (SELECT count(*) FROM sent WHERE file_id = headers.file_id) AS n_sent,
+        (SELECT min(line_no) FROM checked
+         WHERE file_id = headers.file_id AND bad_feature IS NOT NULL) AS stopped_at
+    FROM headers"""
 
 
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def run(spark, tmp_path, capsys):
         printed = capsys.readouterr()
         return printed.err if status else printed.out
 
-    return run
+    yield run
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
 
 
 def test_from_a_raw_file_to_archived_predictions(spark, run, path):

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowcast import HEALTH_SURVEY as SPEC
-from rowcast.plans import archive, evaluation, features, streams
+from rowcast.plans import evaluation, streams
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.catalogue import QUERIES
 from tests.checks import as_frame, run_sql, trainable_survey, weighted_f1
@@ -17,32 +17,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def assert_is_quantile(estimate: float, values: np.ndarray, quantile: float) -> None:
-    assert estimate in values
-    assert (values < estimate).sum() <= (quantile + 0.001) * len(values) + 1
-    assert (values <= estimate).sum() >= (quantile - 0.001) * len(values) - 1
-
-
-def test_bin_edges_are_quantiles(spark, data_dir):
-    survey = trainable_survey(data_dir)
-    edges = features.feature_bin_edges(spark, data_dir).collect()
-    assert len({(edge.feature, edge.edge_no) for edge in edges}) == len(edges) == 3 * 31
-    for edge in edges:
-        assert edge.n_rows == len(survey)
-        assert_is_quantile(edge.edge, survey[edge.feature].to_numpy(), edge.edge_no / 32)
-
-
-def test_latency_percentiles_are_quantiles(spark, data_dir):
-    exact = run_sql(data_dir, archive.LATENCIES_SQL).to_pandas().groupby("ingest_date")["micros"]
-    days = archive.scoring_latency_quantiles(spark, data_dir).collect()
-    assert len(days) == exact.ngroups
-    for day in days:
-        latencies = exact.get_group(day.ingest_date).to_numpy()
-        assert (day.n_messages, day.max_micros) == (len(latencies), latencies.max())
-        for percentile in (50, 95, 99):
-            assert_is_quantile(day[f"p{percentile}_micros"], latencies, percentile / 100)
-
-
 def test_distinct_profiles_are_close_to_the_exact_count(spark, data_dir):
     exact = run_sql(data_dir, streams.EXACT_PROFILE_COUNTS_SQL).to_pandas().sort_values("msg_date")
     found = as_frame(streams.stream_distinct_profiles(spark, data_dir)).sort_values("msg_date")

@@ -1,5 +1,6 @@
 """The building blocks that keep one huge group from landing in one task."""
 
+import math
 import random
 from itertools import accumulate
 
@@ -10,7 +11,7 @@ from rowcast.distributed import joins, ordered
 from rowcast.operators import topic_audit
 from rowcast.plans import audits, inputs
 from tests.builders import table
-from tests.checks import as_tuples, assert_same_table, physical_plan, run_sql
+from tests.checks import as_frame, as_tuples, assert_same_table, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -56,10 +57,21 @@ def test_running_sums_carry_across_blocks(spark):
         assert {row.before_total for row in found} == {sum(own)}
 
 
+def test_quantiles_are_exact_across_blocks(uneven, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = uneven.selectExpr("key", "greatest(id, 1000) AS value")
+    values = as_frame(rows).fillna(-1).groupby("key")["value"]
+    found = ordered.quantiles(rows, ["key"], 7).fillna(-1).collect()
+    assert len(found) == 7 * values.ngroups
+    for key, part, value, n_rows in found:
+        ascending = sorted(values.get_group(key))
+        assert (value, n_rows) == (ascending[math.ceil(part * n_rows / 7) - 1], len(ascending))
+
+
 @pytest.mark.parametrize("limit", [0, 7, 1_234, 5_000])
 def test_large_limits_are_exact_without_a_single_task(uneven, configure, limit):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    first = ordered.first_rows(uneven.repartition(4), ["id"], limit, single_task_limit=10)
+    first = ordered.first_rows(uneven.repartition(4), ["id"], limit, single_task_rows=5_000)
     assert first.columns == uneven.columns
     assert sorted(row.id for row in first.collect()) == list(range(min(limit, 3_000)))
 
