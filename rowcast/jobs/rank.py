@@ -1,4 +1,4 @@
-"""The ranking job: compare all saved models on fresh labelled rows."""
+"""The ranking job: compare all saved models, past and present, on fresh labelled rows."""
 
 import json
 
@@ -8,7 +8,7 @@ from rowcast.distributed.workspace import pin
 from rowcast.operators import cleaning, splits
 from rowcast.operators.comparison import leaderboard
 from rowcast.sources import tables
-from rowcast.sources.model_store import ModelNotFoundError, load_models
+from rowcast.sources.model_store import ModelNotFoundError, load_history
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 
@@ -25,7 +25,7 @@ def rank_saved_models(
     A row's fold is the remainder of its integer key, so the ranking can be checked with plain SQL.
     """
     tables.protect_input(spark, source, report_path)
-    models = load_models(spark, model_dir, spec)
+    models = load_history(spark, model_dir, spec)
     if not models:
         raise ModelNotFoundError(f"there are no saved models to rank in {model_dir}")
     raw = tables.read_keyed_rows(spark, source, spec)

@@ -44,8 +44,12 @@ def random_fold(key: str, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED)
 
 
 def remainder_fold(key: str, folds: int = DEFAULT_FOLDS) -> Column:
-    """Folds that any other tool can reproduce: the non-negative remainder of an integer key."""
-    return F.pmod(key, F.lit(folds)).cast("int")
+    """Folds that any other tool can reproduce: the non-negative remainder of an integer key.
+
+    Any other key gets its `random_fold`.
+    """
+    remainder = F.pmod(F.col(key).try_cast("bigint"), F.lit(folds)).cast("int")
+    return F.coalesce(remainder, random_fold(key, folds))
 
 
 def with_stratum(rows: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -4,13 +4,13 @@
 * `model_nodes.parquet`: the nodes of trees and forests;
 * `model_weights.parquet`: the weights of logistic models.
 
-`save_model` puts these tables in a new subfolder `version=N` and writes `saved_models` last.
-Readers use the highest finished version, or the folder itself if it has none. Replacing a model is
+`save_model` puts these tables in a new subfolder `version=N` and then marks it as finished.
+A folder serves its highest finished version, or its own tables if it has none. Replacing a model is
 therefore atomic: a scorer that starts meanwhile, or after a crash, still finds the old one whole.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -29,6 +29,7 @@ MAX_ROWS = 5_000_000
 _CATALOGUE = "saved_models.parquet"
 _NODES = "model_nodes.parquet"
 _WEIGHTS = "model_weights.parquet"
+_FINISHED = "_finished"
 _NODE_FIELDS = {
     "tree_no": "int",
     "node_no": "int",
@@ -58,6 +59,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> Model:
     else:
         write(_NODES, _node_columns(model))
     write(_CATALOGUE, _catalogue_columns(model))
+    storage.write_marker(spark, f"{folder}/version={version}/{_FINISHED}")
     return model
 
 
@@ -69,15 +71,18 @@ def load_models(
     family: str | None = None,
     newest: int | None = None,
 ) -> list[Model]:
-    """The saved models, newest first; optionally of one `family`, or only the `newest` few."""
-    tables = _served_tables(spark, folder)
-    if tables is None:
-        return []
-    catalogue = spark.read.schema(_schema(_CATALOGUE, spec)).parquet(f"{tables}/{_CATALOGUE}")
-    entries = _fetch(catalogue.withColumn("saved_at", F.unix_micros("saved_at"))).to_pylist()
-    wanted = [Row(**entry) for entry in entries if family in (None, entry["model_family"])]
-    wanted = sorted(wanted, key=lambda entry: (entry.saved_at, entry.model_id), reverse=True)
-    return _assemble(spark, tables, spec, wanted[:newest])
+    """The served models, newest first; optionally of one `family`, or only the `newest` few."""
+    served = next(_finished_versions(spark, folder), None)
+    return [] if served is None else _load_version(spark, served, spec, family, newest)
+
+
+def load_history(spark: SparkSession, folder: str, spec: FeatureSpec) -> list[Model]:
+    """Every model that the folder serves or has served, once each."""
+    models = {}
+    for version in _finished_versions(spark, folder):
+        for model in _load_version(spark, version, spec):
+            models.setdefault(model.model_id, model)
+    return list(models.values())
 
 
 def load_newest_model(
@@ -90,11 +95,27 @@ def load_newest_model(
     return models[0]
 
 
-def _served_tables(spark: SparkSession, folder: str) -> str | None:
+def _load_version(
+    spark: SparkSession,
+    tables: str,
+    spec: FeatureSpec,
+    family: str | None = None,
+    newest: int | None = None,
+) -> list[Model]:
+    catalogue = spark.read.schema(_schema(_CATALOGUE, spec)).parquet(f"{tables}/{_CATALOGUE}")
+    entries = _fetch(catalogue.withColumn("saved_at", F.unix_micros("saved_at"))).to_pylist()
+    wanted = [Row(**entry) for entry in entries if family in (None, entry["model_family"])]
+    wanted = sorted(wanted, key=lambda entry: (entry.saved_at, entry.model_id), reverse=True)
+    return _assemble(spark, tables, spec, wanted[:newest])
+
+
+def _finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The folders that hold a whole set of tables, the served one first."""
     for version in reversed(storage.numbered_folders(spark, folder, "version")):
-        if storage.exists(spark, f"{folder}/version={version}/{_CATALOGUE}/_SUCCESS"):
-            return f"{folder}/version={version}"
-    return folder if storage.exists(spark, f"{folder}/{_CATALOGUE}") else None
+        if storage.exists(spark, f"{folder}/version={version}/{_FINISHED}"):
+            yield f"{folder}/version={version}"
+    if storage.exists(spark, f"{folder}/{_CATALOGUE}"):
+        yield folder
 
 
 def _schema(table: str, spec: FeatureSpec) -> str:

@@ -13,14 +13,14 @@ from rowcast import HEALTH_SURVEY as SPEC
 
 ODD_CELLS = [
     *[None, "", " ", "abc", "27,5", "1.0.0", "1e", ".", "+", "--1"],
-    *["٣", "\xa01", "1\x01", "\x001.0"],
+    *["\u0663", "\xa01", "1\x01", "\x001.0"],
     *[" 1.0 ", "\t2\n", "+1", "2.50e+01", ".5", "3.", "-0", "-0.0", "007", "99", "-1", "1E3"],
     *["NaN", "nan", " NAN ", "inf", "-Infinity", "+INF", "1e999"],
 ]
 ODD_NOTES = [
     *[None, "", " padded ", "null", "NaN", '"', '""', 'say "hi", twice', "back\\", '\\"', "#hash"],
     *["two\nlines", "\n", "dos\r\nline", "lone\rreturn", "end\r"],
-    *["ünï 😀", "﻿mark", 'nul\x00"', "x" * 30_000],
+    *["ünï 😀", "\ufeffmark", 'nul\x00"', "x" * 30_000],
 ]
 
 _START = datetime(2025, 3, 3, 23, 50, tzinfo=UTC)

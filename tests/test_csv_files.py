@@ -11,7 +11,7 @@ from rowcast.jobs.prepare import clean_files
 from rowcast.sources import tables
 from rowcast.sources.csv_files import read_csv, read_lines, write_csv
 from tests.builders import SMALL, table
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 

@@ -7,17 +7,12 @@ import pytest
 from rowcast import HEALTH_SURVEY as SPEC
 from rowcast.plans import evaluation, streams
 from rowcast.plans import sql_terms as sql
-from rowcast.plans.catalogue import QUERIES
-from tests.checks import as_frame, run_sql, trainable_survey, weighted_f1
-from tests.test_queries_against_sql import STATEMENTS
+from tests.comparisons import as_frame, run_sql, trainable_survey, weighted_f1
 
 
-@pytest.fixture(params=["larger_sample_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def test_distinct_profiles_are_close_to_the_exact_count(spark, data_dir):
+@pytest.mark.parametrize("folder", ["larger_sample_dir", "odd_dir"])
+def test_distinct_profiles_are_close_to_the_exact_count(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     exact = run_sql(data_dir, streams.EXACT_PROFILE_COUNTS_SQL).to_pandas().sort_values("msg_date")
     found = as_frame(streams.stream_distinct_profiles(spark, data_dir)).sort_values("msg_date")
     assert found.values[:, :2].tolist() == exact.values[:, :2].tolist()
@@ -85,8 +80,3 @@ def test_importance_is_close_to_the_mean_over_many_shuffles(spark, request, fold
         error = found["shuffled_f1"][feature] - weighted_f1(labels, predict(shuffled))
         assert abs(error) <= 1.5 / np.sqrt(len(survey))
         assert slot in used or found["importance"][feature] == 0
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -14,7 +14,7 @@ from rowcast.sources.csv_files import read_csv
 from rowcast.sources.topics import FolderTopic
 from rowcast.training.fitting import fit_model, held_for_fitting
 from tests.builders import SMALL, TYPED, learnable_rows, table
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from rowcast.training.group_trees import fit_group_trees, route
 from tests.builders import SMALL, TYPED, learnable_rows, table
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 
 def test_large_and_small_groups_get_the_same_trees(spark):

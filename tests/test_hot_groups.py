@@ -11,7 +11,7 @@ from rowcast.distributed import joins, ordered
 from rowcast.operators import topic_audit
 from rowcast.plans import audits, inputs
 from tests.builders import table
-from tests.checks import as_frame, as_tuples, assert_same_table, physical_plan, run_sql
+from tests.comparisons import as_frame, as_tuples, assert_same_table, physical_plan, run_sql
 
 
 @pytest.fixture

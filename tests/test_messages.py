@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowcast.functions.json_bodies import top_level_keys
 from rowcast.operators.messages import decode_inputs, input_body, output_body, score_messages
 from tests.builders import SMALL, body, messages, record, stump, table
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 # Bodies made up for the test, some of them deliberately broken, with the value read for `C`.
 READINGS = {

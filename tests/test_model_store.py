@@ -2,12 +2,13 @@ from dataclasses import replace
 
 import pytest
 
+from rowcast.jobs.rank import rank_saved_models
 from rowcast.jobs.score import score_table
 from rowcast.model import FOREST
 from rowcast.sources import model_store
 from rowcast.sources.model_store import ModelNotFoundError, load_newest_model, save_model
 from tests.builders import RAW, SMALL, stump, table, trees
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 
 def test_saving_replaces_the_served_model(spark, path):
@@ -55,6 +56,18 @@ def test_broken_trees_are_refused():
         trees((0, 0, 1, 0.5, 0, 0, (1, 1, 1))).ancestry()
 
 
+def test_earlier_versions_take_part_in_the_ranking(spark, path):
+    first = save_model(spark, stump(10.0), path("model"))
+    save_model(spark, first, path("model"))
+    save_model(spark, stump(99.0), path("model"))
+    answers = [("x", 0, 0, 1, 5), ("y", 2, 0, 1, 50), ("7", 2, 0, 1, 50)]
+    rows = table(spark, answers, "row_id string, y int, a int, b int, c int")
+    board = rank_saved_models(spark, rows, path("model"), path("report"), spec=SMALL)
+    assert as_tuples(board.select("place", "model_id", "is_best")) == [(1, 1, True), (2, 3, False)]
+    [report] = spark.read.json(path("report"), multiLine=True).collect()
+    assert (report.winner.model_id, report.winner.overall_f1) == (1, 1.0)
+
+
 def test_scoring_again_replaces_the_table(spark, path, stump_dir):
     rows = table(spark, [(1, "junk", "0", "1", "inf"), (2, "0", "0", "1", "")], RAW)
     for _ in range(2):

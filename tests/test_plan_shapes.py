@@ -6,7 +6,7 @@ from rowcast import HEALTH_SURVEY
 from rowcast.operators.messages import score_messages
 from rowcast.plans import inputs
 from rowcast.plans.catalogue import QUERIES
-from tests.checks import physical_plan
+from tests.comparisons import physical_plan
 
 
 @pytest.fixture(autouse=True)

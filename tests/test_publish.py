@@ -7,7 +7,7 @@ from rowcast.jobs.publish import TableReport, publish_files, publish_table
 from rowcast.jobs.round_trip import smoke_test
 from rowcast.sources.topics import FolderTopic
 from tests.builders import RAW, SMALL, table
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 ROWS = [
     (10, "junk", "1", "2", "30"),

@@ -6,7 +6,7 @@ import pytest
 
 from rowcast.plans import publishing, streams
 from rowcast.plans.catalogue import QUERIES
-from tests.checks import assert_same_table, run_sql
+from tests.comparisons import assert_same_table, run_sql
 
 # These three also return message text. Its spelling is free, so the SQL covers the other columns.
 WITHOUT_MESSAGE_TEXT = {
@@ -30,3 +30,8 @@ def test_query_matches_its_sql(spark, request, name, folder):
     if name in WITHOUT_MESSAGE_TEXT:
         result = result.drop("message")
     assert_same_table(result, run_sql(data_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_any_other_query_returns_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

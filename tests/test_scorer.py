@@ -7,7 +7,7 @@ from rowcast.sources.model_store import ModelNotFoundError, save_model
 from rowcast.sources.topics import FolderTopic
 from rowcast.streaming.lifecycle import finish, running
 from tests.builders import SMALL, body, forget_last_commit, messages, record, stump
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 
 class Deployment:

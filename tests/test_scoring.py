@@ -16,7 +16,7 @@ from rowcast.model import FOREST, LOGISTIC, Model, Weights
 from rowcast.operators import scoring
 from rowcast.training.spark_ml import import_pipeline_model
 from tests.builders import SMALL, TYPED, learnable_rows, stump, table, trees
-from tests.checks import as_tuples
+from tests.comparisons import as_tuples
 
 
 def rows_with(spark, *values):

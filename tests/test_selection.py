@@ -22,7 +22,7 @@ from rowcast.training.fitting import (
 )
 from rowcast.training.selection import Candidate, CandidateScore
 from tests.builders import SMALL, TYPED, learnable_rows, table
-from tests.checks import as_frame, weighted_f1
+from tests.comparisons import as_frame, weighted_f1
 
 GRIDS = {
     LOGISTIC: {"regParam": (0.0, 0.1), "elasticNetParam": (0.0, 0.5), "maxIter": (5,)},

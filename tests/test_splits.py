@@ -15,7 +15,7 @@ from rowcast.operators import splits
 from rowcast.plans import splits as queries
 from rowcast.plans.preparation import PREPARE_TRAINING_TABLE_SQL
 from tests.builders import SMALL, table
-from tests.checks import as_frame, as_tuples, run_sql
+from tests.comparisons import as_frame, as_tuples, run_sql
 
 
 def online_by_sorting(rows, spec, within=None, fraction=Fraction(1, 5)) -> set[int]:
