@@ -58,6 +58,7 @@ def backfill(
 ) -> int:
     """Write every past prediction next to the current model's, in place of an earlier backfill."""
     require_separate(spark, *topic.folders, output)
+    require_separate(spark, model_dir, output)
     model = load_newest_model(spark, model_dir, spec)
     past = archive.predictions(archive.distinct_outputs(topic.read(spark), spec), spec)
     n_rescored = write_table(archive.rescore(past, model), output)

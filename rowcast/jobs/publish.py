@@ -51,7 +51,7 @@ def publish_table(
 
     The quarantine replaces an earlier one. It holds the raw cells and names the `bad_feature`.
     """
-    tables.protect_input(spark, source, quarantine)
+    tables.protect_input(spark, source, quarantine, *topic.folders)
     rows = tables.read_keyed_rows(spark, source, spec)
     checked = cleaning.with_bad_feature(rows, spec, keep_text=True)
     rejected = checked.where(F.col("bad_feature").isNotNull())

@@ -25,6 +25,7 @@ def rank_saved_models(
     A row's fold is the remainder of its integer key, so the ranking can be checked with plain SQL.
     """
     tables.protect_input(spark, source, report_path)
+    tables.protect_input(spark, model_dir, report_path)
     models = load_history(spark, model_dir, spec)
     if not models:
         raise ModelNotFoundError(f"there are no saved models to rank in {model_dir}")

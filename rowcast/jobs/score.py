@@ -112,6 +112,7 @@ def score_table(
 ) -> int:
     """Write `scored_rows` under the newest saved model, in place of an earlier table."""
     tables.protect_input(spark, source, output)
+    tables.protect_input(spark, model_dir, output)
     model = load_newest_model(spark, model_dir, spec, family)
     rows = tables.read_keyed_rows(spark, source, spec)
     n_scored = tables.write_table(scored_rows(rows, model), output)

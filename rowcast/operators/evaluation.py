@@ -108,7 +108,7 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
         .groupBy("class_no", "p")
         .agg(
             F.count_if("is_label").alias("positives"),
-            F.count_if(~F.col("is_label")).alias("ties"),
+            F.count_if(~F.col("is_label")).alias("negatives"),
         )
     )
     ranked = with_preceding(
@@ -116,14 +116,14 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
         ["class_no"],
         ["p"],
         F.sum,
-        {"beaten": F.col("ties")},
+        {"beaten": F.col("negatives")},
     )
-    wins = F.col("positives") * (F.zeroifnull("beaten") + F.col("ties") / 2)
+    wins = F.col("positives") * (F.zeroifnull("beaten") + F.col("negatives") / 2)
 
     def summary(number: int) -> Column:
         n_positive, n_negative, n_wins = (
             F.zeroifnull(F.sum(F.when(F.col("class_no") == number, value)))
-            for value in (F.col("positives"), F.col("ties"), wins)
+            for value in (F.col("positives"), F.col("negatives"), wins)
         )
         return F.struct(
             F.lit(number).alias("class_no"),

@@ -68,6 +68,12 @@ def test_earlier_versions_take_part_in_the_ranking(spark, path):
     assert (report.winner.model_id, report.winner.overall_f1) == (1, 1.0)
 
 
+@pytest.mark.parametrize("job", [score_table, rank_saved_models])
+def test_an_output_cannot_replace_the_model(spark, path, job):
+    with pytest.raises(ValueError, match="must lie outside"):
+        job(spark, table(spark, [], RAW), path("work/model"), path("work"), spec=SMALL)
+
+
 def test_scoring_again_replaces_the_table(spark, path, stump_dir):
     rows = table(spark, [(1, "junk", "0", "1", "inf"), (2, "0", "0", "1", "")], RAW)
     for _ in range(2):

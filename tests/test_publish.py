@@ -57,6 +57,11 @@ def test_nothing_is_sent_if_columns_are_absent(spark, topic, path):
     assert not Path(topic.path).exists()
 
 
+def test_the_quarantine_cannot_replace_the_topic(spark, topic):
+    with pytest.raises(ValueError, match="must lie outside"):
+        publish_table(spark, table(spark, ROWS, RAW), topic, topic.path, spec=SMALL)
+
+
 def test_each_file_is_sent_up_to_its_first_bad_line(spark, delivery, topic, caplog):
     report = publish_files(spark, delivery, topic, spec=SMALL)
     outcomes = {
