@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.distributed.workspace import pin
@@ -17,6 +17,15 @@ _DEFAULT_ROWS_PER_TASK = 2_000_000
 _MAX_HOT_GROUPS = 100_000
 
 
+def total_bytes() -> Column:
+    """An aggregate that measures rows by the length of their JSON text."""
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], *, size: str, spread_by: str
 ) -> DataFrame:
@@ -30,14 +39,10 @@ def attach(
     conf = rows.sparkSession.conf
     measured = Observation()
     summary = pin(
-        summary.observe(
-            measured,
-            F.sum(F.octet_length(F.to_json(F.struct(*summary.columns)))).alias("n_bytes"),
-            F.sum(size).alias("n_rows"),
-        )
+        summary.observe(measured, total_bytes().alias("n_bytes"), F.sum(size).alias("n_rows"))
     )
     n_bytes, n_rows = (measured.get[name] or 0 for name in ("n_bytes", "n_rows"))
-    if n_bytes <= int(conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(rows.sparkSession, n_bytes):
         return _join(rows, F.broadcast(summary), keys, "inner")
 
     # At most _MAX_HOT_GROUPS groups can exceed this piece size, which bounds the broadcast below.

@@ -20,6 +20,16 @@ def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return pin(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
+def cuts_below(value: Column, cuts: Column, n_cuts: int) -> Column:
+    """How many of the ascending `cuts` lie below a value, by binary search; 0 for null."""
+    strides = F.array(*(F.lit(1 << bit) for bit in range(n_cuts.bit_length(), -1, -1)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _private_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="rowcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import permutations
 
 from pyspark.sql import SparkSession
@@ -25,6 +28,47 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder under a new name in `parent`, and remove that folder when the block ends."""
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step has finished."""
     file_system, location = _locate(spark, path)
@@ -57,10 +101,6 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
 
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that are equal or nested, since replacing one would destroy the other."""
-    qualified = []
-    for path in paths:
-        file_system, location = _locate(spark, path)
-        qualified.append(file_system.makeQualified(location).toString().rstrip("/") + "/")
-    for outer, inner in permutations(qualified, 2):
+    for outer, inner in permutations([f"{qualified(spark, path)}/" for path in paths], 2):
         if inner.startswith(outer):
             raise ValueError(f"{inner} must lie outside {outer}")
