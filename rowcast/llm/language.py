@@ -61,6 +61,7 @@ class LanguageModel:
 
     def __init__(self, profiles: pa.Table) -> None:
         rows = profiles.sort_by("log_frequency").to_pandas()
+        self.n_features = len(rows)
         self.languages = sorted(rows["lang"].unique())
         self._features = {order: self._hashed(own, order) for order, own in rows.groupby("order")}
 
