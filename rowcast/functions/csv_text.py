@@ -17,6 +17,12 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last cell of a line opens a quote and does not close it."""
+    whole_cell = rf'(?:{_QUOTED_CELL}|(?!"))[^,]*+,'
+    return line.contains('"') & line.rlike(rf'\A(?:{whole_cell})*+"(?:[^"]++|"")*+\z')
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))

@@ -1,17 +1,17 @@
 """CSV datasets with a header, and delivered CSV files as a table of lines."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowcast.functions.csv_text import ends_inside_quotes
+from rowcast.sources import storage
 from rowcast.sources.numbering import with_positions
 
-log = logging.getLogger(__name__)
+MULTILINE_SETTING = "spark.rowcast.csv.multiline"
 
-# A file up to this size is read by one task without further ado.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# An export is marked with one of these files, by whether its cells hold line breaks.
+_EXPORT_MARKERS = {True: "_MULTILINE", False: "_SINGLE_LINE"}
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the cell.
 _DIALECT = {
@@ -28,7 +28,15 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of earlier output. Null and '' both become nothing."""
-    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    numbered = rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns))))
+    texts = [name for name, data_type in numbered.dtypes if data_type == "string"]
+    joined = F.concat_ws("", F.lit("".join(rows.columns)), *texts)
+    breaks = Observation()
+    watched = numbered.observe(
+        breaks, F.count_if(joined.contains("\n") | joined.contains("\r")).alias("n_rows")
+    )
+    watched.toDF(*rows.columns).write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    storage.write_marker(rows.sparkSession, f"{path}/{_EXPORT_MARKERS[breaks.get['n_rows'] > 0]}")
 
 
 def read_csv(
@@ -37,31 +45,72 @@ def read_csv(
     *,
     schema: StructType | None = None,
     infer_types: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header.
 
     Cells stay text unless a `schema` is given or `infer_types` pays for a second pass. A file whose
     header differs fails the read instead of being bound by position; use `read_lines` for those.
 
-    Spark can either split a file between tasks or allow line breaks in its cells. Large files are
-    therefore searched for such cells first, and split if they have none.
+    Every line is a row, so that files can be split between tasks. Quoted cells may hold line breaks
+    only with `multiline`, which defaults to the session's `spark.rowcast.csv.multiline` and gives
+    each file to one task. Either way a quote that never closes raises `ValueError`, where Spark
+    would merge or cut rows silently. Exports of `write_csv` are marked with the mode that they need.
     """
-    files = spark.read.format("binaryFile").load(path)
-    whole_files = files.where(F.col("length") > whole_file_bytes).isEmpty()
-    if not whole_files and _has_cell_with_line_break(spark, path):
-        log.warning("cells in %s hold line breaks, so each file is read by a single task", path)
-        whole_files = True
+    marked = [mode for mode, name in _EXPORT_MARKERS.items() if _is_marked(spark, path, name)]
+    if marked:
+        multiline = marked[0]
+    else:
+        if multiline is None:
+            multiline = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
+        _require_closed_quotes(spark, path, multiline)
     return spark.read.options(**_DIALECT).csv(
-        path, schema=schema, inferSchema=infer_types, multiLine=whole_files, enforceSchema=False
+        path,
+        schema=schema,
+        inferSchema=infer_types,
+        enforceSchema=False,
+        multiLine=multiline,
+        # Across lines, this is how an open quote shows that runs into the next quoted cell.
+        unescapedQuoteHandling="RAISE_ERROR" if multiline else None,
     )
 
 
-def _has_cell_with_line_break(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside a quoted cell has an odd number of quotes."""
+def _is_marked(spark: SparkSession, path: str, marker: str) -> bool:
+    return not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{marker}")
+
+
+def _require_closed_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Look at the lines that hold a quote, in parallel, without cutting them into cells."""
     line = F.col("value")
-    ends_in_cell = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return not spark.read.text(path).where(ends_in_cell).isEmpty()
+    lines = spark.read.text(path).where(line.contains('"'))
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.left(line, F.lit(200)).alias("excerpt"),
+        ends_inside_quotes(line).alias("opens"),
+        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+    )
+    if unclosed := (_open_at_end(lines) if multiline else lines.where("opens")).first():
+        advice = "" if multiline else f"; if cells hold line breaks, set {MULTILINE_SETTING}"
+        raise ValueError(f"a quote never closes in {unclosed.file}: {unclosed.excerpt!r}{advice}")
+
+
+def _open_at_end(lines: DataFrame) -> DataFrame:
+    """Lines that leave a file inside a quoted cell at its end.
+
+    Where `opens` equals `stays_open`, a line settles the state whatever came before. Each later
+    line that `opens` turns the state over.
+    """
+    file = Window.partitionBy("file")
+    from_end = file.orderBy(F.desc("split"), F.desc("position"))
+    later = from_end.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("settled_later", F.count_if(F.expr("opens = stays_open")).over(later))
+        .where("opens AND settled_later = 0")
+        .withColumn("n_turns", F.count("*").over(file))
+        .where("n_turns % 2 = 1")
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

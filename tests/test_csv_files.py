@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcast.functions.csv_text import split_cells
-from rowcast.jobs.prepare import clean_files
+from rowcast.jobs.prepare import clean_files, prepare_table
 from rowcast.sources import tables
-from rowcast.sources.csv_files import read_csv, read_lines, write_csv
+from rowcast.sources.csv_files import MULTILINE_SETTING, read_csv, read_lines, write_csv
 from tests.builders import SMALL, table
 from tests.comparisons import as_tuples
 
@@ -58,11 +58,59 @@ def test_a_large_file_is_read_whole_and_right(spark, path, configure, note):
     rows = [(str(index), note) for index in range(100, 300)]
     with open(path("large.csv"), "w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("id", "note"), *rows])
-    read = read_csv(spark, path("large.csv"), whole_file_bytes=500)
+    read = read_csv(spark, path("large.csv"), multiline="\n" in note)
     assert as_tuples(read) == rows
     assert read.rdd.getNumPartitions() > 1 or "\n" in note
 
 
+def with_notes(path: str, notes: dict[int, str]) -> str:
+    """Write a thousand rows, of which some have the given notes."""
+    lines = (f"1,1,1,{number},{notes.get(number, 'plain')}\n" for number in range(1000))
+    Path(path).write_text("Y,A,B,C,note\n" + "".join(lines))
+    return path
+
+
+# These notes are deliberately broken for the test.
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("split_size", [2000, 10**6])
+@pytest.mark.parametrize(
+    "notes", [{10: '"unclosed'}, {10: '5ft 10","unclosed'}, {5: '"a\nb","c', 900: '""'}]
+)
+def test_a_quote_that_never_closes_fails_the_read(
+    spark, path, configure, notes, split_size, multiline
+):
+    configure(SPLIT_SIZE, split_size)
+    with pytest.raises(ValueError, match="a quote never closes in .*rows.csv"):
+        read_csv(spark, with_notes(path("rows.csv"), notes), multiline=multiline)
+
+
+def test_an_open_quote_does_not_swallow_the_rows_up_to_the_next_one(spark, path):
+    file = with_notes(path("rows.csv"), {10: '"unclosed', 500: '"quoted"'})
+    with pytest.raises(Exception, match="Unescaped quote"):
+        read_csv(spark, file, multiline=True).collect()
+
+
+def test_a_quote_inside_a_cell_leaves_the_file_splittable(spark, path, configure):
+    configure(SPLIT_SIZE, 2000)
+    rows = read_csv(spark, with_notes(path("rows.csv"), {10: '5ft 10"'}))
+    assert rows.rdd.getNumPartitions() > 5
+    assert as_tuples(rows.groupBy("note").count()) == [('5ft 10"', 1), ("plain", 999)]
+
+
+def test_jobs_take_line_breaks_in_cells_once_the_session_allows_them(spark, path, configure):
+    file = with_notes(path("rows.csv"), {10: '"two\nlines"', 20: '5ft 10"'})
+    with pytest.raises(ValueError, match=MULTILINE_SETTING):
+        prepare_table(spark, file, path("table"), SMALL)
+    configure(MULTILINE_SETTING, True)
+    assert prepare_table(spark, file, path("table"), SMALL).n_kept == 1000
+
+
+def test_an_export_without_line_breaks_is_splittable(spark, path, configure):
+    configure(SPLIT_SIZE, 500)
+    write_csv(spark.range(0, 1000, 1, 1), path("export"))
+    assert read_csv(spark, path("export")).rdd.getNumPartitions() > 5
+
+
 def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path, configure):
     configure(SPLIT_SIZE, 300)
     for name, count in [("long", 400), ("short", 3)]:
@@ -77,7 +125,7 @@ def test_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path, configur
     configure(SPLIT_SIZE, split_size)
     for name, numbers in [("a.csv", range(1, 6)), ("b.csv", range(6, 300))]:
         (tmp_path / name).write_text("Y,A,B,C\n" + "".join(f"0,0,0,{n}\n" for n in numbers))
-    scan = read_csv(spark, str(tmp_path), whole_file_bytes=split_size)
+    scan = read_csv(spark, str(tmp_path))
     rows = tables.with_key(tables.read_rows(spark, scan, SMALL), SMALL, from_files=True)
     assert as_tuples(rows.select("row_id", "c")) == [(n, str(n)) for n in range(1, 300)]
 
