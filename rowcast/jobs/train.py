@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.distributed.execution import run_together
+from rowcast.functions.draws import uniform_draw
 from rowcast.operators import cleaning, splits
 from rowcast.operators.scaling import fit_scaling
 from rowcast.sources import tables
 from rowcast.sources.model_store import save_model
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 from rowcast.training import selection
-from rowcast.training.fitting import Params, fit_model, held_for_fitting
+from rowcast.training.fitting import DEFAULT_ROWS_PER_PARTITION, Params, fit_model, held_for_fitting
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +54,23 @@ def train(
     spec: FeatureSpec = HEALTH_SURVEY,
     grids: selection.Grids = selection.DEFAULT_GRIDS,
     parallelism: int = selection.DEFAULT_PARALLELISM,
+    *,
+    rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+    sample_rows: int | None = None,
 ) -> TrainingReport:
     """Select a model by cross-validated weighted F1 and make it the one that `model_dir` serves.
 
     Each family's best grid point is refitted on all training rows and scored on the holdout. That
     score is only reported; it never decides. The report also goes to `model_dir/report`.
+
+    `parallelism` fits run at once, each with one task for every `rows_per_partition` clean rows.
+    All rows are used unless `sample_rows` is given. A larger input is then thinned out at random to
+    about that many rows before anything else, and the report counts only those.
     """
     raw = tables.read_keyed_rows(spark, source, spec)
     cleaning.require_columns(raw, spec, label=True)
+    if sample_rows is not None:
+        raw = raw.where(uniform_draw(spec.key, "sample", seed) * raw.count() < sample_rows)
     assigned = cleaning.trainable_rows(raw.select(spec.key, *spec.known_columns), spec).withColumns(
         {
             "split": splits.holdout_side(spec.key, holdout_fraction, seed),
@@ -68,7 +78,7 @@ def train(
         }
     )
     n_raw = raw.count()
-    with held_for_fitting(assigned, spec, n_raw) as rows:
+    with held_for_fitting(assigned, spec, rows_per_partition) as rows:
         is_training = F.col("split") == "train"
         training, holdout = rows.where(is_training), rows.where(~is_training)
         n_rows, n_train = rows.agg(F.count("*"), F.count_if(is_training)).first()
@@ -84,6 +94,8 @@ def train(
         test_scores = selection.f1_scores(holdout, models)
 
     results = list(map(_family_result, finalists, test_scores))
+    for result in results:
+        log.info("best of its family: %s", result)
     winner = finalists.index(selection.best_of(finalists))
     saved = save_model(spark, models[winner], model_dir)
     report = TrainingReport(results[winner], results, saved.model_id, *counts)

@@ -122,14 +122,14 @@ class Trees:
                     ways[child] = ways[position] + ways[child]
         return ways
 
-    def cut(self, max_depth: int, n_trees: int) -> Trees:
-        """The first `n_trees` trees, as a fit that stopped at `max_depth` would have left them.
+    def cut(self, max_depth: int) -> Trees:
+        """The trees as a fit that stopped at `max_depth` would have left them.
 
         Growth is greedy, so the upper levels do not depend on the depth limit. Spark ML also folds
         two leaves that predict the same class into their parent, which is repeated here.
         """
         is_leaf = self.is_leaf | (self.depth >= max_depth)
-        kept = (self.depth <= max_depth) & (self.tree_no < n_trees)
+        kept = self.depth <= max_depth
         majority = self.counts.argmax(axis=1)
         children_agree = majority[self.left] == majority[self.right]
         for level in reversed(range(max_depth)):

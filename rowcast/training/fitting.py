@@ -1,8 +1,9 @@
 """Fitting one model with Spark ML."""
 
 import json
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.ml.classification import (
     Classifier,
@@ -25,8 +26,7 @@ from rowcast.training.spark_ml import export_classifier
 
 type Params = Mapping[str, float]
 
-_SMALLEST_PARTITION = 20_000
-_LARGEST_PARTITION = 2_000_000
+DEFAULT_ROWS_PER_PARTITION = 75_000
 
 
 class NoTrainableRowsError(ValueError):
@@ -35,30 +35,31 @@ class NoTrainableRowsError(ValueError):
 
 @contextmanager
 def held_for_fitting(
-    rows: DataFrame, spec: FeatureSpec, n_raw: int | None = None
+    rows: DataFrame, spec: FeatureSpec, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION
 ) -> Iterator[DataFrame]:
     """Cache trainable rows, evenly spread and in a fixed order, for the many passes of a fit.
 
     Spark ML draws bootstrap samples and candidate thresholds by position in a partition. Here the
     positions follow from the rows alone, so the draws are the same on any cluster and after any
     loss of a partition. Sorting by the features also makes neighbours take the same way through a
-    tree, which is faster. `n_raw`, the count before cleaning, saves a pass to size the partitions.
+    tree, which is faster.
+
+    A fit runs as one task for every `rows_per_partition` rows, so that setting is its width.
     """
-    placed = rows.repartition(partitions_for(rows.count() if n_raw is None else n_raw), spec.key)
-    with cached(placed.sortWithinPartitions(*spec.feature_columns, spec.key)) as held:
-        if held.count() == 0:
-            raise NoTrainableRowsError("no row has finite features and a class as its label")
+    if rows_per_partition < 1:
+        raise ValueError(f"a partition needs at least one row, got {rows_per_partition}")
+    with ExitStack() as holding:
+        with cached(rows) as counted:
+            n_rows = counted.count()
+            if n_rows == 0:
+                raise NoTrainableRowsError("no row has finite features and a class as its label")
+            placed = counted.repartition(math.ceil(n_rows / rows_per_partition), spec.key)
+            ordered = placed.sortWithinPartitions(*spec.feature_columns, spec.key)
+            held = holding.enter_context(cached(ordered))
+            held.count()
         yield held
 
 
-def partitions_for(n_rows: int) -> int:
-    """Each iteration of a fit pays per partition, so they grow in size as well as in number."""
-    partitions, size = 1, _SMALLEST_PARTITION
-    while partitions * size < n_rows:
-        partitions, size = 2 * partitions, min(2 * size, _LARGEST_PARTITION)
-    return partitions
-
-
 def make_classifier(family: str, params: Params, seed: int = DEFAULT_SEED) -> Classifier:
     """The Spark ML estimator of a family. `params` are its own settings, such as `maxDepth`."""
     if family == LOGISTIC:

@@ -18,7 +18,6 @@ from rowcast.training.fitting import (
     fit_model,
     held_for_fitting,
     make_classifier,
-    partitions_for,
 )
 from rowcast.training.selection import Candidate, CandidateScore
 from tests.builders import SMALL, TYPED, learnable_rows, table
@@ -39,17 +38,40 @@ def test_the_first_setting_of_a_grid_varies_slowest():
     candidates = selection.expand_grids(selection.DEFAULT_GRIDS)
     forests = [(one.grid_point, *one.params.values()) for one in candidates if one.family == FOREST]
     assert forests == [(0, 20, 5), (1, 20, 10), (2, 50, 5), (3, 50, 10)]
-    assert (len(candidates), len(selection.group_by_fit(candidates))) == (12, 6)
+    assert (len(candidates), len(selection.group_by_fit(candidates))) == (12, 7)
 
 
-def test_a_forest_of_one_tree_gets_its_own_fit():
-    groups = selection.group_by_fit(selection.expand_grids({FOREST: {"numTrees": (1, 5, 9)}}))
-    assert [[member.grid_point for member in group] for group in groups] == [[0], [1, 2]]
+def test_forests_score_exactly_as_separate_fits_do(rows):
+    grids = {FOREST: {"numTrees": (1, 3, 6), "maxDepth": (2, 5)}}
+    with held_for_fitting(rows.withColumn("fold", splits.random_fold("row_id", 2)), SMALL) as held:
+        scores = selection.cross_validate(held, SMALL, grids, folds=2)
+        settings = [score.candidate.params for score in scores]
+        separate = [fit_model(held.where("fold = 1"), SMALL, FOREST, own) for own in settings]
+        expected = selection.f1_scores(held.where("fold = 0"), separate)
+    assert [score.fold_f1[0] for score in scores] == pytest.approx(expected, abs=1e-12)
 
 
-def test_partitions_grow_with_the_data():
-    sizes = [0, 300_000, 3_000_000, 10**12]
-    assert list(map(partitions_for, sizes)) == [1, 4, 16, 2**19]
+def test_the_width_of_a_fit_follows_the_clean_rows_alone(spark, rows, path):
+    with held_for_fitting(rows, SMALL, rows_per_partition=200) as held:
+        assert held.rdd.getNumPartitions() == 5
+
+    def forest(raw):
+        grids = {FOREST: {"numTrees": (2,), "maxDepth": (2,)}}
+        train(spark, raw, path("model"), folds=2, spec=SMALL, grids=grids, rows_per_partition=500)
+        return load_newest_model(spark, path("model"), SMALL).classifier.counts
+
+    clean = rows.withColumnRenamed("label", "y")
+    junk = spark.range(1000, 50_000).toDF("row_id")
+    np.testing.assert_equal(forest(clean), forest(clean.unionByName(junk, allowMissingColumns=True)))
+
+
+def test_training_reports_its_progress_and_can_be_bounded(spark, rows, path, caplog):
+    caplog.set_level("INFO", "rowcast")
+    settings = {"folds": 2, "spec": SMALL, "grids": {TREE: {"maxDepth": (2,)}}, "sample_rows": 300}
+    report = train(spark, rows.withColumnRenamed("label", "y"), path("model"), **settings)
+    assert 250 < report.n_rows < 350
+    assert "fitted DecisionTree {'maxDepth': 2} for fold 1" in caplog.text
+    assert "best of its family" in caplog.text
 
 
 def test_ties_go_to_the_earlier_family_and_point():
@@ -84,7 +106,7 @@ def test_shared_fits_score_as_separate_fits_do(rows, family):
 def test_a_cut_tree_equals_one_that_was_grown_shallow(rows):
     with held_for_fitting(rows, SMALL) as held:
         deep, shallow = (fit_model(held, SMALL, TREE, {"maxDepth": depth}) for depth in (8, 3))
-    cut = deep.classifier.cut(max_depth=3, n_trees=1)
+    cut = deep.classifier.cut(max_depth=3)
     for field in ("slot", "threshold", "left", "right", "counts"):
         np.testing.assert_equal(getattr(cut, field), getattr(shallow.classifier, field))
 
