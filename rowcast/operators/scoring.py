@@ -94,14 +94,14 @@ def _with_probabilities(
     rows: DataFrame, models: dict[str, Model], choice: Column | None = None
 ) -> DataFrame:
     """Add each model's class probabilities under its name; with a `choice`, only that model's."""
-    trees = [model.classifier for model in models.values() if isinstance(model.classifier, Trees)]
-    outputs, normalised = {}, {}
+    outputs, normalised, in_expressions = {}, {}, []
     for index, (name, model) in enumerate(models.items()):
         wanted = F.lit(True) if choice is None else choice == index
         if isinstance(model.classifier, Weights):
             outputs[name] = F.when(wanted, classifiers.margins(model))
             normalised[name] = F.when(wanted, classifiers.softmax(name, model.spec.classes))
-        elif _fit_in_expressions(trees):
+        elif _fit_in_expressions([*in_expressions, model.classifier]):
+            in_expressions.append(model.classifier)
             shares = array_literal(model.classifier.shares.tolist(), "array<double>")
             outputs[name] = F.when(wanted, F.get(shares, classifiers.leaf_by_branches(model)))
         else:

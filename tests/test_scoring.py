@@ -14,9 +14,10 @@ from pyspark.ml.functions import vector_to_array
 
 from rowcast.model import FOREST, LOGISTIC, Model, Weights
 from rowcast.operators import scoring
+from rowcast.training.pipelines import feature_stages, to_pipeline_model
 from rowcast.training.spark_ml import import_pipeline_model
 from tests.builders import SMALL, TYPED, learnable_rows, stump, table, trees
-from tests.comparisons import as_tuples
+from tests.comparisons import as_tuples, physical_plan
 
 
 def rows_with(spark, *values):
@@ -103,3 +104,27 @@ def test_a_model_with_other_slots_is_not_imported(spark):
     fitted = spark_ml_model(rows, DecisionTreeClassifier(maxDepth=1), slots=("b", "a", "scaled"))
     with pytest.raises(ValueError, match="does not match"):
         import_pipeline_model(spark, fitted, SMALL)
+
+
+@pytest.mark.parametrize(
+    "classifier", [LogisticRegression, DecisionTreeClassifier, RandomForestClassifier]
+)
+def test_an_exported_model_scores_in_spark_ml_as_it_does_here(spark, path, classifier):
+    rows = table(spark, learnable_rows(400), TYPED).coalesce(1)
+    fitted = Pipeline(stages=[*feature_stages(SMALL), classifier()]).fit(rows)
+    model = import_pipeline_model(spark, fitted, SMALL)
+    to_pipeline_model(spark, model).save(path("saved"))
+
+    as_in_messages = rows.toDF("row_id", "label", "A", "B", "C")
+    theirs = PipelineModel.load(path("saved")).transform(as_in_messages).collect()
+    for ours, exported in zip(scoring.score(rows, model).collect(), theirs, strict=True):
+        assert ours.prediction == exported.prediction
+        assert ours.probability == pytest.approx(list(exported.probability), abs=1e-12)
+
+
+def test_a_single_tree_stays_in_the_jvm_beside_a_forest(spark):
+    leaves = [(tree, 0, -1, 0.0, -1, -1, (1, 0, 0)) for tree in range(2)]
+    forest = Model(SMALL, FOREST, "{}", {}, trees(*leaves))
+    scored, names = scoring.with_predictions(rows_with(spark, 11.0), [forest, stump()])
+    assert tuple(scored.select(names).first()) == (0, 2)
+    assert "Python" not in physical_plan(scored.select(names[1]))
