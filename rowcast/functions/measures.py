@@ -1,7 +1,7 @@
 """Statistics and classification measures as column expressions."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # Probabilities or impurity gains that are closer than this count as equal.
 TIE_TOLERANCE = 1e-12
 
+# Sums of squares can overflow beyond the first magnitude. Such values are measured in units of the
+# second, a power of two, which changes no digit.
+_HUGE = 2.0**450
+_HUGE_UNIT = 2.0**600
+
 
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several columns within a row."""
@@ -39,14 +44,30 @@ def gini(class_counts: Sequence[Column]) -> Column:
     return 1 - F.try_divide(add_up(count * count for count in counts), total * total)
 
 
-def sample_std(value: Column | str) -> Column:
+def safe_unit(low: Column, high: Column) -> Column:
+    """A unit in which the finite values from `low` to `high` can be squared and added up."""
+    return F.when(F.greatest(-low, high) > _HUGE, _HUGE_UNIT).otherwise(1.0)
+
+
+def mean(value: Column) -> Column:
+    """Aggregate: the mean, which is finite for any finite values."""
+    return _in_safe_units(F.avg, value)
+
+
+def sample_std(value: Column) -> Column:
     """Aggregate: the standard deviation with divisor n - 1, exactly 0 for a constant.
 
     Merging partial results can leave a constant like 0.1 with a deviation of 1e-17, and dividing
     by that would blow rounding noise up to whole units.
     """
     constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(constant, 0.0).otherwise(F.stddev_samp(value))
+    return F.when(constant, 0.0).otherwise(_in_safe_units(F.stddev_samp, value))
+
+
+def _in_safe_units(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    is_ordinary = safe_unit(F.min(value), F.max(value)) == 1
+    in_huge_units = aggregate(value / _HUGE_UNIT) * _HUGE_UNIT
+    return F.when(is_ordinary, aggregate(value)).otherwise(in_huge_units)
 
 
 def class_counts(column: str, classes: range, prefix: str = "n") -> list[Column]:

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowcast.functions.measures import ratio_or_zero, sample_std
+from rowcast.functions.measures import mean, ratio_or_zero, safe_unit, sample_std
 from rowcast.functions.vectors import slot_name, slot_values
 from rowcast.model import Scaling
 from rowcast.spec import FeatureSpec
@@ -40,25 +40,44 @@ def fold_moments(rows: DataFrame, columns: Sequence[str], folds: int) -> DataFra
 def class_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The moments of every feature within each `label`, and the class mean in standard units."""
     values = rows.select("label", slot_values(columns))
-    by_class = values.groupBy("label", "slot").agg(
-        *_moments(F.col("value"), "n_rows"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
+    by_class = values.groupBy("label", "slot").agg(*part_moments(F.col("value")))
     # The overall moments follow from those of the classes, which saves a second pass.
-    feature = Window.partitionBy("slot")
-    n_rows, n_all = F.col("n_rows"), F.sum("n_rows").over(feature)
-    overall_mean = F.sum(n_rows * F.col("mean")).over(feature) / n_all
-    squares = (n_rows - 1) * F.zeroifnull("std") ** 2 + n_rows * F.col("offset") ** 2
-    varies = F.min("low").over(feature) < F.max("high").over(feature)
-    overall_std = F.when(varies, F.sqrt(F.try_divide(F.sum(squares).over(feature), n_all - 1)))
-    return by_class.withColumn("offset", F.col("mean") - overall_mean).select(
+    offset = F.col("mean") - F.col("pooled.mean")
+    return with_pooled_moments(by_class, Window.partitionBy("slot")).select(
         "label",
         slot_name(columns),
         "n_rows",
         "mean",
         "std",
-        ratio_or_zero(F.col("offset"), overall_std).alias("scaled_mean"),
+        ratio_or_zero(offset, F.col("pooled.std")).alias("scaled_mean"),
+    )
+
+
+def part_moments(value: Column) -> list[Column]:
+    """Aggregates that can be pooled later: `n_rows`, `mean`, `std`, `low` and `high`."""
+    return [*_moments(value, "n_rows"), F.min(value).alias("low"), F.max(value).alias("high")]
+
+
+def with_pooled_moments(parts: DataFrame, together: WindowSpec) -> DataFrame:
+    """Add `pooled`, a struct of the `part_moments` of all values of the parts in a window."""
+    n_rows, n_all = F.col("n_rows"), F.sum("n_rows").over(together)
+    low, high = F.min("low").over(together), F.max("high").over(together)
+    unit, centre = F.col("_unit"), F.col("_centre")
+    own_mean, own_std = F.col("mean") / unit, F.zeroifnull("std") / unit
+    squares = F.sum((n_rows - 1) * own_std**2 + n_rows * (own_mean - centre) ** 2).over(together)
+    variance = F.try_divide(F.when(low < high, squares).otherwise(0.0), n_all - 1)
+    pooled = F.struct(
+        n_all.alias("n_rows"),
+        (centre * unit).alias("mean"),
+        (F.sqrt(variance) * unit).alias("std"),
+        low.alias("low"),
+        high.alias("high"),
+    )
+    return (
+        parts.withColumn("_unit", safe_unit(low, high))
+        .withColumn("_centre", F.sum(n_rows * own_mean).over(together) / n_all)
+        .withColumn("pooled", pooled)
+        .drop("_unit", "_centre")
     )
 
 
@@ -71,7 +90,7 @@ def _values(rows: DataFrame, columns: Sequence[str], *others: Column) -> DataFra
 def _moments(value: Column, count_name: str) -> list[Column]:
     return [
         F.count(value).alias(count_name),
-        F.avg(value).alias("mean"),
+        mean(value).alias("mean"),
         sample_std(value).alias("std"),
     ]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowcast import FeatureSpec
 from rowcast.functions.vectors import feature_vector
-from rowcast.operators.scaling import fit_fold_scalings, fit_scaling
+from rowcast.operators.scaling import class_moments, fit_fold_scalings, fit_scaling
 from tests.builders import SMALL, TYPED, learnable_rows, table
 
 
@@ -46,6 +46,14 @@ def test_infinite_moments_fail_clearly(spark):
         fit_scaling(rows_with(spark, [1.0, 2.0, inf]), SMALL)
 
 
+@pytest.mark.parametrize("huge", [1e200, -1.5e308])
+def test_extreme_values_have_finite_moments(spark, huge):
+    rows = rows_with(spark, [1.0, huge, 2.0, huge]).withColumn("label", F.col("row_id") % 2)
+    assert fit_scaling(rows, SMALL)["c"] == pytest.approx((huge / 2, abs(huge) / 3**0.5))
+    scaled = [abs(row.scaled_mean) for row in class_moments(rows, ["c"]).collect()]
+    assert scaled == pytest.approx([3**0.5 / 2] * 2)
+
+
 def test_a_fold_never_sees_its_own_values(spark):
     rows = rows_with(spark, [1e9, 1.0, -1e9, 3.0]).withColumn("fold", F.col("row_id") % 2)
     assert fit_fold_scalings(rows, SMALL, 2)[0]["c"] == pytest.approx((2.0, 2**0.5))
