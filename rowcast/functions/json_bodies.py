@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -17,23 +17,30 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
 }
 
-# The start of a string, boolean, array or object, and the key in front of such a value.
+# The start of a string, boolean, array or object; an integer that surely fits; and any key.
 _OTHER_VALUE = r'\s*+["tf\[{]'
-_KEY_OF_OTHER_VALUE = rf'([{{,]\s*+)("(?:[^"\\:,]|\\.)++"\s*+:)(?={_OTHER_VALUE})'
+_SMALL_INTEGER = r"\s*+-?\d{1,9}+\s*+[,}]"
+_KEY = r'([{,]\s*+)("(?:[^"\\:,]|\\.)++"\s*+:)'
 
 
 def parse_body(body: Column, schema: StructType) -> Column:
     """The fields of a binary body as a struct.
 
     `from_json` skips a value that does not fit its field, even a broken one, and would keep the 1
-    in `{"a": 1, "a": "x"}`. The few bodies with a non-numeric value are therefore validated, and
-    get `"a": null` written in front of that value. Text fields take any value and need no help.
+    in `{"a": 1, "a": "x"}`. The few bodies that may have such a value are therefore validated, and
+    get `"a": null` written in front of every value. Text fields take any value and need no help.
     """
     text = body.cast("string")
-    text_fields = [field.name for field in schema if field.dataType == StringType()]
-    outside_text_fields = "".join(f'(?<!"{re.escape(name)}":)' for name in text_fields)
+
+    def names(data_type: DataType) -> list[str]:
+        return [re.escape(field.name) for field in schema if field.dataType == data_type]
+
+    outside_text_fields = "".join(f'(?<!"{name}":)' for name in names(StringType()))
     is_unusual = text.rlike(f":(?={_OTHER_VALUE}){outside_text_fields}")
-    with_resets = F.regexp_replace(text, _KEY_OF_OTHER_VALUE, "$1$2null,$2")
+    for name in names(IntegerType()):
+        # An escape may spell the name in another way.
+        is_unusual |= text.contains("\\") | text.rlike(rf'"{name}"\s*+:(?!{_SMALL_INTEGER})')
+    with_resets = F.regexp_replace(text, _KEY, "$1$2null,$2")
     repaired = F.when(top_level_keys(body).isNotNull(), with_resets)
     return F.from_json(F.when(is_unusual, repaired).otherwise(text), schema)
 

@@ -3,10 +3,9 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from rowcast.distributed.execution import cached
+from rowcast.distributed.execution import cached, spread
 from rowcast.operators import archive
 from rowcast.sources.model_store import load_newest_model
 from rowcast.sources.storage import require_separate
@@ -25,6 +24,11 @@ class ArchiveReport:
     n_unreadable: int
 
 
+def read_outputs(spark: SparkSession, topic: Topic, spec: FeatureSpec) -> DataFrame:
+    """The `distinct_outputs` of a topic, parsed on all cores."""
+    return archive.distinct_outputs(spread(topic.read(spark), "msg_offset"), spec)
+
+
 def load_archive(
     spark: SparkSession,
     topic: Topic,
@@ -37,10 +41,8 @@ def load_archive(
     Unreadable bodies go to `quarantine` with their bytes, first time and number of records.
     """
     require_separate(spark, *topic.folders, table, quarantine)
-    outputs = archive.distinct_outputs(topic.read(spark), spec)
-    unreadable = ~F.col("readable")
-    with cached(outputs.withColumn("msg_value", F.when(unreadable, F.col("msg_value")))) as bodies:
-        set_aside = bodies.where(unreadable).select("msg_value", "first_written", "n_records")
+    with cached(read_outputs(spark, topic, spec)) as bodies:
+        set_aside = bodies.where("NOT readable").select("msg_value", "first_written", "n_records")
         report = ArchiveReport(
             n_predictions=write_table(archive.predictions(bodies, spec), table),
             n_unreadable=write_table(set_aside, quarantine),
@@ -60,7 +62,7 @@ def backfill(
     require_separate(spark, *topic.folders, output)
     require_separate(spark, model_dir, output)
     model = load_newest_model(spark, model_dir, spec)
-    past = archive.predictions(archive.distinct_outputs(topic.read(spark), spec), spec)
+    past = archive.predictions(read_outputs(spark, topic, spec), spec)
     n_rescored = write_table(archive.rescore(past, model), output)
     log.info("rescored %d predictions with model %d", n_rescored, model.model_id)
     return n_rescored

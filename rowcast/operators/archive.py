@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcast.distributed.ordered import quantiles
+from rowcast.distributed.execution import evaluate_once
 from rowcast.functions.times import utc_date
 from rowcast.model import Model
 from rowcast.operators.messages import decode_outputs, is_readable_output
@@ -11,20 +11,35 @@ from rowcast.operators.scoring import score
 from rowcast.sources.topics import RECORD_KEY
 from rowcast.spec import FeatureSpec
 
-_LATENCY_PERCENTILES = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99, "max_micros": 100}
+_LATENCY_QUANTILES = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
+
+# The rank of a reported latency is off by at most one in this many messages.
+_QUANTILE_ACCURACY = 10_000
 
 
 def distinct_outputs(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One decoded row per distinct body, with `first_written`, `n_records` and `readable`.
 
-    Redeliveries are merged by record first. That spreads a body with very many copies over all
-    tasks, and each body is parsed only once.
+    Bodies are parsed where they are read. A readable one crosses the shuffle as a digest and those
+    fields that are used later; `msg_value` is kept only for the others. Redeliveries are merged by
+    record first, which spreads a body with very many copies over all tasks.
     """
-    bodies = messages.groupBy("msg_value").agg(
-        F.min("msg_ts").alias("first_written"),
-        F.count_distinct(F.struct(*RECORD_KEY)).alias("n_records"),
+    fields = [*spec.feature_columns, "prediction", "ingest_timestamp"]
+    judged = decode_outputs(messages, spec).withColumn("readable", is_readable_output(spec))
+    return (
+        evaluate_once(judged)
+        .groupBy(
+            F.unhex(F.sha2("msg_value", 256)).alias("digest"),
+            "readable",
+            F.when(~F.col("readable"), F.col("msg_value")).alias("msg_value"),
+        )
+        .agg(
+            *(F.min(name).alias(name) for name in fields),
+            F.min("msg_ts").alias("first_written"),
+            F.count_distinct(*RECORD_KEY).alias("n_records"),
+        )
+        .drop("digest")
     )
-    return decode_outputs(bodies, spec).withColumn("readable", is_readable_output(spec))
 
 
 def predictions(outputs: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -57,13 +72,11 @@ def class_changes(rescored: DataFrame) -> DataFrame:
 
 
 def daily_latency(past: DataFrame) -> DataFrame:
-    """Per day, percentiles and the maximum of the time from ingest to first output."""
+    """Per day, sketched quantiles and the exact maximum of the time from ingest to first output."""
     latency = F.unix_micros("first_written") - F.unix_micros("ingest_timestamp")
-    day = utc_date("ingest_timestamp").alias("ingest_date")
-    latencies = past.select(day, latency.alias("value"))
-    reported = (
-        F.max(F.when(F.col("part") == percentile, F.col("value"))).alias(name)
-        for name, percentile in _LATENCY_PERCENTILES.items()
+    sketched = F.percentile_approx(latency, list(_LATENCY_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return past.groupBy(utc_date("ingest_timestamp").alias("ingest_date")).agg(
+        F.count("*").alias("n_messages"),
+        *(sketched[place].alias(name) for place, name in enumerate(_LATENCY_QUANTILES)),
+        F.max(latency).alias("max_micros"),
     )
-    percentiles = quantiles(latencies, ["ingest_date"], 100)
-    return percentiles.groupBy("ingest_date").agg(F.max("n_rows").alias("n_messages"), *reported)

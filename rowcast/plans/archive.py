@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.distributed.workspace import work_folder
-from rowcast.jobs.archive import backfill, load_archive
+from rowcast.jobs.archive import backfill, load_archive, read_outputs
 from rowcast.operators import archive
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
@@ -62,8 +62,7 @@ RESCORE_ARCHIVE_SQL = f"""
 
 def scoring_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily median and tail of the delay between a message and its published prediction."""
-    messages = inputs.captured_topic(data_dir, "scored_archive").read(spark)
-    outputs = archive.distinct_outputs(messages, SPEC)
+    outputs = read_outputs(spark, inputs.captured_topic(data_dir, "scored_archive"), SPEC)
     return archive.daily_latency(archive.predictions(outputs, SPEC))
 
 

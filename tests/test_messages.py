@@ -4,7 +4,13 @@ from math import inf, nan
 from pyspark.sql import functions as F
 
 from rowcast.functions.json_bodies import top_level_keys
-from rowcast.operators.messages import decode_inputs, input_body, output_body, score_messages
+from rowcast.operators.messages import (
+    decode_inputs,
+    decode_outputs,
+    input_body,
+    output_body,
+    score_messages,
+)
 from tests.builders import SMALL, body, messages, record, stump, table
 from tests.comparisons import as_tuples
 
@@ -35,6 +41,19 @@ def test_any_body_is_read_without_failing(spark):
     assert as_tuples(decoded) == list(enumerate(READINGS.values()))
 
 
+def test_the_last_prediction_wins_even_if_it_is_no_integer(spark):
+    repeats = {
+        '"prediction":2': 2,
+        '"prediction":1.5': None,
+        '"prediction" : NaN': None,
+        '"prediction":99999999999': None,
+        '"\\u0070rediction":1e0': None,
+    }
+    bodies = (f'{{"prediction":1,{repeat}}}'.encode() for repeat in repeats)
+    decoded = decode_outputs(messages(spark, *(record(*pair) for pair in enumerate(bodies))), SMALL)
+    assert as_tuples(decoded.select("msg_offset", "prediction")) == list(enumerate(repeats.values()))
+
+
 def read_with_standard_library(text: str) -> tuple | None:
     """The keys and features of a body; None if text follows the object, which Spark tolerates."""
     try:
