@@ -35,6 +35,11 @@ def widen_number(column: str) -> Column:
     return F.expr(f"try_cast(`{column}` AS DOUBLE) + 0D")
 
 
+def as_number(column: str, data_type: str) -> Column:
+    """The number in a column of any type."""
+    return parse_number(column) if data_type == "string" else widen_number(column)
+
+
 def cell_state(text: Column, number: Column) -> Column:
     """'empty', 'bad', 'nan', 'infinite' or 'finite', given a cell and the number read from it."""
     return (

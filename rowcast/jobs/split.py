@@ -16,8 +16,6 @@ from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 log = logging.getLogger(__name__)
 
-_LOGGED_LABELS = 50
-
 
 @dataclass(frozen=True)
 class SplitReport:
@@ -41,7 +39,8 @@ def split_dataset(
     """Send exactly `fraction` of the rows online and the rest offline, keeping the class shares.
 
     Nothing is cleaned: all columns are written with their cells unchanged, and no column is added.
-    Earlier output is replaced.
+    Earlier output is replaced. Keys that are null or repeat so that no split of the exact size
+    exists raise `ValueError` before anything is written.
     """
     tables.protect_input(spark, source, offline_path, online_path)
     raw = tables.read_rows(spark, source, spec)
@@ -62,7 +61,8 @@ def split_dataset(
         [partial(write_side, "offline", offline_path), partial(write_side, "online", online_path)],
     )
     classes = pin(splits.class_distribution(quotas))
+    planned = tuple(classes.agg(*(F.zeroifnull(F.sum(n)) for n in ("n_offline", "n_online"))).first())
+    if planned != (n_offline, n_online):
+        raise ValueError(f"the input changed: {planned} rows planned, {n_offline, n_online} written")
     log.info("split %d rows: %d offline, %d online", n_offline + n_online, n_offline, n_online)
-    for row in classes.select("label", "n_all", "n_offline", "n_online").take(_LOGGED_LABELS):
-        log.info("label %s: %d rows, %d offline, %d online", *row)
     return SplitReport(n_offline + n_online, n_offline, n_online, classes)

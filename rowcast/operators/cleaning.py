@@ -41,12 +41,25 @@ def present_columns(rows: DataFrame, spec: FeatureSpec) -> list[str]:
 
 
 def text_column(column: str) -> str:
-    """Where `coerce(keep_text=True)` leaves the original cells of a column."""
+    """Where `coerce_once(keep_text=True)` leaves the original cells of a column."""
     return f"_text_{column}"
 
 
-def coerce(rows: DataFrame, spec: FeatureSpec, *, keep_text: bool = False) -> DataFrame:
-    """Turn whichever label and feature columns exist into doubles and leave the others alone."""
+def coerce(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Turn whichever label and feature columns exist into doubles and leave the others alone.
+
+    This is a plain projection: later filters and column selections reach the scan.
+    """
+    types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    known = present_columns(rows, spec)
+    return rows.withColumns({column: cells.as_number(column, types[column]) for column in known})
+
+
+def coerce_once(rows: DataFrame, spec: FeatureSpec, *, keep_text: bool = False) -> DataFrame:
+    """`coerce` ahead of a test of all cells, which would otherwise parse each of them again.
+
+    Nothing is pushed down or pruned through it, so select and filter first.
+    """
     types = {name.lower(): data_type for name, data_type in rows.dtypes}
     known = present_columns(rows, spec)
     if keep_text:
@@ -63,7 +76,7 @@ def coerce(rows: DataFrame, spec: FeatureSpec, *, keep_text: bool = False) -> Da
 
 
 def restore_text(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Undo `coerce(keep_text=True)`: put the original cells back in place of the numbers."""
+    """Undo `coerce_once(keep_text=True)`: put the original cells back in place of the numbers."""
     known = present_columns(rows, spec)
     restored = rows.withColumns({column: F.col(text_column(column)) for column in known})
     return restored.drop(*map(text_column, known))
@@ -77,7 +90,7 @@ def with_bad_feature(rows: DataFrame, spec: FeatureSpec, *, keep_text: bool = Fa
         for column in spec.feature_columns
     )
     first_bad = F.expr(f"CASE {' '.join(branches)} END")
-    checked = coerce(rows, spec, keep_text=True).withColumn("bad_feature", first_bad)
+    checked = coerce_once(rows, spec, keep_text=True).withColumn("bad_feature", first_bad)
     texts = [] if keep_text else map(text_column, spec.known_columns)
     return evaluate_once(checked.drop(*texts))
 
@@ -101,7 +114,7 @@ def is_trainable(spec: FeatureSpec) -> Column:
 
 def drop_incomplete(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Coerce, then drop rows with a null or NaN in any label or feature column that exists."""
-    return coerce(rows, spec).where(cells.none_missing(present_columns(rows, spec)))
+    return coerce_once(rows, spec).where(cells.none_missing(present_columns(rows, spec)))
 
 
 def scorable_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -119,7 +132,7 @@ def complete_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 def trainable_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The typed rows that a model can be fitted or judged on, with the class number in `label`."""
     require_columns(rows, spec, label=True)
-    kept = coerce(rows, spec).where(is_trainable(spec))
+    kept = coerce_once(rows, spec).where(is_trainable(spec))
     return kept.withColumn("label", F.col(spec.label_column).try_cast("int"))
 
 
@@ -138,7 +151,7 @@ def incomplete_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
     first = F.get("_failing", 0)
     return (
-        coerce(rows, spec, keep_text=True)
+        coerce_once(rows, spec, keep_text=True)
         .transform(where_wide, ~is_complete(spec))
         .withColumn("_failing", F.filter(all_cells, lambda cell: cells.is_missing(cell["number"])))
         .withColumns(

@@ -96,7 +96,7 @@ def with_stops(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> DataF
 
 def typed_lines(lines: DataFrame, headers: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Every data line as numbers. `complete` judges it by the known columns that its file has."""
-    typed = cleaning.coerce(bind_columns(lines, headers, spec), spec)
+    typed = cleaning.coerce_once(bind_columns(lines, headers, spec), spec)
     return typed.withColumn("complete", _has_no_gap(spec)).drop("positions")
 
 

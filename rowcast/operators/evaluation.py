@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcast.distributed.ordered import with_preceding, with_range_blocks
 from rowcast.functions.measures import (
     TIE_TOLERANCE,
     class_counts,
@@ -15,6 +14,8 @@ from rowcast.functions.measures import (
     weighted_f1,
 )
 
+_BLOCKS_PER_LOG_ODDS = 4096
+
 
 def confusion_matrix(scored: DataFrame, classes: range) -> DataFrame:
     """One row for every pair of `label` and `prediction`, also those that never occur."""
@@ -101,7 +102,8 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
     """The exact one-against-rest area under the ROC curve of every class; ties count half.
 
     Each positive row beats the negative rows with a lower probability, so running counts over the
-    distinct probabilities stand in for all pairs.
+    distinct probabilities stand in for all pairs. They are sorted in narrow blocks of log odds,
+    which are fixed in advance and finest near 0 and 1, where probabilities crowd.
     """
     levels = (
         _per_class(scored)
@@ -111,19 +113,26 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
             F.count_if(~F.col("is_label")).alias("negatives"),
         )
     )
-    ranked = with_preceding(
-        with_range_blocks(levels, ["class_no", "p"]),
-        ["class_no"],
-        ["p"],
-        F.sum,
-        {"beaten": F.col("negatives")},
+    log_odds = F.log((F.col("p") + 1e-300) / (1 - F.col("p") + 1e-300))
+    block = F.floor(log_odds * _BLOCKS_PER_LOG_ODDS)
+
+    def beaten(order: str, *within: str) -> Column:
+        lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("negatives").over(lower)).cast("double")
+
+    wins_in_block = F.col("positives") * (beaten("p", "class_no", "block") + F.col("negatives") / 2)
+    ranked = (
+        levels.withColumn("block", block)
+        .withColumn("wins", wins_in_block)
+        .groupBy("class_no", "block")
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+        .withColumn("wins", F.col("wins") + F.col("positives") * beaten("block", "class_no"))
     )
-    wins = F.col("positives") * (F.zeroifnull("beaten") + F.col("negatives") / 2)
 
     def summary(number: int) -> Column:
         n_positive, n_negative, n_wins = (
             F.zeroifnull(F.sum(F.when(F.col("class_no") == number, value)))
-            for value in (F.col("positives"), F.col("negatives"), wins)
+            for value in map(F.col, ("positives", "negatives", "wins"))
         )
         return F.struct(
             F.lit(number).alias("class_no"),

@@ -56,16 +56,18 @@ def node_traffic(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def permutation_importance(rows: DataFrame, model: Model, seed: int = DEFAULT_SEED) -> DataFrame:
+def permutation_importance(
+    rows: DataFrame, model: Model, seed: int = DEFAULT_SEED, at_most_rows: int | None = None
+) -> DataFrame:
     """The weighted F1 that is lost when one feature is shuffled among the trainable rows.
 
     The rows are dealt at random into rings of bounded size, and each takes values from its
     neighbour. That is a random permutation without a global sort, and one shuffle serves all
-    features.
+    features. `at_most_rows`, such as the count before cleaning, saves a pass to size the rings.
     """
     spec = model.spec
     features = spec.feature_columns
-    rings = max(1, math.ceil(rows.count() / _ROWS_PER_RING))
+    rings = max(1, math.ceil((at_most_rows or rows.count()) / _ROWS_PER_RING))
     ring = Window.partitionBy("ring").orderBy("seat")
     paired = rows.select(
         "label",

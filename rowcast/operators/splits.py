@@ -55,8 +55,8 @@ def remainder_fold(key: str, folds: int = DEFAULT_FOLDS) -> Column:
 def with_stratum(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the label's number; empty, bad and NaN labels form one null stratum."""
     [(_, data_type)] = rows.select(spec.label_column).dtypes
-    read = cells.parse_number if data_type == "string" else cells.widen_number
-    return rows.withColumn("stratum", F.nanvl(read(spec.label_column), F.lit(None)))
+    number = cells.as_number(spec.label_column, data_type)
+    return rows.withColumn("stratum", F.nanvl(number, F.lit(None)))
 
 
 def stratum_quotas(
@@ -133,6 +133,8 @@ def fill_quotas(
     share of the stratum. Only the rows that close, a few times the square root of their number,
     are ranked; the others are just counted. Should the last draw lie farther out, the margin is
     widened, so the sizes are always exact. Every row is then compared with that draw in place.
+
+    Rows with the same key, or none, draw alike. If a quota ends among them, `ValueError` is raised.
     """
     keys = [*within, "stratum"]
     ticket = F.struct(uniform_draw(spec.key, "stratified", seed).alias("draw"), spec.key)
@@ -143,12 +145,14 @@ def fill_quotas(
     search = Observation()
     last_tickets = (
         _last_tickets(tickets, keys, margin)
-        .observe(search, F.count_if("missed").alias("n_missed"))
+        .observe(search, F.count_if("missed").alias("n_missed"), F.count_if("tied").alias("n_tied"))
         .select(*keys, F.col("n_all").alias("_n_stratum"), F.col("ticket").alias("_last_ticket"))
     )
     compared = attach(drawn, last_tickets, keys, size="_n_stratum", spread_by=spec.key)
     if search.get["n_missed"]:
         return fill_quotas(rows, spec, quotas, seed, within, margin * 4)
+    if search.get["n_tied"]:
+        raise ValueError(f"no split has the exact sizes, because {spec.key} is null or repeats")
     side = F.when(F.col("_ticket") <= F.col("_last_ticket"), "online").otherwise("offline")
     return compared.withColumn("split", side).drop("_ticket", "_last_ticket", "_n_stratum")
 
@@ -175,7 +179,7 @@ def nested_roles(
     )
     fold = F.when(F.col("row_role") == "train", random_fold(spec.key, folds, seed))
     return (
-        cleaning.coerce(sides, spec)
+        cleaning.coerce_once(sides, spec)
         .withColumn("complete", cleaning.is_complete(spec))
         .withColumn("row_role", role)
         .select(spec.key, "complete", "row_role", fold.alias("fold"))
@@ -201,4 +205,5 @@ def _last_tickets(tickets: DataFrame, keys: Sequence[str], margin: float) -> Dat
         .where((F.col("beyond") >= 0) & (F.col("beyond") < F.col("count")))
         .withColumn("ticket", F.when(quota > 0, F.col("close_ticket")))
         .withColumn("missed", (quota > 0) & F.col("ticket").isNull())
+        .withColumn("tied", F.col("ticket").isNotNull() & (F.col("beyond") > 0))
     )

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.distributed.execution import evaluate_once
@@ -115,15 +115,17 @@ def _ascii_lower(text: Column) -> Column:
 def frequent_bodies(messages: DataFrame, one_in: int = 500) -> DataFrame:
     """The bodies that make up more than one in `one_in` non-empty messages, counted exactly.
 
-    Only digests are shuffled, and a dominating body is merged to one row per task beforehand.
+    A first pass finds at most 2 * `one_in` candidates with a frequent-items sketch, which misses
+    no such body. The second counts only those, so neither shuffles a row per message.
     """
-    counts = (
-        messages.where(F.octet_length("msg_value") > 0)
-        .groupBy(F.unhex(F.sha2("msg_value", 256)).alias("digest"))
-        .agg(F.count("*").alias("n_rows"))
-    )
+    fingerprint = F.xxhash64("msg_value")
+    bodies = messages.where(F.octet_length("msg_value") > 0)
+    hashed = bodies.select(fingerprint.alias("fingerprint"))
+    [candidates] = hashed.freqItems(["fingerprint"], 1 / (2 * one_in)).first()
+    digest = F.when(fingerprint.isin(candidates), F.sha2("msg_value", 256))
     return (
-        counts.withColumn("n_total", counts.agg(F.sum("n_rows")).scalar())
-        .where(F.col("n_rows") * one_in > F.col("n_total"))
-        .select(F.lower(F.hex("digest")).alias("body_sha256"), "n_rows", "n_total")
+        bodies.groupBy(digest.alias("body_sha256"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("n_total", F.sum("n_rows").over(Window.partitionBy()))
+        .where(F.col("body_sha256").isNotNull() & (F.col("n_rows") * one_in > F.col("n_total")))
     )

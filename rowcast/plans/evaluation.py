@@ -217,7 +217,9 @@ def f1_gap_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the current model's F1 depends on each feature."""
     rows = inputs.trainable_survey(spark, data_dir, "row_id")
-    return inspection.permutation_importance(rows, inputs.newest_model(spark, data_dir))
+    model = inputs.newest_model(spark, data_dir)
+    n_raw = inputs.table(spark, data_dir, "survey_rows").count()
+    return inspection.permutation_importance(rows, model, at_most_rows=n_raw)
 
 
 @empty_on(

@@ -88,7 +88,7 @@ def vectors_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.newest_model(spark, data_dir)
     raw = inputs.survey_cells(spark, data_dir, "row_id").drop(SPEC.label_column)
     slots = (
-        cleaning.coerce(raw, SPEC)
+        cleaning.coerce_once(raw, SPEC)
         .withColumn("features", feature_vector(SPEC, model.scaling))
         .select("row_id", *vector_slots("features", SPEC))
     )

@@ -59,3 +59,22 @@ def test_features_are_parsed_once_and_a_tree_needs_no_python(spark, sample_dir):
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(QUERIES["top_risk_by_site"](spark, sample_dir))
     assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
+def test_filters_and_selections_reach_the_scan_through_coercion(spark, sample_dir):
+    rows = QUERIES["coerce_numeric"](spark, sample_dir).where("site_id = 3").select("row_id", "bmi")
+    plan = physical_plan(rows)
+    assert "EqualTo(site_id,3)" in plan and "highbp" not in plan
+
+
+def test_auc_reads_once_and_shuffles_distinct_probabilities_twice(spark, sample_dir):
+    plan = physical_plan(QUERIES["class_auc"](spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "rangepartitioning" not in plan
+    assert plan[plan.rindex("Window") :].count("Exchange") == 2
+
+
+def test_latencies_are_shuffled_without_features_and_sketched(spark, sample_dir):
+    plan = physical_plan(QUERIES["scoring_latency_quantiles"](spark, sample_dir))
+    first_shuffled = plan[plan.rindex("Exchange") :].splitlines()[1]
+    assert "Aggregate" in first_shuffled and "bmi" not in first_shuffled
+    assert "partial_percentile_approx" in plan

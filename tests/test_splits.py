@@ -109,6 +109,14 @@ def test_a_csv_without_a_key_is_split_with_its_cells_unchanged(spark, path):
     assert written(path("off")) == rows[4:-1]
 
 
+@pytest.mark.parametrize("key", ["id % 3", "CAST(NULL AS bigint)"])
+def test_keys_that_allow_no_exact_split_fail_before_anything_is_written(spark, path, key):
+    rows = spark.range(1000).selectExpr(f"{key} AS row_id", "0 AS y")
+    with pytest.raises(ValueError, match="row_id is null or repeats"):
+        split_dataset(spark, rows, path("off"), path("on"), spec=SMALL)
+    assert not Path(path("off")).exists() and not Path(path("on")).exists()
+
+
 def test_the_holdout_depends_on_key_and_seed_only(spark):
     def held_out(rows, seed):
         return {int(row.id) for row in rows.where(splits.in_holdout("id", seed=seed)).collect()}
