@@ -4,8 +4,10 @@ import argparse
 import json
 import logging
 import sys
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -20,13 +22,16 @@ from rowcast.jobs.split import split_dataset
 from rowcast.jobs.train import train
 from rowcast.operators.splits import DEFAULT_FOLDS, DEFAULT_FRACTION, DEFAULT_SEED
 from rowcast.plans.catalogue import QUERIES, describe_queries
+from rowcast.sources.csv_files import MULTILINE_SETTING
 from rowcast.sources.model_store import ModelNotFoundError, load_newest_model, save_model
-from rowcast.sources.storage import require_separate
+from rowcast.sources.storage import exists, require_separate
 from rowcast.sources.tables import write_table
 from rowcast.sources.topics import Topic, open_topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 from rowcast.streaming import landing, monitors, records
 from rowcast.streaming.lifecycle import finish
+from rowcast.training.fitting import DEFAULT_ROWS_PER_PARTITION
+from rowcast.training.pipelines import to_pipeline_model
 from rowcast.training.selection import DEFAULT_GRIDS, DEFAULT_PARALLELISM
 from rowcast.training.spark_ml import import_pipeline_model
 
@@ -69,11 +74,18 @@ _ARGUMENTS = {
     "output": {"help": "folder for the result; replaced"},
     "quarantine": {"help": "folder for what is set aside; replaced"},
     "folder": {"help": "new folder for everything that the four jobs write"},
-    "table": {"help": "folder of the Parquet table that the stream keeps up to date"},
+    "table": {"help": "folder of the table that the stream keeps up to date"},
     "summary": {"choices": [*_TRAFFIC_MONITORS, *_MODEL_MONITORS], "help": "what to watch"},
+    "kind": {
+        "choices": ["predictions", *_TRAFFIC_MONITORS, *_MODEL_MONITORS],
+        "help": "what the table holds",
+    },
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "data": {"help": "folder that holds the tables as <name>.parquet"},
     "--output": {"help": "write the whole result to this folder as Parquet; replaced"},
+    "--report": {"help": "new folder for the whole report (default: one in Spark's warehouse)"},
+    "--multiline": {"action": "store_true", "help": "let quoted CSV cells hold line breaks"},
+    "--keyed": {"action": "store_true", "help": "send each row's key as the message key"},
     "--model": {"help": "folder of the saved model; needed for classes and drift"},
     "--dead-letters": {"help": "divert the messages that cannot be scored to this folder"},
     "--fraction": {"type": float, "default": DEFAULT_FRACTION, "help": "share to send online"},
@@ -81,6 +93,12 @@ _ARGUMENTS = {
     "--folds": {"type": int, "default": DEFAULT_FOLDS, "help": "cross-validation folds"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
     "--parallelism": {"type": int, "default": DEFAULT_PARALLELISM, "help": "fits that run at once"},
+    "--rows-per-partition": {
+        "type": int,
+        "default": DEFAULT_ROWS_PER_PARTITION,
+        "help": "clean rows for each task of a fit",
+    },
+    "--sample-rows": {"type": int, "help": "train on about this many rows instead of all"},
     "--grids": {
         "type": _json_file,
         "default": DEFAULT_GRIDS,
@@ -116,7 +134,9 @@ def _command(name: str, usage: str):
     """Register a job under `name`. `usage` lists its arguments, and its docstring is its help."""
 
     def register(job: Callable[[SparkSession, Arguments], object]):
-        _COMMANDS[name] = job, [*usage.split(), "--spec", "--spark-ui"]
+        arguments = usage.split()
+        for_csv = ["--multiline"] if "rows" in arguments else []
+        _COMMANDS[name] = job, [*arguments, *for_csv, "--spec", "--spark-ui"]
         return job
 
     return register
@@ -126,32 +146,62 @@ def _topic(args: Arguments, name: str) -> Topic:
     return open_topic(getattr(args, name), dict(args.topic_option))
 
 
-@_command("split", "rows offline online --fraction --seed")
+def _stored(report: DataFrame, args: Arguments) -> DataFrame:
+    """Write a report whole, since only its first rows are printed."""
+    spark = report.sparkSession
+    name = f"{args.job_name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = args.report or f"{spark.conf.get('spark.sql.warehouse.dir')}/rowcast-reports/{name}"
+    report.write.parquet(path)
+    print(f"The whole report is in {path}")
+    return report
+
+
+def _chosen_monitor(spark: SparkSession, args: Arguments, name: str) -> monitors.Monitor:
+    if name in _TRAFFIC_MONITORS:
+        return _TRAFFIC_MONITORS[name](args.spec)
+    if args.model is None:
+        raise ValueError(f"the {name} monitor needs --model")
+    return _MODEL_MONITORS[name](load_newest_model(spark, args.model, args.spec))
+
+
+@_command("split", "rows offline online --fraction --seed --report")
 def _split(spark: SparkSession, args: Arguments) -> DataFrame:
     """Split raw rows into offline and online CSV datasets that keep the class shares."""
     outputs = args.offline, args.online
-    return split_dataset(spark, args.rows, *outputs, args.fraction, args.seed, args.spec).classes
+    report = split_dataset(spark, args.rows, *outputs, args.fraction, args.seed, args.spec)
+    return _stored(report.classes, args)
 
 
-@_command("train", "rows model --folds --holdout --seed --grids --parallelism")
+@_command(
+    "train",
+    "rows model --folds --holdout --seed --grids --parallelism --rows-per-partition --sample-rows",
+)
 def _train(spark: SparkSession, args: Arguments) -> dict:
     """Tune the model families by cross-validation and save the winner."""
     settings = args.folds, args.holdout, args.seed, args.spec, args.grids, args.parallelism
-    return asdict(train(spark, args.rows, args.model, *settings))
+    sizes = {"rows_per_partition": args.rows_per_partition, "sample_rows": args.sample_rows}
+    return asdict(train(spark, args.rows, args.model, *settings, **sizes))
 
 
-@_command("publish-files", "files input_topic --limit --topic-option")
+@_command("publish-files", "files input_topic --limit --report --topic-option")
 def _publish_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Send CSV files as messages, stopping each file at its first non-numeric cell."""
     topic = _topic(args, "input_topic")
-    return publish.publish_files(spark, args.files, topic, args.limit, args.spec).files
+    report = publish.publish_files(spark, args.files, topic, args.limit, args.spec)
+    files = _stored(report.files, args)
+    if report.n_refused or report.n_stopped:
+        raise ValueError(
+            f"{report.n_refused} files were refused and {report.n_stopped} stopped early; "
+            f"{report.n_sent} messages were sent"
+        )
+    return files
 
 
-@_command("publish-table", "rows input_topic quarantine --limit --topic-option")
+@_command("publish-table", "rows input_topic quarantine --limit --keyed --topic-option")
 def _publish_table(spark: SparkSession, args: Arguments) -> dict:
     """Send a table as messages, setting aside rows with non-numeric cells."""
-    outputs = _topic(args, "input_topic"), args.quarantine
-    return asdict(publish.publish_table(spark, args.rows, *outputs, args.limit, args.spec))
+    wiring = spark, args.rows, _topic(args, "input_topic"), args.quarantine
+    return asdict(publish.publish_table(*wiring, args.limit, args.spec, keyed=args.keyed))
 
 
 @_command(
@@ -199,10 +249,10 @@ def _list_dropped(spark: SparkSession, args: Arguments) -> dict:
     return {"n_dropped": n_dropped}
 
 
-@_command("clean-files", "files output")
+@_command("clean-files", "files output --report")
 def _clean_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the complete lines of CSV files with differing headers as one typed table."""
-    return prepare.clean_files(spark, args.files, args.output, args.spec)
+    return _stored(prepare.clean_files(spark, args.files, args.output, args.spec), args)
 
 
 @_command("rank", "rows model output --folds")
@@ -233,6 +283,14 @@ def _import_model(spark: SparkSession, args: Arguments) -> dict:
     return {"model_id": save_model(spark, model, args.model).model_id, "model_family": model.family}
 
 
+@_command("export-model", "model saved_pipeline")
+def _export_model(spark: SparkSession, args: Arguments) -> dict:
+    """Save the current model in a new folder, in the form that plain Spark ML loads."""
+    model = load_newest_model(spark, args.model, args.spec)
+    to_pipeline_model(spark, model).save(args.saved_pipeline)
+    return {"model_id": model.model_id, "model_family": model.family}
+
+
 @_command("land", "input_topic table checkpoint --dead-letters --bounded --topic-option")
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Append the messages of a topic to a typed table."""
@@ -255,17 +313,19 @@ def _track_predictions(spark: SparkSession, args: Arguments) -> None:
 @_command("monitor", "summary input_topic table checkpoint --model --bounded --topic-option")
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of hourly intake, distinct profiles, predicted classes or feature drift."""
-    source = _topic(args, "input_topic")
-    messages = source.read_stream(spark)
-    if args.summary in _TRAFFIC_MONITORS:
-        summary = _TRAFFIC_MONITORS[args.summary](messages, args.spec)
-    elif args.model is None:
-        raise ValueError(f"the {args.summary} monitor needs --model")
+    monitor, source = _chosen_monitor(spark, args, args.summary), _topic(args, "input_topic")
+    finish(monitor.start(spark, source, args.table, args.checkpoint, bounded=args.bounded))
+
+
+@_command("snapshot", "kind table output --model")
+def _snapshot(spark: SparkSession, args: Arguments) -> dict:
+    """Copy the current rows of a prediction table or a monitor to plain Parquet."""
+    require_separate(spark, args.table, args.output)
+    if args.kind == "predictions":
+        rows = records.read_prediction_table(spark, args.table)
     else:
-        model = load_newest_model(spark, args.model, args.spec)
-        summary = _MODEL_MONITORS[args.summary](messages, model)
-    require_separate(spark, *source.folders, args.table)
-    finish(monitors.start_monitor(summary, args.table, args.checkpoint, bounded=args.bounded))
+        rows = _chosen_monitor(spark, args, args.kind).read(spark, args.table)
+    return {"n_rows": write_table(rows, args.output)}
 
 
 @_command("query", "name data --output")
@@ -299,7 +359,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"rowcast {args.job_name}")
     spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     spark.conf.set(_METHOD_SIZE_SETTING, spark.conf.get(_METHOD_SIZE_SETTING, _LARGEST_JIT_METHOD))
+    if getattr(args, "multiline", False):
+        spark.conf.set(MULTILINE_SETTING, True)
     try:
+        if getattr(args, "report", None) and exists(spark, args.report):
+            raise ValueError(f"{args.report} exists already")
         report = args.job(spark, args)
     except KeyboardInterrupt:
         return 130

@@ -40,7 +40,7 @@ def run_all(
     tables.protect_input(spark, source, offline, online, quarantine)
     split_dataset(spark, rows, offline, online, seed=seed, spec=spec)
     train(spark, offline, model_dir, seed=seed, spec=spec, grids=grids)
-    publish_table(spark, online, requests, quarantine, spec=spec)
+    publish_table(spark, online, requests, quarantine, spec=spec, keyed=True)
     scorer = start_scorer(
         spark,
         requests,

@@ -22,7 +22,7 @@ from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
 log = logging.getLogger(__name__)
 
-_LOGGED_FILES = 50
+_LOGGED_EXAMPLES = 10
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,8 @@ class FilesReport:
     """`files` has a row per file: `accepted`, `missing_features` and the line it `stopped_at`."""
 
     n_sent: int
+    n_refused: int
+    n_stopped: int
     files: DataFrame
 
 
@@ -46,19 +48,23 @@ def publish_table(
     quarantine: str,
     limit: int | None = None,
     spec: FeatureSpec = HEALTH_SURVEY,
+    *,
+    keyed: bool = False,
 ) -> TableReport:
-    """Send each row as a message keyed by the row's key, and quarantine those that cannot be sent.
+    """Send each row as a message, and quarantine those that cannot be sent.
 
-    The quarantine replaces an earlier one. It holds the raw cells and names the `bad_feature`.
+    Messages have no key unless `keyed` asks for the row's. The quarantine replaces an earlier one.
+    It holds the raw cells and names the `bad_feature`.
     """
     tables.protect_input(spark, source, quarantine, *topic.folders)
-    rows = tables.read_keyed_rows(spark, source, spec)
+    read = tables.read_keyed_rows if keyed or limit is not None else tables.read_rows
+    rows = read(spark, source, spec)
     checked = cleaning.with_bad_feature(rows, spec, keep_text=True)
     rejected = checked.where(F.col("bad_feature").isNotNull())
     n_sent, n_rejected = run_together(
         spark,
         [
-            lambda: send_rows(rows, topic, spec, limit),
+            lambda: send_rows(rows, topic, spec, limit, key_prefix="" if keyed else None),
             lambda: tables.write_table(cleaning.restore_text(rejected, spec), quarantine),
         ],
     )
@@ -67,15 +73,26 @@ def publish_table(
 
 
 def send_rows(
-    rows: DataFrame, topic: Topic, spec: FeatureSpec, limit: int | None = None, key_prefix: str = ""
+    rows: DataFrame,
+    topic: Topic,
+    spec: FeatureSpec,
+    limit: int | None = None,
+    key_prefix: str | None = None,
 ) -> int:
-    """Send the publishable rows, or the `limit` with the lowest keys, and return their number."""
+    """Send the publishable rows, or the `limit` with the lowest keys, and return their number.
+
+    With a `key_prefix`, each message is keyed by that prefix and its row's key.
+    """
     cleaning.require_columns(rows, spec)
-    checked = cleaning.with_bad_feature(rows.select(spec.key, *spec.feature_columns), spec)
-    sendable = checked.where(F.col("bad_feature").isNull()).select(spec.key, *spec.feature_columns)
+    columns, key = spec.feature_columns, F.lit(None)
+    if key_prefix is not None:
+        key = F.concat(F.lit(key_prefix), F.col(spec.key).cast("string"))
+    if key_prefix is not None or limit is not None:
+        columns = [spec.key, *columns]
+    checked = cleaning.with_bad_feature(rows.select(columns), spec)
+    sendable = checked.where(F.col("bad_feature").isNull()).select(columns)
     if limit is not None:
         sendable = first_rows(sendable, key_order(spec), limit)
-    key = F.concat(F.lit(key_prefix), F.col(spec.key).cast("string"))
     return _send(sendable.withColumn("msg_key", key.cast("binary")), topic, spec)
 
 
@@ -102,7 +119,7 @@ def publish_files(
     files = pin(deliveries.with_stops(lines, headers, spec))
     bound = deliveries.bind_columns(lines, files.where("accepted"), spec)
     position = ["file_id", "line_no"]
-    sendable = cleaning.coerce(bound.select(*position, *spec.feature_columns), spec)
+    sendable = cleaning.coerce_once(bound.select(*position, *spec.feature_columns), spec)
     if limit is not None:
         sendable = first_rows(sendable, position, limit)
     envelope = {
@@ -111,9 +128,12 @@ def publish_files(
         "msg_key": F.lit(None).cast("binary"),
     }
     n_sent = _send(sendable.withColumns(envelope), topic, spec)
-    _log_troubled_files(files)
+    n_refused, n_stopped = files.agg(F.count_if(~F.col("accepted")), F.count("stopped_at")).first()
+    if n_refused or n_stopped:
+        log.warning("%d files were refused and %d stopped early, among them:", n_refused, n_stopped)
+        _log_examples(files)
     log.info("sent %d messages", n_sent)
-    return FilesReport(n_sent, files.drop("header", "header_line_no"))
+    return FilesReport(n_sent, n_refused, n_stopped, files.drop("header", "header_line_no"))
 
 
 def _send(rows: DataFrame, topic: Topic, spec: FeatureSpec) -> int:
@@ -123,9 +143,9 @@ def _send(rows: DataFrame, topic: Topic, spec: FeatureSpec) -> int:
     return sent.get["n_rows"]
 
 
-def _log_troubled_files(files: DataFrame) -> None:
+def _log_examples(files: DataFrame) -> None:
     troubled = files.where(~F.col("accepted") | F.col("stopped_at").isNotNull())
-    for file in troubled.orderBy("file_id").take(_LOGGED_FILES):
+    for file in troubled.orderBy("file_id").take(_LOGGED_EXAMPLES):
         name = file.asDict().get("file_path", file.file_id)
         if file.accepted:
             log.warning("file %s stopped at line %d: non-numeric text", name, file.stopped_at)

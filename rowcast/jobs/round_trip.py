@@ -1,17 +1,22 @@
 """Checking a deployment by following published rows through a live scorer."""
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from rowcast.distributed.execution import run_together
+from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.publish import key_order, send_rows
-from rowcast.jobs.score import read_traces, start_scorer
+from rowcast.jobs.score import decode_traces, start_scorer
 from rowcast.operators.cleaning import require_columns
 from rowcast.sources import tables
-from rowcast.sources.topics import Topic
+from rowcast.sources.topics import FolderTopic, Topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
-from rowcast.streaming.lifecycle import running
+from rowcast.streaming.lifecycle import finish, start_on_topic
 
 SMOKE_TEST_ROWS = 20
 
@@ -29,21 +34,36 @@ def round_trip(
     """Start a scorer at the end of the input topic, publish rows, and match up the answers.
 
     Returns the key of every row that reached the input topic, whether it was `scored`, and its
-    `prediction`. The message keys carry a tag of this run, so the topics may hold other traffic.
+    `prediction`.
+
+    The topics may be busy. Both are read only from where they ended when this run began, the scorer
+    answers only messages whose key carries this run's tag, and every wait is for an end offset
+    that was recorded beforehand.
     """
     rows = tables.read_keyed_rows(spark, source, spec)
     require_columns(rows, spec)
-    tag = f"{uuid.uuid4().hex}:"
-    scorer = start_scorer(spark, input_topic, output_topic, model_dir, checkpoint, spec, trace=True)
-    with running(scorer):
-        send_rows(rows, input_topic, spec, limit, key_prefix=tag)
+    run = uuid.uuid4().hex
+    tag = f"{run}:"
+    if not output_topic.folders:
+        # Only output to a folder is tied to one checkpoint. A new one starts at the topic's end.
+        checkpoint = f"{checkpoint}/{run}"
+    is_tagged = F.col("msg_key").cast("string").contains(tag)
+    wiring = spark, input_topic, output_topic, model_dir, checkpoint, spec
+    scorer = partial(start_scorer, *wiring, trace=True, bounded=True)
+
+    finish(scorer(only=F.expr(input_topic.no_message)))
+    taps = [_tap(spark, topic, is_tagged) for topic in (input_topic, output_topic)]
+    run_together(spark, taps)
+    send_rows(rows, input_topic, spec, limit, key_prefix=tag)
+    finish(scorer(only=is_tagged))
+    requests, outputs = run_together(spark, taps)
 
     def of_this_run(messages: DataFrame, key: Column) -> DataFrame:
         row_key = F.substr(key, F.lit(len(tag) + 1)).try_cast(tables.key_type(rows, spec))
         return messages.where(key.startswith(tag)).withColumn(spec.key, row_key)
 
-    sent = of_this_run(input_topic.read(spark), F.col("msg_key").cast("string")).select(spec.key)
-    answers = of_this_run(read_traces(spark, output_topic), F.col("input_key"))
+    sent = of_this_run(requests, F.col("msg_key").cast("string")).select(spec.key)
+    answers = of_this_run(decode_traces(outputs), F.col("input_key"))
     # A broker may hold a message twice, so both sides are merged by key instead of joined.
     return (
         sent.unionByName(answers.select(spec.key, "prediction"), allowMissingColumns=True)
@@ -52,6 +72,22 @@ def round_trip(
     )
 
 
+def _tap(spark: SparkSession, topic: Topic, wanted: Column) -> Callable[[], DataFrame]:
+    """A function that gives the `wanted` messages that have arrived since its first call."""
+    folder = work_folder(spark, "tap")
+    copy = FolderTopic(f"{folder}/messages")
+
+    def writer_for(messages: DataFrame) -> DataStreamWriter:
+        return copy.stream_writer(messages.where(wanted))
+
+    def catch_up() -> DataFrame:
+        wiring = spark, topic, writer_for, f"{folder}/checkpoint"
+        finish(start_on_topic(*wiring, skip_backlog=True, bounded=True))
+        return copy.read(spark)
+
+    return catch_up
+
+
 def smoke_test(
     spark: SparkSession,
     source: tables.Rows,

@@ -3,19 +3,19 @@
 import logging
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowcast.functions.json_bodies import write_body
 from rowcast.model import LOGISTIC, TREE, Model
 from rowcast.operators import cleaning, scoring
 from rowcast.operators.messages import output_body, score_messages
-from rowcast.sources import storage, tables
+from rowcast.sources import tables
 from rowcast.sources.model_store import load_newest_model
 from rowcast.sources.topics import RECORD_KEY, Topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
-from rowcast.streaming.lifecycle import finish, start
+from rowcast.streaming.lifecycle import start_on_topic
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ def start_scorer(
     first_start: Literal["latest", "earliest"] = "latest",
     trace: bool = False,
     bounded: bool = False,
+    only: Column | None = None,
 ) -> StreamingQuery:
     """Publish a prediction for every scorable message of `source`. The query keeps no state.
 
@@ -40,28 +41,20 @@ def start_scorer(
     whether a new checkpoint skips the messages that are already waiting. After that the checkpoint
     alone decides. Output has no key unless `trace` is set; then the key says which input and model
     the prediction came from (see `read_traces`). The query's progress reports `n_scored` next to
-    its input rows, so dropped messages do not go unnoticed.
+    its input rows, so dropped messages do not go unnoticed. `only` is a condition on the envelope
+    that leaves all other messages unanswered.
     """
     if first_start not in ("latest", "earliest"):
         raise ValueError(f"first_start must be 'latest' or 'earliest', got {first_start!r}")
     model = load_newest_model(spark, model_dir, spec)
     log.info("scoring with model %d, a %s %s", model.model_id, model.family, model.params)
 
-    def launch(messages: DataFrame, bounded: bool) -> StreamingQuery:
-        outputs = _output_messages(messages, model, trace)
-        return start(sink.stream_writer(outputs), checkpoint, bounded=bounded)
+    def writer_for(messages: DataFrame) -> DataStreamWriter:
+        wanted = messages if only is None else messages.where(only)
+        return sink.stream_writer(_output_messages(wanted, model, trace))
 
-    skip_backlog = first_start == "latest"
-    if source.can_seek_to_end:
-        return launch(source.read_stream(spark, from_end=skip_backlog), bounded)
-
-    started_marker = f"{checkpoint}/started"
-    if not storage.exists(spark, started_marker):
-        if skip_backlog:
-            # A run that selects nothing reads no data, yet records every waiting file as handled.
-            finish(launch(source.read_stream(spark).where(F.lit(False)), bounded=True))
-        storage.write_marker(spark, started_marker)
-    return launch(source.read_stream(spark), bounded)
+    modes = {"skip_backlog": first_start == "latest", "bounded": bounded}
+    return start_on_topic(spark, source, writer_for, checkpoint, **modes)
 
 
 def _output_messages(messages: DataFrame, model: Model, trace: bool) -> DataFrame:
@@ -74,10 +67,14 @@ def _output_messages(messages: DataFrame, model: Model, trace: bool) -> DataFram
 
 
 def read_traces(spark: SparkSession, sink: Topic) -> DataFrame:
+    return decode_traces(sink.read(spark))
+
+
+def decode_traces(outputs: DataFrame) -> DataFrame:
     """The output of a tracing scorer: the input's position and key, `model_id` and `prediction`."""
     trace = F.from_json(F.col("msg_key").cast("string"), _TRACE)
     body = F.from_json(F.col("msg_value").cast("string"), "prediction int")
-    return sink.read(spark).select(F.inline(F.array(trace)), body["prediction"].alias("prediction"))
+    return outputs.select(F.inline(F.array(trace)), body["prediction"].alias("prediction"))
 
 
 def scored_rows(rows: DataFrame, model: Model) -> DataFrame:

@@ -61,10 +61,14 @@ PUBLISH_OUTCOMES_SQL = f"""{_SENT_LINES_SQL}
 
 
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the survey, and return each row's message or the cell that kept it back."""
+    """Publish the survey, and return each row's message or the cell that kept it back.
+
+    Records are keyed here, only so that each message can be matched to its row.
+    """
     folder = work_folder(spark, "publish")
     topic, quarantine = FolderTopic(f"{folder}/topic"), f"{folder}/quarantine"
-    publish.publish_table(spark, inputs.table_path(data_dir, "survey_rows"), topic, quarantine)
+    source = inputs.table_path(data_dir, "survey_rows")
+    publish.publish_table(spark, source, topic, quarantine, keyed=True)
     message = F.col("msg_value").cast("string")
     sent = topic.read(spark).select(
         F.col("msg_key").cast("string").cast("bigint").alias("row_id"),

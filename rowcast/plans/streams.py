@@ -77,8 +77,7 @@ STREAM_DEAD_LETTERS_SQL = f"""
 
 def stream_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages received, kept and dropped per hour."""
-    messages = inputs.feed_topic(spark, data_dir).read_stream(spark)
-    return _caught_up(monitors.intake_counts(messages, SPEC))
+    return _caught_up(spark, data_dir, monitors.intake_counts(SPEC))
 
 
 STREAM_INTAKE_COUNTS_SQL = f"""
@@ -91,9 +90,8 @@ STREAM_INTAKE_COUNTS_SQL = f"""
 
 def stream_class_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of predicted classes over one-hour windows that start every quarter of an hour."""
-    messages = inputs.feed_topic(spark, data_dir).read_stream(spark)
-    windows = monitors.class_windows(messages, inputs.newest_model(spark, data_dir))
-    return _caught_up(windows.withColumn("share2", F.col("n2") / F.col("n_scored")))
+    monitor = monitors.class_windows(inputs.newest_model(spark, data_dir))
+    return _caught_up(spark, data_dir, monitor).withColumn("share2", F.expr("n2 / n_scored"))
 
 
 STREAM_CLASS_WINDOWS_SQL = f"""
@@ -107,8 +105,7 @@ STREAM_CLASS_WINDOWS_SQL = f"""
 
 def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far the continuous features lie from the current model's moments."""
-    messages = inputs.feed_topic(spark, data_dir).read_stream(spark)
-    return _caught_up(monitors.feature_drift(messages, inputs.newest_model(spark, data_dir)))
+    return _caught_up(spark, data_dir, monitors.feature_drift(inputs.newest_model(spark, data_dir)))
 
 
 STREAM_FEATURE_DRIFT_SQL = f"""
@@ -122,8 +119,7 @@ STREAM_FEATURE_DRIFT_SQL = f"""
 
 def stream_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different answer sets arrive each day, to tell fresh traffic from replays."""
-    messages = inputs.feed_topic(spark, data_dir).read_stream(spark)
-    return _caught_up(monitors.distinct_profiles(messages, SPEC))
+    return _caught_up(spark, data_dir, monitors.distinct_profiles(SPEC))
 
 
 EXACT_PROFILE_COUNTS_SQL = f"""
@@ -155,9 +151,9 @@ STREAM_PUBLISH_RUNS_SQL = """
     FROM runs GROUP BY partition_id, run"""
 
 
-def _caught_up(summary: DataFrame) -> DataFrame:
+def _caught_up(spark: SparkSession, data_dir: str, monitor: monitors.Monitor) -> DataFrame:
     """Run a monitor until it has seen all messages, and return its table."""
-    spark = summary.sparkSession
     folder = work_folder(spark, "monitor")
-    finish(monitors.start_monitor(summary, f"{folder}/table", f"{folder}/checkpoint", bounded=True))
-    return spark.read.schema(summary.schema).parquet(f"{folder}/table")
+    source, table = inputs.feed_topic(spark, data_dir), f"{folder}/table"
+    finish(monitor.start(spark, source, table, f"{folder}/checkpoint", bounded=True))
+    return monitor.read(spark, table)

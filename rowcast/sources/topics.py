@@ -30,6 +30,9 @@ RECORD_KEY = ("partition_id", "msg_offset")
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_OFFSETS_PER_CORE = 1_000_000
 
+# By default Spark passes over a file that is dated a week before the newest, as a moved one may be.
+_ANY_FILE_AGE = "365000d"
+
 # `monotonically_increasing_id` keeps the row number within a task in its lower 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
@@ -38,6 +41,8 @@ class Topic(Protocol):
     """What the jobs need from a topic. Messages to send have `msg_key` and `msg_value`."""
 
     can_seek_to_end: ClassVar[bool]
+    # A condition that no message meets, in the form that reads least.
+    no_message: ClassVar[str]
 
     @property
     def folders(self) -> list[str]:
@@ -70,6 +75,7 @@ class FolderTopic:
     min_partitions: int | None = None
 
     can_seek_to_end: ClassVar[bool] = False
+    no_message: ClassVar[str] = "_metadata.file_size < 0"
 
     @property
     def folders(self) -> list[str]:
@@ -88,7 +94,7 @@ class FolderTopic:
             path = f"{folder}{slash}{{{name}}}"
         elif not storage.exists(spark, path):
             storage.make_folder(spark, path)
-        reader = spark.readStream.schema(ENVELOPE)
+        reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", _ANY_FILE_AGE)
         if "maxFilesPerTrigger" not in self.options:
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores(spark))
         messages = _positioned(reader.options(**self.options).parquet(path))
@@ -138,6 +144,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     can_seek_to_end: ClassVar[bool] = True
+    no_message: ClassVar[str] = "false"
 
     @property
     def folders(self) -> list[str]:

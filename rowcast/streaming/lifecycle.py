@@ -1,11 +1,15 @@
 """Starting streaming queries and seeing them to their end."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowcast.sources import storage
+from rowcast.sources.topics import Topic
+
 log = logging.getLogger(__name__)
 
 _REPORT_SECONDS = 10
@@ -18,6 +22,30 @@ def start(writer: DataStreamWriter, checkpoint: str, *, bounded: bool) -> Stream
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def start_on_topic(
+    spark: SparkSession,
+    source: Topic,
+    writer_for: Callable[[DataFrame], DataStreamWriter],
+    checkpoint: str,
+    *,
+    skip_backlog: bool,
+    bounded: bool,
+) -> StreamingQuery:
+    """`start` a query over a topic. With `skip_backlog`, a new checkpoint begins at its end."""
+    if source.can_seek_to_end:
+        messages = source.read_stream(spark, from_end=skip_backlog)
+        return start(writer_for(messages), checkpoint, bounded=bounded)
+
+    started_marker = f"{checkpoint}/started"
+    if not storage.exists(spark, started_marker):
+        if skip_backlog:
+            # A run that selects nothing reads no data, yet records every waiting file as handled.
+            nothing = source.read_stream(spark).where(source.no_message)
+            finish(start(writer_for(nothing), checkpoint, bounded=True))
+        storage.write_marker(spark, started_marker)
+    return start(writer_for(source.read_stream(spark)), checkpoint, bounded=bounded)
+
+
 def finish(query: StreamingQuery) -> None:
     """Log a query's micro-batches until it ends, and stop it if the wait is interrupted."""
     ended, last_logged = False, -1
@@ -47,7 +75,8 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Run a block while an unbounded query is live, then let the query catch up and stop it.
 
     The query also catches up beforehand. By then it has fixed its starting offsets, so it cannot
-    skip anything that the block sends.
+    skip anything that the block sends. Catching up needs a quiet moment, so the topic must be a
+    private one; on a shared topic, use bounded runs.
     """
     try:
         query.processAllAvailable()

@@ -1,109 +1,144 @@
-"""Running summaries of a topic by record time. Each also works on a batch of messages.
+"""Running summaries of a topic by record time.
 
-Senders' clocks can be off by days or decades and every message must count, so there is no
-watermark. That is affordable because the state is a few numbers per hour or day: it grows with the
-calendar and not with the traffic, which is merged within each task before the shuffle.
+Senders' clocks can be off by days or decades and every message must count, so no watermark could
+bound a stream's state. Monitors keep none. Each micro-batch is summarised on its own, in a few
+numbers per hour or day that can be merged with those of any other batch.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowcast.functions.measures import class_counts, sample_std
+from rowcast.functions.measures import class_counts
 from rowcast.functions.times import utc_date
 from rowcast.functions.vectors import scaled_columns
 from rowcast.model import Model
 from rowcast.operators.cleaning import is_finite, is_scorable
 from rowcast.operators.messages import body_size, decode_inputs, scorable_messages, score_messages
+from rowcast.operators.scaling import part_moments, with_pooled_moments
+from rowcast.sources.batch_log import BatchLog, Merge
 from rowcast.sources.storage import require_separate
+from rowcast.sources.topics import ENVELOPE, Topic
 from rowcast.spec import FeatureSpec
-from rowcast.streaming.lifecycle import start
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from rowcast.streaming.upserts import start_upserts
 
 # 2 ** 14 registers give the distinct count a standard error below 1%.
 _SKETCH_BITS = 14
 
 
-def intake_counts(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
+@dataclass(frozen=True)
+class Monitor:
+    """How to `summarise` messages, `merge` such summaries, and `present` the result."""
+
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Merge
+    present: Callable[[DataFrame], DataFrame] = lambda merged: merged
+
+    def start(
+        self,
+        spark: SparkSession,
+        source: Topic,
+        table: str,
+        checkpoint: str,
+        *,
+        bounded: bool = False,
+    ) -> StreamingQuery:
+        """Keep `table` up to date with a topic."""
+        require_separate(spark, *source.folders, table)
+        wiring = source.read_stream(spark), self.merge, table, checkpoint
+        return start_upserts(*wiring, prepare=self.summarise, bounded=bounded)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The summary after the last finished micro-batch. It can be read at any time."""
+        merged = BatchLog(spark, table, self.merge).read()
+        if merged is None:
+            merged = self.summarise(spark.createDataFrame([], ENVELOPE))
+        return self.present(merged)
+
+
+def intake_counts(spec: FeatureSpec) -> Monitor:
     """Messages received, kept and dropped by the scorer, and their bytes, per UTC hour."""
-    hours = (
-        decode_inputs(messages, spec)
-        .select("msg_ts", is_scorable(spec).alias("kept"), body_size().alias("size"))
-        .groupBy(F.window("msg_ts", "1 hour"))
-        .agg(
-            F.count("*").alias("n_received"),
-            F.count_if("kept").alias("n_kept"),
-            F.count_if(~F.col("kept")).alias("n_dropped"),
-            F.sum("size").alias("n_bytes"),
+
+    def summarise(messages: DataFrame) -> DataFrame:
+        hour = F.window("msg_ts", "1 hour")["start"].alias("hour_start")
+        return (
+            decode_inputs(messages, spec)
+            .select(hour, is_scorable(spec).alias("kept"), body_size().alias("size"))
+            .groupBy("hour_start")
+            .agg(
+                F.count("*").alias("n_received"),
+                F.count_if("kept").alias("n_kept"),
+                F.count_if(~F.col("kept")).alias("n_dropped"),
+                F.sum("size").alias("n_bytes"),
+            )
         )
-    )
-    return hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
+    return Monitor(summarise, partial(_add_up, key="hour_start"))
 
-def class_windows(
-    messages: DataFrame, model: Model, length: str = "1 hour", slide: str = "15 minutes"
-) -> DataFrame:
+
+def class_windows(model: Model, length: str = "1 hour", slide: str = "15 minutes") -> Monitor:
     """Scored messages per sliding window and predicted class."""
-    windows = (
-        score_messages(messages, model)
-        .select("msg_ts", "prediction")
-        .groupBy(F.window("msg_ts", length, slide))
-        .agg(F.count("*").alias("n_scored"), *class_counts("prediction", model.spec.classes))
-    )
-    return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
+    def summarise(messages: DataFrame) -> DataFrame:
+        window = F.window("msg_ts", length, slide)["start"].alias("window_start")
+        return (
+            score_messages(messages, model)
+            .select("msg_ts", "prediction")
+            .select(window, "prediction")
+            .groupBy("window_start")
+            .agg(F.count("*").alias("n_scored"), *class_counts("prediction", model.spec.classes))
+        )
 
-def feature_drift(messages: DataFrame, model: Model) -> DataFrame:
+    return Monitor(summarise, partial(_add_up, key="window_start"))
+
+
+def feature_drift(model: Model) -> Monitor:
     """Daily moments of the continuous features in the model's units; 0 and 1 mean no drift."""
-    spec = model.spec
-    return (
-        decode_inputs(messages, spec)
-        .where(is_finite(spec))
-        .withColumns({"msg_date": utc_date("msg_ts"), **scaled_columns(model.scaling)})
-        .unpivot("msg_date", spec.continuous_columns, "feature", "scaled")
-        .groupBy("msg_date", "feature")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.avg("scaled").alias("scaled_mean"),
-            sample_std("scaled").alias("scaled_std"),
+    spec, keys = model.spec, ["msg_date", "feature"]
+
+    def summarise(messages: DataFrame) -> DataFrame:
+        return (
+            decode_inputs(messages, spec)
+            .where(is_finite(spec))
+            .withColumns({"msg_date": utc_date("msg_ts"), **scaled_columns(model.scaling)})
+            .unpivot("msg_date", spec.continuous_columns, "feature", "scaled")
+            .groupBy(*keys)
+            .agg(*part_moments(F.col("scaled")))
         )
-    )
 
+    def merge(parts: DataFrame) -> DataFrame:
+        pooled = with_pooled_moments(parts, Window.partitionBy(*keys))
+        return pooled.select(*keys, "pooled.*").dropDuplicates(keys)
+
+    def present(merged: DataFrame) -> DataFrame:
+        names = {"n_rows": "n_messages", "mean": "scaled_mean", "std": "scaled_std"}
+        return merged.select(*keys, *names).withColumnsRenamed(names)
+
+    return Monitor(summarise, merge, present)
 
-def distinct_profiles(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
+
+def distinct_profiles(spec: FeatureSpec) -> Monitor:
     """Scorable messages per day, and an estimate of how many different answer sets they hold."""
-    sketch = F.hll_sketch_agg(F.xxhash64(*spec.feature_columns), _SKETCH_BITS)
-    return (
-        scorable_messages(messages, spec)
-        .groupBy(utc_date("msg_ts").alias("msg_date"))
-        .agg(F.count("*").alias("n_messages"), F.hll_sketch_estimate(sketch).alias("n_profiles"))
-    )
-
-
-def start_monitor(
-    summary: DataFrame,
-    table: str,
-    checkpoint: str,
-    *,
-    bounded: bool = False,
-    state_partitions: int = 4,
-) -> StreamingQuery:
-    """Keep a Parquet table equal to a streaming summary, rewriting it after every micro-batch.
-
-    Spark commits one state file per shuffle partition and batch, which on a wide cluster would be
-    thousands of files for a few rows. The query takes its own, smaller number as it starts.
-    """
-    require_separate(summary.sparkSession, table, checkpoint)
-
-    def rewrite(batch: DataFrame, _: int) -> None:
-        batch.write.parquet(table, mode="overwrite")
-
-    writer = summary.writeStream.outputMode("complete").foreachBatch(rewrite)
-    conf = summary.sparkSession.conf
-    session_partitions = conf.get(_SHUFFLE_PARTITIONS)
-    conf.set(_SHUFFLE_PARTITIONS, state_partitions)
-    try:
-        return start(writer, checkpoint, bounded=bounded)
-    finally:
-        conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+
+    def summarise(messages: DataFrame) -> DataFrame:
+        sketch = F.hll_sketch_agg(F.xxhash64(*spec.feature_columns), _SKETCH_BITS)
+        days = scorable_messages(messages, spec).groupBy(utc_date("msg_ts").alias("msg_date"))
+        return days.agg(F.count("*").alias("n_messages"), sketch.alias("sketch"))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("msg_date").agg(
+            F.sum("n_messages").alias("n_messages"), F.hll_union_agg("sketch").alias("sketch")
+        )
+
+    def present(merged: DataFrame) -> DataFrame:
+        return merged.withColumn("n_profiles", F.hll_sketch_estimate("sketch")).drop("sketch")
+
+    return Monitor(summarise, merge, present)
+
+
+def _add_up(parts: DataFrame, key: str) -> DataFrame:
+    return parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in parts.drop(key).columns))

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rowcast.functions.times import MINUTE_MICROS, SECOND_MICROS, period_number
 from rowcast.model import Model
 from rowcast.operators.messages import score_messages
+from rowcast.sources.batch_log import BatchLog, Merge
 from rowcast.sources.topics import RECORD_KEY, Topic
-from rowcast.streaming.upserts import offset_bucket, start_upserts
+from rowcast.streaming.upserts import start_upserts
 
 # A longer silence than this ends a publishing run.
 RUN_GAP_MICROS = MINUTE_MICROS
@@ -37,18 +38,17 @@ def start_prediction_table(
     If a copy arrives after the model has changed, the record keeps the older model's prediction.
     """
     deliveries = score_messages(source.read_stream(spark), model).select(
-        offset_bucket(),
         *RECORD_KEY,
         "prediction",
         F.col("msg_ts").alias("ingest_timestamp"),
         F.lit(1).cast("bigint").alias("n_deliveries"),
         F.timestamp_micros(F.lit(model.saved_at_micros or 0)).alias("model_saved_at"),
     )
-    return start_upserts(deliveries, merge_deliveries, table, checkpoint, bounded=bounded)
+    return start_upserts(deliveries, _merge_deliveries, table, checkpoint, bounded=bounded)
 
 
-def merge_deliveries(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy("bucket", *RECORD_KEY).agg(
+def _merge_deliveries(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy(*RECORD_KEY).agg(
         F.min_by("prediction", "model_saved_at").alias("prediction"),
         F.min("ingest_timestamp").alias("ingest_timestamp"),
         F.sum("n_deliveries").alias("n_deliveries"),
@@ -57,7 +57,7 @@ def merge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def read_prediction_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(_PREDICTIONS).parquet(table).drop("bucket")
+    return _read(spark, table, _merge_deliveries, _PREDICTIONS).drop("model_saved_at")
 
 
 def start_activity_table(
@@ -69,7 +69,6 @@ def start_activity_table(
     so redeliveries vanish without a row per record.
     """
     marks = source.read_stream(spark).select(
-        offset_bucket(),
         "partition_id",
         period_number("msg_ts", RUN_GAP_MICROS).alias("period"),
         F.shiftright("msg_offset", 6).alias("offset_word"),
@@ -81,7 +80,7 @@ def start_activity_table(
 
 
 def _merge_marks(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("bucket", "partition_id", "period", "offset_word").agg(
+    return marks.groupBy("partition_id", "period", "offset_word").agg(
         F.bit_or("offset_bits").alias("offset_bits"), *_time_span()
     )
 
@@ -93,7 +92,7 @@ def publishing_runs(spark: SparkSession, activity_table: str) -> DataFrame:
     one row per partition and period, where a session window would sort all of a partition's records
     in one task. A late record that fills a gap joins two runs the next time this is read.
     """
-    activity = spark.read.schema(_ACTIVITY).parquet(activity_table)
+    activity = _read(spark, activity_table, _merge_marks, _ACTIVITY)
     periods = activity.groupBy("partition_id", "period").agg(
         F.sum(F.bit_count("offset_bits")).alias("n_records"), *_time_span()
     )
@@ -112,3 +111,8 @@ def publishing_runs(spark: SparkSession, activity_table: str) -> DataFrame:
 
 def _time_span() -> list[Column]:
     return [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+
+
+def _read(spark: SparkSession, table: str, merge: Merge, schema: str) -> DataFrame:
+    rows = BatchLog(spark, table, merge).read()
+    return spark.createDataFrame([], schema) if rows is None else rows

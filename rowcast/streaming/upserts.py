@@ -1,73 +1,39 @@
-"""Merging a stream into a Parquet table, for results that grow with the number of records.
+"""Merging a stream into a stored table, for results that late or repeated records may change.
 
-A copy of a record may arrive at any time, so streaming state could never be let go. The table
-itself is the state instead. It is partitioned by `bucket`, a hash of the topic partition and a
-range of its offsets. A micro-batch covers few such ranges and rewrites only their buckets, so its
-cost does not grow with the table, and a busy topic partition moves on from bucket to bucket.
+Such a record may arrive at any time, so streaming state could never be let go. The table is the
+state instead: every micro-batch adds its own merged rows to a `BatchLog`, at a cost that does not
+grow with the table.
 """
 
+import json
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowcast.distributed.execution import cached
 from rowcast.sources import storage
+from rowcast.sources.batch_log import BatchLog, Merge
 from rowcast.streaming.lifecycle import start
 
-type Merge = Callable[[DataFrame], DataFrame]
-
-# A bucket holds about one range until the table nears a trillion records. These two fix the
-# layout of a table; changing them requires a new one.
-_RANGE_BITS = 20
-_BUCKETS = 1 << 20
-
-
-def offset_bucket() -> Column:
-    """The bucket of a message."""
-    offset_range = F.xxhash64("partition_id", F.shiftright("msg_offset", _RANGE_BITS))
-    return F.pmod(offset_range, F.lit(_BUCKETS)).cast("int").alias("bucket")
-
 
 def start_upserts(
-    rows: DataFrame, merge: Merge, table: str, checkpoint: str, *, bounded: bool = False
+    rows: DataFrame,
+    merge: Merge,
+    table: str,
+    checkpoint: str,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    bounded: bool = False,
 ) -> StreamingQuery:
-    """Merge every micro-batch of `rows` into `table`, exactly once.
-
-    The rows have a `bucket` column. `merge` reduces rows with equal keys to one of the same shape.
-    """
-    storage.require_separate(rows.sparkSession, table, checkpoint)
-    sink = partial(upsert, merge=merge, table=table, staging=f"{checkpoint}/staged")
-    return start(rows.writeStream.foreachBatch(sink), checkpoint, bounded=bounded)
-
-
-def upsert(batch: DataFrame, batch_id: int, *, merge: Merge, table: str, staging: str) -> None:
-    """Merge one micro-batch into the buckets that it touches.
+    """Merge every micro-batch of `rows`, as `prepare` leaves it, into `table` exactly once.
 
-    The new content of those buckets is staged in full before the table changes. When a batch comes
-    again after a failure, its staged rows are copied again and not merged a second time.
+    A table belongs to one checkpoint. A query with a new one fails instead of mixing its batches in.
     """
-    spark = batch.sparkSession
-    staged_marker = f"{staging}/_batch_{batch_id}"
-    if not storage.exists(spark, staged_marker):
-        with cached(batch) as fresh:
-            merge(_with_stored_rows(fresh, table)).write.parquet(staging, mode="overwrite")
-        storage.write_marker(spark, staged_marker)
-    staged = spark.read.schema(merge(batch).schema).parquet(staging)
-    writer = staged.repartition("bucket").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table, mode="overwrite", partitionBy="bucket")
+    spark = rows.sparkSession
+    storage.require_separate(spark, table, checkpoint)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(storage.read_bytes(spark, f"{checkpoint}/metadata"))["id"]
+        BatchLog(spark, table, merge).commit(prepare(batch), batch_id, writer=query_id)
 
-def _with_stored_rows(fresh: DataFrame, table: str) -> DataFrame:
-    spark = fresh.sparkSession
-    if not storage.exists(spark, table):
-        return fresh
-    touched = fresh.select("bucket").distinct().collect()
-    folders = (f"{table}/bucket={row.bucket}" for row in touched)
-    stored = [folder for folder in folders if storage.exists(spark, folder)]
-    if not stored:
-        return fresh
-    reader = spark.read.schema(fresh.schema).option("basePath", table)
-    return fresh.unionByName(reader.parquet(*stored))
+    return start(rows.writeStream.foreachBatch(upsert), checkpoint, bounded=bounded)

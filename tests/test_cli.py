@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from rowcast.cli import main
 from rowcast.plans.catalogue import QUERIES
@@ -28,7 +29,8 @@ def test_from_a_raw_file_to_archived_predictions(spark, run, path):
     Path(path("raw.csv")).write_text("\n".join(["Y,A,B,C", *lines]))
     Path(path("grids.json")).write_text('{"DecisionTree": {"maxDepth": [1, 4]}}')
 
-    run("split @raw.csv @offline @online")
+    run("split @raw.csv @offline @online --report @classes")
+    assert spark.read.parquet(path("classes")).groupBy().sum("n_online").first()[0] == 100
     report = json.loads(run("train @offline @model --folds 2 --grids @grids.json"))
     assert (report["n_rows"], report["winner"]["params"]) == (400, {"maxDepth": 4})
     run("score-stream @requests @answers @model @scorer --bounded")
@@ -47,8 +49,24 @@ def test_from_a_raw_file_to_archived_predictions(spark, run, path):
     run("land @requests @landed @lander --dead-letters @dead --bounded")
     run("track-predictions @requests @model @tracked @tracker --bounded")
     run("monitor drift @requests @drift @watcher --model @model --bounded")
-    assert [spark.read.parquet(path(name)).count() for name in ("landed", "tracked")] == [100, 100]
-    assert spark.read.parquet(path("drift")).first().n_messages == 100
+    assert spark.read.parquet(path("landed")).count() == 100
+    assert json.loads(run("snapshot predictions @tracked @copy")) == {"n_rows": 100}
+    run("snapshot drift @drift @copy --model @model")
+    assert spark.read.parquet(path("copy")).first().n_messages == 100
+
+    run("export-model @model @exported")
+    assert PipelineModel.load(path("exported")).stages[-1].depth == 4
+
+
+def test_the_report_on_many_refused_files_is_stored_whole(spark, run, tmp_path, path):
+    (tmp_path / "in").mkdir()
+    for number in range(150):
+        (tmp_path / f"in/{number}.csv").write_text("A\n1\n")
+    assert "150 files were refused" in run("publish-files @in @topic --report @refused", status=1)
+    assert spark.read.parquet(path("refused")).where("missing_features = 'B,C'").count() == 150
+    assert "exists already" in run("publish-files @in @topic --report @in", status=1)
+    stored = run("clean-files @in @clean").splitlines()[0].rpartition(" ")[2]
+    assert spark.read.parquet(stored).count() == 150
 
 
 def test_mistakes_end_in_a_message_and_a_status(run):

@@ -43,7 +43,8 @@ def test_a_split_is_the_same_after_retries(spark, rows, path):
 
 def test_retries_publish_and_count_each_row_once(spark, rows, path):
     topic = FolderTopic(path("topic"))
-    report = publish_table(spark, flaky(rows.drop("row_id")), topic, path("rejected"), spec=SMALL)
+    source = flaky(rows.drop("row_id"))
+    report = publish_table(spark, source, topic, path("rejected"), spec=SMALL, keyed=True)
     keys = [row.msg_key for row in topic.read(spark).collect()]
     assert report.n_sent == len(keys) == len(set(keys)) == 300
 
@@ -62,7 +63,8 @@ def test_pinned_rows_live_in_the_folder_that_the_session_names(spark, rows):
     assert b"ReliableCheckpointRDD" in pin(rows).rdd.toDebugString()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

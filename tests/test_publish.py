@@ -1,4 +1,7 @@
 import json
+import shutil
+import threading
+import uuid
 from pathlib import Path
 
 import pytest
@@ -6,7 +9,7 @@ import pytest
 from rowcast.jobs.publish import TableReport, publish_files, publish_table
 from rowcast.jobs.round_trip import smoke_test
 from rowcast.sources.topics import FolderTopic
-from tests.builders import RAW, SMALL, table
+from tests.builders import RAW, SMALL, body, messages, record, table
 from tests.comparisons import as_tuples
 
 ROWS = [
@@ -36,17 +39,25 @@ def delivery(tmp_path) -> str:
 
 
 def test_bad_rows_are_quarantined_and_gaps_are_sent(spark, topic, path):
-    report = publish_table(spark, table(spark, ROWS, RAW), topic, path("rejected"), spec=SMALL)
+    rows = table(spark, ROWS, RAW)
+    report = publish_table(spark, rows, topic, path("rejected"), spec=SMALL, keyed=True)
     assert report == TableReport(n_sent=3, n_rejected=1)
     sent = {row.msg_key: json.loads(row.msg_value) for row in topic.read(spark).collect()}
     assert sent[b"2"] == {"A": 1, "B": None, "C": 3} and sent.keys() == {b"2", b"9", b"10"}
     assert as_tuples(spark.read.parquet(path("rejected"))) == [(*ROWS[2], "b")]
 
 
+@pytest.mark.parametrize("without", ["nothing", "row_id"])
+def test_messages_have_no_key_unless_asked(spark, topic, path, without):
+    publish_table(spark, table(spark, ROWS, RAW).drop(without), topic, path("rejected"), spec=SMALL)
+    assert [row.msg_key for row in topic.read(spark).collect()] == [None] * 3
+
+
 @pytest.mark.parametrize(("limit", "keys"), [(0, []), (2, [b"2", b"9"])])
 def test_a_limit_sends_the_lowest_keys(spark, topic, path, limit, keys):
     rows = table(spark, ROWS, RAW).selectExpr("string(row_id) AS row_id", "a", "b", "c")
-    assert publish_table(spark, rows, topic, path("rejected"), limit, SMALL).n_sent == limit
+    report = publish_table(spark, rows, topic, path("rejected"), limit, SMALL, keyed=True)
+    assert report.n_sent == limit
     assert sorted(row.msg_key for row in topic.read(spark).collect()) == keys
 
 
@@ -70,7 +81,7 @@ def test_each_file_is_sent_up_to_its_first_bad_line(spark, delivery, topic, capl
     }
     assert outcomes == {"whole.csv": ("", None), "stops.csv": ("", 3), "refused.csv": ("A,C", None)}
     assert "stops.csv stopped at line 3" in caplog.text and "it lacks A,C" in caplog.text
-    assert report.n_sent == 4
+    assert (report.n_sent, report.n_refused, report.n_stopped) == (4, 1, 1)
     assert as_tuples(topic.read(spark).select("msg_key", "msg_value")) == [
         (None, b'{"A":3.0,"B":2.0,"C":1.0}'),
         (None, b'{"A":3.0,"B":2.0,"C":1.0}'),
@@ -92,3 +103,27 @@ def test_a_smoke_test_follows_the_first_rows_of_a_csv(spark, topic, path, stump_
     for _ in range(2):
         outcome = smoke_test(spark, *wiring, limit=3, spec=SMALL)
         assert as_tuples(outcome) == [(1, 1, True, 2), (3, 2, False, None), (4, 3, True, 0)]
+
+
+def test_a_smoke_test_ends_on_a_busy_topic_and_answers_only_itself(spark, topic, path, stump_dir):
+    topic.publish(messages(spark, record(0, body(11))))
+    (traffic,) = Path(topic.path).glob("*.parquet")
+    # This part of the backlog is deliberately corrupted, so that reading it would fail the test.
+    Path(topic.path, "backlog.parquet").write_text("not Parquet")
+    finished = threading.Event()
+
+    def keep_busy() -> None:
+        while not finished.wait(0.03):
+            shutil.copy(traffic, path("next"))
+            Path(path("next")).rename(traffic.with_stem(uuid.uuid4().hex))
+
+    sender = threading.Thread(target=keep_busy)
+    sender.start()
+    answers, rows = FolderTopic(path("answers")), table(spark, ROWS[:1], RAW)
+    try:
+        outcome = smoke_test(spark, rows, topic, answers, stump_dir, path("checkpoint"), spec=SMALL)
+    finally:
+        finished.set()
+        sender.join()
+    assert as_tuples(outcome) == [(10, 1, True, 2)]
+    assert answers.read(spark).count() == 1

@@ -1,4 +1,7 @@
+import os
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +63,19 @@ def test_restarts_and_crashes_lose_nothing_and_add_nothing(deployment):
         assert deployment.answered() == [0, 1, 1, 1, 2]
 
 
+def test_a_file_with_an_old_date_is_scored_once(deployment):
+    deployment.send(0)
+    deployment.catch_up(first_start="latest")
+    waiting = set(Path(deployment.source.path).iterdir())
+    deployment.send(1)
+    month_ago = time.time() - 30 * 86_400
+    for file in set(Path(deployment.source.path).iterdir()) - waiting:
+        os.utime(file, (month_ago, month_ago))
+    for _ in range(2):
+        deployment.catch_up()
+        assert deployment.answered() == [1]
+
+
 @pytest.mark.parametrize("backlog", [[], [0, 1]])
 def test_only_the_first_start_skips_waiting_messages(deployment, backlog):
     if backlog:
