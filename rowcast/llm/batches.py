@@ -1,7 +1,6 @@
 """Running NumPy and Arrow code on executors, over slices of text whose size is bounded."""
 
 import io
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructType
 
 import rowcast
 from rowcast.distributed.workspace import work_folder
-from rowcast.llm.shingles import whole_text
+from rowcast.llm.columns import spare_name, whole_text
 from rowcast.sources import storage
 
 type Batches = Iterator[pa.RecordBatch]
@@ -41,11 +40,6 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Columns], fields: str, slice_bytes: int
 ) -> DataFrame:

@@ -16,8 +16,8 @@ all, which no true match can fail. Candidates are then verified on the words the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.llm.batches import spare_name
-from rowcast.llm.shingles import SHINGLE_WORDS, shingles_of, whole_text, words_of
+from rowcast.llm.columns import spare_name, whole_text
+from rowcast.llm.shingles import SHINGLE_WORDS, shingles_of, words_of
 from rowcast.sources import staging
 
 CONTAINMENT = 0.8

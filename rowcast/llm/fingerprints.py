@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.distributed.ordered import top_per_group
-from rowcast.llm.batches import spare_name
-from rowcast.llm.shingles import SHINGLE_WORDS, shingles_of, whole_text, words_of
+from rowcast.llm.columns import spare_name, whole_text
+from rowcast.llm.shingles import SHINGLE_WORDS, shingles_of, words_of
 
 SKETCH_SIZE = 128
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions.draws import uniform_draw
-from rowcast.llm.batches import Columns, positions_in, spare_name, with_text_columns
-from rowcast.llm.shingles import whole_text
+from rowcast.llm.batches import Columns, positions_in, with_text_columns
+from rowcast.llm.columns import spare_name, whole_text
 from rowcast.llm.words import LETTERS, Words, folded_codes, split_words, window_hashes
 from rowcast.sources import staging
 

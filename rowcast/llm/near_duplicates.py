@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.llm import batches, tfidf
-from rowcast.llm.batches import Batches, Columns, map_batches, spare_name
+from rowcast.llm.batches import Batches, Columns, map_batches
+from rowcast.llm.columns import spare_name, whole_text
 from rowcast.llm.components import LINKS_PER_TASK, connected_components
-from rowcast.llm.shingles import SHINGLE_WORDS, whole_text
+from rowcast.llm.shingles import SHINGLE_WORDS
 from rowcast.llm.weighted_sampling import draw_samples, weighted_jaccard
 from rowcast.llm.words import window_hashes
 from rowcast.sources import staging

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.llm.anchors import Span, find_spans
-from rowcast.llm.batches import Columns, spare_name, with_text_columns
+from rowcast.llm.batches import Columns, with_text_columns
+from rowcast.llm.columns import spare_name
 
 _SLICE_BYTES = 2 << 20
 

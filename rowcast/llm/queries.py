@@ -107,7 +107,8 @@ def token_store_round_trip(
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, once for each such item."""
-    return find_contamination(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+    docs, items = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items)
 
 
 BENCHMARK_OVERLAPS_SQL = r"""

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text as operators see it: null is empty, and invalid bytes become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 

@@ -62,10 +62,14 @@ def with_token_counts(docs: DataFrame, tokenizers: Mapping[str, str]) -> DataFra
 
 @dataclass(frozen=True)
 class TokenLedger:
-    """The totals that are stored in `path`."""
+    """The totals that are stored in `path`.
+
+    `writer` names the series of batch ids. Another series is refused, not mistaken for replays.
+    """
 
     spark: SparkSession
     path: str
+    writer: str = ""
 
     def commit(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply a batch whole or not at all; False if it was applied before. Suits `foreachBatch`.
@@ -81,7 +85,7 @@ class TokenLedger:
             sign.alias("n_documents"),
             (sign * F.zeroifnull(F.col("n_tokens").cast("long"))).alias("n_tokens"),
         )
-        return self._log().commit(deltas, batch_id)
+        return self._log().commit(deltas, batch_id, self.writer)
 
     def totals(self, as_of: int | None = None) -> DataFrame:
         """`n_documents` and `n_tokens` by the `KEYS`, now or after the batch `as_of`.

@@ -28,8 +28,8 @@ from rowcast.distributed.ordered import with_preceding
 from rowcast.llm import batches, files, rans
 from rowcast.llm.batches import Batches, Columns, each_row, map_batches
 from rowcast.llm.byte_tokens import SLICE_BYTES, load_tokenizer
+from rowcast.llm.columns import whole_text
 from rowcast.llm.segments import read_vocabulary
-from rowcast.llm.shingles import whole_text
 from rowcast.sources import staging, storage
 
 _MAGIC = b"RTK1"

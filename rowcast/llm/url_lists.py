@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.distributed.ordered import with_preceding
-from rowcast.llm.batches import spare_name
+from rowcast.llm.columns import spare_name
 from rowcast.sources import staging
 
 # In rising order of precedence, for entries that tie.
