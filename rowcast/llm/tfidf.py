@@ -7,6 +7,7 @@ shard adds the counts up and answers in the same order, without repeating the ha
 is in every text therefore costs one entry a block.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -69,12 +70,16 @@ def pack_texts(texts: DataFrame, tables: Staging, block_bytes: int = BLOCK_BYTES
 def shingle_vectors(packed: PackedTexts, width: int, tables: Staging) -> DataFrame:
     """For each `node` with words, its shingle hashes as sorted `features` and their `weights`.
 
-    A shingle that is `tf` times in a text, and in `df` of all `n` texts, weighs
-    tf * (1 + ln((1 + n) / (1 + df))). The shingles that only one text has can match nothing, so
-    they are merged into one feature, which leaves every weighted Jaccard similarity as it is.
+    A shingle that is `tf` times in a text, and in `df` of all `n` texts, weighs 1 + ln(tf) times
+    1 + ln((1 + n) / (1 + df)). The second factor never falls below half of its value for df = 1.
+    Otherwise a text that is copied very often would weigh next to nothing beside the edits in its
+    copies, and the largest groups would be the ones to escape.
+
+    The shingles that only one text has can match nothing, so they are merged into one feature,
+    which leaves every weighted Jaccard similarity as it is.
 
     `weight` is the sum of the weights, `shared` the part of it that other texts have too, and
-    `rarity` the mean weight of one occurrence of a shingle.
+    `rarity` the mean of the second factor.
     """
     spark, n_texts = packed.blocks.sparkSession, packed.n_texts
     n_shards = max(packed.n_words // _SHINGLES_PER_SHARD, cores(spark))
@@ -131,14 +136,16 @@ def _add_up(shard: pa.Table) -> pa.Table:
 def _weigh(block: pa.Table, answers: pa.Table, width: int, n_texts: int) -> pa.Table:
     distinct, text_of, shingle_of, term_counts = _term_counts(block, width)
     frequency = _as_numbers(answers.sort_by("shard")["counts"], np.float32)[shingle_of]
-    weights = term_counts * (1 + np.log((1 + n_texts) / (1 + frequency)))
+    lowest_rarity = (1 + math.log((1 + n_texts) / 2)) / 2
+    emphasis = 1 + np.log(term_counts, dtype=np.float32)
+    weights = emphasis * np.maximum(1 + np.log((1 + n_texts) / (1 + frequency)), lowest_rarity)
     nodes = block["nodes"][0].values
     is_private = frequency == 1
 
     def by_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(text_of, values, len(nodes)).astype(np.float64)
 
-    total, private, n_shingles = map(by_text, (weights, weights * is_private, term_counts))
+    total, private, length = map(by_text, (weights, weights * is_private, emphasis))
     (privates,) = is_private.nonzero()
     stand_ins = privates[np.diff(text_of[privates], prepend=-1) > 0]
     weights[stand_ins] = private[text_of[stand_ins]]
@@ -148,12 +155,12 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, n_texts: int) -> pa.T
     vectors = {
         "node": nodes,
         "features": lists_of(distinct[shingle_of[kept]], offsets),
-        "weights": lists_of(weights[kept].astype(np.float32), offsets),
+        "weights": lists_of(weights[kept], offsets),
         "weight": total,
         "shared": total - private,
-        "rarity": total / np.maximum(n_shingles, 1),
+        "rarity": total / np.maximum(length, 1),
     }
-    return pa.table(vectors).filter(n_shingles > 0)
+    return pa.table(vectors).filter(length > 0)
 
 
 def _as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

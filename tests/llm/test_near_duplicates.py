@@ -21,9 +21,13 @@ def by_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
     """Each text's number and class, from the weighted similarity of every pair."""
     distinct = set(texts)
     frequency = Counter(shingle for text in distinct for shingle in set(corpora.shingles(text)))
+
+    def rarity(n_texts: int) -> float:
+        return 1 + math.log((1 + len(distinct)) / (1 + n_texts))
+
     vectors = [
         {
-            shingle: count * (1 + math.log((1 + len(distinct)) / (1 + frequency[shingle])))
+            shingle: (1 + math.log(count)) * max(rarity(frequency[shingle]), rarity(1) / 2)
             for shingle, count in Counter(corpora.shingles(text)).items()
         }
         for text in texts
@@ -100,7 +104,7 @@ def test_tables_without_words_lose_nothing(spark, texts):
 
 def test_large_groups_of_copies_become_one_class_each(spark):
     base = prose(400, 1)
-    near = [f"{base} visitor {number}" for number in range(3000)]
+    near = [with_edits(base, 2, seed) for seed in range(3000)]
     texts = [*near, *[prose(50, 2)] * 3000, *(prose(20, 10 + seed) for seed in range(3000))]
     sizes = with_duplicate_class(docs_of(spark, texts)).groupBy("class_size").count()
     assert as_tuples(sizes) == [(1, 3000), (3000, 6000)]
