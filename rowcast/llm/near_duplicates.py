@@ -11,7 +11,8 @@ Rare shingles weigh most, so boilerplate that many texts share does not make the
 5. Where a bucket still holds several classes, the texts outside its largest class are compared with
    all texts of other classes, in tiles. So no bucket is capped and no link in a bucket is lost.
 
-A comparison first looks at weights and signatures, and then computes the exact similarity.
+A comparison first looks at weights and signatures, inside the join that forms the pair. Only the
+pairs that may still be links are emitted, and for those the exact similarity is computed.
 """
 
 import math
@@ -35,6 +36,7 @@ from rowcast.sources import staging
 _ROUNDING = 1e-6
 _BITS_PER_SAMPLE = 4
 _SCREEN_DEVIATIONS = 4.5
+_PROFILE_CELLS = 128
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,7 @@ def _labels(vectors: DataFrame, likeness: Likeness, tables: staging.Staging) ->
     sign = partial(_sign, likeness=likeness)
     fields = (
         "rarity double, node long, weight double, shared double, "
-        "bits array<long>, buckets array<long>"
+        "bits array<long>, buckets array<long>, profile array<float>"
     )
     signatures = tables.table(map_batches(vectors, sign, fields))
     is_link = F.col("similarity") >= likeness.bar
@@ -161,10 +163,10 @@ def _labels(vectors: DataFrame, likeness: Likeness, tables: staging.Staging) ->
 
 
 def _sign(vectors: Batches, likeness: Likeness) -> Iterator[Columns]:
-    """Each text's buckets, and a few bits of every sample, packed plane by plane."""
+    """Each text's `buckets`, a few `bits` of every sample, and its weights summed into cells."""
     count = likeness.n_samples
     for batch in vectors:
-        sets = zip(batches.as_arrays(batch["features"]), batches.as_arrays(batch["weights"]))
+        sets = list(zip(batches.as_arrays(batch["features"]), batches.as_arrays(batch["weights"])))
         samples = np.array([draw_samples(*each, count, likeness.seed) for each in sets])
         numbered = (samples + np.arange(count, dtype=np.uint64)).ravel()
         band_starts = np.arange(0, len(numbered), likeness.band_size)
@@ -176,27 +178,29 @@ def _sign(vectors: Batches, likeness: Likeness) -> Iterator[Columns]:
         yield [
             *(batch[name] for name in ("rarity", "node", "weight", "shared")),
             *(list(values.reshape(len(batch), -1)) for values in packed),
+            [np.bincount(keys % _PROFILE_CELLS, weights, _PROFILE_CELLS) for keys, weights in sets],
         ]
 
 
-def _bucket_members(signatures: DataFrame, *columns: Column) -> DataFrame:
-    text = F.struct("rarity", "node", "weight", "shared", "bits").alias("text")
-    return signatures.select(F.explode("buckets").alias("bucket"), text, *columns)
+def _summary(*more: str) -> Column:
+    return F.struct("rarity", "node", "weight", "shared", "bits", *more).alias("text")
 
 
 def _pairs_with_centres(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     """The centre has the commonest shingles, so it is mostly the same in all buckets of a group."""
-    members = _bucket_members(signatures)
+    members = signatures.select(F.explode("buckets").alias("bucket"), _summary())
     centres = members.groupBy("bucket").agg(F.min("text").alias("other"))
-    return _plausible_pairs(members.join(centres.hint("merge"), "bucket"), likeness)
+    pairs = members.join(centres.hint("merge"), "bucket").where("text.node != other.node")
+    return _distinct_pairs(pairs.where(_may_link(likeness)))
 
 
 def _pairs_across_classes(
     signatures: DataFrame, labels: DataFrame, likeness: Likeness, tables: staging.Staging
 ) -> DataFrame:
     """A bucket is a grid of tiles: its outsiders are dealt over the rows, all texts over columns."""
-    labelled = signatures.join(labels, "node", "left")
-    members = _bucket_members(labelled, F.coalesce("label", "node").alias("label"))
+    members = signatures.join(labels, "node", "left").select(
+        F.explode("buckets").alias("bucket"), "node", F.coalesce("label", "node").alias("label")
+    )
     grids = (
         members.groupBy("bucket", "label")
         .count()
@@ -210,7 +214,8 @@ def _pairs_across_classes(
             F.ceil(F.col("size") / likeness.tile_size).alias("n_columns"),
         )
     )
-    unsettled = tables.table(members.join(grids.hint("merge"), "bucket"))
+    summaries = signatures.select("node", _summary("profile"))
+    unsettled = tables.table(members.join(grids.hint("merge"), "bucket").join(summaries, "node"))
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("text.node"), F.col(count))
@@ -229,18 +234,28 @@ def _pairs_across_classes(
         F.col("label").alias("other_label"),
     )
     tiles = outsiders.join(everyone.hint("merge"), ["bucket", "row", "column"])
-    return _plausible_pairs(tiles.where("label != other_label"), likeness)
 
+    # Two texts share no more in a cell than the smaller has there. Among the copies of one text,
+    # this tells apart nearly all whose edits differ.
+    smaller = F.zip_with("text.profile", "other.profile", lambda a, b: F.least(a, b))
+    in_cells = F.aggregate(smaller, F.lit(0.0), lambda total, cell: total + cell)
+    is_close = F.when(_may_link(likeness), _is_enough(in_cells, likeness))
+    return _distinct_pairs(tiles.where("label != other_label").where(is_close))
 
-def _plausible_pairs(pairs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The distinct pairs of `text` and `other` whose weights and signatures allow a link.
 
-    The conditions become part of the join that forms the pairs, which emits no others.
-    """
-    text, other = F.col("text"), F.col("other")
-    most_in_common = F.least(text["shared"], other["shared"])
-    union = text["weight"] + other["weight"] - most_in_common
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    nodes = "text.node", "other.node"
+    return pairs.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
+
+
+def _is_enough(common: Column, likeness: Likeness) -> Column:
+    """Whether `text` and `other` would be linked if they had this much weight in common."""
+    return common >= likeness.bar * (F.col("text.weight") + F.col("other.weight") - common)
 
+
+def _may_link(likeness: Likeness) -> Column:
+    """Whether the shared weights allow a link, and the signatures do not all but rule it out."""
+    text, other = F.col("text"), F.col("other")
     n_longs = math.ceil(likeness.n_samples / 64)
     unequal = [
         F.get(text["bits"], place).bitwiseXOR(F.get(other["bits"], place))
@@ -252,14 +267,7 @@ def _plausible_pairs(pairs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     expected = likeness.n_samples * (1 - likeness.bar)
     allowed = math.ceil(expected + _SCREEN_DEVIATIONS * math.sqrt(expected * likeness.threshold))
-
-    nodes = text["node"], other["node"]
-    return (
-        pairs.where(nodes[0] != nodes[1])
-        .where((most_in_common >= likeness.bar * union) & (differing <= allowed))
-        .select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"))
-        .distinct()
-    )
+    return _is_enough(F.least(text["shared"], other["shared"]), likeness) & (differing <= allowed)
 
 
 def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
