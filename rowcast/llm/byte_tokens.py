@@ -1,8 +1,8 @@
 """Token ids from the tokenizers library."""
 
 import json
+import string
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +11,29 @@ from tokenizers import Tokenizer
 from rowcast.llm import batches
 from rowcast.llm.segments import SegmentEncoder
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
+
+_SEGMENTS_PER_CALL = 512
+_WORD_ENDS = ".,;:!?"
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
 
-_SEGMENTS_PER_CALL = 2048
 # The first bytes of all UTF-8 sequences that may be white space.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BE_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+_IS_SPACE = _byte_set(b" \n")
+_IS_LETTER = _byte_set(string.ascii_letters.encode())
+_ENDS_WORD = _byte_set(_WORD_ENDS.encode())
 
 
 class TextTokenizer:
     """Gives the ids that the library gives for whole texts, without special tokens added.
 
-    A plain byte-level BPE starts a new token at every space that precedes a word. For such a
-    tokenizer only the distinct words of a batch go through the library, which is several times
-    faster. Any other tokenizer is given the texts as they are.
+    A plain byte-level BPE starts a new token at the space before a word and at the punctuation
+    after it. For such a tokenizer only the distinct words of a batch go through the library, which
+    is several times faster. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -34,28 +44,41 @@ class TextTokenizer:
         self.n_ids = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = self._library.get_added_tokens_decoder().values()
+        self._starts_word = ~_MAY_BE_SPACE
+        self._starts_word[[token.content.encode()[0] for token in added]] = False
         self._by_words = None
         if _is_plain_byte_level(json.loads(definition)):
-            self._by_words = SegmentEncoder(_spaces_before_words, self._encode_segments)
+            self._by_words = SegmentEncoder(self._word_edges, self._encode_segments)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         if self._by_words:
             return self._by_words.encode(texts)
-        ids = [self._ids(text, is_split=False) for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def _ids(self, text: str | tuple[str, ...], is_split: bool) -> np.ndarray:
-        (encoding,) = self._library.encode_batch_fast(
-            [text], is_pretokenized=is_split, add_special_tokens=False
-        )
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._library.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
+    def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """White space stays whole before an added token and at the end of a text."""
+        places = np.flatnonzero(data[1:-1] < ord("A")) + 1
+        before_word = _IS_SPACE[data[places]] & self._starts_word[data[places + 1]]
+        after_word = _ENDS_WORD[data[places]] & _IS_LETTER[data[places - 1]]
+        cuts = np.zeros(len(data), bool)
+        cuts[places] = before_word | after_word
+        cuts[offsets[offsets > 0] - 1] = False
+        return cuts
+
     def _encode_segments(self, segments: pa.StringArray) -> pa.ListArray:
-        """Encode many segments in a call, and tell them apart by the bytes that tokens cover."""
-        calls = batched(segments.to_pylist(), _SEGMENTS_PER_CALL)
-        ids = np.concatenate([self._ids(call, is_split=True) for call in calls])
+        """Encode segments in runs that have a cut at every seam, and part them by bytes covered."""
+        data, offsets = batches.utf8_bytes(segments)
+        starts_run = ~self._word_edges(data, offsets)[offsets[:-1]]
+        starts_run[::_SEGMENTS_PER_CALL] = True
+        runs = np.split(data, offsets[:-1][starts_run][1:])
+        ids = np.concatenate([self._ids(run.tobytes().decode()) for run in runs])
         covered = batches.offsets_of(self._token_bytes[ids])
-        return batches.lists_of(ids, np.searchsorted(covered, batches.utf8_bytes(segments)[1]))
+        return batches.lists_of(ids, np.searchsorted(covered, offsets))
 
 
 @lru_cache(maxsize=1)
@@ -64,13 +87,6 @@ def load_tokenizer(definition: bytes) -> TextTokenizer:
     return TextTokenizer(definition)
 
 
-def _spaces_before_words(data: np.ndarray) -> np.ndarray:
-    cuts = np.zeros(len(data), bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
-    return cuts
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether every character of a token stands for one byte of the text, and spaces part words."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
@@ -84,8 +100,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(model.get(setting) for setting in affixes)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            all("!" <= character <= "~" for character in token["content"])
-            and not (token["lstrip"] or token["rstrip"])
+            all("!" <= sign <= "~" and sign not in _WORD_ENDS for sign in token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )

@@ -24,13 +24,14 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
 class SegmentEncoder:
     """Cuts texts where no token can span the cut, and remembers the ids of recent segments.
 
-    `find_cuts` marks the UTF-8 bytes that may start a segment. `encode_segments` gives the ids of
-    segments that are not remembered. The memo holds at most `memo_bytes` of segments.
+    `find_cuts` takes UTF-8 bytes and the offsets of the texts in them, and marks the bytes that may
+    start a segment. `encode_segments` gives the ids of segments that are not remembered. Between
+    batches, the memo holds at most `memo_bytes` of segments.
     """
 
     def __init__(
         self,
-        find_cuts: Callable[[np.ndarray], np.ndarray],
+        find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray],
         encode_segments: Callable[[pa.StringArray], pa.ListArray],
         memo_bytes: int = _MEMO_BYTES,
     ) -> None:
@@ -42,7 +43,7 @@ class SegmentEncoder:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         data, text_offsets = utf8_bytes(texts)
-        is_bound = np.append(self._find_cuts(data), True)
+        is_bound = np.append(self._find_cuts(data, text_offsets), True)
         is_bound[text_offsets] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
         segments = pa.StringArray.from_buffers(
@@ -54,15 +55,20 @@ class SegmentEncoder:
     def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
         places = pc.index_in(distinct, value_set=self._segments).fill_null(-1).to_numpy().copy()
         is_new = places < 0
-        if not is_new.any():
-            return self._ids.take(places)
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._segments) + np.arange(len(new))
-        segments = pa.concat_arrays([self._segments, new])
-        ids = pa.concat_arrays([self._ids, self._encode_segments(new)])
+        if is_new.any():
+            new = distinct.filter(is_new)
+            ids = self._encode_segments(new)
+            places[is_new] = len(self._segments) + np.arange(len(new))
+            self._segments = pa.concat_arrays([self._segments, new])
+            self._ids = pa.concat_arrays([self._ids, ids])
+        found = self._ids.take(places)
+        if len(utf8_bytes(self._segments)[0]) > self._memo_bytes:
+            self._shrink(places)
+        return found
 
-        newest_first = np.concatenate([places, np.delete(np.arange(len(segments)), places)])
-        sizes = pc.binary_length(segments).to_numpy()[newest_first]
-        kept = newest_first[np.cumsum(sizes) <= self._memo_bytes]
-        self._segments, self._ids = segments.take(kept), ids.take(kept)
-        return ids.take(places)
+    def _shrink(self, just_used: np.ndarray) -> None:
+        """Keep half of the memo: the segments of the last batch, then those known longest."""
+        ranked = np.concatenate([just_used, np.delete(np.arange(len(self._segments)), just_used)])
+        sizes = np.diff(utf8_bytes(self._segments)[1])[ranked]
+        kept = ranked[np.cumsum(sizes) <= self._memo_bytes // 2]
+        self._segments, self._ids = self._segments.take(kept), self._ids.take(kept)

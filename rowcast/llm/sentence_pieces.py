@@ -102,7 +102,7 @@ class PieceCodec:
         texts = self._library.decode(batches.as_arrays(ids), num_threads=1) if len(ids) else []
         return pa.array(texts, pa.string())
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+    def _word_starts(self, data: np.ndarray, _offsets: np.ndarray) -> np.ndarray:
         """The first of each run of space marks, unless the model has pieces that reach across."""
         marks = np.zeros(len(data), bool)
         if not self._pieces_span_words:

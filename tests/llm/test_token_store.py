@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -33,11 +33,12 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-FRAGMENTS = [*"  \n\t\x1c\u0085  　a1.é日'", "'s", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\x1c\u0085  　a1.,!é日'", "'s", " the", "'ll", "<|endoftext|>"]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
+@example(["end\n\n", "start", "\n", "\nx", "\n\n<|endoftext|>"])
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, library, texts):
     found = tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
     assert found == [ids_of(library, text) for text in texts]
@@ -57,7 +58,7 @@ def test_the_memo_spares_recent_segments_and_forgets_old_ones():
         asked.extend(segments.to_pylist())
         return pa.array([[len(text)] for text in segments.to_pylist()], pa.list_(pa.int32()))
 
-    encoder = SegmentEncoder(lambda data: data == ord(" "), lengths, memo_bytes=6)
+    encoder = SegmentEncoder(lambda data, _: data == ord(" "), lengths, memo_bytes=6)
     found = [encoder.encode(pa.array([text]))[0].as_py() for text in (" a bb a", " a ccc", " bb a")]
     assert found == [[2, 3, 2], [2, 4], [3, 2]]
     assert asked == [" a", " bb", " ccc", " bb"]
