@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding, for merge-type (BPE) models with byte fallback."""
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +82,13 @@ class PieceCodec:
             if not library.is_control(number)
         }
         self._pieces_span_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        # The pairs of bytes that occur inside some piece or inside a character.
+        self._may_join = np.zeros((256, 256), bool)
+        self._may_join[:, 0x80:0xC0] = True
+        for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+            self._may_join[pair] = True
         self._table = MergeTable(pieces, self._n_ids)
-        self._encoder = SegmentEncoder(self._word_starts, self._encode_segments)
+        self._encoder = SegmentEncoder(self._safe_cuts, self._encode_segments)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         normalised = [self._library.normalize(text) for text in texts.to_pylist()]
@@ -102,14 +108,15 @@ class PieceCodec:
         texts = self._library.decode(batches.as_arrays(ids), num_threads=1) if len(ids) else []
         return pa.array(texts, pa.string())
 
-    def _word_starts(self, data: np.ndarray, _offsets: np.ndarray) -> np.ndarray:
-        """The first of each run of space marks, unless the model has pieces that reach across."""
-        marks = np.zeros(len(data), bool)
+    def _safe_cuts(self, data: np.ndarray, _offsets: np.ndarray) -> np.ndarray:
+        """Where no piece reaches across: between most pairs of bytes, and mostly before a word."""
+        cuts = np.zeros(len(data), bool)
         if not self._pieces_span_words:
             first, second, third = _SPACE_MARK.encode()
-            marks[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-            marks[3:] &= ~marks[:-3]
-        return marks
+            cuts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            cuts[3:] &= ~cuts[:-3]
+        cuts[1:] |= ~self._may_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return cuts
 
     def _encode_segments(self, segments: pa.StringArray) -> pa.ListArray:
         characters = code_points(batches.utf8_bytes(segments)[0].tobytes().decode())
