@@ -53,6 +53,7 @@ def with_text_columns(
             for start, stop in _spans(pc.binary_length(texts).to_numpy(), slice_bytes):
                 columns = compute(texts[start:stop].cast(pa.string()))
                 yield pa.record_batch(list(columns), schema=arrow_schema).to_struct_array()
+            _release_memory()
 
     # Declared nondeterministic so that the optimizer never copies the call into a later filter.
     derived, name = F.arrow_udf(derive, schema).asNondeterministic(), spare_name()
@@ -71,10 +72,17 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and Arrow's and NumPy's allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def each_row(batches: Batches) -> Iterator[dict]:
     """The rows as dictionaries, of which about a megabyte exists at a time."""
     for batch in batches:
