@@ -11,6 +11,9 @@ almost never hold a minimum. So the sketches follow the sizes.
 
 A pair is a candidate if the document lacks no more of the item's sketch than the item may miss in
 all, which no true match can fail. Candidates are then verified on the words themselves.
+
+A Bloom filter of fixed size discards nearly all shingles where they are read, so little is shuffled
+even if the items are too many to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,7 @@ from rowcast.sources import staging
 CONTAINMENT = 0.8
 
 _SPARE_HASHES = 3
+_BLOOM_WORD_BITS = 20
 
 
 def find_contamination(
@@ -76,6 +80,7 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     candidates = tables.table(
         _shingle_rows(docs, "doc", width)
         .where(F.col("hash") <= F.lit(ceiling))
+        .transform(_possibly_among, sketches)
         .join(sketches, "hash")
         .groupBy("doc", "item", "item_shingles", "hits_needed")
         .agg(F.count_distinct("hash").alias("hits"))
@@ -87,6 +92,7 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return (
         _shingle_rows(suspects, "doc", width)
+        .transform(_possibly_among, item_shingles)
         .join(candidates.join(item_shingles, "item").hint("merge"), ["doc", "shingle"])
         .groupBy("doc", "item", "item_shingles")
         .agg(F.count_distinct("shingle").alias("shared_shingles"))
@@ -102,6 +108,19 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     )
 
 
+def _possibly_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles whose `hash` is wanted, and a few more. Each hash sets three bits of one word.
+
+    The filter has at most 2 ** 20 words, which bounds the broadcast.
+    """
+    word = F.col("hash").bitwiseAND((1 << _BLOOM_WORD_BITS) - 1)
+    shifts = range(_BLOOM_WORD_BITS, _BLOOM_WORD_BITS + 18, 6)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in shifts))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return shingles.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def _item_sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
     """The minimum hashes of each item, as many as its size partition asks for.
 
