@@ -65,7 +65,7 @@ def merge_groups(
 
 
 def resemblance(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
-    """The Jaccard similarity: the share of the merged sketch that both have. 1 if both are empty."""
+    """The Jaccard similarity: the share of the merged sketch that both have; 1 if it is empty."""
     union = merge(a, b, k)
     shared = F.array_size(F.array_intersect(union, F.array_intersect(a, b)))
     estimate = shared / F.least(F.array_size(F.array_union(a, b)), F.lit(k))
@@ -91,7 +91,8 @@ def distinct_shingles(sketch: Column, k: int = SKETCH_SIZE) -> Column:
 
 def to_text(sketch: Column) -> Column:
     """A sketch as text, with 16 hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def from_text(text: Column) -> Column:

@@ -150,8 +150,9 @@ def _feature_counts(sample: DataFrame, max_order: int) -> DataFrame:
     found = F.regexp_extract_all(F.lower(whole_text()), F.lit(f"[{LETTERS}]+"), 0)
     vocabulary = sample.select("lang", F.explode(found).alias("word")).groupBy("lang", "word")
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    overlapping = f"(?=([{LETTERS} ]{{%d}}))"
     ngrams = (
-        F.regexp_extract_all(padded if order > 1 else "word", F.lit(f"(?=([{LETTERS} ]{{{order}}}))"))
+        F.regexp_extract_all(padded if order > 1 else "word", F.lit(overlapping % order))
         for order in range(1, max_order + 1)
     )
     by_order = F.posexplode(F.array(F.array("word"), *ngrams)).alias("order", "features")

@@ -197,7 +197,7 @@ def _pairs_with_centres(signatures: DataFrame, likeness: Likeness) -> DataFrame:
 def _pairs_across_classes(
     signatures: DataFrame, labels: DataFrame, likeness: Likeness, tables: staging.Staging
 ) -> DataFrame:
-    """A bucket is a grid of tiles: its outsiders are dealt over the rows, all texts over columns."""
+    """A bucket is a grid of tiles: its outsiders are dealt over rows, all texts over columns."""
     members = signatures.join(labels, "node", "left").select(
         F.explode("buckets").alias("bucket"), "node", F.coalesce("label", "node").alias("label")
     )
@@ -224,7 +224,11 @@ def _pairs_across_classes(
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     outsiders = unsettled.where("label != main_label").select(
-        "bucket", one_of("n_rows").alias("row"), all_of("n_columns").alias("column"), "text", "label"
+        "bucket",
+        one_of("n_rows").alias("row"),
+        all_of("n_columns").alias("column"),
+        "text",
+        "label",
     )
     everyone = unsettled.select(
         "bucket",

@@ -80,8 +80,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable and read every record through the index."""
     folder = work_folder(spark, "archives")
-    written = warc.write_archives(spread(table(spark, data_dir, "pages"), "page_id"), f"{folder}/raw")
-    seekable = f"{folder}/seekable"
+    pages = spread(table(spark, data_dir, "pages"), "page_id")
+    written, seekable = warc.write_archives(pages, f"{folder}/raw"), f"{folder}/seekable"
     if damaged := warc.normalise_archives(written, seekable).where("error IS NOT NULL").first():
         raise WarcError(f"{damaged.source}: {damaged.error}")
     records = warc.read_records(warc.read_index(spark, seekable), seekable, with_payload=False)

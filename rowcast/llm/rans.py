@@ -7,7 +7,8 @@ checksum. Spans can therefore be decoded and verified independently.
 
 A block is, in little-endian order:
 
-* the number of symbols (8 bytes), of lanes and of symbols in a span, and the table's CRC-32 (4 each);
+* the number of symbols (8 bytes), of lanes (4) and of symbols in a span (4);
+* the CRC-32 of the frequency table (4 bytes);
 * for each span its place in the stream (8 bytes), its CRC-32 (4) and the lanes' states (8 each);
 * the stream.
 """

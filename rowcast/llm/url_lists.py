@@ -1,9 +1,9 @@
 """Judging each capture of a URL by the list entries that were in force when it was fetched.
 
-A list is a history of dated entries: `list_name`, `pattern`, `action` (`block`, `allow` or `remove`)
-and `effective_at`. A pattern is a host, which covers its subdomains, and optionally the first
-segments of a path: `example.org/forum` covers `https://www.example.org/forum/1?page=2`. Scheme,
-login, port, query and fragment are ignored. Case matters in paths only.
+A list is a history of dated entries: `list_name`, `pattern`, `action` (`block`, `allow` or
+`remove`) and `effective_at`. A pattern is a host, which covers its subdomains, and optionally the
+first segments of a path: `example.org/forum` covers `https://www.example.org/forum/1?page=2`.
+Scheme, login, port, query and fragment are ignored. Case matters in paths only.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,9 @@ from rowcast.sources import staging
 # In rising order of precedence, for entries that tie.
 ACTIONS = ("remove", "allow", "block")
 
-# Optional scheme and login, the host (group 1), an optional port and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_SCHEME_AND_LOGIN = r"(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+# The host is group 1 and the path group 2. A port may lie between them.
+_URL = rf"^\s*{_SCHEME_AND_LOGIN}(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _SCALE_BITS = 6
 _FOREVER = (1 << 63) - 1
 
@@ -52,8 +53,8 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `blocked` to each capture (`url`, `fetched_at`), with the entry that decided.
 
     That entry is given by `list_name`, `pattern` and `listed_since`. Of the entries in force, the
-    one with the longest host decides, then that with the longest path; `block` wins a tie. A capture
-    that no entry covers, or that lacks a URL or a time, is not blocked and has nulls there.
+    one with the longest host decides, then that with the longest path; `block` wins a tie. A
+    capture that no entry covers, or that lacks a URL or a time, is not blocked and has nulls there.
     """
     tables = staging.lasting(captures.sparkSession, "url-lists")
     intervals, deepest_host, deepest_path = tables.measured(

@@ -53,7 +53,7 @@ def weighted_jaccard(
 
 @lru_cache(maxsize=1)
 def _pools(count: int, seed: int) -> list[np.ndarray]:
-    """Rows of r, ln(c) and b, drawn once. Three separate parts of a feature's bits pick its rows."""
+    """Rows of r, ln(c) and b, drawn once. Separate parts of a feature's bits pick its rows."""
     random, size = np.random.default_rng(seed), (1 << _POOL_BITS) + count - 1
     pools = (random.gamma(2, size=size), np.log(random.gamma(2, size=size)), random.random(size))
     return [sliding_window_view(pool.astype(np.float32), count) for pool in pools]

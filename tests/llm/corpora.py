@@ -32,7 +32,8 @@ ODD_TEXTS = [
 def prose(n_words: int, seed: int) -> str:
     """Random words, so that two seeds share no shingle."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(n_words))
+    words = (draw.choices("aeioulmnrst", k=draw.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def with_edits(text: str, n_edits: int, seed: int) -> str:

@@ -48,7 +48,8 @@ def test_odd_rows_have_defined_results(spark, either_join):
     docs = with_extras(rows_of(spark, dirty + clean), "doc item hash shingle words item_id id")
     rows = [(1, item), (1, item), (2, None), (3, ""), (4, "two spaces"), (None, "?")]
     items = with_extras(items_of(spark, rows), "doc_id hash")
-    assert as_tuples(find_contamination(docs, items).select("doc_id", "item_id", "containment")) == [
+    found = find_contamination(docs, items)
+    assert as_tuples(found.select("doc_id", "item_id", "containment")) == [
         (None, 1, 1.0),
         (20, 1, 1.0),
         (21, 1, 1.0),

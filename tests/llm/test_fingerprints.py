@@ -53,7 +53,8 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     rows = [*((None, part) for part in parts + parts[:3]), ("blank", None)]
     sketches = fingerprints.with_sketch(table(spark, rows, "hash string, text string"))
     assert len(whole) == fingerprints.SKETCH_SIZE
-    assert as_tuples(fingerprints.merge_groups(sketches, ["hash"])) == [(None, whole), ("blank", [])]
+    merged = fingerprints.merge_groups(sketches, ["hash"])
+    assert as_tuples(merged) == [(None, whole), ("blank", [])]
     nothing = F.array().cast("array<long>")
     folded = F.aggregate(F.collect_list("sketch"), nothing, lambda a, b: fingerprints.merge(a, b))
     assert sketches.agg(folded).first()[0] == whole

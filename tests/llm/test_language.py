@@ -45,7 +45,8 @@ def by_hand(text: str) -> tuple[str, float]:
             profiles = counts[order]
             known = [f for f in features(word, order) if any(f in p for p in profiles.values())]
             if known:
-                penalty = min(math.log(min(p.values()) / p.total()) for p in profiles.values()) - 1.5
+                rarest = min(min(own.values()) / own.total() for own in profiles.values())
+                penalty = math.log(rarest) - 1.5
                 for language, own in profiles.items():
                     values = [math.log(own[f] / own.total()) if own[f] else penalty for f in known]
                     totals[language] += sum(values) / len(values)

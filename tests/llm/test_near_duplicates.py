@@ -35,8 +35,9 @@ def by_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
     totals = [sum(vector.values()) for vector in vectors]
 
     def is_link(a: int, b: int) -> bool:
-        common = sum(min(vectors[a][key], vectors[b][key]) for key in vectors[a].keys() & vectors[b])
-        return texts[a] == texts[b] or common > 0 and common / (totals[a] + totals[b] - common) >= 0.8
+        shared = vectors[a].keys() & vectors[b].keys()
+        common = sum(min(vectors[a][key], vectors[b][key]) for key in shared)
+        return texts[a] == texts[b] or common >= 0.8 * (totals[a] + totals[b] - common) > 0
 
     links = (pair for pair in combinations(range(len(texts)), 2) if is_link(*pair))
     return sorted(corpora.components(range(len(texts)), links).items())
@@ -117,7 +118,8 @@ def test_components_are_found_when_no_task_sees_all_links(spark):
     scattered = [(draw.randrange(2000, 2600), draw.randrange(2000, 2600)) for _ in range(300)]
     links = chain + star + scattered
     with staging.scratch(spark, "test") as tables:
-        found = dict(connected_components(table(spark, links, "a long, b long"), tables, 100).collect())
+        labels = connected_components(table(spark, links, "a long, b long"), tables, 100)
+        found = dict(labels.collect())
     expected = corpora.components({node for link in links for node in link}, links)
     assert corpora.components(found, found.items()) == expected
     assert len(set(found.values())) == len(set(expected.values()))

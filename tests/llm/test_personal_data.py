@@ -42,7 +42,8 @@ def by_scanning(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
-FRAGMENTS = [*"@.+- ()aZ_%:01é🙂٣\n", "255", "256", "1.2.", "a@b.c", "4111", "1111 ", "+1 555", "0" * 7]
+FRAGMENTS = [*"@.+- ()aZ_%:01é🙂٣\n", "255", "256", "1.2.", "a@b.c"]
+FRAGMENTS += ["4111", "1111 ", "+1 555", "0" * 7]
 
 
 @settings(max_examples=3000, deadline=None, database=None)
@@ -99,7 +100,9 @@ def test_look_alikes_are_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "1", "1.", "+1", "+1 ", ":", "a%40", "token=", "road"])
+@pytest.mark.parametrize(
+    "unit", ["a", "@", "a@", "1", "1.", "+1", "+1 ", ":", "a%40", "token=", "road"]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_spans(unit * 100_000 + "@")

@@ -61,7 +61,8 @@ def test_a_stream_that_crashes_counts_nothing_twice(spark, ledger, counts, path)
     batch.write.parquet(path("changes"))
     for _ in range(2):
         changes = spark.readStream.schema(batch.schema).parquet(path("changes"))
-        finish(start(changes.writeStream.foreachBatch(ledger.commit), path("progress"), bounded=True))
+        writer = changes.writeStream.foreachBatch(ledger.commit)
+        finish(start(writer, path("progress"), bounded=True))
         forget_last_commit(path("progress"))
     assert as_tuples(ledger.totals()) == [("web", "en", "v1", 1, 5)]
 

@@ -81,7 +81,8 @@ def test_verdicts_equal_replaying_the_history_for_each_capture(spark, either_joi
     draw = random.Random(0)
     hosts, paths = ["example.org", "a.example.org", "b.a.example.org"], ["", "/x", "/x/y"]
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
-    times = [epoch + TICK * int(draw.choice([-1, 1]) * 10 ** draw.uniform(0, 15)) for _ in range(150)]
+    distances = (draw.choice([-1, 1]) * int(10 ** draw.uniform(0, 15)) for _ in range(150))
+    times = [epoch + TICK * distance for distance in distances]
     history = [
         (draw.choice("pq"), *(draw.choice(values) for values in (hosts, paths, ACTIONS, times)))
         for _ in range(400)

@@ -20,7 +20,11 @@ def resource(name: str, block: bytes, more: bytes = b"") -> bytes:
     return head + more + b"content-length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
 
 
-RECORDS = [resource("a", b""), resource("b", resource("inner", b"x")), resource("c", b"\xff" * 3_000_000)]
+RECORDS = [
+    resource("a", b""),
+    resource("b", resource("inner", b"x")),
+    resource("c", b"\xff" * 3_000_000),
+]
 
 
 @pytest.fixture
@@ -38,7 +42,8 @@ def normalise(spark, tmp_path, path):
     def run(content: bytes):
         (tmp_path / "in put").mkdir()
         (tmp_path / "in put/crawl.warc.gz").write_bytes(content)
-        return warc.normalise_archives(warc.list_archives(spark, path("in put")), path("out")).first()
+        archives = warc.list_archives(spark, path("in put"))
+        return warc.normalise_archives(archives, path("out")).first()
 
     return run
 
@@ -58,7 +63,8 @@ def test_equal_payloads_revisit_the_largest_id(spark, round_trip, either_join):
         (7, "response", None, 1000),
     ]
     revisit = records.where("page_id = 1").first()
-    assert (revisit.payload, revisit.payload_digest) == (None, hashlib.sha1(large.encode()).hexdigest())
+    assert revisit.payload is None
+    assert revisit.payload_digest == hashlib.sha1(large.encode()).hexdigest()
 
 
 def test_odd_pages_come_back_byte_for_byte(spark, round_trip, path):
@@ -113,7 +119,7 @@ def test_every_record_becomes_one_member_at_its_indexed_offset(spark, normalise,
         gzip.compress(b"".join(RECORDS)[:-500]),
         gzip.compress(b"".join([*RECORDS[:2], b"junk\r\n", RECORDS[0]])),
         gzip.compress(b"".join([*RECORDS[:2], b"WARC/1.0\r\nContent-Length: -1\r\n\r\n"])),
-        gzip.compress(b"".join([*RECORDS[:2], b"WARC/1.0\r\nContent-Length: 1\r\n\r\nabc\r\n\r\n"])),
+        gzip.compress(b"".join([*RECORDS[:2], b"WARC/1.0\r\nContent-Length: 1\r\n\r\nab\r\n\r\n"])),
     ],
     ids=["cut stream", "cut record", "junk", "bad length", "short length"],
 )
