@@ -61,8 +61,8 @@ def split_dataset(
         [partial(write_side, "offline", offline_path), partial(write_side, "online", online_path)],
     )
     classes = pin(splits.class_distribution(quotas))
-    planned = tuple(classes.agg(*(F.zeroifnull(F.sum(n)) for n in ("n_offline", "n_online"))).first())
-    if planned != (n_offline, n_online):
-        raise ValueError(f"the input changed: {planned} rows planned, {n_offline, n_online} written")
+    planned = classes.agg(F.zeroifnull(F.sum("n_offline")), F.zeroifnull(F.sum("n_online"))).first()
+    if tuple(planned) != (n_offline, n_online):
+        raise ValueError("the input changed while it was split, so the sizes are not exact")
     log.info("split %d rows: %d offline, %d online", n_offline + n_online, n_offline, n_online)
     return SplitReport(n_offline + n_online, n_offline, n_online, classes)

@@ -117,7 +117,8 @@ def class_auc(scored: DataFrame, classes: range) -> DataFrame:
     block = F.floor(log_odds * _BLOCKS_PER_LOG_ODDS)
 
     def beaten(order: str, *within: str) -> Column:
-        lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        ascending = Window.partitionBy(*within).orderBy(order)
+        lower = ascending.rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("negatives").over(lower)).cast("double")
 
     wins_in_block = F.col("positives") * (beaten("p", "class_no", "block") + F.col("negatives") / 2)

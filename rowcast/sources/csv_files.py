@@ -55,7 +55,7 @@ def read_csv(
     Every line is a row, so that files can be split between tasks. Quoted cells may hold line breaks
     only with `multiline`, which defaults to the session's `spark.rowcast.csv.multiline` and gives
     each file to one task. Either way a quote that never closes raises `ValueError`, where Spark
-    would merge or cut rows silently. Exports of `write_csv` are marked with the mode that they need.
+    would merge or cut rows silently. Exports of `write_csv` are marked with the mode they need.
     """
     marked = [mode for mode, name in _EXPORT_MARKERS.items() if _is_marked(spark, path, name)]
     if marked:

@@ -27,7 +27,8 @@ def start_upserts(
 ) -> StreamingQuery:
     """Merge every micro-batch of `rows`, as `prepare` leaves it, into `table` exactly once.
 
-    A table belongs to one checkpoint. A query with a new one fails instead of mixing its batches in.
+    A table belongs to one checkpoint. A query with a new one fails, since its batches would be
+    taken for replays.
     """
     spark = rows.sparkSession
     storage.require_separate(spark, table, checkpoint)

@@ -51,7 +51,8 @@ def test_the_last_prediction_wins_even_if_it_is_no_integer(spark):
     }
     bodies = (f'{{"prediction":1,{repeat}}}'.encode() for repeat in repeats)
     decoded = decode_outputs(messages(spark, *(record(*pair) for pair in enumerate(bodies))), SMALL)
-    assert as_tuples(decoded.select("msg_offset", "prediction")) == list(enumerate(repeats.values()))
+    found = as_tuples(decoded.select("msg_offset", "prediction"))
+    assert found == list(enumerate(repeats.values()))
 
 
 def read_with_standard_library(text: str) -> tuple | None:

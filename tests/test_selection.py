@@ -62,7 +62,8 @@ def test_the_width_of_a_fit_follows_the_clean_rows_alone(spark, rows, path):
 
     clean = rows.withColumnRenamed("label", "y")
     junk = spark.range(1000, 50_000).toDF("row_id")
-    np.testing.assert_equal(forest(clean), forest(clean.unionByName(junk, allowMissingColumns=True)))
+    mixed = clean.unionByName(junk, allowMissingColumns=True)
+    np.testing.assert_equal(forest(clean), forest(mixed))
 
 
 def test_training_reports_its_progress_and_can_be_bounded(spark, rows, path, caplog):
