@@ -24,6 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.distributed.joins import attach
 from rowcast.llm import batches, tfidf
 from rowcast.llm.batches import Batches, Columns, map_batches
 from rowcast.llm.columns import spare_name, whole_text
@@ -95,8 +96,12 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Exactly one row of each class, unchanged: that with the lowest id, even if it is repeated."""
     digest, found = spare_name(), spare_name()
     rows = _with_classes(docs, likeness, digest, found)
+    is_alone = F.col(found).isNull()
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # No row is repeated, so one pass over the documents is enough.
+        return rows.where(is_alone | _leads_class(found)).drop(digest, found)
     leaders = rows.where(_leads_class(found)).dropDuplicates([digest])
-    return rows.where(F.col(found).isNull()).union(leaders).drop(digest, found)
+    return rows.where(is_alone).union(leaders).drop(digest, found)
 
 
 def _digest(text: Column) -> Column:
@@ -137,7 +142,8 @@ def _describe_classes(members: DataFrame) -> DataFrame:
         "class_size",
         (F.col("leader.digest") == F.col("digest")).alias("has_leader"),
     )
-    return members.join(classes, "label").select("digest", description)
+    described = attach(members, classes, ["label"], size="class_size", spread_by="node")
+    return described.select("digest", description)
 
 
 def _labels(vectors: DataFrame, likeness: Likeness, tables: staging.Staging) -> DataFrame:
@@ -189,9 +195,9 @@ def _summary(*more: str) -> Column:
 def _pairs_with_centres(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     """The centre has the commonest shingles, so it is mostly the same in all buckets of a group."""
     members = signatures.select(F.explode("buckets").alias("bucket"), _summary())
-    centres = members.groupBy("bucket").agg(F.min("text").alias("other"))
-    pairs = members.join(centres.hint("merge"), "bucket").where("text.node != other.node")
-    return _distinct_pairs(pairs.where(_may_link(likeness)))
+    centres = members.groupBy("bucket").agg(F.min("text").alias("other"), F.count("*").alias("n"))
+    pairs = attach(members, centres.where("n > 1"), ["bucket"], size="n", spread_by="text.node")
+    return _distinct_pairs(pairs.where("text.node != other.node").where(_may_link(likeness)))
 
 
 def _pairs_across_classes(
@@ -209,13 +215,14 @@ def _pairs_across_classes(
         .where("largest.count < size")
         .select(
             "bucket",
+            "size",
             F.col("largest.label").alias("main_label"),
             F.ceil(F.expr("size - largest.count") / likeness.tile_size).alias("n_rows"),
             F.ceil(F.col("size") / likeness.tile_size).alias("n_columns"),
         )
     )
-    summaries = signatures.select("node", _summary("profile"))
-    unsettled = tables.table(members.join(grids.hint("merge"), "bucket").join(summaries, "node"))
+    unsettled = attach(members, grids, ["bucket"], size="size", spread_by="node")
+    unsettled = tables.table(unsettled.join(signatures.select("node", _summary("profile")), "node"))
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("text.node"), F.col(count))

@@ -87,7 +87,7 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "pattern": F.col(entry)["pattern"],
         "listed_since": F.col(entry)["valid_from"],
     }
-    judged = captures.join(verdicts.toDF(*names).hint("merge"), same_visit, "left")
+    judged = captures.join(tables.join_side(verdicts.toDF(*names)), same_visit, "left")
     return judged.withColumns(outputs).drop(*names)
 
 
