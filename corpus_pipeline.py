@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. See `rowcast.llm.queries` for the tables.
+
+Run it with `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = spread(between.table(stage(spark, docs, sf_dir)), "doc_id")
         return staging.lasting(spark, "corpus").table(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("rowcast corpus").config("spark.ui.enabled", False)
+    run(builder.getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
