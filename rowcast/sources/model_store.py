@@ -77,11 +77,14 @@ def load_models(
 
 
 def load_history(spark: SparkSession, folder: str, spec: FeatureSpec) -> list[Model]:
-    """Every model that the folder serves or has served, once each."""
+    """Every model that the folder serves or has served, once each, if all fit `MAX_ROWS`."""
     models = {}
     for version in _finished_versions(spark, folder):
         for model in _load_version(spark, version, spec):
             models.setdefault(model.model_id, model)
+        classifiers = (model.classifier for model in models.values())
+        if sum(len(nodes) for nodes in classifiers if isinstance(nodes, Trees)) > MAX_ROWS:
+            raise ValueError(f"the models in {folder} have more than {MAX_ROWS} rows in all")
     return list(models.values())
 
 

@@ -49,6 +49,14 @@ def test_an_oversized_model_fails_instead_of_being_cut_short(spark, stump_dir, m
         load_newest_model(spark, stump_dir, SMALL)
 
 
+def test_an_oversized_history_fails_too(spark, path, monkeypatch):
+    for threshold in (1.0, 2.0):
+        save_model(spark, stump(threshold), path("model"))
+    monkeypatch.setattr(model_store, "MAX_ROWS", 5)
+    with pytest.raises(ValueError, match="more than 5 rows in all"):
+        model_store.load_history(spark, path("model"), SMALL)
+
+
 def test_broken_trees_are_refused():
     with pytest.raises(ValueError, match="missing"):
         trees((0, 0, 1, 0.5, 1, 2, (1, 1, 1)), (0, 1, -1, 0.0, -1, -1, (1, 1, 1)))
