@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.jobs import archive, prepare, publish, score
 from rowcast.jobs.end_to_end import run_all
+from rowcast.jobs.handover import export_model
 from rowcast.jobs.rank import rank_saved_models
+from rowcast.jobs.retrain import retrain
 from rowcast.jobs.round_trip import SMOKE_TEST_ROWS, smoke_test
 from rowcast.jobs.split import split_dataset
 from rowcast.jobs.train import train
@@ -31,7 +33,6 @@ from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 from rowcast.streaming import landing, monitors, records
 from rowcast.streaming.lifecycle import finish
 from rowcast.training.fitting import DEFAULT_ROWS_PER_PARTITION
-from rowcast.training.pipelines import to_pipeline_model
 from rowcast.training.selection import DEFAULT_GRIDS, DEFAULT_PARALLELISM
 from rowcast.training.spark_ml import import_pipeline_model
 
@@ -183,6 +184,12 @@ def _train(spark: SparkSession, args: Arguments) -> dict:
     return asdict(train(spark, args.rows, args.model, *settings, **sizes))
 
 
+@_command("retrain", "rows model --seed --grids")
+def _retrain(spark: SparkSession, args: Arguments) -> dict:
+    """Train a new model, and serve it only if it beats the current one on rows held back."""
+    return asdict(retrain(spark, args.rows, args.model, args.seed, args.spec, args.grids).decision)
+
+
 @_command("publish-files", "files input_topic --limit --report --topic-option")
 def _publish_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Send CSV files as messages, stopping each file at its first non-numeric cell."""
@@ -285,9 +292,9 @@ def _import_model(spark: SparkSession, args: Arguments) -> dict:
 
 @_command("export-model", "model saved_pipeline")
 def _export_model(spark: SparkSession, args: Arguments) -> dict:
-    """Save the current model in a new folder, in the form that plain Spark ML loads."""
+    """Save the current model in the form that plain Spark ML loads, replacing an earlier export."""
     model = load_newest_model(spark, args.model, args.spec)
-    to_pipeline_model(spark, model).save(args.saved_pipeline)
+    export_model(spark, model, args.saved_pipeline)
     return {"model_id": model.model_id, "model_family": model.family}
 
 

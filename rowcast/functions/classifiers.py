@@ -4,7 +4,7 @@ A logistic model and a single tree become SQL and run in the JVM. Many trees are
 that; they are walked with NumPy on Arrow batches, one level of one tree at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowcast.functions.literals import double_sql
+from rowcast.functions.measures import TIE_TOLERANCE
 from rowcast.functions.vectors import slot_sql
 from rowcast.model import Model
 
@@ -76,29 +77,75 @@ def mean_over_trees(model: Model, node_values: np.ndarray, wanted: Column) -> Co
 
     The features go to Python unscaled, so all models of one projection share a single transfer.
     """
-    # The function below holds arrays only, so executors need not have this package installed.
+    ways, columns, n_trees = _walker(model), model.spec.feature_columns, len(model.classifier.roots)
+    width = node_values.shape[1]
+
+    @F.arrow_udf("array<double>")
+    def walk_trees(features: pa.Array, wanted: pa.Array) -> pa.Array:
+        chosen = wanted.fill_null(False).to_numpy(zero_copy_only=False)
+        total = np.zeros((chosen.sum(), width))
+        for way in ways(features.filter(chosen)):
+            total += node_values.take(way[-1], axis=0)
+        offsets = np.concatenate([[0], np.cumsum(chosen) * width]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, total.ravel() / n_trees, mask=pa.array(~chosen))
+
+    return walk_trees(F.array(*columns), wanted)
+
+
+def tree_credits(model: Model) -> Column:
+    """A struct of `prediction`, `confidence`, `base` and the `credits` of the slots.
+
+    Each step down a tree credits the change in the predicted class's share to the slot that was
+    tested. Averaged over the trees, `base` at the roots and the credits add up to the confidence.
+    """
+    ways, columns = _walker(model), model.spec.feature_columns
+    shares, roots = model.classifier.shares, model.classifier.roots
+    slots = np.maximum(model.classifier.slot, 0)
+
+    @F.arrow_udf("prediction int, confidence double, base double, credits array<double>")
+    def credit_steps(features: pa.Array) -> pa.Array:
+        probability = sum(shares.take(way[-1], axis=0) for way in ways(features)) / len(roots)
+        bar = probability.max(axis=1, keepdims=True) - TIE_TOLERANCE
+        best = (probability >= bar).argmax(axis=1)
+        offsets = np.arange(len(best) + 1, dtype=np.int32) * len(columns)
+        credits = np.zeros(offsets[-1])
+        for way in ways(features):
+            steps = np.diff(shares.take(way * shares.shape[1] + best), axis=0) / len(roots)
+            places = offsets[:-1] + slots.take(way[:-1])
+            credits += np.bincount(places.ravel(), steps.ravel(), len(credits))
+        credits[np.abs(credits) < TIE_TOLERANCE] = 0
+        fields = {
+            "prediction": best.astype(np.int32),
+            "confidence": probability[np.arange(len(best)), best],
+            "base": shares[roots].mean(axis=0)[best],
+            "credits": pa.ListArray.from_arrays(offsets, credits),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return credit_steps(F.array(*columns))
+
+
+def _walker(model: Model) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function that gives, tree by tree, the node that each feature array is at on each level.
+
+    It holds arrays only, so executors need not have this package installed.
+    """
     trees, columns = model.classifier, model.spec.feature_columns
     roots, levels, thresholds = trees.roots, int(trees.depth.max()), trees.threshold
     slots = np.maximum(trees.slot, 0).astype(np.int64)
     children = np.column_stack([trees.left, trees.right]).ravel()
     means, stds = np.array([model.scaling.get(column, (0.0, 1.0)) for column in columns]).T
-    width = node_values.shape[1]
 
-    @F.arrow_udf("array<double>")
-    def walk_trees(features: pa.Array, wanted: pa.Array) -> pa.Array:
-        chosen = wanted.fill_null(False).to_numpy(zero_copy_only=False)
-        raw = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means))[chosen]
+    def ways(features: pa.Array) -> Iterator[np.ndarray]:
+        raw = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means))
         with np.errstate(over="ignore"):
             values = np.divide(raw - means, stds, out=np.zeros_like(raw), where=stds != 0).ravel()
         starts = np.arange(len(raw)) * len(means)
-        total = np.zeros((len(raw), width))
         for root in roots:
-            node = np.full(len(raw), root)
-            for _ in range(levels):
+            way = np.full((levels + 1, len(raw)), root)
+            for node, below in zip(way, way[1:]):
                 goes_right = values.take(starts + slots.take(node)) > thresholds.take(node)
-                node = children.take(2 * node + goes_right)
-            total += node_values.take(node, axis=0)
-        offsets = np.concatenate([[0], np.cumsum(chosen) * width]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, total.ravel() / len(roots), mask=pa.array(~chosen))
+                below[:] = children.take(2 * node + goes_right)
+            yield way
 
-    return walk_trees(F.array(*columns), wanted)
+    return ways

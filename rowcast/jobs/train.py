@@ -2,33 +2,32 @@
 
 import logging
 from dataclasses import asdict, dataclass
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.distributed.execution import run_together
 from rowcast.functions.draws import uniform_draw
+from rowcast.model import FAMILIES, Model
 from rowcast.operators import cleaning, splits
-from rowcast.operators.scaling import fit_scaling
 from rowcast.sources import tables
 from rowcast.sources.model_store import save_model
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 from rowcast.training import selection
-from rowcast.training.fitting import DEFAULT_ROWS_PER_PARTITION, Params, fit_model, held_for_fitting
+from rowcast.training.fitting import DEFAULT_ROWS_PER_PARTITION, held_for_fitting
+from rowcast.training.selection import FamilyResult
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class FamilyResult:
-    """A family's best grid point. `test_f1` is its refit's score on the holdout, if any."""
+class Selection:
+    """The winning family with its refitted model, and the rows that it was chosen on."""
 
-    model_family: str
-    grid_point: int
-    params: Params
-    cv_f1: float
-    test_f1: float | None
+    model: Model
+    winner: FamilyResult
+    families: list[FamilyResult]
+    n_train: int
+    n_holdout: int
 
 
 @dataclass(frozen=True)
@@ -71,39 +70,43 @@ def train(
     cleaning.require_columns(raw, spec, label=True)
     if sample_rows is not None:
         raw = raw.where(uniform_draw(spec.key, "sample", seed) * raw.count() < sample_rows)
-    assigned = cleaning.trainable_rows(raw.select(spec.key, *spec.known_columns), spec).withColumns(
+    clean = cleaning.trainable_rows(raw.select(spec.key, *spec.known_columns), spec)
+    settings = folds, holdout_fraction, seed, spec, grids, parallelism, rows_per_partition
+    chosen = select_model(clean, *settings)
+
+    saved = save_model(spark, chosen.model, model_dir)
+    n_rows = chosen.n_train + chosen.n_holdout
+    counts = n_rows, raw.count() - n_rows, chosen.n_train, chosen.n_holdout
+    report = TrainingReport(chosen.winner, chosen.families, saved.model_id, *counts)
+    tables.write_report(spark, asdict(report), f"{model_dir}/report")
+    log.info("saved %s as model %d in %s", report.winner, saved.model_id, model_dir)
+    return report
+
+
+def select_model(
+    trainable: DataFrame,
+    folds: int = splits.DEFAULT_FOLDS,
+    holdout_fraction: float = splits.DEFAULT_FRACTION,
+    seed: int = splits.DEFAULT_SEED,
+    spec: FeatureSpec = HEALTH_SURVEY,
+    grids: selection.Grids = selection.DEFAULT_GRIDS,
+    parallelism: int = selection.DEFAULT_PARALLELISM,
+    rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+) -> Selection:
+    """What `train` does between cleaning and saving. Ties go to the earlier of the `FAMILIES`."""
+    assigned = trainable.withColumns(
         {
             "split": splits.holdout_side(spec.key, holdout_fraction, seed),
             "fold": splits.random_fold(spec.key, folds, seed),
         }
     )
-    n_raw = raw.count()
     with held_for_fitting(assigned, spec, rows_per_partition) as rows:
         is_training = F.col("split") == "train"
-        training, holdout = rows.where(is_training), rows.where(~is_training)
-        n_rows, n_train = rows.agg(F.count("*"), F.count_if(is_training)).first()
-        counts = (n_rows, n_raw - n_rows, n_train, n_rows - n_train)
-        log.info("%d clean rows, %d set aside; %d for training, %d held out", *counts)
-
-        scores = selection.cross_validate(training, spec, grids, folds, seed, parallelism)
-        finalists = selection.best_per_family(scores)
-        refit = partial(fit_model, training, spec, seed=seed, scaling=fit_scaling(training, spec))
-        chosen = [best.candidate for best in finalists]
-        refits = [partial(refit, candidate.family, candidate.params) for candidate in chosen]
-        models = run_together(spark, refits, parallelism)
-        test_scores = selection.f1_scores(holdout, models)
-
-    results = list(map(_family_result, finalists, test_scores))
-    for result in results:
-        log.info("best of its family: %s", result)
-    winner = finalists.index(selection.best_of(finalists))
-    saved = save_model(spark, models[winner], model_dir)
-    report = TrainingReport(results[winner], results, saved.model_id, *counts)
-    tables.write_report(spark, asdict(report), f"{model_dir}/report")
-    log.info("saved %s as model %d in %s", report.winner, saved.model_id, model_dir)
-    return report
-
-
-def _family_result(best: selection.CandidateScore, test_f1: float | None) -> FamilyResult:
-    chosen = best.candidate
-    return FamilyResult(chosen.family, chosen.grid_point, chosen.params, best.cv_f1, test_f1)
+        counts = rows.agg(F.count_if(is_training), F.count_if(~is_training)).first()
+        log.info("%d clean rows are for training and %d are held out", *counts)
+        sides = rows.where(is_training), rows.where(~is_training)
+        tuned = selection.tune_families(*sides, spec, grids, folds, seed, parallelism)
+
+    results = [result for result, _ in tuned]
+    winner = min(results, key=lambda result: (-result.cv_f1, FAMILIES.index(result.model_family)))
+    return Selection(tuned[results.index(winner)][1], winner, results, *counts)

@@ -1,15 +1,18 @@
-"""What a model relies on, seen through fresh labelled rows."""
+"""What a model relies on, seen through fresh rows."""
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.distributed.execution import evaluate_once
+from rowcast.functions.classifiers import tree_credits
 from rowcast.functions.draws import integer_draw, uniform_draw
 from rowcast.functions.literals import array_literal
 from rowcast.functions.measures import add_up, class_counts, weighted_f1
+from rowcast.functions.vectors import vector_slots
 from rowcast.model import Model
 from rowcast.operators.scoring import leaf_position, score
 from rowcast.operators.splits import DEFAULT_SEED
@@ -17,6 +20,22 @@ from rowcast.operators.splits import DEFAULT_SEED
 _ROWS_PER_RING = 10_000
 
 
+def explain(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """For each scorable row and tree model, how far each feature moved it towards its prediction.
+
+    Gives `model_id`, the key, `prediction`, `confidence`, `base` and a column per feature, from one
+    pass without a shuffle. `base` and the feature columns add up to the confidence.
+    """
+    spec, explained = models[0].spec, F.array(*map(tree_credits, models))
+    ids = array_literal([model.model_id for model in models], "bigint")
+    return rows.select(spec.key, F.posexplode_outer(explained).alias("place", "found")).select(
+        F.get(ids, "place").alias("model_id"),
+        spec.key,
+        *(f"found.{name}" for name in ("prediction", "confidence", "base")),
+        *vector_slots("found.credits", spec),
+    )
+
+
 def node_traffic(rows: DataFrame, model: Model) -> DataFrame:
     """For every node of a single tree, the trainable rows passing through it, by label.
 

@@ -1,5 +1,7 @@
 """Scoring whole tables with the saved models."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from rowcast.distributed.ordered import top_per_group
 from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.score import score_table, scored_rows
 from rowcast.model import FOREST, LOGISTIC, TREE
-from rowcast.operators import cleaning, scoring
+from rowcast.operators import cleaning, inspection, scoring
 from rowcast.plans import inputs
 from rowcast.plans import sql_terms as sql
 from rowcast.plans.inputs import SPEC, empty_on
@@ -57,6 +59,47 @@ FOREST_BATCH_SCORE_SQL = f"""
     SELECT row_id, model_id, p0, p1, p2, prediction FROM scored"""
 
 
+@empty_on(
+    ModelNotFoundError,
+    "model_id bigint, row_id bigint, prediction int, confidence double, base double, "
+    + sql.each("{column} double"),
+)
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each answer moved the newest tree and forest towards the class that they predict."""
+    newest = (load_models(spark, data_dir, SPEC, family=kind, newest=1) for kind in (TREE, FOREST))
+    if not (models := list(chain.from_iterable(newest))):
+        raise ModelNotFoundError(f"no saved tree or forest in {data_dir}")
+    cells = spread(inputs.survey_cells(spark, data_dir, "row_id"), "row_id")
+    return inspection.explain(cleaning.scorable_rows(cells, SPEC), models)
+
+
+EXPLAIN_PREDICTIONS_SQL = f"""
+    WITH RECURSIVE {sql.SURVEY},
+    {sql.scored(_SCORABLE_SQL, f"({sql.newest(TREE)} UNION ALL {sql.newest(FOREST)})")},
+    nodes AS (
+        SELECT *,
+            [n / (count_0 + count_1 + count_2) FOR n IN [count_0, count_1, count_2]] AS shares,
+            count(DISTINCT tree_no) OVER (PARTITION BY model_id) AS n_trees
+        FROM model_nodes),
+    parents AS (
+        SELECT model_id, tree_no, unnest([left_node, right_node]) AS node_no,
+            {sql.FEATURE_NAMES}[slot + 1] AS tested, shares AS earlier
+        FROM nodes WHERE slot >= 0),
+    steps AS (
+        SELECT profile, model_id, tested,
+            (shares[prediction + 1] - coalesce(earlier[prediction + 1], 0)) / n_trees AS credit
+        FROM walk JOIN nodes USING (model_id, tree_no, node_no)
+        LEFT JOIN parents USING (model_id, tree_no, node_no)
+        JOIN (SELECT DISTINCT profile, model_id, prediction FROM scored) USING (profile, model_id)),
+    credits AS (
+        SELECT profile, model_id, sum(credit) FILTER (tested IS NULL) AS base,
+            {sql.each("sum(credit) FILTER (tested = '{name}') AS credit_{column}")}
+        FROM steps GROUP BY profile, model_id)
+    SELECT model_id, row_id, prediction, [p0, p1, p2][prediction + 1] AS confidence, base,
+        {sql.each("if(abs(credit_{column}) >= 1e-12, credit_{column}, 0) AS {column}")}
+    FROM scored JOIN credits USING (profile, model_id)"""
+
+
 @empty_on(ModelNotFoundError, "row_id bigint, site_id bigint, place int, p2 double")
 def top_risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten respondents of each site whom the newest tree finds most likely to have diabetes."""

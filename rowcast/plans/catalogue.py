@@ -9,6 +9,7 @@ from rowcast.plans import (
     deliveries,
     evaluation,
     features,
+    handover,
     preparation,
     publishing,
     rehearsals,
@@ -26,6 +27,7 @@ _MODULES = (
     features,
     training,
     batch_scoring,
+    handover,
     evaluation,
     publishing,
     streams,

@@ -7,6 +7,7 @@ from rowcast.distributed.execution import evaluate_once
 from rowcast.functions.measures import add_up
 from rowcast.functions.vectors import feature_vector, slot_name, vector_slots
 from rowcast.operators import cleaning, scaling
+from rowcast.operators.correlations import correlations
 from rowcast.operators.distributions import bin_edges
 from rowcast.operators.splits import DEFAULT_FOLDS, remainder_fold
 from rowcast.operators.thresholds import best_thresholds
@@ -173,3 +174,30 @@ BEST_SPLIT_PER_FEATURE_SQL = f"""
     best AS (SELECT * FROM gains QUALIFY gain >= max(gain) OVER (PARTITION BY feature) - 1e-12)
     SELECT feature, threshold, gain, n_left::BIGINT AS n_left, n_right::BIGINT AS n_right
     FROM best QUALIFY threshold = min(threshold) OVER (PARTITION BY feature)"""
+
+
+_CORRELATED = [*SPEC.feature_columns, SPEC.label_column]
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features carry the same information, and which move with the label."""
+    return correlations(inputs.trainable_survey(spark, data_dir), _CORRELATED)
+
+
+FEATURE_CORRELATIONS_SQL = f"""
+    WITH {sql.SURVEY},
+    names AS (SELECT unnest({_CORRELATED}) AS feature, unnest(range({len(_CORRELATED)})) AS place),
+    ranked AS MATERIALIZED (
+        SELECT row_id, feature, value, rank() OVER (PARTITION BY feature ORDER BY value)
+            + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mean_rank
+        FROM {sql.unpivot("trainable", SPEC.known_names)}),
+    measures AS (
+        SELECT a.feature AS column_a, b.feature AS column_b, count(*) AS n,
+            min(a.value) < max(a.value) AND min(b.value) < max(b.value) AS both_vary,
+            corr(a.value, b.value) AS of_values, corr(a.mean_rank, b.mean_rank) AS of_ranks
+        FROM ranked a JOIN ranked b USING (row_id) GROUP BY 1, 2)
+    SELECT column_a, column_b, coalesce(n, 0) AS n_rows, if(both_vary, of_values, NULL) AS pearson,
+        if(both_vary, of_ranks, NULL) AS spearman
+    FROM (SELECT a.feature AS column_a, b.feature AS column_b
+          FROM names a JOIN names b ON a.place < b.place)
+    LEFT JOIN measures USING (column_a, column_b)"""

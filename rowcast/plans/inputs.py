@@ -79,7 +79,9 @@ def newest_model(spark: SparkSession, data_dir: str, family: str | None = None)
     return load_newest_model(spark, data_dir, SPEC, family)
 
 
-def empty_on(error: type[Exception], schema: str) -> Callable[[Query], Query]:
+def empty_on(
+    error: type[Exception] | tuple[type[Exception], ...], schema: str
+) -> Callable[[Query], Query]:
     """Let a query return no rows where a job would fail for want of a model or of training rows."""
 
     def decorate(query: Query) -> Query:

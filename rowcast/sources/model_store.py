@@ -48,7 +48,8 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> Model:
     """Make `model` the only model that `folder` serves, and return it with its id and time."""
     version = max(storage.numbered_folders(spark, folder, "version"), default=0) + 1
     if model.model_id is None:
-        model = replace(model, model_id=version, saved_at_micros=time.time_ns() // 1000)
+        model_id = max(version, _highest_served_id(spark, folder) + 1)
+        model = replace(model, model_id=model_id, saved_at_micros=time.time_ns() // 1000)
 
     def write(name: str, columns: dict) -> None:
         table = spark.createDataFrame(pa.table(columns), _schema(name, model.spec))
@@ -196,6 +197,15 @@ def _assemble(
     return models
 
 
+def _highest_served_id(spark: SparkSession, folder: str) -> int:
+    """A model that was copied from another store keeps its id, which may lie ahead of ours."""
+    served = next(_finished_versions(spark, folder), None)
+    if served is None:
+        return 0
+    ids = spark.read.schema("model_id bigint").parquet(f"{served}/{_CATALOGUE}")
+    return ids.agg(F.max("model_id")).first()[0] or 0
+
+
 def _fetch(rows: DataFrame) -> pa.Table:
     fetched = rows.limit(MAX_ROWS + 1).toArrow()
     if len(fetched) > MAX_ROWS:

@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,8 @@ def _logistic(spark: SparkSession, model: Model, path: str) -> LogisticRegressio
 
 
 def _trees(spark: SparkSession, model: Model, path: str) -> ClassificationModel:
-    nodes, settings = _saved_nodes(spark, model.classifier), {"impurity": "gini"}
+    trees = replace(model.classifier, threshold=_thresholds_for_scaler(model))
+    nodes, settings = _saved_nodes(spark, trees), {"impurity": "gini"}
     shape = {"numFeatures": len(model.spec.feature_columns), "numClasses": model.spec.n_classes}
     if model.family == TREE:
         data = nodes.select("nodeData.*")
@@ -91,6 +93,22 @@ def _trees(spark: SparkSession, model: Model, path: str) -> ClassificationModel:
     return _load(RandomForestClassificationModel, nodes, path, settings | size, **shape, **size)
 
 
+def _thresholds_for_scaler(model: Model) -> np.ndarray:
+    """Thresholds under which a value that lies exactly on one still goes left.
+
+    Spark ML's scaler multiplies by 1 / std, which can round otherwise than dividing by std.
+    """
+    thresholds = model.classifier.threshold.astype(float)
+    for column, (_, std) in model.scaling.items():
+        if std:
+            tests = model.classifier.slot == model.spec.feature_columns.index(column)
+            offsets = thresholds[tests] * std
+            nearby = offsets + np.outer(np.arange(-4, 5), np.spacing(offsets))
+            going_left = np.where(nearby / std <= thresholds[tests], nearby * (1 / std), -np.inf)
+            thresholds[tests] = going_left.max(axis=0)
+    return thresholds
+
+
 def _saved_nodes(spark: SparkSession, trees: Trees) -> DataFrame:
     """Spark ML numbers a tree's nodes without gaps, every parent before its children."""
     tree_id = np.searchsorted(trees.tree_no[trees.roots], trees.tree_no)

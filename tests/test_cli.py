@@ -56,6 +56,7 @@ def test_from_a_raw_file_to_archived_predictions(spark, run, path):
 
     run("export-model @model @exported")
     assert PipelineModel.load(path("exported")).stages[-1].depth == 4
+    assert "promoted" in json.loads(run("retrain @raw.csv @model --grids @grids.json"))
 
 
 def test_the_report_on_many_refused_files_is_stored_whole(spark, run, tmp_path, path):

@@ -71,8 +71,8 @@ def test_training_reports_its_progress_and_can_be_bounded(spark, rows, path, cap
     settings = {"folds": 2, "spec": SMALL, "grids": {TREE: {"maxDepth": (2,)}}, "sample_rows": 300}
     report = train(spark, rows.withColumnRenamed("label", "y"), path("model"), **settings)
     assert 250 < report.n_rows < 350
-    assert "fitted DecisionTree {'maxDepth': 2} for fold 1" in caplog.text
-    assert "best of its family" in caplog.text
+    steps = ["points of DecisionTree", "fitted DecisionTree", f"s: {report.winner}", "saved"]
+    assert sorted(steps, key=caplog.text.index) == steps
 
 
 def test_ties_go_to_the_earlier_family_and_point():

@@ -2,7 +2,9 @@
 
 import pytest
 
-from rowcast.operators import cleaning, comparison, deliveries, evaluation
+from rowcast.distributed.joins import BROADCAST_BYTES_SETTING
+from rowcast.operators import cleaning, comparison, deliveries, evaluation, inspection
+from rowcast.operators.correlations import correlations
 from rowcast.operators.scoring import score
 from tests.builders import SMALL, TYPED, stump, table
 from tests.comparisons import as_tuples
@@ -64,3 +66,22 @@ def test_each_delivery_is_scored_under_its_own_header(spark):
         pytest.approx((0, 3, 2 / 3, 2 / 3, 0, 2 / 3 * 4 / 5)),
         (1, 1, 0.0, 0.0, 1, 1.0),
     ]
+
+
+def test_a_step_credits_its_change_in_share_to_the_tested_feature(spark):
+    rows = table(spark, [(7, 0, 0.0, 1.0, float("inf"))], TYPED)
+    assert as_tuples(inspection.explain(rows, [stump(model_id=1)])) == [
+        (1, 7, 2, 3 / 4, 3 / 8, 0.0, 0.0, 3 / 4 - 3 / 8)
+    ]
+
+
+@pytest.mark.parametrize("few_values", [256, 0])
+def test_ranks_are_shared_by_ties_and_untouched_by_an_outlier(spark, configure, few_values):
+    configure(BROADCAST_BYTES_SETTING, 0)
+    values = [(1e12 + a, b, 0.1) for a, b in [(0, 1.0), (0, 2.0), (1, 3.0), (3, 1e300)]]
+    rows = table(spark, values, "a double, b double, c double")
+    assert as_tuples(correlations(rows, ["a", "b", "c"], few_values)) == [
+        ("a", "b", 4, pytest.approx(2 / (6 * 0.75) ** 0.5), pytest.approx(4.5 / (4.5 * 5) ** 0.5)),
+        ("a", "c", 4, None, None),
+        ("b", "c", 4, None, None),
+    ]
