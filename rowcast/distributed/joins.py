@@ -12,7 +12,6 @@ from rowcast.distributed.workspace import pin
 BROADCAST_BYTES_SETTING = "spark.rowcast.join.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.rowcast.join.rowsPerTask"
 
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _DEFAULT_ROWS_PER_TASK = 2_000_000
 _MAX_HOT_GROUPS = 100_000
 
@@ -23,7 +22,9 @@ def total_bytes() -> Column:
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    """Whether a measured size is within the limit, which by default is Spark's own."""
+    default = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(default)))
 
 
 def attach(
