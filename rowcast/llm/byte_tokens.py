@@ -81,7 +81,7 @@ class TextTokenizer:
         return batches.lists_of(ids, np.searchsorted(covered, offsets))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def load_tokenizer(definition: bytes) -> TextTokenizer:
     """The tokenizer of a JSON definition, built once in each worker process."""
     return TextTokenizer(definition)

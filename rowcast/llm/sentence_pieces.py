@@ -133,7 +133,7 @@ class PieceCodec:
         return batches.lists_of(ids, batches.offsets_of(widths)[offsets])
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def load_codec(model: bytes) -> PieceCodec:
     """The codec of a model, built once in each worker process."""
     return PieceCodec(model)

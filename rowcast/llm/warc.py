@@ -71,14 +71,14 @@ def write_archives(
     originals = (
         rows.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("n_copies"))
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_copies"))
         .where("n_copies > 1")
     )
     write = partial(_write, folder=folder, date=date, archive_bytes=archive_bytes, level=level)
     with staging.scratch(spark, "warc") as scratch:
         records = (
             rows.join(scratch.join_side(originals.drop("n_copies")), "digest", "left")
-            .withColumn("refers_to", F.nullif("original", "page_id"))
+            .withColumn("refers_to", F.nullif("original.page_id", "page_id"))
             .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
         )
         written = map_batches(records, write, "archive string, n_records long")

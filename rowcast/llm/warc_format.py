@@ -38,7 +38,7 @@ def page_record(page: Mapping, date: str) -> bytes:
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _record_id(page["page_id"], digest),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:invalid", safe=string.punctuation),
+        "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
         "Page-ID": page["page_id"],
     }
@@ -47,6 +47,8 @@ def page_record(page: Mapping, date: str) -> bytes:
     else:
         fields["WARC-Profile"] = _REVISIT_PROFILE
         fields["WARC-Refers-To"] = _record_id(refers_to, digest)
+        fields["WARC-Refers-To-Target-URI"] = _target(page["original"]["url"])
+        fields["WARC-Refers-To-Date"] = date
         fields["Refers-To-Page-ID"] = refers_to
     fields["Content-Type"] = "application/http; msgtype=response"
     fields["Content-Length"] = len(block)
@@ -54,6 +56,11 @@ def page_record(page: Mapping, date: str) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + RECORD_END
 
 
+def _target(url: bytes | None) -> str:
+    """A URL in printable ASCII, so that it cannot break out of its header line."""
+    return quote(url or "about:invalid", safe=string.punctuation)
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
 
