@@ -30,7 +30,10 @@ class Staging:
     folder: str
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write rows and read them back. The shuffle files that led to them are released."""
+        """Write rows and read them back. The shuffle files that led to them are released.
+
+        Spark offers that only as a session setting, which is switched on for the time of the write.
+        """
         spark = rows.sparkSession
         path = f"{self.folder}/{uuid.uuid4().hex}"
         before = spark.conf.get(_RELEASE_SHUFFLES)
