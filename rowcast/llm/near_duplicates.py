@@ -6,73 +6,23 @@ Rare shingles weigh most, so boilerplate that many texts share does not make the
 1. Equal texts are collapsed, and count once in the document frequencies.
 2. A text with too much weight that no other text has cannot reach the threshold, and is set aside.
 3. The others get a signature by consistent weighted sampling. Each band of it names a bucket.
-4. Every text is compared with the most typical text of each of its buckets. That settles a group of
-   copies with work in proportion to its size.
-5. Where a bucket still holds several classes, the texts outside its largest class are compared with
-   all texts of other classes, in tiles. So no bucket is capped and no link in a bucket is lost.
-
-A comparison first looks at weights and signatures, inside the join that forms the pair. Only the
-pairs that may still be links are emitted, and for those the exact similarity is computed.
+4. Texts that share a bucket are candidates (see `banding`), and their exact similarity decides.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.distributed.joins import attach
 from rowcast.llm import batches, tfidf
+from rowcast.llm.banding import Likeness, pairs_across_classes, pairs_with_centres, signatures_of
 from rowcast.llm.batches import Batches, Columns, map_batches
 from rowcast.llm.columns import spare_name, whole_text
-from rowcast.llm.components import LINKS_PER_TASK, connected_components
-from rowcast.llm.shingles import SHINGLE_WORDS
-from rowcast.llm.weighted_sampling import draw_samples, weighted_jaccard
-from rowcast.llm.words import window_hashes
+from rowcast.llm.components import connected_components
+from rowcast.llm.weighted_sampling import weighted_jaccard
 from rowcast.sources import staging
 
-_ROUNDING = 1e-6
-_BITS_PER_SAMPLE = 4
-_SCREEN_DEVIATIONS = 4.5
-_PROFILE_CELLS = 128
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """What counts as a near duplicate, and how the search is cut into tasks.
-
-    With these bands, a pair exactly at the threshold of 0.8 is missed once in 20,000 times, and a
-    pair at 0.85 once in two million. A lower threshold needs more or shorter bands. The last three
-    settings bound the work of a task and do not change the result.
-    """
-
-    threshold: float = 0.8
-    width: int = SHINGLE_WORDS
-    bands: int = 25
-    band_size: int = 5
-    seed: int = 42
-    block_bytes: int = tfidf.BLOCK_BYTES
-    tile_size: int = 512
-    links_per_task: int = LINKS_PER_TASK
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1:
-            raise ValueError(f"the threshold must lie in (0, 1], got {self.threshold}")
-        if min(self.width, self.bands, self.band_size, self.tile_size, self.links_per_task) < 1:
-            raise ValueError("shingles, bands, tiles and tasks cannot be empty")
-
-    @property
-    def n_samples(self) -> int:
-        return self.bands * self.band_size
-
-    @property
-    def bar(self) -> float:
-        """The threshold, less what rounding the weights may take from a similarity."""
-        return self.threshold - _ROUNDING
-
 
 def with_duplicate_class(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add `class_id`, the lowest `doc_id` of each row's class; `class_size`; and `is_duplicate`.
@@ -148,18 +98,13 @@ def _describe_classes(members: DataFrame) -> DataFrame:
 
 def _labels(vectors: DataFrame, likeness: Likeness, tables: staging.Staging) -> DataFrame:
     """The `label` of the class of each `node` that has a link."""
-    sign = partial(_sign, likeness=likeness)
-    fields = (
-        "rarity double, node long, weight double, shared double, "
-        "bits array<long>, buckets array<long>, profile array<float>"
-    )
-    signatures = tables.table(map_batches(vectors, sign, fields))
+    signatures = tables.table(signatures_of(vectors, likeness))
     is_link = F.col("similarity") >= likeness.bar
 
-    tried = tables.table(_similarities(_pairs_with_centres(signatures, likeness), vectors))
+    tried = tables.table(_similarities(pairs_with_centres(signatures, likeness), vectors))
     labels = connected_components(tried.where(is_link), tables, likeness.links_per_task)
 
-    untried = _pairs_across_classes(signatures, labels, likeness, tables)
+    untried = pairs_across_classes(signatures, labels, likeness, tables)
     untried = untried.join(tried, ["a", "b"], "left_anti")
     links, n_links = tables.measured(_similarities(untried, vectors).where(is_link), F.count("*"))
     if not n_links:
@@ -168,119 +113,6 @@ def _labels(vectors: DataFrame, likeness: Likeness, tables: staging.Staging) ->
     return connected_components(links, tables, likeness.links_per_task)
 
 
-def _sign(vectors: Batches, likeness: Likeness) -> Iterator[Columns]:
-    """Each text's `buckets`, a few `bits` of every sample, and its weights summed into cells."""
-    count = likeness.n_samples
-    for batch in vectors:
-        sets = list(zip(batches.as_arrays(batch["features"]), batches.as_arrays(batch["weights"])))
-        samples = np.array([draw_samples(*each, count, likeness.seed) for each in sets])
-        numbered = (samples + np.arange(count, dtype=np.uint64)).ravel()
-        band_starts = np.arange(0, len(numbered), likeness.band_size)
-        buckets = window_hashes(numbered, band_starts, likeness.band_size)
-        planes = np.zeros((len(batch), _BITS_PER_SAMPLE, 64 * math.ceil(count / 64)), np.uint8)
-        for plane in range(_BITS_PER_SAMPLE):
-            planes[:, plane, :count] = samples >> plane & 1
-        packed = (values.view(np.int64) for values in (np.packbits(planes), buckets))
-        yield [
-            *(batch[name] for name in ("rarity", "node", "weight", "shared")),
-            *(list(values.reshape(len(batch), -1)) for values in packed),
-            [np.bincount(keys % _PROFILE_CELLS, weights, _PROFILE_CELLS) for keys, weights in sets],
-        ]
-
-
-def _summary(*more: str) -> Column:
-    return F.struct("rarity", "node", "weight", "shared", "bits", *more).alias("text")
-
-
-def _pairs_with_centres(signatures: DataFrame, likeness: Likeness) -> DataFrame:
-    """The centre has the commonest shingles, so it is mostly the same in all buckets of a group."""
-    members = signatures.select(F.explode("buckets").alias("bucket"), _summary())
-    centres = members.groupBy("bucket").agg(F.min("text").alias("other"), F.count("*").alias("n"))
-    pairs = attach(members, centres.where("n > 1"), ["bucket"], size="n", spread_by="text.node")
-    return _distinct_pairs(pairs.where("text.node != other.node").where(_may_link(likeness)))
-
-
-def _pairs_across_classes(
-    signatures: DataFrame, labels: DataFrame, likeness: Likeness, tables: staging.Staging
-) -> DataFrame:
-    """A bucket is a grid of tiles: its outsiders are dealt over rows, all texts over columns."""
-    members = signatures.join(labels, "node", "left").select(
-        F.explode("buckets").alias("bucket"), "node", F.coalesce("label", "node").alias("label")
-    )
-    grids = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("largest"))
-        .where("largest.count < size")
-        .select(
-            "bucket",
-            "size",
-            F.col("largest.label").alias("main_label"),
-            F.ceil(F.expr("size - largest.count") / likeness.tile_size).alias("n_rows"),
-            F.ceil(F.col("size") / likeness.tile_size).alias("n_columns"),
-        )
-    )
-    unsettled = attach(members, grids, ["bucket"], size="size", spread_by="node")
-    unsettled = tables.table(unsettled.join(signatures.select("node", _summary("profile")), "node"))
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("text.node"), F.col(count))
-
-    def all_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    outsiders = unsettled.where("label != main_label").select(
-        "bucket",
-        one_of("n_rows").alias("row"),
-        all_of("n_columns").alias("column"),
-        "text",
-        "label",
-    )
-    everyone = unsettled.select(
-        "bucket",
-        all_of("n_rows").alias("row"),
-        one_of("n_columns").alias("column"),
-        F.col("text").alias("other"),
-        F.col("label").alias("other_label"),
-    )
-    tiles = outsiders.join(everyone.hint("merge"), ["bucket", "row", "column"])
-
-    # Two texts share no more in a cell than the smaller has there. Among the copies of one text,
-    # this tells apart nearly all whose edits differ.
-    smaller = F.zip_with("text.profile", "other.profile", lambda a, b: F.least(a, b))
-    in_cells = F.aggregate(smaller, F.lit(0.0), lambda total, cell: total + cell)
-    is_close = F.when(_may_link(likeness), _is_enough(in_cells, likeness))
-    return _distinct_pairs(tiles.where("label != other_label").where(is_close))
-
-
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    nodes = "text.node", "other.node"
-    return pairs.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
-
-
-def _is_enough(common: Column, likeness: Likeness) -> Column:
-    """Whether `text` and `other` would be linked if they had this much weight in common."""
-    return common >= likeness.bar * (F.col("text.weight") + F.col("other.weight") - common)
-
-
-def _may_link(likeness: Likeness) -> Column:
-    """Whether the shared weights allow a link, and the signatures do not all but rule it out."""
-    text, other = F.col("text"), F.col("other")
-    n_longs = math.ceil(likeness.n_samples / 64)
-    unequal = [
-        F.get(text["bits"], place).bitwiseXOR(F.get(other["bits"], place))
-        for place in range(_BITS_PER_SAMPLE * n_longs)
-    ]
-    differing = sum(
-        F.bit_count(reduce(lambda bits, plane: bits.bitwiseOR(plane), unequal[place::n_longs]))
-        for place in range(n_longs)
-    )
-    expected = likeness.n_samples * (1 - likeness.bar)
-    allowed = math.ceil(expected + _SCREEN_DEVIATIONS * math.sqrt(expected * likeness.threshold))
-    return _is_enough(F.least(text["shared"], other["shared"]), likeness) & (differing <= allowed)
-
-
 def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The exact `similarity` of each pair. Adaptive execution splits the joins of a hot centre."""
     vectors = vectors.select("node", "features", "weights").hint("merge")

@@ -141,4 +141,4 @@ HAVING count(*) / i.size >= 0.8
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of its exact and near copies."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_duplicate_class(docs).drop("text")
+    return with_duplicate_class(docs).select("doc_id", "class_id", "is_duplicate")

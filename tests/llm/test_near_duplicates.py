@@ -1,13 +1,16 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from rowcast.llm import near_duplicates
+from rowcast.llm.banding import Likeness
 from rowcast.llm.components import connected_components
-from rowcast.llm.near_duplicates import Likeness, drop_near_duplicates, with_duplicate_class
+from rowcast.llm.near_duplicates import drop_near_duplicates, with_duplicate_class
 from rowcast.llm.queries import duplicate_classes
 from rowcast.llm.weighted_sampling import draw_samples, weighted_jaccard
 from rowcast.sources import staging
@@ -60,10 +63,15 @@ def test_doubling_all_weights_halves_the_agreement():
     assert same.mean() == pytest.approx(0.5, abs=0.03)
 
 
-@pytest.mark.parametrize(
-    "likeness", [Likeness(), Likeness(block_bytes=20_000, tile_size=8, links_per_task=60)]
-)
-def test_classes_equal_those_from_comparing_all_pairs(spark, likeness):
+@pytest.mark.parametrize("search", ["default", "in small tasks", "in tiles alone"])
+def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, search):
+    likeness = Likeness() if search == "default" else Likeness(block_bytes=20_000, tile_size=8)
+    if search == "in small tasks":
+        likeness = replace(likeness, links_per_task=60)
+    if search == "in tiles alone":
+        no_pairs = table(spark, [], "a long, b long")
+        monkeypatch.setattr(near_duplicates, "pairs_with_centres", lambda *_: no_pairs)
+
     draw, banner = random.Random(0), prose(150, 999)
     texts = [f"{banner} {prose(30, 500 + number)}" for number in range(40)]
     for seed, size in enumerate([2, 2, 3, 5, 8, 20, 120]):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from rowcast.llm import batches, components, near_duplicates, tfidf, token_store, warc
+from rowcast.llm import banding, batches, components, near_duplicates, tfidf, token_store, warc
 from tests.comparisons import as_tuples
 from tests.llm.corpora import docs_of, prose, with_edits
 
@@ -29,7 +29,7 @@ def fail_once(monkeypatch):
         return batches.map_batches(rows, attempt, fields)
 
     def begin() -> None:
-        for module in (components, near_duplicates, tfidf, token_store, warc):
+        for module in (banding, components, near_duplicates, tfidf, token_store, warc):
             monkeypatch.setattr(module, "map_batches", map_and_fail)
 
     return begin
