@@ -12,13 +12,14 @@ almost never hold a minimum. So the sketches follow the sizes.
 A pair is a candidate if the document lacks no more of the item's sketch than the item may miss in
 all, which no true match can fail. Candidates are then verified on the words themselves.
 
-A Bloom filter of fixed size discards nearly all shingles where they are read, so little is shuffled
-even if the items are too many to broadcast.
+Bloom filters set nearly all shingles and documents aside where they are read, so little is shuffled
+even if the items or the matches are too many to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.llm.bloom import split_by_filter
 from rowcast.llm.columns import spare_name, whole_text
 from rowcast.llm.shingles import SHINGLE_WORDS, shingles_of, words_of
 from rowcast.sources import staging
@@ -26,7 +27,6 @@ from rowcast.sources import staging
 CONTAINMENT = 0.8
 
 _SPARE_HASHES = 3
-_BLOOM_WORD_BITS = 20
 
 
 def find_contamination(
@@ -46,10 +46,11 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT, width: int = SHINGLE_WORDS
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds no item."""
-    key = spare_name()
-    found = _matches(docs, items, threshold, width).select(F.col("doc").alias(key)).distinct()
-    found = staging.lasting(docs.sparkSession, "contaminated").join_side(found)
-    return docs.join(found, _identity("doc_id") == F.col(key), "left_anti")
+    key, tables = spare_name(), staging.lasting(docs.sparkSession, "contaminated")
+    found = tables.join_side(_matches(docs, items, threshold, width).select("doc").distinct())
+    doubtful, clean = _split_by_content(docs, found)
+    cleared = doubtful.join(found.toDF(key), _identity("doc_id") == F.col(key), "left_anti")
+    return clean.union(cleared)
 
 
 def _identity(id_column: str) -> Column:
@@ -57,6 +58,18 @@ def _identity(id_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64("text").alias("content"))
 
 
+def _split_by_content(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have the text of a `doc` in `found`, and the others."""
+    content = spare_name()
+    hashed = docs.withColumn(content, F.xxhash64("text"))
+    doubtful, others = split_by_filter(hashed, F.col(content), found.select("doc.content"))
+    return doubtful.drop(content), others.drop(content)
+
+
+def _possibly_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    return split_by_filter(shingles, F.col("hash"), wanted.select("hash"))[0]
+
+
 def _shingle_rows(texts: DataFrame, key: str, width: int) -> DataFrame:
     """A row for each shingle of each text, with its words as `shingle` and their `hash`."""
     words = [f"word_{place}" for place in range(width)]
@@ -88,7 +101,8 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
         .select("doc", "item", "item_shingles")
     )
 
-    suspects = docs.join(tables.join_side(candidates.select("doc").distinct()), "doc", "left_semi")
+    doubtful, _ = _split_by_content(docs, candidates)
+    suspects = doubtful.join(tables.join_side(candidates.select("doc").distinct()), "doc", "semi")
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return (
         _shingle_rows(suspects, "doc", width)
@@ -108,19 +122,6 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     )
 
 
-def _possibly_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles whose `hash` is wanted, and a few more. Each hash sets three bits of one word.
-
-    The filter has at most 2 ** 20 words, which bounds the broadcast.
-    """
-    word = F.col("hash").bitwiseAND((1 << _BLOOM_WORD_BITS) - 1)
-    shifts = range(_BLOOM_WORD_BITS, _BLOOM_WORD_BITS + 18, 6)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in shifts))
-    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return shingles.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def _item_sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
     """The minimum hashes of each item, as many as its size partition asks for.
 
