@@ -5,14 +5,15 @@ calls a local parser, which walks outwards to the boundaries of a candidate and
 without anchors is never looked at again.
 
 Each kind resumes behind its last candidate, whether that was valid or not. So candidates are the
-leftmost ones that do not overlap, and no part of a rejected one is tried again.
+leftmost ones that do not overlap, and that kind tries no part of a rejected one again. A card or
+phone number that runs into a neighbouring number, such as an expiry date, is a kind of its own.
 """
 
 import ipaddress
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from functools import cache
 from typing import NamedTuple
 
@@ -55,6 +56,14 @@ _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]
 _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}(?=[).-]{0,2} )")
+# An issuer's first digits, and then one block or the groups that are printed on cards.
+_PRINTED_CARD = re.compile(
+    r"(?<![0-9a-z])(?=[3-6]|2[2-7])"
+    r"(?:[0-9]{14,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))"
+    r"(?![0-9a-z])"
+)
+_BESIDE_NUMBER = re.compile(r"(?<=[0-9][ -])|(?=[ -][0-9])")
 _COLON_HEX = re.compile(r"[0-9a-f:]++(?:\.[0-9]++)*+")
 _LOGIN = re.compile(r"([^\s/@:]{1,256}+:[^\s/@]{1,256}+)@[a-z0-9\[]")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'.-]{0,20}){1,3} \Z")
@@ -65,15 +74,49 @@ _LABEL = r"\.?(?: (?:number|no|nr|id)\b\.?)?(?: is)?[ :=#]{1,4}"
 _DIALLED = re.compile(_LABEL + r"(\(?[0-9][ ().0-9/-]{5,22}[0-9])")
 _ACCOUNT = re.compile(_LABEL + r"([0-9](?:[ -]?[0-9])++)")
 _NATIONAL_ID = re.compile(_LABEL + r"([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])")
-_IBAN = re.compile(_LABEL + r"([a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})")
+_BARE_IBAN = re.compile(r"(?<![a-z0-9])([a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})")
+_LABELLED_IBAN = re.compile(_LABEL + _BARE_IBAN.pattern)
 _ASSIGNED = re.compile(r"""["']? {0,3}[:=] {0,3}["']?([^\s"',;]{8,}+)""")
 _BEARER = re.compile(r" ([a-z0-9._~+/-]{20,}+=*)")
 
+# The length of an IBAN in countries of the Single Euro Payments Area (ISO 13616).
+_IBAN_LENGTHS = {
+    entry[:2]: int(entry[2:])
+    for entry in """
+        ad24 at20 be16 bg22 ch21 cy28 cz24 de22 dk18 ee20 es24 fi18 fr27 gb22 gi23 gr27 hr21 hu28
+        ie22 is26 it27 li21 lt20 lu20 lv21 mc27 mt31 nl18 no15 pl28 pt25 ro24 se24 si19 sk24 sm27
+        va22
+    """.split()
+}
+
+# Credentials that name themselves: the prefixes of each format, and what follows the prefix.
+_CREDENTIALS = {
+    ("AKIA", "ASIA"): r"(?=[A-Z]{0,15}[0-9])[A-Z0-9]{16}\b",
+    ("AIza",): r"[\w-]{35}(?![\w-])",
+    ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_"): r"\w{36,}+",
+    ("sk_live_", "rk_live_"): r"\w{24,}+",
+    ("xoxb-", "xoxp-"): r"[0-9][\w-]{20,}+",
+    ("eyJ",): r"[\w-]++\.eyJ[\w-]++\.[\w-]++",
+    ("-----BEGIN ",): (
+        r"[A-Z ]{0,12}PRIVATE KEY-----"
+        r"(?:(?:[^-]|-(?!----))++-----END [A-Z ]{11,23}-----|(?:\s++[\w+/=]{32,}+)++)"
+    ),
+}
+
 
 def _digits(value: str) -> list[int]:
     return [int(character) for character in value if character.isdigit()]
 
 
+def _passes_luhn(digits: list[int]) -> bool:
+    doubled = (sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
+
+
+def _passes_mod_97(code: str) -> bool:
+    return int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1
+
+
 def _email(anchor: _Anchor) -> _Candidate | None:
     start, domain = anchor.back_over(_MAILBOX), _DOMAIN.match(anchor.text, anchor.end)
     return _Candidate(start, domain.end(), True) if domain and start < anchor.start else None
@@ -91,8 +134,7 @@ def _card(anchor: _Anchor) -> _Candidate | None:
     if not (run := _DIGIT_RUN.match(anchor.text, anchor.start)):
         return None
     digits = _digits(run[0])
-    total = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return _Candidate(*run.span(), 14 <= len(digits) <= 19 and total % 10 == 0)
+    return _Candidate(*run.span(), 14 <= len(digits) <= 19 and _passes_luhn(digits))
 
 
 def _phone(anchor: _Anchor) -> _Candidate | None:
@@ -101,6 +143,21 @@ def _phone(anchor: _Anchor) -> _Candidate | None:
     return _Candidate(*number.span(), 10 <= len(_digits(number[0])) <= 15)
 
 
+def _adjoined_card(anchor: _Anchor) -> _Candidate | None:
+    """A card number in a longer run of numbers. Its layout tells where it starts and ends."""
+    card = _PRINTED_CARD.match(anchor.text, anchor.start)
+    if not card or not _passes_luhn(_digits(card[0])):
+        return None
+    has_neighbour = any(_BESIDE_NUMBER.match(anchor.text, edge) for edge in card.span())
+    return _Candidate(*card.span(), has_neighbour)
+
+
+def _adjoined_phone(anchor: _Anchor) -> _Candidate | None:
+    """Of a run that is too long for a phone number, as many whole groups as one can have."""
+    number = _LEADING_PHONE.match(anchor.text, anchor.start)
+    return _Candidate(*number.span(), not _phone(anchor).is_valid) if number else None
+
+
 def _spelled_email(anchor: _Anchor) -> _Candidate | None:
     """An address whose at-sign is spelled out or percent-encoded."""
     start, domain = anchor.back_over(_MAILBOX), _SPELLED_DOMAIN.match(anchor.text, anchor.end)
@@ -144,18 +201,38 @@ def _street(anchor: _Anchor) -> _Candidate | None:
 
 
 def _iban(anchor: _Anchor) -> _Candidate | None:
-    """The longest run of whole groups that passes the mod-97 check."""
-    if not (anchor.starts_word() and (found := _IBAN.match(anchor.text, anchor.end))):
-        return None
-    for end in range(found.end(1), found.start(1), -1):
-        code = anchor.text[found.start(1) : end].replace(" ", "")
-        ends_group = anchor.text[end - 1] != " " and not anchor.text[end : end + 1].isalnum()
-        if ends_group and len(code) >= 15:
-            if int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
-                return _Candidate(found.start(1), end, True)
+    """Behind its cue, an IBAN may be of any country."""
+    found = anchor.starts_word() and _LABELLED_IBAN.match(anchor.text, anchor.end)
+    return _longest_iban(found, range(15, 35)) if found else None
+
+
+def _bare_iban(anchor: _Anchor) -> _Candidate | None:
+    """Without a cue, an IBAN must have the length that its country uses."""
+    found = _BARE_IBAN.match(anchor.text, anchor.start)
+    return _longest_iban(found, [_IBAN_LENGTHS[found[1][:2]]]) if found else None
+
+
+def _longest_iban(found: re.Match, lengths: Container[int]) -> _Candidate | None:
+    """The longest run of whole groups that has one of the `lengths` and passes its check."""
+    text, start = found.string, found.start(1)
+    for end in range(found.end(1), start, -1):
+        code = text[start:end].replace(" ", "")
+        ends_group = text[end - 1] != " " and not text[end : end + 1].isalnum()
+        if ends_group and len(code) in lengths and _passes_mod_97(code):
+            return _Candidate(start, end, True)
     return None
 
 
+def _credential(prefixes: Iterable[str], rest: str) -> _Parser:
+    pattern = re.compile(rf"(?<![\w-])(?:{'|'.join(prefixes)}){rest}", re.ASCII)
+
+    def parse(anchor: _Anchor) -> _Candidate | None:
+        found = pattern.match(anchor.original, anchor.start)
+        return _Candidate(*found.span(), True) if found else None
+
+    return parse
+
+
 def _after_cue(pattern: re.Pattern, is_valid: Callable[[str], bool]) -> _Parser:
     def parse(anchor: _Anchor) -> _Candidate | None:
         found = anchor.starts_word() and pattern.match(anchor.text, anchor.end)
@@ -181,11 +258,14 @@ _RULES: tuple[tuple[str, Iterable[str], _Parser], ...] = (
     ("ip", [f"{digit}." for digit in string.digits], _ip),
     ("card", string.digits, _card),
     ("phone", [f"+{digit}" for digit in string.digits], _phone),
+    ("adjoined_card", "23456", _adjoined_card),
+    ("adjoined_phone", [f"+{digit}" for digit in string.digits], _adjoined_phone),
     ("spelled_email", [" [at]", " (at)", "[at]", "(at)", "%40"], _spelled_email),
     ("ipv6", [":"], _ipv6),
     ("login", ["://"], _login),
     ("street", ["street", "avenue", "road", "boulevard", "lane"], _street),
     ("iban", ["iban"], _iban),
+    ("iban", [country + digit for country in _IBAN_LENGTHS for digit in string.digits], _bare_iban),
     (
         "dialled_number",
         ["tel", "telephone", "phone", "mobile", "fax", "sms"],
@@ -203,6 +283,10 @@ _RULES: tuple[tuple[str, Iterable[str], _Parser], ...] = (
         _after_cue(_ASSIGNED, _mixes_letters_and_digits),
     ),
     ("secret", ["bearer"], _after_cue(_BEARER, _mixes_letters_and_digits)),
+    *(
+        ("secret", [prefix.lower() for prefix in prefixes], _credential(prefixes, rest))
+        for prefixes, rest in _CREDENTIALS.items()
+    ),
 )
 
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _RULES))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +43,9 @@ def by_scanning(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+OPEN_KEY = "-----BEGIN EC PRIVATE KEY-----" + f"\n{'MadeUp+/' * 8}" * 2
+WHOLE_KEY = f"{OPEN_KEY}\nAA==\n-----END EC PRIVATE KEY-----"
+
 FRAGMENTS = [*"@.+- ()aZ_%:01é🙂٣\n", "255", "256", "1.2.", "a@b.c"]
 FRAGMENTS += ["4111", "1111 ", "+1 555", "0" * 7]
 
@@ -59,6 +63,11 @@ def test_expanding_anchors_finds_what_scanning_the_whole_text_finds(text):
         ("ip", "at ", "192.0.2.001", ".5"),
         ("card", "pay ", "4111-1111-1111-1111", "."),
         ("phone", "", "+1 (202) 555-0143", " ()"),
+        ("adjoined_card", "pay ", "4111 1111 1111 1111", " 12/29"),
+        ("adjoined_card", "order 2024 ", "3782-822463-10005", " 1234"),
+        ("adjoined_card", "3000 ", "5555555555554444", ""),
+        ("adjoined_phone", "call ", "+1 (202) 555-0143", " 2024-01-31"),
+        ("adjoined_phone", "", "+44 20 7946 0018", ". 12345 people did"),
         ("spelled_email", "to ", "jo [at] example [dot] org", " now"),
         ("spelled_email", "?to=", "jo%40example.org", "&x=1"),
         ("ipv6", "from ", "2001:db8::8a2e:370:7334", ": refused"),
@@ -66,12 +75,20 @@ def test_expanding_anchors_finds_what_scanning_the_whole_text_finds(text):
         ("login", "ftp://", "jo:hunter2", "@host/x"),
         ("street", "at ", "221B Old Mill Street", ", town"),
         ("iban", "IBAN: ", "GB82 WEST 1234 5698 7654 32", " and more words"),
+        ("iban", "send it to ", "GB82 WEST 1234 5698 7654 32", " now"),
+        ("iban", "(", "NL91ABNA0417164300", ")"),
         ("dialled_number", "Tel. ", "(020) 7946 0018", "."),
         ("dialled_number", "<a href=tel:", "5550143", ">"),
         ("account", "Account no. ", "1234-5678-90", ""),
         ("national_id", "SSN is ", "078-05-1120", ""),
         ("secret", 'API_TOKEN = "', "0a1b2c3d4e5f6a7b", '"'),
         ("secret", "Authorization: Bearer ", "abc123def456ghi789jkl0", "\n"),
+        ("secret", "é id ", "AKIA" + "TEST2345" * 2, ","),
+        ("secret", "use ", "ghp_" + "madeUp" * 6, " to push"),
+        ("secret", "token=", "ghp_" + "made0p" * 6, ""),
+        ("secret", "?jwt=", "eyJtYWRl.eyJ1cA.c2lnbg", "&x"),
+        ("secret", "key:\n", WHOLE_KEY, "\nand more"),
+        ("secret", "", OPEN_KEY, "\nwas cut off here"),
     ],
 )
 def test_each_kind_is_found_with_its_boundaries(kind, before, value, after):
@@ -89,6 +106,11 @@ def test_each_kind_is_found_with_its_boundaries(kind, before, value, after):
         "https://example.org:8080/a",
         "the 3 long street and 10 Big Streets",
         "IBAN GB82 WEST 1234 5698 7654 33",
+        "to NL91ABNA0417164301 or xNL91ABNA0417164300",
+        "4111 1111 1111 1112 12/29",
+        " ".join(map(str, range(1990, 2030))),
+        "ASIAPACIFICEXCHANGES in Asia, ghp_short, eyJust.so",
+        "it starts with -----BEGIN PRIVATE KEY----- and goes on",
         "hotel 5550143",
         "account 12",
         "ssn 000-12-3456",
@@ -101,7 +123,9 @@ def test_look_alikes_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "@", "a@", "1", "1.", "+1", "+1 ", ":", "a%40", "token=", "road"]
+    "unit",
+    ["a", "@", "a@", "1", "1.", "+1", "+1 ", ":", "a%40", "token=", "road"]
+    + ["4", "4111 ", "de1", "eyJ", "eyJa.", "ghp_", "-----BEGIN PRIVATE KEY----- "],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -124,6 +148,12 @@ def test_overlapping_spans_are_masked_once_also_at_the_end_of_a_long_text(spark)
     assert masked == ["é [EMAIL], [PHONE]!"] * 2 + [f"{long} [EMAIL]"]
 
 
+def test_no_digit_is_left_of_numbers_that_stand_side_by_side(spark):
+    numbers = ["+1 (202) 555-0143", "198.51.100.23", "4111111111111111", "5555 5555 5555 4444"]
+    docs = docs_of(spark, map(" ".join, permutations(numbers, 3)))
+    assert [digits(row.text) for row in redact_personal_data(docs).collect()] == [""] * 24
+
+
 def test_the_query_counts_and_digests_the_base_spans(spark, larger_sample_dir):
     report = {row.doc_id: row for row in personal_data_report(spark, larger_sample_dir).collect()}
     for doc in stored(larger_sample_dir, "documents"):
