@@ -3,6 +3,9 @@
 A word that any language knows is scored by its log frequency in each language. An unseen word is
 scored by the mean over its longest character n-grams; if none of those is known either, shorter
 and shorter ones are tried. A language that lacks a known feature gets a fixed penalty for it.
+
+Some language always wins, even for random letters. So the score also says how familiar the words
+were: the further the model had to back off, the less a word counts.
 """
 
 from dataclasses import dataclass
@@ -70,27 +73,30 @@ class LanguageModel:
         if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
         words = split_words(texts.to_pylist(), LETTERS)
-        totals, n_scored = self._score(words)
+        totals, n_familiar = self._score(words)
         probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        score = probability * n_scored / np.maximum(words.per_text, 1)
+        score = probability * n_familiar / np.maximum(words.per_text, 1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, totals.argmax(axis=0), len(self.languages))
         return [pa.array([*self.languages, UNDETERMINED]).take(best), score * has_letter]
 
     def _score(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each language's sum of word scores for each text, and how many words had a score."""
+        """Each language's sum of word scores for each text, and the sum of their familiarity."""
         n_texts = len(words.per_text)
         text_of = np.repeat(np.arange(n_texts), words.per_text)
         totals = np.zeros((len(self.languages), n_texts))
-        unseen = np.arange(len(text_of))
+        unseen, familiarity = np.arange(len(text_of)), np.zeros(len(text_of))
         for order in sorted(self._features, key=lambda order: (order != _WHOLE_WORD, -order)):
             word_of, hashes = _features_of(words, unseen, order)
             places = self._features[order].find(hashes)
+            n_tried = np.bincount(word_of, minlength=len(text_of))
             word_of, places = word_of[places >= 0], places[places >= 0]
             n_known = np.bincount(word_of, minlength=len(text_of))
             self._features[order].add_scores(totals, text_of[word_of], places, 1 / n_known[word_of])
+            worth = 1 if order == _WHOLE_WORD else order / max(self._features)
+            familiarity[unseen] = worth * n_known[unseen] / np.maximum(n_tried[unseen], 1)
             unseen = unseen[n_known[unseen] == 0]
-        return totals, words.per_text - np.bincount(text_of[unseen], minlength=n_texts)
+        return totals, np.bincount(text_of, familiarity, n_texts)
 
     def _hashed(self, rows: pd.DataFrame, order: int) -> _Features:
         if order == _WHOLE_WORD:
@@ -190,10 +196,12 @@ def with_language(
 ) -> DataFrame:
     """Add the language of each whole text, and a score from 0 to 1. Nothing is shuffled.
 
-    The score is the probability of that language, times the share of the words that the model
-    could score at all; a text in an unknown script has 0. Ties go to the first language by name.
-    A text that is null or has no letter is `und` with score 0, as is every text under a model that
-    has learned nothing.
+    The score is the probability of that language, times the mean familiarity of the words. That is
+    1 for a known word. For any other it is the known share of the n-grams that scored it, times
+    their length over that of the longest. Random letters score low, and an unknown script 0.
+
+    Ties go to the first language by name. A text that is null or has no letter is `und` with score
+    0, as is every text under a model that has learned nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = f"`{language}` string, `{score}` double"

@@ -1,4 +1,7 @@
+import base64
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -39,7 +42,7 @@ def by_hand(text: str) -> tuple[str, float]:
             for word in lesson.lower().split():
                 counts[order][language].update(features(word, order))
     words = regex.findall(r"\p{L}+", text.lower())
-    totals, n_scored = dict.fromkeys(["de", "en", "ru"], 0.0), 0
+    totals, n_familiar = dict.fromkeys(["de", "en", "ru"], 0.0), 0
     for word in words:
         for order in (0, 4, 3, 2, 1):
             profiles = counts[order]
@@ -50,10 +53,10 @@ def by_hand(text: str) -> tuple[str, float]:
                 for language, own in profiles.items():
                     values = [math.log(own[f] / own.total()) if own[f] else penalty for f in known]
                     totals[language] += sum(values) / len(values)
-                n_scored += 1
+                n_familiar += (order or 4) / 4 * len(known) / len(features(word, order))
                 break
     best = max(totals, key=totals.get)
-    return best, n_scored / len(words) / sum(math.exp(v - totals[best]) for v in totals.values())
+    return best, n_familiar / len(words) / sum(math.exp(v - totals[best]) for v in totals.values())
 
 
 @pytest.mark.parametrize(
@@ -86,6 +89,19 @@ def test_the_filter_keeps_identified_rows_unchanged(spark, model):
     assert [row.text for row in keep_identified(docs, model, ["de"]).collect()] == ["die Zeitung"]
 
 
+def test_the_filter_rejects_noise_in_a_known_script_and_keeps_prose(spark, larger_sample_dir):
+    docs = spark.read.parquet(f"{larger_sample_dir}/documents.parquet")
+    model = fit_language_model(docs.where("doc_id % 2 = 0"))
+    unseen = docs.where("doc_id % 2 = 1 AND length(text) > 200")
+    assert keep_identified(unseen, model).count() == unseen.count()
+
+    # The noise is made up for the test.
+    draw = random.Random(0)
+    letters = "".join(draw.choices(string.ascii_lowercase + " " * 5, k=2000))
+    noise = docs_of(spark, [letters, base64.b64encode(draw.randbytes(2000)).decode()])
+    assert keep_identified(noise, model).collect() == []
+
+
 def test_nothing_is_learned_from_nothing(spark):
     empty = table(spark, [], LABELLED)
     model = fit_language_model(empty)
