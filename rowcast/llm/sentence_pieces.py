@@ -1,4 +1,8 @@
-"""SentencePiece encoding and decoding, for merge-type (BPE) models with byte fallback."""
+"""SentencePiece encoding and decoding, for merge-type (BPE) models.
+
+A character that is in no piece is spelled in bytes if the model has byte fallback. Otherwise each
+run of such characters becomes one unknown id.
+"""
 
 from functools import lru_cache
 from itertools import pairwise
@@ -38,6 +42,8 @@ def with_piece_ids(
     A null or empty text has only the end id and decodes as empty. Nothing is shuffled.
     """
     model = read_vocabulary(docs.sparkSession, model_path)
+    if end_id and SentencePieceProcessor(model_proto=model).eos_id() < 0:
+        raise ValueError(f"{model_path} has no end id; pass end_id=False")
 
     def encode(texts: pa.StringArray) -> batches.Columns:
         codec = load_codec(model)
@@ -73,8 +79,8 @@ class PieceCodec:
         self.end_id = library.eos_id()
         self._n_ids = library.get_piece_size()
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(library.is_byte, byte_ids)):
-            raise ValueError("the SentencePiece model has no byte fallback")
+        # Without byte fallback these are all the unknown id, whose runs are then cut to one.
+        self._spells_bytes = all(map(library.is_byte, byte_ids))
         self._byte_ids = np.array(byte_ids, np.int32)
         pieces = {
             library.id_to_piece(number): (number, library.get_score(number))
@@ -92,7 +98,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         normalised = [self._library.normalize(text) for text in texts.to_pylist()]
-        return self._encoder.encode(pa.array(normalised, pa.string()))
+        ids = self._encoder.encode(pa.array(normalised, pa.string()))
+        return ids if self._spells_bytes else _without_repeats(ids, self._library.unk_id())
 
     def check(self, texts: pa.StringArray, ids: pa.ListArray) -> None:
         """Raise unless the library gives the same ids for every text."""
@@ -133,6 +140,14 @@ class PieceCodec:
         return batches.lists_of(ids, batches.offsets_of(widths)[offsets])
 
 
+def _without_repeats(lists: pa.ListArray, repeated: int) -> pa.ListArray:
+    """Cut every run of one id within a list down to a single one."""
+    ids, offsets = batches.flat_lists(lists)
+    repeats = np.flatnonzero((ids[1:] == repeated) & (ids[:-1] == repeated)) + 1
+    repeats = np.setdiff1d(repeats, offsets)
+    return batches.lists_of(np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets))
+
+
 @lru_cache(maxsize=4)
 def load_codec(model: bytes) -> PieceCodec:
     """The codec of a model, built once in each worker process."""

@@ -1,4 +1,5 @@
 import hashlib
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from rowcast.llm.merge_agenda import MergeTable
 from rowcast.llm.queries import piece_round_trip
-from rowcast.llm.sentence_pieces import PieceCodec, with_decoded_text, with_piece_ids
+from rowcast.llm.sentence_pieces import PieceCodec, load_codec, with_decoded_text, with_piece_ids
 from rowcast.llm.words import code_points
 from tests.builders import table
 from tests.comparisons import as_tuples, physical_plan
@@ -34,6 +35,36 @@ def test_the_agenda_gives_the_ids_of_the_library(codec, library, texts):
     assert found == [library.encode(text) for text in texts]
 
 
+def model_without_bytes() -> bytes:
+    """A made-up merge-type model as a protocol buffer, with neither byte pieces nor an end id."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    names = ["ab", "▁a", "bé", "abab", "▁ab", "▁", "a", "b", "é"]
+    normal = b"".join(piece(name, -rank, 1) for rank, name in enumerate(names))
+    return piece("<unk>", 0, 2) + normal + field(2, b"\x18\x02") + field(3, field(1, b"identity"))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("abé x日🙂", max_size=80), max_size=5))
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(texts):
+    model = model_without_bytes()
+    found = load_codec(model).encode(pa.array(texts, pa.string())).to_pylist()
+    assert found == list(map(SentencePieceProcessor(model_proto=model).encode, texts))
+
+
+def test_a_model_without_an_end_id_cannot_append_one(spark, path):
+    Path(path("small.model")).write_bytes(model_without_bytes())
+    docs = docs_of(spark, ["ab xx"])
+    assert with_piece_ids(docs, path("small.model"), end_id=False).first().ids == [5, 6, 0]
+    with pytest.raises(ValueError, match="no end id"):
+        with_piece_ids(docs, path("small.model"))
+
+
 @pytest.mark.parametrize("length", [1, 2, 47, 48, 49, 50, 3000])
 def test_the_matrix_and_the_heap_agree_with_the_library(codec, library, length):
     texts = [prose(length, length).replace(" ", "")[:length], "=" * length, " " * length]
