@@ -4,6 +4,9 @@ A list is a history of dated entries: `list_name`, `pattern`, `action` (`block`,
 `remove`) and `effective_at`. A pattern is a host, which covers its subdomains, and optionally the
 first segments of a path: `example.org/forum` covers `https://www.example.org/forum/1?page=2`.
 Scheme, login, port, query and fragment are ignored. Case matters in paths only.
+
+A URL is read as a browser would, so that another spelling does not get past a list: percent escapes
+are decoded, a backslash is a slash, and `.` and `..` in a capture's path are resolved.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +70,7 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     instant = F.unix_micros(F.col("fetched_at").try_cast("timestamp"))
     visits = captures.select(url, instant.alias("instant"), *_parts("url"))
+    visits = visits.withColumn("segments", _resolved(F.col("segments"), deepest_path))
     patterns = _covering_patterns(deepest_host, deepest_path)
     deciding = F.struct("n_labels", "n_segments", "action", "valid_from", "list_name", "pattern")
     verdicts = (
@@ -93,13 +97,38 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _parts(url: str) -> list[Column]:
     """The `labels` of the host and the `segments` of the path."""
-    host, path = (F.regexp_extract(F.col(url).cast("string"), _URL, group) for group in (1, 2))
+    text = F.translate(F.col(url).cast("string"), "\\", "/")
+    host, path = (_unescaped(F.regexp_extract(text, _URL, group)) for group in (1, 2))
     return [
         F.array_remove(F.split(F.lower(host), r"\."), "").alias("labels"),
-        F.array_remove(F.split(F.rtrim(path), "/"), "").alias("segments"),
+        F.array_remove(F.array_remove(F.split(F.rtrim(path), "/"), ""), ".").alias("segments"),
     ]
 
 
+def _unescaped(part: Column) -> Column:
+    """Decode percent escapes. An escaped slash, a stray percent sign and a plus sign stay."""
+    guarded = F.regexp_replace(part, r"%(?!\p{XDigit}{2})|%(?=2[Ff])", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(segments: Column, depth: int) -> Column:
+    """The first `depth` segments that are left once each `..` has cancelled the one before it."""
+
+    def state(pending: Column, kept: Column) -> Column:
+        return F.struct(pending.alias("pending"), kept.alias("kept"))
+
+    def step_back(later: Column, segment: Column) -> Column:
+        pending, kept = later["pending"], later["kept"]
+        return (
+            F.when(segment == "..", state(pending + 1, kept))
+            .when(pending > 0, state(pending - 1, kept))
+            .otherwise(state(pending, F.slice(F.concat(F.array(segment), kept), 1, depth)))
+        )
+
+    at_end = state(F.lit(0), F.array().cast("array<string>"))
+    return F.aggregate(F.reverse(segments), at_end, step_back)["kept"]
+
+
 def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments).alias("pattern")
 

@@ -65,6 +65,13 @@ def test_patterns_match_whole_labels_and_segments(spark):
         "http://example.org?next=/open": True,
         "http://[2001:db8::1]:80/": True,
         "http://example.org/" + "deep/" * 100_000: True,
+        "http://ex%61mple%2Eorg/": True,
+        "http://example.org\\@example.net/": True,
+        "http://example.org/open/../closed": True,
+        "http://example.org/open/%2e%2E/closed": True,
+        "http://example.org/open%2Fpage": True,
+        "http://example.org/%6Fpen/100%/%zz/%ff/a+b": False,
+        "http://example.org/.././" + "deep/" * 50_000 + "../" * 50_000 + "open": False,
         "http://example.org//open/page": False,
         "http://badexample.org/": False,
         "http://example.org.example.net/example.org": False,
