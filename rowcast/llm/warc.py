@@ -92,8 +92,9 @@ def normalise_archives(archives: DataFrame, path: str, level: int = 3) -> DataFr
     for byte, and a task holds one compressed record at a time. Null names are ignored, and a name
     that is repeated counts once.
 
-    Returns the `source`, the new `archive`, its `n_records` and an `error`. Of a damaged file, the
-    records before the damage are kept and `error` says what stopped it; it is null otherwise.
+    Returns the `source`, the new `archive`, its `n_records`, the `n_damaged` places and the first
+    `error`, which is null for an intact file. Behind a damaged record, reading resumes at the next
+    version line. Damage to the gzip stream ends the file, and the records before it are kept.
     """
     folder = files.new_folder(archives.sparkSession, path)
     sources = archives.select("archive").dropna().distinct()
@@ -103,7 +104,7 @@ def normalise_archives(archives: DataFrame, path: str, level: int = 3) -> DataFr
             yield columns_of([_normalise(row["archive"], folder, level)])
 
     one_each = sources.repartitionByRange(max(sources.count(), 1), "archive")
-    fields = "source string, archive string, n_records long, error string"
+    fields = "source string, archive string, n_records long, n_damaged long, error string"
     return staging.Staging(f"{folder}/_report").table(map_batches(one_each, normalise, fields))
 
 
@@ -160,10 +161,10 @@ def _write(
         yield [[archive], [n_records]]
 
 
-def _normalise(source: str, folder: str, level: int) -> tuple[str, str, int, str | None]:
+def _normalise(source: str, folder: str, level: int) -> tuple[str, str, int, int, str | None]:
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc").lstrip("._")
     name = f"{stem}-{hashlib.sha1(source.encode()).hexdigest()[:16]}.warc.gz"
-    n_records, error = 0, None
+    n_records, n_damaged, error = 0, 0, None
     with (
         files.open_file(source) as stored,
         files.create_file(f"{folder}/{name}{INDEX_SUFFIX}") as index,
@@ -172,15 +173,34 @@ def _normalise(source: str, folder: str, level: int) -> tuple[str, str, int, str
         is_compressed = stored.read(2) == b"\x1f\x8b"
         stored.seek(0)
         stream = gzip.GzipFile(fileobj=stored) if is_compressed else io.BufferedReader(stored)
+        for found in _members_and_damage(stream, level):
+            if isinstance(found, Exception):
+                n_damaged, error = n_damaged + 1, error or str(found)
+                continue
+            head, member = found
+            index.write(_index_line(head, name, archive.tell(), len(member)))
+            archive.write(member)
+            n_records += 1
+    return source, f"{folder}/{name}", n_records, n_damaged, error
+
+
+def _members_and_damage(
+    stream: BinaryIO, level: int
+) -> Iterator[tuple[warc_format.Head, bytes] | Exception]:
+    """Each intact record as its header and gzip member, and each damaged place as its error."""
+    after_damage = False
+    while True:
         try:
-            while head := warc_format.read_head(stream):
-                member = _member(head, stream, level)
-                index.write(_index_line(head, name, archive.tell(), len(member)))
-                archive.write(member)
-                n_records += 1
-        except (warc_format.WarcError, gzip.BadGzipFile, zlib.error, EOFError) as damage:
-            error = str(damage)
-    return source, f"{folder}/{name}", n_records, error
+            while head := warc_format.read_head(stream, after_damage):
+                yield head, _member(head, stream, level)
+                after_damage = False
+            return
+        except warc_format.WarcError as damage:
+            yield damage
+            after_damage = True
+        except (gzip.BadGzipFile, zlib.error, EOFError) as damage:
+            yield damage
+            return
 
 
 def _member(head: warc_format.Head, stream: BinaryIO, level: int) -> bytes:
@@ -216,5 +236,5 @@ def _describe(record: bytes, with_payload: bool) -> tuple:
     payload, n_bytes, digest = warc_format.payload_of(head, block)
     named = map(head.fields.get, ("warc-record-id", "warc-type", "warc-target-uri", "warc-date"))
     ids = map(head.fields.get, ("page-id", "refers-to-page-id"))
-    page_ids = (None if value is None else int(value) for value in ids)
+    page_ids = map(warc_format.whole_number, ids)
     return *named, *page_ids, payload if with_payload else None, n_bytes, digest

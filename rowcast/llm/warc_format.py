@@ -3,6 +3,7 @@
 import base64
 import binascii
 import hashlib
+import re
 import string
 import uuid
 from collections.abc import Iterator, Mapping
@@ -12,6 +13,7 @@ from urllib.parse import quote
 RECORD_END = b"\r\n\r\n"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
 _MAX_HEAD_BYTES = 64 << 20
 _CHUNK_BYTES = 1 << 20
 
@@ -65,10 +67,14 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
 
 
-def read_head(stream: BinaryIO) -> Head | None:
-    """Read the next header, passing over blank lines. None at the end of the stream."""
-    while (line := stream.readline(_CHUNK_BYTES)) in (b"\r\n", b"\n"):
-        pass
+def read_head(stream: BinaryIO, after_damage: bool = False) -> Head | None:
+    """Read the next header; None at the end of the stream.
+
+    Blank lines are passed over, and `after_damage` so is all else before the next version line.
+    """
+    line = b"\n"
+    while line in (b"\r\n", b"\n") or (after_damage and line and not _VERSION_LINE.match(line)):
+        line = stream.readline(_CHUNK_BYTES)
     if not line:
         return None
     if not line.startswith(b"WARC/"):
@@ -90,10 +96,9 @@ def read_head(stream: BinaryIO) -> Head | None:
 
 def read_block(stream: BinaryIO, head: Head) -> Iterator[bytes]:
     """The block behind a header, in chunks. Its declared length decides, never its content."""
-    declared = head.fields.get("content-length", "")
-    if not declared.isdecimal():
+    left = whole_number(head.fields.get("content-length"))
+    if left is None or left < 0:
         raise WarcError("a record has no valid Content-Length")
-    left = int(declared)
     while left:
         chunk = stream.read(min(left, _CHUNK_BYTES))
         if not chunk:
@@ -117,7 +122,7 @@ def payload_of(head: Head, block: bytes) -> tuple[bytes | None, int | None, str
     declared = declared_digest(head)
     if head.fields.get("warc-type") == "revisit":
         length = http_fields.get(b"content-length", b"")
-        return None, int(length) if length.isdigit() else None, declared
+        return None, whole_number(length.decode()) if length.isdigit() else None, declared
     digest = hashlib.sha1(block).hexdigest()
     is_stored_as_sent = b"transfer-encoding" in http_fields or "warc-truncated" in head.fields
     if declared not in (None, digest) and not is_stored_as_sent:
@@ -125,6 +130,12 @@ def payload_of(head: Head, block: bytes) -> tuple[bytes | None, int | None, str
     return block, len(block), digest
 
 
+def whole_number(value: str | None) -> int | None:
+    """The value of a field as a 64-bit number, or None if it is not one."""
+    is_numeral = re.fullmatch("-?[0-9]{1,32}", value or "")
+    return int(value) if is_numeral and -(1 << 63) <= int(value) < 1 << 63 else None
+
+
 def declared_digest(head: Head) -> str | None:
     """The SHA-1 of the payload that a header declares, in base 32 or 16, as lower-case hex."""
     algorithm, _, value = head.fields.get("warc-payload-digest", "").lower().partition(":")

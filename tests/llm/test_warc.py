@@ -117,7 +117,7 @@ def test_every_record_becomes_one_member_at_its_indexed_offset(spark, normalise,
     [
         gzip.compress(b"".join(RECORDS))[:-500],
         gzip.compress(b"".join(RECORDS)[:-500]),
-        gzip.compress(b"".join([*RECORDS[:2], b"junk\r\n", RECORDS[0]])),
+        gzip.compress(b"".join([*RECORDS[:2], b"junk\r\n"])),
         gzip.compress(b"".join([*RECORDS[:2], b"WARC/1.0\r\nContent-Length: -1\r\n\r\n"])),
         gzip.compress(b"".join([*RECORDS[:2], b"WARC/1.0\r\nContent-Length: 1\r\n\r\nab\r\n\r\n"])),
     ],
@@ -130,6 +130,27 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, normalise,
     assert as_tuples(records.select("url")) == [("a",), ("b",)]
 
 
+def test_the_records_behind_damaged_ones_are_recovered(spark, normalise, path):
+    # These records are deliberately corrupted for the test.
+    damages = [
+        b"junk\r\nWARC/ is not a version\r\n",
+        b"WARC/1.0\r\nContent-Length: -1\r\n\r\n",
+        b"WARC/1.0\r\nContent-Length: %s\r\n\r\n" % (b"9" * 5000),
+        b"WARC/1.0\r\nContent-Length: 1\r\n\r\nab\r\n\r\n",
+    ]
+    content = b"".join(damage + resource(name, b"x") for damage, name in zip(damages, "bcde"))
+    report = normalise(gzip.compress(RECORDS[0] + content))
+    assert (report.n_records, report.n_damaged) == (5, 4) and "start with" in report.error
+    records = warc.read_records(warc.read_index(spark, path("out")), path("out"))
+    assert as_tuples(records.select("url")) == [(name,) for name in "abcde"]
+
+
+def test_page_ids_that_are_no_numbers_read_as_null(spark, normalise, path):
+    normalise(resource("a", b"x", b"Page-ID: home\r\nRefers-To-Page-ID: %d\r\n" % 2**63))
+    (record,) = warc.read_records(warc.read_index(spark, path("out")), path("out")).collect()
+    assert (record.page_id, record.refers_to, record.payload) == (None, None, b"x")
+
+
 def test_a_payload_that_fails_its_digest_fails_the_read(spark, normalise, path):
     normalise(resource("a", b"changed", b"WARC-Payload-Digest: sha1:%s\r\n" % (b"A" * 32)))
     with pytest.raises(Exception, match="fails its digest"):
