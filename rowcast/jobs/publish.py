@@ -15,7 +15,7 @@ from rowcast.distributed.ordered import first_rows
 from rowcast.distributed.workspace import pin
 from rowcast.operators import cleaning, deliveries
 from rowcast.operators.messages import input_body
-from rowcast.sources import tables
+from rowcast.sources import storage, tables
 from rowcast.sources.csv_files import read_lines
 from rowcast.sources.topics import Topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
@@ -57,6 +57,7 @@ def publish_table(
     It holds the raw cells and names the `bad_feature`.
     """
     tables.protect_input(spark, source, quarantine, *topic.folders)
+    storage.require_replaceable(spark, quarantine)
     read = tables.read_keyed_rows if keyed or limit is not None else tables.read_rows
     rows = read(spark, source, spec)
     checked = cleaning.with_bad_feature(rows, spec, keep_text=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowcast.distributed.execution import run_together
 from rowcast.distributed.workspace import pin
 from rowcast.operators import splits
-from rowcast.sources import tables
+from rowcast.sources import storage, tables
 from rowcast.sources.csv_files import write_csv
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
 
@@ -43,6 +43,8 @@ def split_dataset(
     exists raise `ValueError` before anything is written.
     """
     tables.protect_input(spark, source, offline_path, online_path)
+    for path in (offline_path, online_path):
+        storage.require_replaceable(spark, path)
     raw = tables.read_rows(spark, source, spec)
     if taken := {"split", "stratum"}.intersection(map(str.lower, raw.columns)):
         raise ValueError(f"rename these input columns first: {', '.join(sorted(taken))}")

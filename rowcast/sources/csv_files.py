@@ -28,6 +28,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of earlier output. Null and '' both become nothing."""
+    storage.require_replaceable(rows.sparkSession, path)
     numbered = rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns))))
     texts = [name for name, data_type in numbered.dtypes if data_type == "string"]
     joined = F.concat_ws("", F.lit("".join(rows.columns)), *texts)

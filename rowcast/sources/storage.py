@@ -7,6 +7,9 @@ from itertools import permutations
 
 from pyspark.sql import SparkSession
 
+# How the names of the files and folders that Spark's writers leave begin.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_", "._", ".spark-staging-")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -99,6 +102,17 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     return sorted(int(number) for prefix, _, number in parts if prefix == name)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the output, whole or partial, of an earlier write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if not name.startswith(_OUTPUT_PREFIXES):
+            raise ValueError(f"{name} is no earlier output, so {path} is not replaced")
+
+
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that are equal or nested, since replacing one would destroy the other."""
     for outer, inner in permutations([f"{qualified(spark, path)}/" for path in paths], 2):

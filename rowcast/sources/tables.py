@@ -10,7 +10,7 @@ from rowcast.distributed.execution import spread
 from rowcast.distributed.workspace import pin
 from rowcast.sources.csv_files import read_csv
 from rowcast.sources.numbering import with_positions
-from rowcast.sources.storage import holds_parquet, require_separate
+from rowcast.sources.storage import holds_parquet, require_replaceable, require_separate
 from rowcast.spec import FeatureSpec
 
 type Rows = str | DataFrame
@@ -78,6 +78,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 def write_table(rows: DataFrame, path: str) -> int:
     """Write Parquet in place of an earlier table and return the number of rows."""
+    require_replaceable(rows.sparkSession, path)
     rows, written = counted(rows)
     rows.write.parquet(path, mode="overwrite")
     return written.get["n_rows"]
@@ -85,5 +86,6 @@ def write_table(rows: DataFrame, path: str) -> int:
 
 def write_report(spark: SparkSession, report: dict, path: str) -> None:
     """Write a small report as a folder with one JSON document, in place of an earlier one."""
+    require_replaceable(spark, path)
     document = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(report, indent=2)))
     document.write.mode("overwrite").text(path)
