@@ -91,7 +91,8 @@ _IBAN_LENGTHS = {
 
 # Credentials that name themselves: the prefixes of each format, and what follows the prefix.
 _CREDENTIALS = {
-    ("AKIA", "ASIA"): r"(?=[A-Z]{0,15}[0-9])[A-Z0-9]{16}\b",
+    ("AKIA",): r"[A-Z0-9]{16}\b",
+    ("ASIA",): r"(?=[A-Z]{0,15}[0-9])[A-Z0-9]{16}\b",
     ("AIza",): r"[\w-]{35}(?![\w-])",
     ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_"): r"\w{36,}+",
     ("sk_live_", "rk_live_"): r"\w{24,}+",

@@ -83,7 +83,8 @@ def test_expanding_anchors_finds_what_scanning_the_whole_text_finds(text):
         ("national_id", "SSN is ", "078-05-1120", ""),
         ("secret", 'API_TOKEN = "', "0a1b2c3d4e5f6a7b", '"'),
         ("secret", "Authorization: Bearer ", "abc123def456ghi789jkl0", "\n"),
-        ("secret", "é id ", "AKIA" + "TEST2345" * 2, ","),
+        ("secret", "é id ", "AKIA" + "TEST" * 4, ","),
+        ("secret", "", "ASIA" + "TEST2345" * 2, "."),
         ("secret", "use ", "ghp_" + "madeUp" * 6, " to push"),
         ("secret", "token=", "ghp_" + "made0p" * 6, ""),
         ("secret", "?jwt=", "eyJtYWRl.eyJ1cA.c2lnbg", "&x"),
