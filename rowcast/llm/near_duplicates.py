@@ -1,7 +1,8 @@
 """Near-duplicate classes under the weighted Jaccard similarity of TF-IDF word shingles.
 
 Two texts are linked if that similarity reaches the threshold, and a class is what links connect.
-Rare shingles weigh most, so boilerplate that many texts share does not make them alike.
+Shingles that are commoner than most of their text, such as boilerplate, weigh less. None weighs
+more for being rarer, so an edit costs a copy no more in a large group than in a small one.
 
 1. Equal texts are collapsed, and count once in the document frequencies.
 2. A text with too much weight that no other text has cannot reach the threshold, and is set aside.

@@ -72,14 +72,16 @@ def shingle_vectors(packed: PackedTexts, width: int, tables: Staging) -> DataFra
 
     A shingle that is `tf` times in a text, and in `df` of all `n` texts, weighs 1 + ln(tf) times
     1 + ln((1 + n) / (1 + df)). The second factor never falls below half of its value for df = 1.
-    Otherwise a text that is copied very often would weigh next to nothing beside the edits in its
-    copies, and the largest groups would be the ones to escape.
+
+    Within a text, no shingle counts as rarer than the text's median one. Every copy of a text makes
+    its shingles commoner, while each edit stays rare. Edits would otherwise weigh the more the
+    larger a group of copies is, and the largest groups would be the ones to escape.
 
     The shingles that only one text has can match nothing, so they are merged into one feature,
     which leaves every weighted Jaccard similarity as it is.
 
     `weight` is the sum of the weights, `shared` the part of it that other texts have too, and
-    `rarity` the mean of the second factor.
+    `rarity` the mean of the second factor before the median limits it.
     """
     spark, n_texts = packed.blocks.sparkSession, packed.n_texts
     n_shards = max(packed.n_words // _SHINGLES_PER_SHARD, cores(spark))
@@ -138,13 +140,16 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, n_texts: int) -> pa.T
     frequency = _as_numbers(answers.sort_by("shard")["counts"], np.float32)[shingle_of]
     lowest_rarity = (1 + math.log((1 + n_texts) / 2)) / 2
     emphasis = 1 + np.log(term_counts, dtype=np.float32)
-    weights = emphasis * np.maximum(1 + np.log((1 + n_texts) / (1 + frequency)), lowest_rarity)
     nodes = block["nodes"][0].values
     is_private = frequency == 1
 
+    def rarity(n_holders: np.ndarray) -> np.ndarray:
+        return np.maximum(1 + np.log((1 + n_texts) / (1 + n_holders)), lowest_rarity)
+
     def by_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(text_of, values, len(nodes)).astype(np.float64)
 
+    weights = emphasis * rarity(np.maximum(frequency, _median_in_text(frequency, text_of)))
     total, private, length = map(by_text, (weights, weights * is_private, emphasis))
     (privates,) = is_private.nonzero()
     stand_ins = privates[np.diff(text_of[privates], prepend=-1) > 0]
@@ -158,11 +163,19 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, n_texts: int) -> pa.T
         "weights": lists_of(weights[kept], offsets),
         "weight": total,
         "shared": total - private,
-        "rarity": total / np.maximum(length, 1),
+        "rarity": by_text(emphasis * rarity(frequency)) / np.maximum(length, 1),
     }
     return pa.table(vectors).filter(length > 0)
 
 
+def _median_in_text(frequency: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """For each posting, the median frequency in its text; the higher of two middle ones."""
+    ordered = np.sort(text_of << 32 | frequency.astype(np.int64))
+    sizes = np.bincount(text_of)
+    middles = offsets_of(sizes)[:-1] + sizes // 2
+    return (ordered[middles[text_of]] & 0xFFFFFFFF).astype(frequency.dtype)
+
+
 def _as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Runs of numbers as opaque bytes, which the JVM moves without looking at each number."""
     bounds = (offsets * numbers.itemsize).astype(np.int32)

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
+from statistics import median_high
 
 import numpy as np
 import pytest
@@ -28,13 +29,16 @@ def by_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
     def rarity(n_texts: int) -> float:
         return 1 + math.log((1 + len(distinct)) / (1 + n_texts))
 
-    vectors = [
-        {
-            shingle: (1 + math.log(count)) * max(rarity(frequency[shingle]), rarity(1) / 2)
-            for shingle, count in Counter(corpora.shingles(text)).items()
+    def vector_of(text: str) -> dict[tuple[str, ...], float]:
+        counts = Counter(corpora.shingles(text))
+        usual = median_high([frequency[shingle] for shingle in counts] or [1])
+        return {
+            shingle: (1 + math.log(count))
+            * max(rarity(max(frequency[shingle], usual)), rarity(1) / 2)
+            for shingle, count in counts.items()
         }
-        for text in texts
-    ]
+
+    vectors = list(map(vector_of, texts))
     totals = [sum(vector.values()) for vector in vectors]
 
     def is_link(a: int, b: int) -> bool:
@@ -119,6 +123,16 @@ def test_large_groups_of_copies_become_one_class_each(spark):
     assert as_tuples(sizes) == [(1, 3000), (3000, 6000)]
 
 
+def test_an_edited_copy_is_found_however_large_its_group(spark):
+    texts = [prose(20, 10 + seed) for seed in range(1000)]
+    for number, size in enumerate([2, 30, 300]):
+        base = prose(400, number)
+        # Eight edits leave at least 356 of 396 shingles, a plain similarity of 0.816.
+        texts += [base, *(with_edits(base, 8, seed) for seed in range(1, size))]
+    sizes = with_duplicate_class(docs_of(spark, texts)).groupBy("class_size").count()
+    assert as_tuples(sizes) == [(1, 1000), (2, 2), (30, 30), (300, 300)]
+
+
 def test_components_are_found_when_no_task_sees_all_links(spark):
     draw = random.Random(0)
     chain = [(node, node + 1) for node in range(600)]
