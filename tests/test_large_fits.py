@@ -6,11 +6,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from rowcast.distributed.execution import BlockCache
+from rowcast.jobs.retrain import retrain
 from rowcast.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import scoring, splits
+from rowcast.sources.model_store import save_model
 from rowcast.training import binned_trees, selection
 from rowcast.training.fitting import LARGE_FIT_SETTING, fit_model, held_for_fitting
-from tests.builders import SMALL, TYPED, learnable_rows, table
+from tests.builders import SMALL, TYPED, learnable_rows, stump, table
 from tests.comparisons import physical_plan
 
 GRIDS = {
@@ -90,3 +92,12 @@ def test_a_fit_that_ends_leaves_the_equal_blocks_of_another_cached(spark):
         with BlockCache() as quick:
             quick.hold(spark.range(10), 10)
         assert "InMemoryTableScan" in physical_plan(blocks.select("id"))
+
+
+def test_a_model_from_a_large_table_is_promoted(spark, held, as_large, path):
+    as_large()
+    save_model(spark, stump(), path("store"))
+    raw = held.withColumnRenamed("label", "y")
+    outcome = retrain(spark, raw, path("store"), spec=SMALL, grids={TREE: {"maxDepth": (2,)}})
+    assert outcome.decision.promoted
+    np.testing.assert_equal(outcome.served.classifier.counts, outcome.new.classifier.counts)
