@@ -6,6 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from rowcast.distributed.execution import BlockCache
+from rowcast.jobs.end_to_end import run_all
 from rowcast.jobs.retrain import retrain
 from rowcast.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import scoring, splits
@@ -101,3 +102,12 @@ def test_a_model_from_a_large_table_is_promoted(spark, held, as_large, path):
     outcome = retrain(spark, raw, path("store"), spec=SMALL, grids={TREE: {"maxDepth": (2,)}})
     assert outcome.decision.promoted
     np.testing.assert_equal(outcome.served.classifier.counts, outcome.new.classifier.counts)
+
+
+def test_a_model_from_a_large_table_scores_the_stream(spark, held, as_large, path):
+    as_large()
+    raw = held.withColumnRenamed("label", "y")
+    rows = run_all(spark, raw, path("run"), spec=SMALL, grids={TREE: {"maxDepth": (2,)}})
+    scored = rows.where("outcome = 'scored'").collect()
+    assert len(scored) == 400
+    assert sum(row.prediction == row.label for row in scored) > 0.6 * len(scored)
