@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rowcast.distributed.execution import BlockCache
 from rowcast.jobs.end_to_end import run_all
 from rowcast.jobs.retrain import retrain
+from rowcast.jobs.train import train
 from rowcast.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import scoring, splits
-from rowcast.sources.model_store import save_model
+from rowcast.sources.model_store import load_newest_model, save_model
 from rowcast.training import binned_trees, selection
 from rowcast.training.fitting import LARGE_FIT_SETTING, fit_model, held_for_fitting
 from tests.builders import SMALL, TYPED, learnable_rows, stump, table
@@ -111,3 +112,11 @@ def test_a_model_from_a_large_table_scores_the_stream(spark, held, as_large, pat
     scored = rows.where("outcome = 'scored'").collect()
     assert len(scored) == 400
     assert sum(row.prediction == row.label for row in scored) > 0.6 * len(scored)
+
+
+def test_the_winner_on_a_large_table_has_seen_every_training_row(spark, held, as_large, path):
+    as_large()
+    raw = held.withColumnRenamed("label", "y")
+    report = train(spark, raw, path("model"), folds=2, spec=SMALL, grids={TREE: {"maxDepth": (1,)}})
+    saved = load_newest_model(spark, path("model"), SMALL)
+    assert saved.classifier.counts[0].sum() == report.n_train == 2000 - report.n_holdout
