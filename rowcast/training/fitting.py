@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.ml.classification import (
     Classifier,
@@ -21,6 +21,7 @@ from rowcast.functions.vectors import feature_vector, scaled_columns
 from rowcast.model import FAMILIES, FOREST, LOGISTIC, TREE, Model, Scaling, Trees, Weights
 from rowcast.operators.scaling import fit_scaling
 from rowcast.operators.splits import DEFAULT_SEED
+from rowcast.sources import staging
 from rowcast.spec import FeatureSpec
 from rowcast.training.binned_trees import Growth, grow_trees
 from rowcast.training.newton import MAX_WEIGHTS, fit_weights
@@ -52,20 +53,21 @@ def held_for_fitting(
     loss of a partition. Sorting by the features also makes neighbours take the same way through a
     tree, which is faster.
 
-    A fit runs as one task for every `rows_per_partition` rows, so that setting is its width.
+    A fit runs as at most one task for every `rows_per_partition` rows. The rows can be read only
+    within the block.
     """
     if rows_per_partition < 1:
         raise ValueError(f"a partition needs at least one row, got {rows_per_partition}")
-    with ExitStack() as holding:
-        with cached(rows) as counted:
-            n_rows = counted.count()
-            if n_rows == 0:
-                raise NoTrainableRowsError("no row has finite features and a class as its label")
-            placed = counted.repartition(math.ceil(n_rows / rows_per_partition), spec.key)
-            ordered = placed.sortWithinPartitions(*spec.feature_columns, spec.key)
-            held = holding.enter_context(cached(ordered))
+    with staging.scratch(rows.sparkSession, "clean-rows") as scratch:
+        # Written down to be counted: in a cache, one split of a compact file takes gigabytes.
+        counted = scratch.table(rows)
+        n_rows = counted.count()
+        if n_rows == 0:
+            raise NoTrainableRowsError("no row has finite features and a class as its label")
+        placed = counted.repartition(math.ceil(n_rows / rows_per_partition), spec.key)
+        with cached(placed.sortWithinPartitions(*spec.feature_columns, spec.key)) as held:
             held.count()
-        yield held
+            yield held
 
 
 def make_classifier(family: str, params: Params, seed: int = DEFAULT_SEED) -> Classifier:
