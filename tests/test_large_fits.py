@@ -141,3 +141,14 @@ def test_a_forest_draws_its_own_sample_for_each_tree_and_repeats_it(held, as_lar
 
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 77)
     np.testing.assert_equal(forest(2).classifier.counts, trees.cut(2).counts)
+
+
+@pytest.mark.parametrize("family", GRIDS)
+def test_a_model_from_a_large_table_predicts_the_same_when_reloaded(held, as_large, path, family):
+    as_large()
+    settings = {name: values[-1] for name, values in GRIDS[family].items()}
+    fitted = fit_model(held, SMALL, family, settings)
+    save_model(held.sparkSession, fitted, path("model"))
+    reloaded = load_newest_model(held.sparkSession, path("model"), SMALL)
+    scored, (before, after) = scoring.with_predictions(held, [fitted, reloaded])
+    assert scored.where(F.col(before) == F.col(after)).count() == 2000
