@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowcast.distributed.execution import cached
 from rowcast.operators.cleaning import is_scorable
 from rowcast.operators.messages import decode_inputs, rejected_messages
-from rowcast.sources.storage import require_separate
+from rowcast.sources.staging import Staging
+from rowcast.sources.storage import require_separate, temporary_folder
 from rowcast.sources.topics import RECORD_KEY, Topic
 from rowcast.spec import FeatureSpec
 from rowcast.streaming.lifecycle import start
@@ -40,13 +40,15 @@ def start_dead_letter_router(
 ) -> StreamingQuery:
     """Send scorable messages to `table` as typed rows, and all others to `quarantine` unchanged.
 
-    Each message is read and parsed once for both. A micro-batch writes to its own subfolder
-    `batch=N`, so handling it again after a failure replaces its rows instead of adding to them.
+    Each message is read and parsed once for both, into a compact table that lies in `checkpoint`
+    while its micro-batch runs. A micro-batch writes to its own subfolder `batch=N`, so handling it
+    again after a failure replaces its rows instead of adding to them.
     """
     require_separate(spark, table, quarantine, checkpoint)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_inputs(batch, spec)) as decoded:
+        with temporary_folder(batch.sparkSession, checkpoint, "decoded") as scratch:
+            decoded = Staging(scratch).table(_decoded_or_raw(batch, spec))
             kept = _typed_rows(decoded.where(is_scorable(spec)), spec)
             for rows, folder in ((kept, table), (rejected_messages(decoded, spec), quarantine)):
                 rows.write.parquet(f"{folder}/batch={batch_id}", mode="overwrite")
@@ -55,6 +57,12 @@ def start_dead_letter_router(
     return start(writer, checkpoint, bounded=bounded)
 
 
+def _decoded_or_raw(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The decoded messages, of which only those that cannot be scored keep their bytes."""
+    raw = {name: F.when(~is_scorable(spec), F.col(name)) for name in ("msg_key", "msg_value")}
+    return decode_inputs(messages, spec).withColumns(raw)
+
+
 def _typed_rows(decoded: DataFrame, spec: FeatureSpec) -> DataFrame:
     ingested = F.col("msg_ts").alias("ingest_timestamp")
     return decoded.select(*RECORD_KEY, ingested, *spec.feature_columns)
