@@ -1,6 +1,7 @@
 """Models in Spark ML's own format, scored from storage as a program without this library would."""
 
-from functools import partial
+import math
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -8,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.distributed.execution import run_together, spread
+from rowcast.distributed.execution import cores, run_together, spread
 from rowcast.distributed.workspace import work_folder
 from rowcast.functions.vectors import scaled_columns
 from rowcast.jobs.handover import export_model, train_own_classifier
@@ -25,6 +26,9 @@ from rowcast.training.fitting import NoTrainableRowsError
 # Farther out, every class's squared distance overflows. The posterior has long stopped changing.
 _FARTHEST_VALUE = 1e100
 
+# Spark ML scores row by row, which is slow, and one split of a compact file holds millions.
+_SCORED_ROWS_PER_TASK = 250_000
+
 
 @empty_on(
     ModelNotFoundError,
@@ -41,20 +45,22 @@ def export_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         return PipelineModel.load(f"{folder}/{model.model_id}")
 
     exports = run_together(spark, [partial(hand_over, model) for model in models], parallelism=8)
-    cells = spread(inputs.survey_cells(spark, data_dir, "row_id"), "row_id")
-    finite = cleaning.scorable_rows(cells, SPEC).where(cleaning.is_finite(SPEC))
-    rows, outcomes = with_header_names(finite, SPEC), []
-    for model, export in zip(models, exports):
-        outcomes.append(f"outcome_{len(outcomes)}")
-        outcome = F.struct(
+    cells = inputs.survey_cells(spark, data_dir, "row_id")
+    per_core = max(math.ceil(cells.count() / _SCORED_ROWS_PER_TASK / cores(spark)), 1)
+    finite = cleaning.scorable_rows(spread(cells, "row_id"), SPEC).where(cleaning.is_finite(SPEC))
+    rows = with_header_names(finite, SPEC).repartition(per_core * cores(spark), "row_id")
+
+    # Each export reads the shuffled rows by itself, which keeps its generated code small.
+    def scored(model: Model, export: PipelineModel) -> DataFrame:
+        outcomes = export.transform(rows).withColumn("probability", vector_to_array("probability"))
+        return outcomes.select(
             F.lit(model.model_id).cast("bigint").alias("model_id"),
-            vector_to_array("probability").alias("probability"),
-            F.col("prediction").cast("int").alias("prediction"),
+            "row_id",
+            *scoring.probability_columns(SPEC.classes),
+            F.col("prediction").cast("int"),
         )
-        rows = export.transform(rows).select(*rows.columns, outcome.alias(outcomes[-1]))
-    return rows.select("row_id", F.inline(F.array(*outcomes))).select(
-        "model_id", "row_id", *scoring.probability_columns(SPEC.classes), "prediction"
-    )
+
+    return reduce(DataFrame.union, map(scored, models, exports))
 
 
 EXPORT_SAVED_MODELS_SQL = f"""

@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide whether a query is affordable on large tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowcast import HEALTH_SURVEY
 from rowcast.operators.messages import score_messages
-from rowcast.plans import inputs
+from rowcast.plans import handover, inputs
 from rowcast.plans.catalogue import QUERIES
 from tests.comparisons import physical_plan
 
@@ -78,3 +79,10 @@ def test_latencies_are_shuffled_without_features_and_sketched(spark, sample_dir)
     first_shuffled = plan[plan.rindex("Exchange") :].splitlines()[1]
     assert "Aggregate" in first_shuffled and "bmi" not in first_shuffled
     assert "partial_percentile_approx" in plan
+
+
+def test_exports_score_a_bounded_number_of_rows_in_a_task(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(handover, "_SCORED_ROWS_PER_TASK", 200)
+    scored = handover.export_saved_models(spark, sample_dir)
+    sizes = scored.groupBy("model_id", F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 300
