@@ -13,6 +13,9 @@ MULTILINE_SETTING = "spark.rowcast.csv.multiline"
 # An export is marked with one of these files, by whether its cells hold line breaks.
 _EXPORT_MARKERS = {True: "_MULTILINE", False: "_SINGLE_LINE"}
 
+# A file whose cells hold line breaks is read by one task, so an export starts a new one this often.
+_ROWS_PER_FILE = 200_000
+
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -36,7 +39,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     watched = numbered.observe(
         breaks, F.count_if(joined.contains("\n") | joined.contains("\r")).alias("n_rows")
     )
-    watched.toDF(*rows.columns).write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    own_limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    file_rows = own_limit if own_limit > 0 else _ROWS_PER_FILE
+    writer = watched.toDF(*rows.columns).write.option("maxRecordsPerFile", file_rows)
+    writer.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
     storage.write_marker(rows.sparkSession, f"{path}/{_EXPORT_MARKERS[breaks.get['n_rows'] > 0]}")
 
 

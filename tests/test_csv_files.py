@@ -146,3 +146,11 @@ def test_delivered_files_are_cleaned_under_their_own_headers(spark, tmp_path, pa
         (3, None, 4.0, 5.0, 6.0),
         (5, None, 7.0, 8.0, 9.0),
     ]
+
+
+def test_a_long_export_with_line_breaks_is_read_back_by_several_tasks(spark, path):
+    rows = spark.range(0, 450_000, 1, 1).withColumn("note", F.lit("two\nlines"))
+    write_csv(rows, path("export"))
+    read = read_csv(spark, path("export"), schema=rows.schema).where(F.col("note") == "two\nlines")
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 450_000 and len(sizes) > 1
