@@ -13,6 +13,7 @@ from rowcast.distributed.workspace import work_folder
 from rowcast.jobs.publish import key_order, send_rows
 from rowcast.jobs.score import decode_traces, start_scorer
 from rowcast.operators.cleaning import require_columns
+from rowcast.operators.messages import without_features
 from rowcast.sources import tables
 from rowcast.sources.topics import FolderTopic, Topic
 from rowcast.spec import HEALTH_SURVEY, FeatureSpec
@@ -52,7 +53,10 @@ def round_trip(
     scorer = partial(start_scorer, *wiring, trace=True, bounded=True)
 
     finish(scorer(only=F.expr(input_topic.no_message)))
-    taps = [_tap(spark, topic, is_tagged) for topic in (input_topic, output_topic)]
+    taps = [
+        _tap(spark, input_topic, is_tagged, body=F.lit(None).cast("binary")),
+        _tap(spark, output_topic, is_tagged, body=without_features()),
+    ]
     run_together(spark, taps)
     send_rows(rows, input_topic, spec, limit, key_prefix=tag)
     finish(scorer(only=is_tagged))
@@ -72,13 +76,18 @@ def round_trip(
     )
 
 
-def _tap(spark: SparkSession, topic: Topic, wanted: Column) -> Callable[[], DataFrame]:
-    """A function that gives the `wanted` messages that have arrived since its first call."""
+def _tap(
+    spark: SparkSession, topic: Topic, wanted: Column, body: Column
+) -> Callable[[], DataFrame]:
+    """A function that gives the `wanted` messages that have arrived since its first call.
+
+    They are copied with `body`, the part of their value that is needed.
+    """
     folder = work_folder(spark, "tap")
     copy = FolderTopic(f"{folder}/messages")
 
     def writer_for(messages: DataFrame) -> DataStreamWriter:
-        return copy.stream_writer(messages.where(wanted))
+        return copy.stream_writer(messages.where(wanted).withColumn("msg_value", body))
 
     def catch_up() -> DataFrame:
         wiring = spark, topic, writer_for, f"{folder}/checkpoint"

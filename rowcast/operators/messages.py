@@ -37,6 +37,13 @@ def output_body(spec: FeatureSpec) -> Column:
     return write_body(*_named_features(spec), "prediction", ingested)
 
 
+def without_features() -> Column:
+    """A `msg_value` that `output_body` wrote, cut to the fields behind the features unparsed."""
+    key = '"prediction":'
+    rest = F.substring_index(F.col("msg_value").cast("string"), key, -1)
+    return F.concat(F.lit("{" + key), rest).cast("binary")
+
+
 def decode_inputs(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add one double column per feature, read from `msg_value`. No message is lost or fails."""
     return _decode(messages, spec, ())

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from rowcast.jobs.publish import TableReport, publish_files, publish_table
-from rowcast.jobs.round_trip import smoke_test
+from rowcast.jobs.round_trip import round_trip, smoke_test
 from rowcast.sources.topics import FolderTopic
 from tests.builders import RAW, SMALL, body, messages, record, table
 from tests.comparisons import as_tuples
@@ -127,3 +127,12 @@ def test_a_smoke_test_ends_on_a_busy_topic_and_answers_only_itself(spark, topic,
         sender.join()
     assert as_tuples(outcome) == [(10, 1, True, 2)]
     assert answers.read(spark).count() == 1
+
+
+def test_a_round_trip_matches_answers_without_copying_features(spark, topic, path, stump_dir):
+    answers, rows = FolderTopic(path("answers")), table(spark, ROWS, RAW)
+    outcome = round_trip(spark, rows, topic, answers, stump_dir, path("checkpoint"), spec=SMALL)
+    assert as_tuples(outcome) == [(2, False, None), (9, True, 0), (10, True, 2)]
+    has_features = """contains(string(msg_value), '"C":')"""
+    assert answers.read(spark).where(has_features).count() == 2
+    assert spark.read.parquet(*outcome.inputFiles()).where(has_features).isEmpty()
