@@ -71,3 +71,15 @@ def forget_last_commit(checkpoint: str) -> None:
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink()
+
+
+def record_calls(monkeypatch, owner: object, name: str) -> list[tuple]:
+    """A list that gets the positional arguments of every further call of a function or method."""
+    calls, original = [], getattr(owner, name)
+
+    def recorded(*arguments, **named):
+        calls.append(arguments)
+        return original(*arguments, **named)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls

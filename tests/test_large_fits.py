@@ -12,9 +12,9 @@ from rowcast.jobs.train import train
 from rowcast.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import scoring, splits
 from rowcast.sources.model_store import load_newest_model, save_model
-from rowcast.training import binned_trees, selection
+from rowcast.training import binned_trees, fitting, selection
 from rowcast.training.fitting import LARGE_FIT_SETTING, fit_model, held_for_fitting
-from tests.builders import SMALL, TYPED, learnable_rows, stump, table
+from tests.builders import SMALL, TYPED, learnable_rows, record_calls, stump, table
 from tests.comparisons import physical_plan
 
 GRIDS = {
@@ -152,3 +152,23 @@ def test_a_model_from_a_large_table_predicts_the_same_when_reloaded(held, as_lar
     reloaded = load_newest_model(held.sparkSession, path("model"), SMALL)
     scored, (before, after) = scoring.with_predictions(held, [fitted, reloaded])
     assert scored.where(F.col(before) == F.col(after)).count() == 2000
+
+
+def test_a_large_search_hands_its_rows_over_once_and_scores_as_separate_fits(
+    held, as_large, monkeypatch
+):
+    as_large()
+    folded = held.withColumn("fold", splits.random_fold("row_id", 2))
+    grids = {LOGISTIC: {"regParam": (0.1,)}, FOREST: {"numTrees": (1, 2, 5), "maxDepth": (2,)}}
+    separate = [
+        fit_model(folded.where("fold = 1"), SMALL, point.family, point.params)
+        for point in selection.expand_grids(grids)
+    ]
+    expected = selection.f1_scores(folded.where("fold = 0"), separate)
+
+    handed_over = record_calls(monkeypatch, type(held), "mapInArrow")
+    grown = record_calls(monkeypatch, fitting, "grow_trees")
+    scores = selection.cross_validate(folded, SMALL, grids, folds=2)
+    assert [score.fold_f1[0] for score in scores] == expected
+    assert sum("c" in rows.columns for rows, *_ in handed_over) == 1
+    assert sorted(growth.n_trees for *_, growth in grown) == [1, 1, 5, 5]
