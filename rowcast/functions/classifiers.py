@@ -1,7 +1,8 @@
 """A model's classifier as a column expression over unscaled feature columns.
 
 A logistic model and a single tree become SQL and run in the JVM. Many trees are too large for
-that; they are walked with NumPy on Arrow batches, one level of one tree at a time.
+that; they are walked with NumPy on Arrow batches, one level of one tree at a time. Where only the
+classes of several models are wanted, NumPy is faster for all but small trees.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -92,6 +93,33 @@ def mean_over_trees(model: Model, node_values: np.ndarray, wanted: Column) -> Co
     return walk_trees(F.array(*columns), wanted)
 
 
+def class_by_branches(model: Model) -> Column:
+    """The class that a small single tree predicts, as nested conditions that Spark compiles."""
+    tree = model.classifier
+    inputs = [slot_sql(column, model.scaling) for column in model.spec.feature_columns]
+    best = (tree.shares >= tree.shares.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1)
+
+    def branch(node: int) -> str:
+        if tree.is_leaf[node]:
+            return str(best[node])
+        test = f"{inputs[tree.slot[node]]} <= {double_sql(tree.threshold[node])}"
+        return f"IF({test}, {branch(tree.left[node])}, {branch(tree.right[node])})"
+
+    return F.expr(branch(tree.roots[0]))
+
+
+def class_by_batches(model: Model) -> Column:
+    """The class that any model predicts. All models of one projection share a single transfer."""
+    predict, columns = predictor(model), model.spec.feature_columns
+
+    @F.arrow_udf("int")
+    def predict_classes(features: pa.Array) -> pa.Array:
+        cells = features.flatten().to_numpy(zero_copy_only=False)
+        return pa.array(predict(cells.reshape(-1, len(columns)).T))
+
+    return predict_classes(F.array(*columns))
+
+
 def predictor(model: Model) -> Callable[[np.ndarray], np.ndarray]:
     """A function from unscaled values with one line per slot to each row's most probable class.
 

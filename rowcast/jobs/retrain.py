@@ -58,7 +58,8 @@ def retrain(
     clean = staging.lasting(spark, "retraining").table(clean)
     rows = splits.stratified_split(clean, spec, seed=seed).drop("stratum")
 
-    chosen = select_model(rows.where("split = 'offline'"), seed=seed, spec=spec, grids=grids)
+    offline = rows.where("split = 'offline'")
+    chosen = select_model(offline, seed=seed, spec=spec, grids=grids, stored=True)
     old_f1, new_f1 = f1_scores(rows.where("split = 'online'"), [old, chosen.model])
     if new_f1 > old_f1:
         save_model(spark, chosen.model, model_dir)

@@ -92,6 +92,8 @@ def select_model(
     grids: selection.Grids = selection.DEFAULT_GRIDS,
     parallelism: int = selection.DEFAULT_PARALLELISM,
     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+    *,
+    stored: bool = False,
 ) -> Selection:
     """What `train` does between cleaning and saving. Ties go to the earlier of the `FAMILIES`."""
     assigned = trainable.withColumns(
@@ -100,7 +102,7 @@ def select_model(
             "fold": splits.random_fold(spec.key, folds, seed),
         }
     )
-    with held_for_fitting(assigned, spec, rows_per_partition) as rows:
+    with held_for_fitting(assigned, spec, rows_per_partition, stored=stored) as rows:
         is_training = F.col("split") == "train"
         counts = rows.agg(F.count_if(is_training), F.count_if(~is_training)).first()
         log.info("%d clean rows are for training and %d are held out", *counts)

@@ -14,6 +14,8 @@ from rowcast.model import Model, Trees, Weights
 # More tree nodes than this take Catalyst longer to plan as expressions than NumPy takes to walk.
 MAX_EXPRESSION_NODES = 2047
 _MAX_EXPRESSION_DEPTH = 30
+# More nodes than this can make a generated method too large for the JVM to compile.
+_MAX_COMPILED_NODES = 127
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -36,9 +38,15 @@ def score_with_leaf(rows: DataFrame, model: Model) -> DataFrame:
 
 def with_predictions(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, list[str]]:
     """Add one prediction column per model, for a single pass; also returns the columns' names."""
-    named = {f"prediction_{index}": model for index, model in enumerate(models)}
-    predictions = {name: predicted_class(name, model.spec.classes) for name, model in named.items()}
-    return _with_probabilities(rows, named).withColumns(predictions), list(named)
+    predictions, compiled = {}, []
+    for index, model in enumerate(models):
+        name, own = f"prediction_{index}", model.classifier
+        if isinstance(own, Trees) and _fit_in_expressions([*compiled, own], _MAX_COMPILED_NODES):
+            compiled.append(own)
+            predictions[name] = classifiers.class_by_branches(model)
+        else:
+            predictions[name] = classifiers.class_by_batches(model)
+    return rows.withColumns(predictions), list(predictions)
 
 
 def score_each_with(rows: DataFrame, models: Sequence[Model], choice: Column) -> DataFrame:
@@ -84,7 +92,7 @@ def leaf_position(model: Model) -> Column:
     tree = model.classifier
     if not isinstance(tree, Trees) or len(tree.roots) != 1:
         raise ValueError("only a single tree sends a row to one leaf")
-    if _fit_in_expressions([tree]):
+    if _fit_in_expressions([tree], MAX_EXPRESSION_NODES):
         return classifiers.leaf_by_branches(model)
     positions = np.arange(len(tree), dtype=float)[:, np.newaxis]
     return F.get(classifiers.mean_over_trees(model, positions, F.lit(True)), 0).cast("int")
@@ -100,7 +108,7 @@ def _with_probabilities(
         if isinstance(model.classifier, Weights):
             outputs[name] = F.when(wanted, classifiers.margins(model))
             normalised[name] = F.when(wanted, classifiers.softmax(name, model.spec.classes))
-        elif _fit_in_expressions([*in_expressions, model.classifier]):
+        elif _fit_in_expressions([*in_expressions, model.classifier], MAX_EXPRESSION_NODES):
             in_expressions.append(model.classifier)
             shares = array_literal(model.classifier.shares.tolist(), "array<double>")
             outputs[name] = F.when(wanted, F.get(shares, classifiers.leaf_by_branches(model)))
@@ -109,7 +117,7 @@ def _with_probabilities(
     return rows.withColumns(outputs).withColumns(normalised)
 
 
-def _fit_in_expressions(all_trees: Sequence[Trees]) -> bool:
-    return sum(map(len, all_trees)) <= MAX_EXPRESSION_NODES and all(
+def _fit_in_expressions(all_trees: Sequence[Trees], max_nodes: int) -> bool:
+    return sum(map(len, all_trees)) <= max_nodes and all(
         len(trees.roots) == 1 and trees.depth.max() <= _MAX_EXPRESSION_DEPTH for trees in all_trees
     )

@@ -45,7 +45,11 @@ class NoTrainableRowsError(ValueError):
 
 @contextmanager
 def held_for_fitting(
-    rows: DataFrame, spec: FeatureSpec, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION
+    rows: DataFrame,
+    spec: FeatureSpec,
+    rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+    *,
+    stored: bool = False,
 ) -> Iterator[DataFrame]:
     """Cache trainable rows, evenly spread and in a fixed order, for the many passes of a fit.
 
@@ -55,13 +59,13 @@ def held_for_fitting(
     tree, which is faster.
 
     A fit runs as at most one task for every `rows_per_partition` rows. The rows can be read only
-    within the block.
+    within the block. Rows that are `stored` as a clean table already are not written down again.
     """
     if rows_per_partition < 1:
         raise ValueError(f"a partition needs at least one row, got {rows_per_partition}")
     with staging.scratch(rows.sparkSession, "clean-rows") as scratch:
         # Written down to be counted: in a cache, one split of a compact file takes gigabytes.
-        counted = scratch.table(rows)
+        counted = rows if stored else scratch.table(rows)
         n_rows = counted.count()
         if n_rows == 0:
             raise NoTrainableRowsError("no row has finite features and a class as its label")

@@ -11,6 +11,7 @@ from rowcast.jobs.retrain import retrain
 from rowcast.jobs.train import train
 from rowcast.model import FOREST, LOGISTIC, TREE
 from rowcast.operators import scoring, splits
+from rowcast.sources import staging
 from rowcast.sources.model_store import load_newest_model, save_model
 from rowcast.training import binned_trees, fitting, selection
 from rowcast.training.fitting import LARGE_FIT_SETTING, fit_model, held_for_fitting
@@ -172,3 +173,24 @@ def test_a_large_search_hands_its_rows_over_once_and_scores_as_separate_fits(
     assert [score.fold_f1[0] for score in scores] == expected
     assert sum("c" in rows.columns for rows, *_ in handed_over) == 1
     assert sorted(growth.n_trees for *_, growth in grown) == [1, 1, 5, 5]
+
+
+def test_retraining_writes_the_clean_rows_down_once(spark, held, as_large, path, monkeypatch):
+    as_large()
+    save_model(spark, stump(), path("store"))
+    written = record_calls(monkeypatch, staging.Staging, "table")
+    raw = held.withColumnRenamed("label", "y")
+    retrain(spark, raw, path("store"), spec=SMALL, grids={TREE: {"maxDepth": (1,)}})
+    assert sum("c" in rows.columns for _, rows in written) == 1
+
+
+def test_several_models_predict_as_they_score_without_interpreted_lambdas(held, as_large):
+    as_large()
+    choices = [(LOGISTIC, {}), (FOREST, {"numTrees": 3, "maxDepth": 2}), (TREE, {"maxDepth": 3})]
+    models = [fit_model(held, SMALL, *choice) for choice in choices]
+    unusual = F.get(F.lit([float("inf"), float("-inf"), 1e300, -1e300]), F.expr("int(row_id)"))
+    rows = held.withColumn("c", F.coalesce(unusual, "c"))
+    predicted, names = scoring.with_predictions(rows, models)
+    assert "lambda" not in physical_plan(predicted)
+    for name, model in zip(names, models, strict=True):
+        assert scoring.score(predicted, model).where(f"prediction = {name}").count() == 2000
