@@ -70,13 +70,14 @@ def train(
     cleaning.require_columns(raw, spec, label=True)
     if sample_rows is not None:
         raw = raw.where(uniform_draw(spec.key, "sample", seed) * raw.count() < sample_rows)
-    clean = cleaning.trainable_rows(raw.select(spec.key, *spec.known_columns), spec)
+    cells, read = tables.counted(raw.select(spec.key, *spec.known_columns))
+    clean = cleaning.trainable_rows(cells, spec)
     settings = folds, holdout_fraction, seed, spec, grids, parallelism, rows_per_partition
     chosen = select_model(clean, *settings)
 
     saved = save_model(spark, chosen.model, model_dir)
     n_rows = chosen.n_train + chosen.n_holdout
-    counts = n_rows, raw.count() - n_rows, chosen.n_train, chosen.n_holdout
+    counts = n_rows, read.get["n_rows"] - n_rows, chosen.n_train, chosen.n_holdout
     report = TrainingReport(chosen.winner, chosen.families, saved.model_id, *counts)
     tables.write_report(spark, asdict(report), f"{model_dir}/report")
     log.info("saved %s as model %d in %s", report.winner, saved.model_id, model_dir)

@@ -194,3 +194,18 @@ def test_several_models_predict_as_they_score_without_interpreted_lambdas(held,
     assert "lambda" not in physical_plan(predicted)
     for name, model in zip(names, models, strict=True):
         assert scoring.score(predicted, model).where(f"prediction = {name}").count() == 2000
+
+
+def test_training_reads_its_input_once(spark, held, as_large, path):
+    as_large()
+    n_read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    raw = held.withColumn("y", F.when(F.col("row_id") >= 7, F.col("label")))
+    settings = {"folds": 2, "spec": SMALL, "grids": {TREE: {"maxDepth": (1,)}}}
+    report = train(spark, raw.mapInArrow(watch, raw.schema), path("model"), **settings)
+    assert (n_read.value, report.n_rows, report.n_set_aside) == (2000, 1993, 7)
