@@ -1,9 +1,34 @@
 """What one task reads must not grow with the table."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from rowcast import HEALTH_SURVEY
+from rowcast.plans import training
 from rowcast.training import fitting
-from tests.builders import SMALL, TYPED, learnable_rows, table
+from tests.builders import SMALL, TYPED, learnable_rows, record_calls, table
+
+
+@pytest.fixture
+def large_survey(spark, configure, tmp_path):
+    """A folder with 600 made-up survey rows, which count as a large table."""
+    configure(fitting.LARGE_FIT_SETTING, 0)
+    answers = (f"string(pmod(hash(id, '{c}'), 2)) AS {c}" for c in HEALTH_SURVEY.feature_columns)
+    rows = spark.range(0, 600, 1, 1).selectExpr("id AS row_id", *answers)
+    labelled = rows.withColumn(HEALTH_SURVEY.label_column, F.expr("string(row_id % 3)"))
+    labelled.write.parquet(str(tmp_path / "survey_rows.parquet"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def n_packings(spark, monkeypatch):
+    """Tells how often survey rows were handed to Python to be packed."""
+    calls = record_calls(monkeypatch, type(spark.range(0)), "mapInArrow")
+    return lambda: sum("bmi" in rows.columns for rows, *_ in calls)
+
+
+def reads_raw_cells(result):
+    return any("survey_rows" in file for file in result.inputFiles())
 
 
 def test_rows_are_cached_only_once_they_are_cut_into_partitions(spark, monkeypatch):
@@ -18,3 +43,9 @@ def test_rows_are_cached_only_once_they_are_cut_into_partitions(spark, monkeypat
     with fitting.held_for_fitting(one_split, SMALL, rows_per_partition=100) as held:
         assert held.count() == 900
     assert max(sizes) < 200
+
+
+def test_saved_families_share_one_parsing_and_one_packing(spark, large_survey, n_packings):
+    result = training.model_save_reload(spark, large_survey)
+    assert result.where("same").count() == 1800
+    assert n_packings() == 1 and not reads_raw_cells(result)
