@@ -49,3 +49,9 @@ def test_saved_families_share_one_parsing_and_one_packing(spark, large_survey, n
     result = training.model_save_reload(spark, large_survey)
     assert result.where("same").count() == 1800
     assert n_packings() == 1 and not reads_raw_cells(result)
+
+
+def test_folds_share_one_parsing_and_one_packing(spark, large_survey, n_packings):
+    result = training.out_of_fold_predictions(spark, large_survey)
+    assert result.where("prediction IS NOT NULL").count() == 600
+    assert n_packings() == 1 and not reads_raw_cells(result)
