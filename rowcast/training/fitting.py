@@ -56,7 +56,7 @@ def held_for_fitting(
     Spark ML draws bootstrap samples and candidate thresholds by position in a partition. Here the
     positions follow from the rows alone, so the draws are the same on any cluster and after any
     loss of a partition. Sorting by the features also makes neighbours take the same way through a
-    tree, which is faster.
+    tree, which is faster. The cache keeps each column in the smallest type that changes no value.
 
     A fit runs as at most one task for every `rows_per_partition` rows. The rows can be read only
     within the block. Rows that are `stored` as a clean table already are not written down again.
@@ -66,13 +66,27 @@ def held_for_fitting(
     with staging.scratch(rows.sparkSession, "clean-rows") as scratch:
         # Written down to be counted: in a cache, one split of a compact file takes gigabytes.
         counted = rows if stored else scratch.table(rows)
-        n_rows = counted.count()
+        n_rows, types = _count_and_narrow_types(counted, spec)
         if n_rows == 0:
             raise NoTrainableRowsError("no row has finite features and a class as its label")
-        placed = counted.repartition(math.ceil(n_rows / rows_per_partition), spec.key)
+        narrow = counted.withColumns({name: F.col(name).cast(types[name]) for name in types})
+        placed = narrow.repartition(math.ceil(n_rows / rows_per_partition), spec.key)
         with cached(placed.sortWithinPartitions(*spec.feature_columns, spec.key)) as held:
             held.count()
-            yield held
+            yield held.withColumns({name: F.col(name).cast("double") for name in types})
+
+
+def _count_and_narrow_types(rows: DataFrame, spec: FeatureSpec) -> tuple[int, dict[str, str]]:
+    """The number of rows, and a smaller type for each double column that it holds exactly."""
+    doubles = [name for name, own in rows.dtypes if own == "double" and name in spec.known_columns]
+    sizes = (
+        f"max(CASE WHEN abs(`{name}`) < 128 AND rint(`{name}`) = `{name}` THEN 1 "
+        f"WHEN double(float(`{name}`)) = `{name}` THEN 4 ELSE 8 END)"
+        for name in doubles
+    )
+    n_rows, *needed = rows.selectExpr("count(*)", *sizes).first()
+    types = {1: "tinyint", 4: "float"}
+    return n_rows, {name: types[size] for name, size in zip(doubles, needed) if size in types}
 
 
 def make_classifier(family: str, params: Params, seed: int = DEFAULT_SEED) -> Classifier:

@@ -55,3 +55,12 @@ def test_folds_share_one_parsing_and_one_packing(spark, large_survey, n_packings
     result = training.out_of_fold_predictions(spark, large_survey)
     assert result.where("prediction IS NOT NULL").count() == 600
     assert n_packings() == 1 and not reads_raw_cells(result)
+
+
+def test_cached_columns_are_as_narrow_as_their_values_allow(spark, monkeypatch):
+    calls = record_calls(monkeypatch, fitting, "cached")
+    rows = table(spark, [(0, 0, -127.0, 128.0, 0.1), (1, 1, 127.0, 0.5, 1e300)], TYPED)
+    with fitting.held_for_fitting(rows, SMALL) as held:
+        assert (held.dtypes, held.collect()) == (rows.dtypes, rows.collect())
+    [(in_cache,)] = calls
+    assert in_cache.dtypes[2:] == [("a", "tinyint"), ("b", "float"), ("c", "double")]
