@@ -64,3 +64,8 @@ def test_cached_columns_are_as_narrow_as_their_values_allow(spark, monkeypatch):
         assert (held.dtypes, held.collect()) == (rows.dtypes, rows.collect())
     [(in_cache,)] = calls
     assert in_cache.dtypes[2:] == [("a", "tinyint"), ("b", "float"), ("c", "double")]
+
+
+def test_both_penalties_share_one_packing(spark, large_survey, n_packings):
+    assert training.penalized_logistic_weights(spark, large_survey).count() == 132
+    assert n_packings() == 1
