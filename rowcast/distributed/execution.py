@@ -84,8 +84,10 @@ class BlockCache(ExitStack):
         """The blocks of `n_rows` rows, in partitions that divide evenly among the cores."""
         width = cores(blocks.sparkSession)
         n_tasks = width * max(math.ceil(n_rows / _ROWS_PER_LONG_TASK / width), 1)
-        named = blocks.withColumn("_holder", F.lit(self._name)).coalesce(n_tasks)
-        return self.enter_context(cached(named)).drop("_holder")
+        held = self.enter_context(cached(blocks.withColumn("_holder", F.lit(self._name))))
+        # Packed before they are merged, so that no task reads several partitions of loose rows.
+        held.count()
+        return held.drop("_holder").coalesce(n_tasks)
 
 
 def run_together[T](

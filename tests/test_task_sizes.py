@@ -1,9 +1,11 @@
 """What one task reads must not grow with the table."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowcast import HEALTH_SURVEY
+from rowcast.distributed.execution import BlockCache, cores
 from rowcast.plans import training
 from rowcast.training import fitting
 from tests.builders import SMALL, TYPED, learnable_rows, record_calls, table
@@ -69,3 +71,13 @@ def test_cached_columns_are_as_narrow_as_their_values_allow(spark, monkeypatch):
 def test_both_penalties_share_one_packing(spark, large_survey, n_packings):
     assert training.penalized_logistic_weights(spark, large_survey).count() == 132
     assert n_packings() == 1
+
+
+def test_a_task_packs_one_partition_however_many_there_are(spark):
+    n_partitions = 3 * cores(spark)
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    packed = spark.range(0, n_partitions, 1, n_partitions).select(task("id"))
+    with BlockCache() as cache:
+        blocks = cache.hold(packed, n_partitions)
+        assert blocks.distinct().count() == n_partitions
+        assert blocks.rdd.getNumPartitions() == cores(spark)
