@@ -81,3 +81,9 @@ def test_a_task_packs_one_partition_however_many_there_are(spark):
         blocks = cache.hold(packed, n_partitions)
         assert blocks.distinct().count() == n_partitions
         assert blocks.rdd.getNumPartitions() == cores(spark)
+
+
+def test_a_holdout_fit_scores_the_rows_that_it_has_parsed_already(spark, large_survey):
+    result = training.logistic_fit(spark, large_survey)
+    assert result.where("prediction IS NOT NULL").count() == 600
+    assert not reads_raw_cells(result)
